@@ -7,7 +7,7 @@ from visitmart.functions.dates import filing_date, sas_date
 from visitmart.functions.measures import or_zero
 from visitmart.operators.joins import attach_list
 from visitmart.session import checkpointed
-from visitmart.sources.json_lines import FACT_FIELDS, TEXT_FIELDS, one_object
+from visitmart.sources.json_lines import FACT_FIELDS, TEXT_FIELDS, with_object
 
 # The kinds of JSON value, and the columns that count them.
 KIND_COUNTS = {"number": "numbers", "string": "strings", "boolean": "booleans", "nested": "nested"}
@@ -107,7 +107,7 @@ def _shape_counts(lines: DataFrame) -> DataFrame:
 
     marked = F.regexp_replace("line_text", r'"((?:[^"\\]++|\\.)*+")', '"s$1')
     return (
-        lines.select("folder", F.explode(F.array(one_object(marked, "map<string, string>"))).alias("fields"))
+        with_object(lines, "fields", marked, "map<string, string>")
         .where(F.col("fields").isNotNull())
         .groupBy(
             "folder",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitmart.audits import deliveries, dimensions, fact
 from visitmart.plans.star import open_star
 from visitmart.session import scratch_folder
-from visitmart.sources.tables import read_source, store
+from visitmart.sources.tables import read_source, read_source_lines, store
 
 
 def arrivals_column_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -20,7 +20,7 @@ def filing_delay_by_month(spark: SparkSession, location: str) -> DataFrame:
 
 def arrival_json_schema_drift(spark: SparkSession, location: str) -> DataFrame:
     """The JSON fields that appear, vanish or change type from one delivery to the next."""
-    return deliveries.schema_drift(read_source(spark, location, "arrival_json_lines"))
+    return deliveries.schema_drift(read_source_lines(spark, location, "arrival_json_lines"))
 
 
 def fact_row_reconciliation(spark: SparkSession, location: str) -> DataFrame:

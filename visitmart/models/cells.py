@@ -1,18 +1,20 @@
-"""What the models share: fetching a small aggregate, and one-hot pipelines."""
+"""What the models share: fetching a small aggregate, naming categories, and adding up effects."""
 
-from collections.abc import Sequence
+import json
 
 import pandas as pd
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.codes import GENDERS
+from visitmart.functions.measures import or_zero
 
 MAX_FETCHED_CELLS = 1_000_000
 UNKNOWN = "unknown"
 
+# For each feature column, what each of its values adds to a score.
+Effects = dict[str, dict[str, float]]
+
 
 def fetch_cells(cells: DataFrame, limit: int = MAX_FETCHED_CELLS) -> pd.DataFrame:
     """Fetch an aggregate whose size is set by states, months or ages and not by the number of visits.
@@ -35,17 +37,15 @@ def gender_category() -> Column:
     return category(F.when(F.col("gender").isin(*GENDERS), F.col("gender")))
 
 
-def one_hot_pipeline(categories: Sequence[str], numbers: Sequence[str], estimator: Estimator) -> Pipeline:
-    """Feed ``estimator`` the numbers and one indicator per category value. Unseen values are tolerated."""
-    indexes = [f"{name}_index" for name in categories]
-    indicators = [f"{name}_indicator" for name in categories]
-    return Pipeline(
-        stages=[
-            StringIndexer(
-                inputCols=list(categories), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"
-            ),
-            OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False),
-            VectorAssembler(inputCols=[*indicators, *numbers], outputCol="features"),
-            estimator,
-        ]
-    )
+def total_effect(effects: Effects) -> Column:
+    """The sum of a row's effects, one per feature column. A value that training never saw adds nothing.
+
+    Scoring with plain expressions keeps it in generated code, at a fraction of the cost of building
+    a feature vector per visit.
+    """
+
+    def effect(feature: str) -> Column:
+        by_value = F.from_json(F.lit(json.dumps(effects[feature])), "map<string, double>")
+        return or_zero(F.try_element_at(by_value, F.col(feature)))
+
+    return sum(map(effect, effects), F.lit(0.0))

@@ -1,23 +1,23 @@
 """Predicting at arrival how long a visitor will stay."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.codes import MAX_STAY_DAYS, age_band, is_defaulted_visa
 from visitmart.functions.measures import or_zero
-from visitmart.models.cells import category, fetch_cells, gender_category, one_hot_pipeline
+from visitmart.models.cells import Effects, category, fetch_cells, gender_category, total_effect
 from visitmart.operators.dimensions import with_temperature
 from visitmart.operators.visits import VISIT_VALUES
 from visitmart.session import checkpointed
 
-CATEGORIES = ["visa", "visa_and_age", "destination", "season", "sex"]
-NUMBERS = ["warmth", "warmth_unknown"]
-# Every effect is pulled towards 0 as if this many visits had shown none.
+CATEGORIES = ["visa", "visa_and_age", "destination", "season", "sex", "temperature_known"]
+# Every effect is pulled towards 0 as if about this many visits had shown none.
 RIDGE_VISITS = 5.0
 
 
@@ -30,17 +30,19 @@ def is_labelled() -> Column:
 class StayModel:
     """A ridge regression of ln(1 + stay) on visa, age, state, month, gender and temperature.
 
-    Stays are skewed, so the mean on a log scale lies near their median, which is the prediction with the
-    least absolute error. ``pipeline`` is None if there was nothing to learn from.
+    Stays are skewed, so their mean on a log scale lies near their median, which is the prediction with
+    the least absolute error. A model that had nothing to learn from predicts 0.
     """
 
-    pipeline: PipelineModel | None
-    median_stay: float
+    median_stay: float = 0.0
+    intercept: float = 0.0
+    per_degree: float = 0.0
+    effects: Effects = field(default_factory=dict)
 
     @classmethod
     def fit(cls, visits: DataFrame, temperature: DataFrame) -> "StayModel":
         """Learn from the labelled ones of ``visits``."""
-        features = [*CATEGORIES, *NUMBERS]
+        features = [*CATEGORIES, "degrees"]
         # One pass gives both the cells to fit and the histogram of stays for the baseline.
         totals = checkpointed(
             _with_features(visits.where(is_labelled()), temperature)
@@ -51,19 +53,24 @@ class StayModel:
         in_histogram = F.col("stayed_days").isNotNull()
         histogram = fetch_cells(totals.where(in_histogram).select("stayed_days", "visits"))
         if histogram.empty:
-            return cls(None, 0.0)
+            return cls()
         count = int(histogram["visits"].sum())
         median = histogram["stayed_days"][histogram["visits"].cumsum().searchsorted(math.ceil(count / 2))]
-        regression = LinearRegression(weightCol="visits", regParam=RIDGE_VISITS / count, standardization=False)
-        return cls(one_hot_pipeline(CATEGORIES, NUMBERS, regression).fit(totals.where(~in_histogram)), float(median))
+
+        indexer, *_, regression = _ridge_pipeline(RIDGE_VISITS / count).fit(totals.where(~in_histogram)).stages
+        weights = iter(regression.coefficients.toArray().tolist())
+        per_degree = next(weights)
+        effects = {
+            feature: {value: next(weights) for value in values}
+            for feature, values in zip(CATEGORIES, indexer.labelsArray)
+        }
+        return cls(float(median), regression.intercept, per_degree, effects)
 
     def predict(self, visits: DataFrame, temperature: DataFrame) -> DataFrame:
         """Every visit with its ``predicted_stay`` in days. The departure plays no part in it."""
-        if self.pipeline is None:
-            return visits.select(*VISIT_VALUES, F.lit(self.median_stay).alias("predicted_stay"))
-        days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(float(MAX_STAY_DAYS)))
-        scored = self.pipeline.transform(_with_features(visits, temperature))
-        return scored.select(*VISIT_VALUES, days.alias("predicted_stay"))
+        log_stay = self.intercept + self.per_degree * F.col("degrees") + total_effect(self.effects)
+        days = F.least(F.greatest(F.expm1(log_stay), F.lit(0.0)), F.lit(float(MAX_STAY_DAYS)))
+        return _with_features(visits, temperature).select(*VISIT_VALUES, days.alias("predicted_stay"))
 
     def evaluate(self, predictions: DataFrame) -> DataFrame:
         """The mean absolute error over labelled predictions, beside that of the training median."""
@@ -85,7 +92,21 @@ def _with_features(visits: DataFrame, temperature: DataFrame) -> DataFrame:
             "destination": F.concat(F.lit("to "), "state"),
             "season": category(F.col("arrival_month")),
             "sex": gender_category(),
-            "warmth": or_zero("temperature") / 10,
-            "warmth_unknown": F.col("temperature").isNull().cast("double"),
+            "temperature_known": category(F.col("temperature").isNotNull()),
+            "degrees": or_zero("temperature"),
         }
     )
+
+
+def _ridge_pipeline(penalty: float) -> Pipeline:
+    """A weighted regression on the degrees, followed by one indicator per value of each category."""
+    indexes = [f"{name}_index" for name in CATEGORIES]
+    indicators = [f"{name}_indicator" for name in CATEGORIES]
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=CATEGORIES, outputCols=indexes, stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False),
+            VectorAssembler(inputCols=["degrees", *indicators], outputCol="features"),
+            LinearRegression(weightCol="visits", regParam=penalty, standardization=False),
+        ]
+    )

@@ -1,22 +1,19 @@
 """Inferring the visa category of a visit from its other values."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.codes import MAX_STAY_DAYS, VISA_CATEGORIES, age_band, is_defaulted_visa
-from visitmart.models.cells import category, fetch_cells, gender_category, one_hot_pipeline
-from visitmart.operators.visits import VISIT_VALUES, count_visits
-from visitmart.session import checkpointed
+from visitmart.models.cells import Effects, category, fetch_cells, gender_category, total_effect
+from visitmart.operators.visits import VISIT_VALUES
 
-CATEGORIES = ["stay_band", "age_band", "sex", "season", "weekday", "destination"]
-PROBABILITIES = {code: f"p_{name.lower()}" for code, name in VISA_CATEGORIES.items()}
-# No category is ever ruled out: this much probability is spread evenly over all three.
-DOUBT = 1e-3
+FEATURES = ["stay_band", "age_band", "sex", "season", "weekday", "destination"]
+# The column of each category's probability, and its visa code.
+PROBABILITIES = {f"p_{name.lower()}": code for code, name in VISA_CATEGORIES.items()}
 
 
 def is_labelled() -> Column:
@@ -28,51 +25,55 @@ def is_labelled() -> Column:
 class VisaModel:
     """A naive Bayes classifier over stay, age, gender, month, weekday and state.
 
-    It needs only counts, so it learns in one pass. ``shares`` holds the training share of each code
-    that occurred; ``pipeline`` is None if none did.
+    It needs only a few hundred counts, so it learns in one pass. Every count is raised by one, so no
+    category is ever ruled out. Both fields are keyed by the names in ``PROBABILITIES``.
     """
 
-    pipeline: PipelineModel | None
-    shares: dict[int, float]
+    shares: dict[str, float]
+    log_likelihoods: dict[str, Effects]
 
     @classmethod
     def fit(cls, visits: DataFrame) -> "VisaModel":
         """Learn from the labelled ones of ``visits``."""
-        cells = checkpointed(count_visits(_with_features(visits.where(is_labelled())), *CATEGORIES, "visa_code"))
-        totals = fetch_cells(cells.groupBy("visa_code").agg(F.sum("visits").alias("visits")))
-        if totals.empty:
-            return cls(None, {})
-        shares = dict(zip(totals["visa_code"].tolist(), (totals["visits"] / totals["visits"].sum()).tolist()))
-        label = F.array_position(F.lit(list(shares)), F.col("visa_code")) - 1
-        pipeline = one_hot_pipeline(CATEGORIES, [], NaiveBayes(weightCol="visits", predictionCol=""))
-        return cls(pipeline.fit(cells.withColumn("label", label)), shares)
+        names = list(PROBABILITIES)
+        counts = fetch_cells(
+            _with_features(visits.where(is_labelled()))
+            .unpivot("visa_code", FEATURES, "feature", "value")
+            .groupBy("feature", "value")
+            .agg(*(F.count_if(F.col("visa_code") == code).alias(name) for name, code in PROBABILITIES.items()))
+        )
+        sizes = counts[names].sum() / len(FEATURES) + 1
+        tables = {feature: rows.set_index("value")[names] + 1 for feature, rows in counts.groupby("feature")}
+        log_likelihoods = {
+            name: {feature: np.log(table[name] / table[name].sum()).to_dict() for feature, table in tables.items()}
+            for name in names
+        }
+        return cls((sizes / sizes.sum()).to_dict(), log_likelihoods)
 
     def predict(self, visits: DataFrame) -> DataFrame:
         """Every visit with the probability of each category. Its own visa code plays no part in them."""
-        if self.pipeline is None:
-            even = F.lit(1 / len(PROBABILITIES))
-            return visits.select(*VISIT_VALUES, *(even.alias(name) for name in PROBABILITIES.values()))
-        scored = self.pipeline.transform(_with_features(visits)).withColumn("chances", vector_to_array("probability"))
-        learnt = {code: F.col("chances")[index] for index, code in enumerate(self.shares)}
-        return scored.select(
-            *VISIT_VALUES,
-            *(
-                (learnt.get(code, F.lit(0.0)) * (1 - DOUBT) + DOUBT / len(PROBABILITIES)).alias(name)
-                for code, name in PROBABILITIES.items()
-            ),
+        weights = {
+            name: F.exp(math.log(self.shares[name]) + total_effect(self.log_likelihoods[name]))
+            for name in PROBABILITIES
+        }
+        total = sum(F.col(name) for name in PROBABILITIES)
+        return (
+            _with_features(visits)
+            .withColumns(weights)
+            .select(*VISIT_VALUES, *((F.col(name) / total).alias(name) for name in PROBABILITIES))
         )
 
     def evaluate(self, predictions: DataFrame) -> DataFrame:
         """The mean log loss over labelled predictions, beside that of the training shares."""
 
-        def log_loss(chances: dict[int, Column | float]) -> Column:
-            of_true_code = (F.when(F.col("visa_code") == code, chance) for code, chance in chances.items())
-            return F.avg(-F.log(F.coalesce(*of_true_code, F.lit(DOUBT / len(PROBABILITIES)))))
+        def log_loss(chances: dict[str, Column | float]) -> Column:
+            of_true_code = (F.when(F.col("visa_code") == code, chances[name]) for name, code in PROBABILITIES.items())
+            return F.avg(-F.log(F.coalesce(*of_true_code)))
 
         return predictions.where(is_labelled()).agg(
             F.lit("log_loss").alias("metric"),
             F.count("*").alias("labelled_visits"),
-            log_loss({code: F.col(name) for code, name in PROBABILITIES.items()}).alias("model"),
+            log_loss({name: F.col(name) for name in PROBABILITIES}).alias("model"),
             log_loss(self.shares).alias("baseline"),
         )
 
@@ -86,6 +87,6 @@ def _with_features(visits: DataFrame) -> DataFrame:
             "sex": gender_category(),
             "season": category(F.col("arrival_month")),
             "weekday": category(F.dayofweek("arrival_date")),
-            "destination": F.concat(F.lit("to "), "state"),
+            "destination": F.col("state"),
         }
     )

@@ -1,23 +1,27 @@
 """Cutting a backlog of deliveries into consecutive loads."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def split_into_loads(rows: DataFrame, delivery: str = "source_file", loads: int = 3) -> list[DataFrame]:
-    """Cut rows into ``loads`` runs of whole deliveries, in the order of the ``delivery`` column.
+def load_conditions(records: DataFrame, loads: int = 3) -> list[Column]:
+    """One filter per load, each for a run of whole deliveries, in the order of ``source_file``.
 
-    Every row is in exactly one load. With fewer deliveries than loads, the last loads are empty. Each
-    load is a range of names, so its scan skips the files and row groups of the others.
+    Every record passes exactly one. With fewer deliveries than loads, the last loads are empty. Each
+    filter is a range of names, so a scan skips the files and row groups of the other loads.
     """
-    name = F.col(delivery)
+    name = F.col("source_file")
     ranges = (
-        rows.select(delivery)
+        records.select(name)
         .distinct()
-        .withColumn("load", F.ntile(loads).over(Window.orderBy(delivery)))
+        .withColumn("load", F.ntile(loads).over(Window.orderBy(name)))
         .groupBy("load")
         .agg(F.min(name), F.max(name))
         .take(loads)
     )
-    filled = [rows.where(name.between(first, last)) for _, first, last in sorted(ranges)]
-    return filled + [rows.where(F.lit(False))] * (loads - len(filled))
+    return [name.between(first, last) for _, first, last in sorted(ranges)] + [F.lit(False)] * (loads - len(ranges))
+
+
+def split_into_loads(records: DataFrame, loads: int = 3) -> list[DataFrame]:
+    """The records of each of ``loads`` consecutive runs of whole deliveries."""
+    return [records.where(condition) for condition in load_conditions(records, loads)]

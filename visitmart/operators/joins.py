@@ -5,13 +5,10 @@ every arrival record by state code before it finds out.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from visitmart.functions.keys import all_of
-
 MAX_LISTED_VALUES = 1_000
 MAX_BROADCAST_ROWS = 100_000
 BLOCK_ROWS = 10_000
@@ -41,22 +38,6 @@ def broadcast_if_small(lookup: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Da
     return F.broadcast(lookup) if lookup.count() <= limit else lookup
 
 
-def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``. Null keys are equal."""
-    equal = all_of(F.col(f"own.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys)
-    return rows.alias("own").join(other.select(*keys).alias("other"), equal, "left_anti")
-
-
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key: the changed one if there is one, else the stored one. Null keys are equal.
-
-    Each side is read once, which matters when the changes are the output of a stateful stream.
-    """
-    values = F.struct(*(name for name in stored.columns if name not in keys))
-    both = stored.withColumn("changed", F.lit(False)).union(changes.select(*stored.columns, F.lit(True)))
-    return both.groupBy(*keys).agg(F.max_by(values, "changed").alias("row")).select(*keys, "row.*")
-
-
 def attach_list(rows: DataFrame, items: DataFrame, name: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Give every row the list of ``items`` as an array of structs; null if the list is empty.
 

@@ -25,6 +25,8 @@ VISIT_FIELDS = {
     "gender": "gender",
 }
 VISIT_KEY = list(VISIT_FIELDS.values())
+# Spark sorts to find the minimum of a text column per key, and sorts fastest with a varied column in front.
+VISIT_KEY_BY_DAY = sorted(VISIT_KEY, key=lambda name: name != "arrival_day")
 PERIOD = ["arrival_year", "arrival_month"]
 STATE_PERIOD = ["state", *PERIOD]
 # The same eight values with dates in place of day numbers.
@@ -68,9 +70,7 @@ def build_visits(records: DataFrame, states: DataFrame) -> DataFrame:
 
 def visits_with_first_file(eligible: DataFrame) -> DataFrame:
     """The decoded visits among eligible records, each with the first delivery that holds it."""
-    # The minimum of a text column is found by sorting, which is fastest with a varied column in front.
-    key = sorted(VISIT_KEY, key=lambda name: name != "arrival_day")
-    return decode(eligible.groupBy(*key).agg(F.min("source_file").alias("first_file")))
+    return decode(eligible.groupBy(*VISIT_KEY_BY_DAY).agg(F.min("source_file").alias("first_file")))
 
 
 def with_whole_numbers(visits: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """One current record per admission, kept up to date as follow-ups add departures and correct filings."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.functions.dates import sas_date
+from visitmart.operators.changes import unseen
 from visitmart.operators.joins import keep_members
+from visitmart.sources import files
 from visitmart.sources.schemas import ARRIVAL_RECORDS, DATE, INT, LONG, TEXT, schema_of
 from visitmart.sources.tables import Table
 from visitmart.sources.versions import BucketedTable
@@ -21,10 +21,34 @@ ADMISSIONS = schema_of(
     departure_date=DATE,
     first_file=TEXT,
 )
+MAX_BUCKETS = 1024
+BUCKETS_IN_FIRST_LOAD = 4
 # The first two columns order an admission's records and determine the rest.
 _RECORD = ["source_file", "cicid", "state", "visa_code", "arrival_date", "departure_date"]
 
 
+def admission_buckets(records: DataFrame, root: str) -> tuple[Column, list[int]]:
+    """The bucket of a row's ``admnum`` in the tables under ``root``, and the buckets that ``records`` touch.
+
+    A run of consecutive numbers shares a bucket. Numbers are given out in rising order, so a load
+    touches a few buckets and not the whole table. The first load sets the length of a run, from the
+    spread of its own numbers, and leaves it under ``root`` for the later ones. If numbers are scattered
+    instead, results are the same and every load touches all buckets.
+    """
+    spark, numbers = records.sparkSession, records.select("admnum").dropna()
+    chosen = files.visible_names(spark, f"{root}/run_length")
+    if chosen:
+        run_length = int(chosen[0])
+    else:
+        (quartiles,) = numbers.agg(F.percentile_approx("admnum", [0.25, 0.75], 100)).first()
+        if quartiles is None:
+            return F.lit(0), []
+        run_length = max(1, 2 * (quartiles[1] - quartiles[0]) // BUCKETS_IN_FIRST_LOAD)
+        files.write_marker(spark, f"{root}/run_length/{run_length}")
+    bucket = F.pmod(F.floor(F.col("admnum") / run_length), F.lit(MAX_BUCKETS))
+    return bucket, [number for (number,) in numbers.select(bucket).distinct().take(MAX_BUCKETS)]
+
+
 def current_records(versions: DataFrame) -> DataFrame:
     """Reduce rows in the form of ``ADMISSIONS`` to the latest of each admission. It wins whole, nulls too.
 
@@ -38,29 +62,13 @@ def current_records(versions: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class AdmissionsTable:
-    """The stored admissions under ``root``.
+    """The ``current`` record of each admission, and the records ``set_aside`` for having no number."""
 
-    Runs of ``run_length`` consecutive admission numbers share a bucket. Numbers are given out in rising
-    order, so a monthly load rewrites a few buckets and not the table; scattered numbers still make no
-    more than ``buckets`` folders. Both values must stay the same for the life of a table.
-    """
-
-    spark: SparkSession
-    root: str
-    buckets: int = 1024
-    run_length: int = 1_000_000
-
-    @property
-    def current(self) -> BucketedTable:
-        """One row per admission."""
-        return BucketedTable(self.spark, f"{self.root}/admissions", ADMISSIONS)
-
-    @property
-    def set_aside(self) -> Table:
-        """The records that have no admission number, each once."""
-        return Table(self.spark, f"{self.root}/without_admission_number.parquet", ARRIVAL_RECORDS)
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root
+        self.current = BucketedTable(spark, f"{root}/admissions", ADMISSIONS)
+        self.set_aside = Table(spark, f"{root}/without_admission_number.parquet", ARRIVAL_RECORDS)
 
     def apply(self, records: DataFrame) -> None:
         """Insert the new admissions of ``records`` and update the known ones."""
@@ -76,16 +84,14 @@ class AdmissionsTable:
             sas_date(F.col("depdate")).alias("departure_date"),
             F.col("source_file").alias("first_file"),
         )
-        touched = {bucket for (bucket,) in filed.select(self._bucket()).distinct().take(self.buckets)}
+        bucket, touched = admission_buckets(filed, self.root)
         if touched:
             merged = current_records(self.current.read(touched).unionByName(filed))
-            self.current.replace_buckets(merged.withColumn("bucket", self._bucket()))
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.floor(F.col("admnum") / self.run_length), F.lit(self.buckets))
+            self.current.replace_buckets(touched, merged.withColumn("bucket", bucket))
 
     def _set_aside(self, records: DataFrame) -> None:
+        """Store each record once. Only the stored records of the same deliveries are compared."""
+        stored = self.set_aside.read_or_empty()
         if self.set_aside.exists():
-            earlier = keep_members(self.set_aside.read(), records.select("source_file"))
-            records = records.join(earlier, ["source_file", "cicid"], "left_anti")
-        self.set_aside.save(records.distinct(), "append")
+            stored = keep_members(stored, records.select("source_file"))
+        self.set_aside.save(unseen(records, stored, ARRIVAL_RECORDS.names), "append")

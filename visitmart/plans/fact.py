@@ -2,7 +2,7 @@
 
 ``person_id`` numbers the stored visits. A 64-bit hash would collide among billions of them, so each
 writing task numbers its own rows, from above the greatest id in use. That happens after the last
-shuffle and in sorted order, so a task that is run again gives out the same ids.
+shuffle, so a task that is run again numbers the same rows from the same range, and ids stay unique.
 """
 
 from collections.abc import Collection
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.keys import all_of, any_of
-from visitmart.operators.joins import rows_if_few, without_keys_of
-from visitmart.operators.visits import PERIOD, VISIT_KEY
+from visitmart.operators.changes import unseen
+from visitmart.operators.joins import rows_if_few
+from visitmart.operators.visits import PERIOD, VISIT_KEY, VISIT_KEY_BY_DAY, decode
 from visitmart.sources.files import containing_folder
 from visitmart.sources.schemas import without
 from visitmart.sources.tables import no_rows, store
@@ -26,15 +27,18 @@ def replace_fact(fact: FactTable, visits: DataFrame) -> None:
     fact.save(_numbered(fact, visits, first_id=0), "overwrite")
 
 
-def append_unseen(fact: FactTable, visits: DataFrame) -> None:
-    """Add those of the distinct ``visits`` that are not stored yet. Stored rows never change.
+def append_unseen(fact: FactTable, eligible: DataFrame) -> None:
+    """Add the visits among ``eligible`` records that are not stored yet. Stored rows never change.
 
-    Only the stored months that the visits belong to are compared. Because the table itself says what
-    is new, the call can be repeated, also after a failure in the middle of the write.
+    Only the stored months that the records belong to are compared. Because the table itself says what
+    is new, the call can be repeated, also after a failure in the middle of the write. If the records
+    have a ``first_file``, each visit is stored with the least one.
     """
-    if fact.exists():
-        visits = without_keys_of(visits, fact.read().where(in_periods_of(visits)), VISIT_KEY)
-    fact.save(_numbered(fact, visits, next_person_id(fact)), "append")
+    filed = eligible.select(*(name for name in [*VISIT_KEY, "first_file"] if name in eligible.columns))
+    stored = fact.read_or_empty()
+    comparable = stored.where(in_periods_of(filed)) if fact.exists() else stored
+    visits = decode(unseen(filed, comparable, VISIT_KEY_BY_DAY))
+    fact.save(_numbered(fact, visits, _next_person_id(stored)), "append")
 
 
 def reload_month(fact: FactTable, visits: DataFrame, year: int, month: int) -> None:
@@ -47,8 +51,9 @@ def reload_month(fact: FactTable, visits: DataFrame, year: int, month: int) -> N
     in_month = all_of(matches.values())
     in_its_folders = all_of(matches[name] for name in fact.partition_by if name in matches)
 
-    first_id = next_person_id(fact)
-    carried = fact.read_or_empty().where(in_its_folders & ~in_month)
+    stored = fact.read_or_empty()
+    first_id = _next_person_id(stored)
+    carried = stored.where(in_its_folders & ~in_month)
     rows = visits.where(in_month).unionByName(carried, allowMissingColumns=True)
     fact.save(_numbered(fact, rows, first_id), "overwrite", only_written_folders=True)
 
@@ -64,12 +69,6 @@ def lookup(fact: FactTable, state: str, months: Collection[int]) -> DataFrame:
     return fact.read_published().where(wanted)
 
 
-def next_person_id(fact: FactTable) -> int:
-    """The first id above all stored ones."""
-    (greatest,) = fact.read_or_empty().agg(F.max("person_id")).first()
-    return 0 if greatest is None else greatest + 1
-
-
 def in_periods_of(rows: DataFrame) -> Column:
     """A filter for the reporting months that occur in ``rows``, which lets a scan skip other folders.
 
@@ -84,7 +83,12 @@ def in_periods_of(rows: DataFrame) -> Column:
 
 def in_file_order(fact: FactTable, visits: DataFrame) -> DataFrame:
     """Sort each task's visits by folder and then by date, so that readers of a date range skip row groups."""
-    return visits.sortWithinPartitions(*dict.fromkeys([*fact.partition_by, "arrival_day", *VISIT_KEY]))
+    return visits.sortWithinPartitions(*fact.partition_by, "arrival_day")
+
+
+def _next_person_id(stored: DataFrame) -> int:
+    (greatest,) = stored.agg(F.max("person_id")).first()
+    return 0 if greatest is None else greatest + 1
 
 
 def _numbered(fact: FactTable, visits: DataFrame, first_id: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from visitmart.functions.measures import or_zero
 from visitmart.operators.joins import keep_members
-from visitmart.operators.visits import STATE_PERIOD, eligible_records, visits_with_first_file, with_whole_numbers
+from visitmart.operators.visits import STATE_PERIOD, eligible_records, with_whole_numbers
 from visitmart.plans.fact import append_unseen, in_periods_of
 from visitmart.session import checkpointed
 from visitmart.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
@@ -44,7 +44,8 @@ def append_deliveries(records: DataFrame, states: DataFrame, fact: FactTable) ->
     pending = checkpointed(names.join(ledger.read_or_empty(), "source_file", "left_anti"))
     if pending.isEmpty():
         return
-    append_unseen(fact, visits_with_first_file(eligible_records(keep_members(records, pending), states)))
+    eligible = eligible_records(keep_members(records, pending), states)
+    append_unseen(fact, eligible.withColumnRenamed("source_file", "first_file"))
     ledger.save(pending, "append")
 
 

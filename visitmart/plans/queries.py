@@ -11,16 +11,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitmart.operators.dimensions import DEFAULT_SCOPE, Scope, build_states
 from visitmart.operators.deliveries import split_into_loads
-from visitmart.operators.visits import build_visits, with_stable_keys
+from visitmart.operators.dimensions import DEFAULT_SCOPE, Scope, build_states
+from visitmart.operators.visits import build_visits, eligible_records, with_stable_keys
 from visitmart.plans import compaction, exports, fact, gates, incremental, merges, monthly, publishing
 from visitmart.plans.admissions import AdmissionsTable
 from visitmart.plans.star import open_star
 from visitmart.session import scratch_folder
 from visitmart.sources import ingest, landing
 from visitmart.sources.delimited import CITY_CSV, TEMPERATURE_CSV, CsvFormat
-from visitmart.sources.tables import SourceTables, read_source
+from visitmart.sources.tables import SourceTables, read_source, read_source_lines
 from visitmart.sources.versions import Versions
 from visitmart.sources.warehouse import BY_PERIOD, BY_STATE, FactTable, Warehouse
 
@@ -137,7 +137,7 @@ def monthly_summary_refresh(
     records = read_source(spark, location, "arrival_records")
     is_new = F.col("source_file") >= first_new_file
     for deliveries in (records.where(~is_new), records.where(is_new)):
-        fact.append_unseen(warehouse.fact, build_visits(deliveries, warehouse.states.read()))
+        fact.append_unseen(warehouse.fact, eligible_records(deliveries, warehouse.states.read()))
         incremental.refresh_summary(warehouse)
     return incremental.monthly_summary(warehouse).read().drop("last_person_id")
 
@@ -148,7 +148,7 @@ def fact_compact_files(spark: SparkSession, location: str, loads: int = 3) -> Da
     versions = Versions(spark, scratch_folder(spark, "fact"))
     table = FactTable(spark, versions.folder(1))
     for records in split_into_loads(tables.records, loads=loads):
-        fact.append_unseen(table, build_visits(records, build_states(tables.cities)))
+        fact.append_unseen(table, eligible_records(records, build_states(tables.cities)))
     versions.commit(1)
     report = compaction.compact(table, versions.folder(2))
     versions.commit(2)
@@ -176,7 +176,7 @@ def temperature_release_upsert(spark: SparkSession, location: str) -> DataFrame:
     root = scratch_folder(spark, "temperature")
     table = merges.temperature_history(spark, root)
     merges.merge_readings(table, merges.mean_readings(read_source(spark, location, "state_temperatures")))
-    lines = ingest.classify_release_lines(read_source(spark, location, "temperature_csv_lines"))
+    lines = ingest.classify_release_lines(read_source_lines(spark, location, "temperature_csv_lines"))
     release = ingest.store_lines(lines, f"{root}/release.parquet")
     merges.merge_readings(table, merges.last_readings(release.sound()))
     return table.read()

@@ -27,20 +27,24 @@ _STRICT = {
 }
 
 
-def one_object(line: Column, declared_type: str) -> Column:
-    """The line as a struct or map of the declared type; null unless it is one object that fits the type."""
-    envelope = F.from_json(
+def with_object(lines: DataFrame, name: str, line: Column, declared_type: str) -> DataFrame:
+    """Add the line as a struct or map of the declared type; null unless it is one object that fits the type."""
+    # Filters do not move below a generator, so each line is parsed once and not once per condition.
+    parsed = lines.withColumn(name, F.explode(F.array(_envelope(line, declared_type))))
+    return parsed.withColumn(name, _content(F.col(name)))
+
+
+def _envelope(line: Column, declared_type: str) -> Column:
+    return F.from_json(
         F.concat(F.lit('{"envelope_items":['), line, F.lit('],"envelope_closed":true}')),
         f"envelope_items array<{declared_type}>, envelope_closed boolean, envelope_error string",
         _STRICT,
     )
 
-    def unwrap(parsed: Column) -> Column:
-        intact = parsed["envelope_closed"] & parsed["envelope_error"].isNull()
-        return F.when(intact & (F.size(parsed["envelope_items"]) == 1), parsed["envelope_items"][0])
 
-    # The lambda binds the parsed envelope to a name, so the parser runs once and not once per field.
-    return F.transform(F.array(envelope), unwrap)[0]
+def _content(envelope: Column) -> Column:
+    intact = envelope["envelope_closed"] & envelope["envelope_error"].isNull()
+    return F.when(intact & (F.size(envelope["envelope_items"]) == 1), envelope["envelope_items"][0])
 
 
 def read_lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -57,37 +61,34 @@ def _with_folder(text: DataFrame) -> DataFrame:
     return text.select(containing_folder_name().alias("folder"), F.col("value").alias("line_text"))
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    """Add ``sound`` and the fact's fields, which are null unless the line is sound."""
-    # Filters do not move below a generator, so each line is parsed once and not once per condition.
-    parsed = lines.withColumn("record", F.explode(F.array(one_object(F.col("line_text"), _RECORD))))
-    record = F.col("record")
-    sound = record.isNotNull() & all_of(
-        record[name].isNull() | F.schema_of_variant(record[name]).isin("STRING", "VOID")
-        for name in TEXT_FIELDS
-    )
-    values = {
-        name: F.when(F.col("sound"), record[name].cast("string" if name in TEXT_FIELDS else "double"))
-        for name in FACT_FIELDS
-    }
-    return parsed.withColumn("sound", sound).withColumns(values).drop("record")
-
-
 def sound_records(lines: DataFrame) -> DataFrame:
     """The fact's fields from the lines that are one object with the declared types. Absent fields are null."""
-    return _parse(lines).where("sound").drop("sound", "line_text")
+    parsed = with_object(lines, "record", F.col("line_text"), _RECORD)
+    return parsed.where(_is_sound()).withColumns(_values()).drop("record", "line_text")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add the fact's fields and a ``status`` to every line: 'ok', 'blank', 'malformed' or 'bad_type'.
+    """Add a ``status`` to every line ('ok', 'blank', 'malformed' or 'bad_type') and the fields of those 'ok'.
 
     Only lines that fail are parsed a second time, without types, to tell the last two apart.
     """
     line = F.col("line_text")
     status = (
-        F.when(F.col("sound"), "ok")
+        F.when(_is_sound(), "ok")
         .when(is_blank(line), "blank")
-        .when(one_object(line, "map<string, string>").isNull(), "malformed")
+        .when(_content(_envelope(line, "map<string, string>")).isNull(), "malformed")
         .otherwise("bad_type")
     )
-    return _parse(lines).select(*lines.columns, status.alias("status"), *FACT_FIELDS)
+    values = {name: F.when(F.col("status") == "ok", value) for name, value in _values().items()}
+    return with_object(lines, "record", line, _RECORD).withColumn("status", status).withColumns(values).drop("record")
+
+
+def _is_sound() -> Column:
+    record = F.col("record")
+    return record.isNotNull() & all_of(
+        record[name].isNull() | F.schema_of_variant(record[name]).isin("STRING", "VOID") for name in TEXT_FIELDS
+    )
+
+
+def _values() -> dict[str, Column]:
+    return {name: F.col("record")[name].cast("string" if name in TEXT_FIELDS else "double") for name in FACT_FIELDS}

@@ -1,15 +1,17 @@
 """The landing area: arrivals as one folder of JSON lines per delivery, beside the two CSV sources."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitmart.session import default_settings
 from visitmart.sources import files, json_lines
 from visitmart.sources.delimited import CITY_CSV, TEMPERATURE_CSV
 from visitmart.sources.schemas import ARRIVAL_RECORDS, without
+from visitmart.sources.tables import UNSORTED_WRITE
 
 LANDED_RECORDS = without(ARRIVAL_RECORDS, "source_file")
 
@@ -76,25 +78,29 @@ def read_landed_records(spark: SparkSession, landing: str) -> DataFrame:
     return landed.select(files.containing_folder_name().alias("folder"), *LANDED_RECORDS.names)
 
 
-def _land_folders(rows: DataFrame, landing: str, file_format: str, **options: str) -> list[str]:
-    """Write all deliveries out of sight in one job, then give each folder its name.
+def stage_folders(rows: DataFrame, landing: str, file_format: str, **options: str) -> dict[str, str]:
+    """Write rows by their ``folder`` column, hidden inside ``landing``, and return where each folder waits.
 
-    Nothing is shuffled: input splits follow the source files, so a large delivery keeps all its tasks.
+    It is one job without a shuffle: input splits follow the source files, so a large delivery keeps all
+    its tasks.
     """
     spark = rows.sparkSession
-    staging = files.make_temporary_folder(spark, landing, "_staging")
-    rows.write.save(f"{staging}/rows", file_format, partitionBy="folder", **options)
-    staged = {
-        unquote(name.removeprefix("folder=")): f"{staging}/rows/{name}"
-        for name in files.visible_names(spark, f"{staging}/rows")
-    }
-    _require_free(spark, landing, staged)
-    for folder, path in staged.items():
-        files.move(spark, path, f"{landing}/{folder}")
-    return sorted(staged)
+    staging = f"{files.make_temporary_folder(spark, landing, '_staging')}/rows"
+    with default_settings(spark, UNSORTED_WRITE):
+        rows.write.save(staging, file_format, partitionBy="folder", **options)
+    return {unquote(name.removeprefix("folder=")): f"{staging}/{name}" for name in files.visible_names(spark, staging)}
 
 
-def _require_free(spark: SparkSession, landing: str, folders: Iterable[str]) -> None:
-    taken = sorted(set(folders) & set(files.visible_names(spark, landing)))
+def reveal_folders(spark: SparkSession, staged: Mapping[str, str], landing: str) -> None:
+    """Give staged folders their names in ``landing``. If one name is taken, none is revealed."""
+    taken = sorted(staged.keys() & files.visible_names(spark, landing))
     if taken:
         raise FileExistsError(f"already landed in {landing}: {', '.join(taken)}")
+    for folder in sorted(staged):
+        files.move(spark, staged[folder], f"{landing}/{folder}")
+
+
+def _land_folders(rows: DataFrame, landing: str, file_format: str, **options: str) -> list[str]:
+    staged = stage_folders(rows, landing, file_format, **options)
+    reveal_folders(rows.sparkSession, staged, landing)
+    return sorted(staged)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.session import scratch_folder
 from visitmart.sources import ingest, json_lines, landing
-from visitmart.sources.tables import read_source
+from visitmart.sources.tables import read_source, read_source_lines
 
 
 def land_arrivals_json(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -19,18 +19,19 @@ def land_arrivals_json(spark: SparkSession, location: str, output: str | None =
 
 def ingest_arrival_json(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store sound arrival JSON as typed rows, quarantine the rest, and return every line's outcome."""
-    classified = json_lines.classify_lines(read_source(spark, location, "arrival_json_lines"))
+    classified = json_lines.classify_lines(read_source_lines(spark, location, "arrival_json_lines"))
     return _store(classified, output, "arrivals")
 
 
 def ingest_city_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store sound census lines as typed rows, quarantine the rest, and return every line's outcome."""
-    return _store(ingest.classify_city_lines(read_source(spark, location, "city_csv_lines")), output, "cities")
+    classified = ingest.classify_city_lines(read_source_lines(spark, location, "city_csv_lines"))
+    return _store(classified, output, "cities")
 
 
 def ingest_temperature_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store sound temperature lines as typed rows, quarantine the rest, and return every line's outcome."""
-    classified = ingest.classify_temperature_lines(read_source(spark, location, "temperature_csv_lines"))
+    classified = ingest.classify_temperature_lines(read_source_lines(spark, location, "temperature_csv_lines"))
     return _store(classified, output, "temperatures")
 
 

@@ -18,6 +18,8 @@ COMPRESSION = "zstd"
 # A partitioned write pays for every file that it opens. Without this setting a load of a few megabytes
 # is coalesced into one task, which then opens hundreds of files one after the other.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# A task that feeds only a few folders can keep a file open in each, instead of sorting its rows first.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -25,6 +27,16 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{location}/{name}.parquet")
 
 
+def read_source_lines(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read a source table of text lines that are about to be parsed.
+
+    Lines compress well and parse slowly, so a table whose splits would leave half the cores idle is
+    spread over all of them first. A large table is not shuffled.
+    """
+    lines, cores = read_source(spark, location, name), spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if 2 * lines.rdd.getNumPartitions() <= cores else lines
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The three sources of the star as typed Parquet tables in one folder."""

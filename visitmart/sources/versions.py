@@ -86,10 +86,14 @@ class BucketedTable(Versions):
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Replace, all at once, the buckets named in the ``bucket`` column of ``rows``."""
+    def replace_buckets(self, buckets: Collection[int], rows: DataFrame) -> None:
+        """Replace the given buckets, all at once, by ``rows``, which name theirs in a column ``bucket``."""
         number = self.next_number()
-        Table(self.spark, self.folder(number), rows.schema, ("bucket",)).replace(rows)
+        folder = self.folder(number)
+        with_bucket = StructType([*self.schema, rows.schema["bucket"]])
+        Table(self.spark, folder, with_bucket, ("bucket",)).replace(rows)
+        for emptied in {f"bucket={bucket}" for bucket in buckets} - set(files.visible_names(self.spark, folder)):
+            files.write_marker(self.spark, f"{folder}/{emptied}/_empty")
         self.commit(number)
 
     def superseded(self) -> list[str]:

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as deliveries land.
 
-Records are filed months late and must still count, so no job drops rows behind a watermark. What a job
-has to remember lives on disk, in RocksDB or in its own table, and is spread by keys that no single
-state or delivery can dominate.
+Records are filed months late and must still count, so no job may forget anything behind a watermark.
+Where that means remembering every record, a job keeps the keys in a partitioned Parquet table and reads
+only the partitions that a batch touches. That takes a few bytes per key and lets old months rest,
+whereas a state store would have to carry all of them through every restart.
 """

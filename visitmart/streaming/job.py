@@ -1,13 +1,11 @@
-"""What all streaming jobs share: saved progress, the state store, and replaying a backlog."""
+"""What all streaming jobs share: saved progress, a repeatable batch step, and a stored result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from visitmart.session import default_settings, is_local
-from visitmart.sources import json_lines, landing
 
 # Applied unless the session says otherwise. RocksDB keeps state off the heap, and with change logs a
 # batch uploads only what it changed.
@@ -23,7 +21,7 @@ STATE_SETTINGS = {
 class StreamJob(ABC):
     """A stream and the tables that it keeps current.
 
-    Progress and state are saved under ``root``, which must be shared storage. A job started again on
+    Progress, state and tables lie under ``root``, which must be shared storage. A job started again on
     the same root goes on where it stopped, without losing or repeating a row.
     """
 
@@ -32,8 +30,15 @@ class StreamJob(ABC):
         self.root = root
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """What the job does with its input, up to the sink."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job. An aggregation passes on only the groups that a batch changes."""
+
+    @abstractmethod
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch of prepared rows.
+
+        After a failure Spark calls this again with the same batch, which must then count only once.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -41,31 +46,20 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
+        writer = (
+            self.prepare(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.apply_batch)
+            .option("checkpointLocation", f"{self.root}/progress")
+            .trigger(**trigger)
+        )
         settings = dict(STATE_SETTINGS)
         if is_local(self.spark):
+            # State partitions are never coalesced, and 200 stores are far too many for one machine.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        writer = self.writer(stream).option("checkpointLocation", f"{self.root}/progress").trigger(**trigger)
         with default_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all files that have landed since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
-
-
-def replay_records(job: StreamJob, loads: Sequence[DataFrame]) -> DataFrame:
-    """Backfill a job: land each load of records as Parquet, let the job catch up, and return its result."""
-    inbox = f"{job.root}/inbox"
-    for load in loads:
-        load.write.parquet(inbox, "append")
-        job.catch_up(job.spark.readStream.schema(load.schema).parquet(inbox))
-    return job.result()
-
-
-def replay_lines(job: StreamJob, loads: Sequence[DataFrame]) -> DataFrame:
-    """Like ``replay_records``, for loads of JSON lines that land in their delivery folders."""
-    inbox = f"{job.root}/inbox"
-    for load in loads:
-        landing.land_lines(load, inbox)
-        job.catch_up(json_lines.stream_lines(job.spark, inbox))
-    return job.result()

@@ -4,10 +4,10 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from visitmart.functions.codes import AIR_MODE
-from visitmart.operators.visits import VISIT_KEY, distinct_visits, eligible_records
+from visitmart.operators.changes import add_counts
+from visitmart.operators.visits import VISIT_KEY, eligible_records
 from visitmart.plans.fact import append_unseen
 from visitmart.session import cached
 from visitmart.sources import json_lines
@@ -15,11 +15,12 @@ from visitmart.sources.schemas import BOOLEAN, FACT, LONG, TEXT, schema_of
 from visitmart.sources.versions import SnapshotTable
 from visitmart.sources.warehouse import FactTable
 from visitmart.streaming.job import StreamJob
-from visitmart.streaming.sinks import SideTable
+from visitmart.streaming.sinks import BatchTable
 
 DELIVERY_STATUS = schema_of(
     folder=TEXT, line_count=LONG, blank_lines=LONG, bad_lines=LONG, usable_lines=LONG, passed=BOOLEAN
 )
+BAD_LINES = schema_of(folder=TEXT, status=TEXT, line_text=TEXT)
 
 
 class FactLoad(StreamJob):
@@ -34,14 +35,13 @@ class FactLoad(StreamJob):
         self.states = states
         self.fact = fact
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        eligible = eligible_records(json_lines.sound_records(stream), self.states)
-        return eligible.select(*VISIT_KEY).writeStream.foreachBatch(self.apply_batch)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return eligible_records(json_lines.sound_records(stream), self.states).select(*VISIT_KEY)
 
-    def apply_batch(self, eligible: DataFrame, batch_id: int) -> None:
-        """Store the unseen visits of one batch. They are read twice, and cached to be parsed only once."""
-        with cached(eligible):
-            append_unseen(self.fact, distinct_visits(eligible))
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # The rows are read for their months and then for their visits, but should be parsed only once.
+        with cached(rows):
+            append_unseen(self.fact, rows)
 
     def result(self) -> DataFrame:
         return self.fact.read_or_empty().select(*FACT.names)
@@ -57,40 +57,32 @@ class DeliveryGate(StreamJob):
         super().__init__(spark, root)
         self.max_bad_share = Fraction(max_bad_share).limit_denominator()
         self.verdicts = SnapshotTable(spark, f"{root}/delivery_status", DELIVERY_STATUS)
-        self.quarantine = SideTable(spark, f"{root}/quarantine", schema_of(folder=TEXT, status=TEXT, line_text=TEXT))
+        self.quarantine = BatchTable(spark, f"{root}/quarantine", BAD_LINES)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         bad = ~F.col("status").isin("ok", "blank")
-        checked = json_lines.classify_lines(stream).select(
+        return json_lines.classify_lines(stream).select(
             "folder",
             "status",
             bad.alias("bad"),
             ((F.col("i94mode") == AIR_MODE) & F.col("i94addr").isNotNull()).alias("usable"),
             F.when(bad, F.col("line_text")).alias("line_text"),
         )
-        return checked.writeStream.foreachBatch(self.apply_batch)
 
-    def apply_batch(self, checked: DataFrame, batch_id: int) -> None:
-        """Add one batch to the counts of its folders, unless it has been added before."""
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id in self.verdicts.committed():
             return
-        counts = {
-            "line_count": F.count("*"),
-            "blank_lines": F.count_if(F.col("status") == "blank"),
-            "bad_lines": F.count_if("bad"),
-            "usable_lines": F.count_if("usable"),
-        }
         share = self.max_bad_share
         few_bad = F.col("bad_lines") * share.denominator <= F.col("line_count") * share.numerator
-        with cached(checked):
-            self.quarantine.write(checked.where("bad"), batch_id)
-            totals = (
-                checked.groupBy("folder")
-                .agg(*(count.alias(name) for name, count in counts.items()))
-                .unionByName(self.verdicts.read().drop("passed"))
-                .groupBy("folder")
-                .agg(*(F.sum(name).alias(name) for name in counts))
+        with cached(rows):
+            self.quarantine.write(rows.where("bad"), batch_id)
+            counts = rows.groupBy("folder").agg(
+                F.count("*").alias("line_count"),
+                F.count_if(F.col("status") == "blank").alias("blank_lines"),
+                F.count_if("bad").alias("bad_lines"),
+                F.count_if("usable").alias("usable_lines"),
             )
+            totals = add_counts(self.verdicts.read(), counts, ["folder"])
             self.verdicts.write(totals.withColumn("passed", (F.col("usable_lines") > 0) & few_bad), batch_id)
 
     def result(self) -> DataFrame:

@@ -9,13 +9,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitmart.operators.deliveries import split_into_loads
 from visitmart.plans.star import open_star
 from visitmart.session import scratch_folder
 from visitmart.sources.json_lines import FACT_FIELDS
 from visitmart.sources.tables import read_source
 from visitmart.sources.warehouse import Warehouse
-from visitmart.streaming.job import replay_lines, replay_records
+from visitmart.streaming.backfill import backfill_lines, backfill_records
 from visitmart.streaming.landed_json import DeliveryGate, FactLoad
 from visitmart.streaming.stays import DepartureMatch, OpenStays
 from visitmart.streaming.traffic import DailyClose, MonthlyTotals, WeeklyTraffic
@@ -25,49 +24,43 @@ def stream_fact_load(spark: SparkSession, location: str) -> DataFrame:
     """Load the fact as JSON files land, storing each visit exactly once."""
     root = scratch_folder(spark, "stream")
     job = FactLoad(spark, root, open_star(spark, location).states, Warehouse(spark, root).fact)
-    return replay_lines(job, _line_loads(spark, location)).drop("person_id")
+    return backfill_lines(job, read_source(spark, location, "arrival_json_lines")).drop("person_id")
 
 
 def stream_delivery_gate(spark: SparkSession, location: str, max_bad_share: float = 0.02) -> DataFrame:
     """Judge each delivery as its JSON lines land, so a damaged one is known before the monthly load."""
     job = DeliveryGate(spark, scratch_folder(spark, "stream"), max_bad_share)
-    return replay_lines(job, _line_loads(spark, location))
+    return backfill_lines(job, read_source(spark, location, "arrival_json_lines"))
 
 
 def stream_monthly_totals(spark: SparkSession, location: str) -> DataFrame:
     """Keep visits and mean age per state and month current as records land."""
     job = MonthlyTotals(spark, scratch_folder(spark, "stream"), open_star(spark, location).states)
-    return replay_records(job, _record_loads(spark, location, *FACT_FIELDS))
+    return backfill_records(job, read_source(spark, location, "arrival_records"), FACT_FIELDS)
 
 
 def stream_weekly_traffic(spark: SparkSession, location: str) -> DataFrame:
     """Keep each state's air traffic over a sliding week current, relative to its population."""
     job = WeeklyTraffic(spark, scratch_folder(spark, "stream"), open_star(spark, location).states)
-    return replay_records(job, _record_loads(spark, location, "cicid", "i94mode", "i94addr", "arrdate"))
+    columns = ("cicid", "i94mode", "i94addr", "arrdate")
+    return backfill_records(job, read_source(spark, location, "arrival_records"), columns)
 
 
 def stream_daily_close(spark: SparkSession, location: str, grace_days: int = 14) -> DataFrame:
     """Close each day's count of air records after a grace period, and divert those that come later."""
     job = DailyClose(spark, scratch_folder(spark, "stream"), grace_days)
-    return replay_records(job, _record_loads(spark, location, "*"))
+    return backfill_records(job, read_source(spark, location, "arrival_records"))
 
 
 def stream_open_stays(spark: SparkSession, location: str, as_of: date = date(2017, 3, 31)) -> DataFrame:
     """Keep the list of admissions without a reported departure, with their days open on ``as_of``."""
     job = OpenStays(spark, scratch_folder(spark, "stream"), as_of)
     columns = ("admnum", "source_file", "cicid", "i94addr", "arrdate", "depdate")
-    return replay_records(job, _record_loads(spark, location, *columns))
+    return backfill_records(job, read_source(spark, location, "arrival_records"), columns)
 
 
 def stream_departure_match(spark: SparkSession, location: str, max_days: int = 90) -> DataFrame:
     """Match open filings with the departure reports that follow them within ``max_days``."""
     job = DepartureMatch(spark, scratch_folder(spark, "stream"), max_days)
-    return replay_records(job, _record_loads(spark, location, "admnum", "dtadfile", "arrdate", "depdate"))
-
-
-def _record_loads(spark: SparkSession, location: str, *columns: str) -> list[DataFrame]:
-    return [load.select(*columns) for load in split_into_loads(read_source(spark, location, "arrival_records"))]
-
-
-def _line_loads(spark: SparkSession, location: str) -> list[DataFrame]:
-    return split_into_loads(read_source(spark, location, "arrival_json_lines"), "folder")
+    columns = ("admnum", "dtadfile", "arrdate", "depdate")
+    return backfill_records(job, read_source(spark, location, "arrival_records"), columns)

@@ -1,21 +1,41 @@
-"""A sink for the rows that a stream sets aside."""
+"""A table that a stream adds to, batch by batch."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from visitmart.sources.tables import Table, store
+from visitmart.operators.changes import unseen
+from visitmart.operators.joins import keep_members
+from visitmart.sources.schemas import LONG
+from visitmart.sources.tables import Table
 
 
-class SideTable:
+class BatchTable:
     """A table with one folder per batch. A batch that runs again replaces its folder, so no row repeats."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.table = Table(spark, path, schema)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        store(rows.select(*self.table.schema.names), f"{self.table.path}/batch={batch_id}")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+        self.one_batch = Table(spark, path, schema, (partition_by,) if partition_by else ())
+        self.all_batches = Table(spark, path, StructType([*schema, StructField("batch", LONG)]))
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.table.read_or_empty()
+        """The rows of all batches, each with the number of its ``batch``."""
+        return self.all_batches.read_or_empty()
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of one batch, and read them back."""
+        folder = replace(self.one_batch, path=f"{self.one_batch.path}/batch={batch_id}")
+        folder.save(rows, "overwrite")
+        return folder.read()
+
+    def write_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store, once each, the rows that no earlier batch had, and read them back.
+
+        Only the partitions that the rows fall into are compared.
+        """
+        rows = rows.select(*self.one_batch.schema.names)
+        earlier = self.read().where(F.col("batch") < batch_id)
+        if self.one_batch.partition_by and self.all_batches.exists():
+            earlier = keep_members(earlier, rows.select(*self.one_batch.partition_by))
+        return self.write(unseen(rows, earlier, rows.columns), batch_id)

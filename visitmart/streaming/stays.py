@@ -4,95 +4,120 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from visitmart.functions.dates import filing_date, sas_date
-from visitmart.operators.joins import upsert
-from visitmart.sources.schemas import DATE, INT, LONG, TEXT, schema_of
-from visitmart.sources.tables import COMPRESSION, Table
-from visitmart.sources.versions import SnapshotTable
+from visitmart.operators.joins import keep_members
+from visitmart.plans.admissions import admission_buckets
+from visitmart.session import cached
+from visitmart.sources.schemas import BOOLEAN, DATE, INT, LONG, TEXT, schema_of
+from visitmart.sources.versions import BucketedTable
 from visitmart.streaming.job import StreamJob
+from visitmart.streaming.sinks import BatchTable
 
-OPEN_STAYS = schema_of(admnum=LONG, arrival_date=DATE, state=TEXT)
-MATCHES = schema_of(admnum=LONG, opened_on=DATE, closed_on=DATE, stayed_days=INT)
+OPEN_STAYS = schema_of(admnum=LONG, arrival_date=DATE, source_file=TEXT, cicid=LONG, state=TEXT)
+CLOSED_ADMISSIONS = schema_of(admnum=LONG, bucket=LONG)
+FILINGS = schema_of(admnum=LONG, filed_on=DATE, closes=BOOLEAN, day=INT, span=LONG)
+MATCHES = schema_of(admnum=LONG, opened_on=DATE, closed_on=DATE, stayed_days=INT, span=LONG)
 
 
 class OpenStays(StreamJob):
     """Keeps the list of admissions for which no record reports a departure.
 
-    The state also remembers closed admissions, so a departure that comes before its arrival, or that a
-    follow-up withdraws, closes the admission for good. Only the open ones are stored in the list.
+    The numbers of closed admissions are kept too, so a departure that comes before its arrival, or
+    that a follow-up withdraws, closes the admission for good.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: date):
         super().__init__(spark, root)
         self.as_of = as_of
-        self.stays = SnapshotTable(spark, f"{root}/open_stays", OPEN_STAYS)
+        self.stays = BucketedTable(spark, f"{root}/open_stays", OPEN_STAYS)
+        self.closed = BatchTable(spark, f"{root}/closed_admissions", CLOSED_ADMISSIONS, "bucket")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("admnum").isNotNull()).select(
+            "admnum",
+            sas_date(F.col("arrdate")).alias("arrival_date"),
+            "source_file",
+            "cicid",
+            F.col("i94addr").alias("state"),
+            F.col("depdate").isNotNull().alias("closes"),
+        )
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        admissions = (
-            stream.where(F.col("admnum").isNotNull())
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        bucket, touched = admission_buckets(rows, self.root)
+        if not touched:
+            return
+        self.closed.write(rows.where("closes").select("admnum").withColumn("bucket", bucket), batch_id)
+        closed = self.closed.read().where(F.col("bucket").isin(touched)).select("admnum").distinct()
+        still_open = (
+            self.stays.read(touched)
+            .unionByName(rows.where(~F.col("closes")).drop("closes"))
             .groupBy("admnum")
             .agg(
-                sas_date(F.min("arrdate")).alias("arrival_date"),
-                F.max(F.struct("source_file", "cicid", "i94addr"))["i94addr"].alias("state"),
-                F.bool_and(F.col("depdate").isNull()).alias("open"),
+                F.min("arrival_date").alias("arrival_date"),
+                F.max(F.struct("source_file", "cicid", "state")).alias("latest"),
             )
+            .join(closed, "admnum", "left_anti")
+            .select("admnum", "arrival_date", "latest.*", bucket.alias("bucket"))
         )
-        return admissions.writeStream.outputMode("update").foreachBatch(self.apply_batch)
-
-    def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Add, correct or remove the admissions that one batch changed. Doing so again does no harm."""
-        listed = self.stays.read().withColumn("open", F.lit(True))
-        self.stays.write(upsert(listed, changed, ["admnum"]).where("open"))
+        self.stays.replace_buckets(touched, still_open)
 
     def result(self) -> DataFrame:
-        return self.stays.read().withColumn("days_open", F.datediff(F.lit(self.as_of), "arrival_date"))
+        days_open = F.datediff(F.lit(self.as_of), "arrival_date")
+        return self.stays.read().select("admnum", "arrival_date", "state", days_open.alias("days_open"))
 
 
 class DepartureMatch(StreamJob):
     """Matches filings without a departure to the departures filed for the same admission within ``max_days``.
 
-    Either side may come first, and each match is written once. Copies are dropped before the join. The
-    join key holds a span of filing days besides the admission number, so even a placeholder number on
-    very many records is spread over many tasks and compared only with filings near in time.
+    Either side may come first, and each match is stored once. Filing days are cut into spans. A
+    departure is stored in its own span and an open filing in the one or two that it can reach, so a batch
+    joins only the spans that it touches, and even a placeholder number on very many records is compared
+    only with filings near in time.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_days: int = 90):
         super().__init__(spark, root)
         self.max_days = max_days
-        self.matches = Table(spark, f"{root}/matches.parquet", MATCHES)
+        self.filings = BatchTable(spark, f"{root}/filings", FILINGS, "span")
+        self.matches = BatchTable(spark, f"{root}/matches", MATCHES, "span")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        filings = (
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        filed_on = F.col("filed_on")
+        reach = F.when(F.col("closes"), filed_on).otherwise(F.date_add(filed_on, self.max_days))
+        return (
             stream.select(
                 "admnum",
                 filing_date(F.col("dtadfile")).alias("filed_on"),
                 F.col("depdate").isNotNull().alias("closes"),
                 F.coalesce("depdate", "arrdate").cast("int").alias("day"),
             )
-            .dropna(subset=["admnum", "filed_on"])
+            .where(F.col("admnum").isNotNull())
+            # A record without a filing date has no span, and so drops out here.
+            .withColumn("span", F.explode(F.sequence(self._span(filed_on), self._span(reach))))
         )
-        filed_on = F.col("filed_on")
-        spans_in_reach = F.sequence(self._span(filed_on), self._span(F.date_add(filed_on, self.max_days)))
-        openings = filings.where(~F.col("closes")).dropDuplicates().withColumn("span", F.explode(spans_in_reach))
-        closings = filings.where("closes").dropDuplicates().withColumn("span", self._span(filed_on))
-        matches = (
-            openings.alias("opening")
-            .join(closings.alias("closing"), ["admnum", "span"])
+
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        added = self.filings.write(rows.distinct(), batch_id)
+        nearby = keep_members(self.filings.read(), added.select("span"))
+        openings, closings = nearby.where(~F.col("closes")).alias("opening"), nearby.where("closes").alias("closing")
+        found = (
+            openings.join(closings, ["admnum", "span"])
+            .where(F.greatest("opening.batch", "closing.batch") == batch_id)
             .where(F.datediff("closing.filed_on", "opening.filed_on").between(0, self.max_days))
             .select(
                 "admnum",
                 F.col("opening.filed_on").alias("opened_on"),
                 F.col("closing.filed_on").alias("closed_on"),
                 (F.col("closing.day") - F.col("opening.day")).alias("stayed_days"),
+                "span",
             )
-            .dropDuplicates()
         )
-        return matches.writeStream.format("parquet").options(path=self.matches.path, compression=COMPRESSION)
+        with cached(found):
+            self.matches.write_unseen(found, batch_id)
 
     def result(self) -> DataFrame:
-        return self.matches.read_or_empty()
+        return self.matches.read().drop("span", "batch")
 
     def _span(self, day: Column) -> Column:
         return F.floor(F.unix_date(day) / (self.max_days + 1))

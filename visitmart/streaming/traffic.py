@@ -2,37 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from visitmart.functions.dates import sas_date
 from visitmart.functions.measures import per_thousand
+from visitmart.operators.changes import add_counts, upsert
 from visitmart.operators.dimensions import state_populations
-from visitmart.operators.joins import broadcast_if_small, upsert
+from visitmart.operators.joins import broadcast_if_small
 from visitmart.operators.visits import STATE_PERIOD, build_visits, by_air, eligible_records, with_whole_numbers
-from visitmart.session import cached
+from visitmart.session import checkpointed
 from visitmart.sources.schemas import ARRIVAL_RECORDS, BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, schema_of
 from visitmart.sources.versions import SnapshotTable
 from visitmart.streaming.job import StreamJob
-from visitmart.streaming.sinks import SideTable
+from visitmart.streaming.sinks import BatchTable
 
 MONTHLY_TOTALS = schema_of(
     state=TEXT, arrival_year=INT, arrival_month=INT, visits=LONG, avg_age=DOUBLE, last_arrival=DATE
 )
+COUNTED_RECORDS = schema_of(cicid=LONG, state=TEXT, arrival_date=DATE, quarter=DATE)
 WEEKLY_RECORDS = schema_of(state=TEXT, week_start=DATE, records=LONG)
 DAILY_RECORDS = schema_of(arrival_date=DATE, on_time_records=LONG, late_records=LONG, closed=BOOLEAN)
 SEEN_DELIVERIES = schema_of(source_file=TEXT, first_batch=LONG, last_arrival=DATE)
 
 
 class MonthlyTotals(StreamJob):
-    """Keeps visits, mean age and the last arrival per state and month. A late record updates its own month."""
+    """Keeps visits, mean age and the last arrival per state and month. A late record updates its own month.
+
+    Visits and totals live in Spark's state store. Unlike records, a day's distinct visits are limited
+    by the values that they can take.
+    """
 
     def __init__(self, spark: SparkSession, root: str, states: DataFrame):
         super().__init__(spark, root)
         self.states = states
         self.totals = SnapshotTable(spark, f"{root}/monthly_totals", MONTHLY_TOTALS)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        totals = (
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
             with_whole_numbers(build_visits(stream, self.states))
             .groupBy(*STATE_PERIOD)
             .agg(
@@ -41,40 +46,42 @@ class MonthlyTotals(StreamJob):
                 F.max("arrival_date").alias("last_arrival"),
             )
         )
-        return totals.writeStream.outputMode("update").foreachBatch(self.apply_batch)
 
-    def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Store the groups that one batch changed. They are totals, so storing them again does no harm."""
-        self.totals.write(upsert(self.totals.read(), changed, STATE_PERIOD))
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.totals.write(upsert(self.totals.read(), rows, STATE_PERIOD))
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
 class WeeklyTraffic(StreamJob):
-    """Keeps the number of air records per state for a week starting on every date. A resent record counts once."""
+    """Keeps the air records per state for a week starting on every date. A resent record counts once."""
 
     def __init__(self, spark: SparkSession, root: str, states: DataFrame):
         super().__init__(spark, root)
         self.states = states
+        self.counted = BatchTable(spark, f"{root}/counted_records", COUNTED_RECORDS, "quarter")
         self.weeks = SnapshotTable(spark, f"{root}/weekly_records", WEEKLY_RECORDS)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Without a time zone, windows start at midnight wherever the job runs.
-        week = F.window(sas_date(F.col("arrival_day")).cast("timestamp_ntz"), "7 days", "1 day")
-        counts = (
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
             eligible_records(stream, self.states)
-            .select("cicid", "state", "arrival_day")
-            .dropDuplicates()
-            .groupBy("state", week)
-            .agg(F.count("*").alias("records"))
-            .select("state", F.col("window.start").cast("date").alias("week_start"), "records")
+            .select("cicid", "state", sas_date(F.col("arrival_day")).alias("arrival_date"))
+            .withColumn("quarter", F.trunc("arrival_date", "quarter"))
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self.apply_batch)
 
-    def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Store the weeks that one batch changed. They are totals, so storing them again does no harm."""
-        self.weeks.write(upsert(self.weeks.read(), changed, ["state", "week_start"]))
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id in self.weeks.committed():
+            return
+        # A day's count goes into seven weeks; its records are not copied.
+        week_starts = F.sequence(F.date_sub("arrival_date", 6), "arrival_date")
+        added = (
+            self.counted.write_unseen(rows, batch_id)
+            .groupBy("state", "arrival_date")
+            .agg(F.count("*").alias("records"))
+            .select("state", F.explode(week_starts).alias("week_start"), "records")
+        )
+        self.weeks.write(add_counts(self.weeks.read(), added, ["state", "week_start"]), batch_id)
 
     def result(self) -> DataFrame:
         return (
@@ -97,46 +104,38 @@ class DailyClose(StreamJob):
         self.grace_days = grace_days
         self.days = SnapshotTable(spark, f"{root}/daily_records", DAILY_RECORDS)
         self.deliveries = SnapshotTable(spark, f"{root}/seen_deliveries", SEEN_DELIVERIES)
-        self.late_records = SideTable(spark, f"{root}/late_records", ARRIVAL_RECORDS)
+        self.late_records = BatchTable(spark, f"{root}/late_records", ARRIVAL_RECORDS)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.withColumn("arrival_date", sas_date(F.col("arrdate"))).writeStream.foreachBatch(self.apply_batch)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("arrival_date", sas_date(F.col("arrdate")))
 
-    def apply_batch(self, records: DataFrame, batch_id: int) -> None:
-        """Add one batch to the daily counts, unless it has been added before."""
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id in self.days.committed():
             return
-        with cached(records):
-            deliveries = self._note_deliveries(records, batch_id)
-            judged = self._with_lateness(by_air(records), deliveries)
-            self.late_records.write(judged.where("late"), batch_id)
-            latest_arrival = deliveries.agg(F.max("last_arrival")).scalar()
-            totals = (
-                judged.groupBy("arrival_date")
-                .agg(F.count_if(~F.col("late")).alias("on_time_records"), F.count_if("late").alias("late_records"))
-                .unionByName(self.days.read().drop("closed"))
-                .groupBy("arrival_date")
-                .agg(*(F.sum(name).alias(name) for name in ("on_time_records", "late_records")))
-                .withColumn("closed", F.datediff(latest_arrival, "arrival_date") > self.grace_days)
-            )
-            self.days.write(totals, batch_id)
+        counts = checkpointed(rows.groupBy("source_file", "arrival_date", "i94mode").count())
+        deliveries = self._note_deliveries(counts, batch_id)
+        earlier = Window.orderBy("first_batch", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+        marks = broadcast_if_small(deliveries.select("source_file", F.max("last_arrival").over(earlier).alias("mark")))
+        late = F.datediff("mark", "arrival_date") > self.grace_days
+
+        self.late_records.write(by_air(rows).join(marks, "source_file").where(late), batch_id)
+        added = by_air(counts).join(marks, "source_file").select(
+            "arrival_date",
+            F.when(late, 0).otherwise(F.col("count")).alias("on_time_records"),
+            F.when(late, F.col("count")).otherwise(0).alias("late_records"),
+        )
+        closed = F.datediff(deliveries.agg(F.max("last_arrival")).scalar(), "arrival_date") > self.grace_days
+        self.days.write(add_counts(self.days.read(), added, ["arrival_date"]).withColumn("closed", closed), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
-    def _note_deliveries(self, records: DataFrame, batch_id: int) -> DataFrame:
+    def _note_deliveries(self, counts: DataFrame, batch_id: int) -> DataFrame:
         """Record how far each delivery reaches, and return one row for every delivery seen so far."""
-        arrivals = records.select("source_file", F.lit(batch_id).cast("long"), "arrival_date")
         self.deliveries.write(
             self.deliveries.read()
-            .union(arrivals)
+            .union(counts.select("source_file", F.lit(batch_id), "arrival_date"))
             .groupBy("source_file")
             .agg(F.min("first_batch").alias("first_batch"), F.max("last_arrival").alias("last_arrival"))
         )
         return self.deliveries.read()
-
-    def _with_lateness(self, records: DataFrame, deliveries: DataFrame) -> DataFrame:
-        earlier = Window.orderBy("first_batch", "source_file").rowsBetween(Window.unboundedPreceding, -1)
-        marks = deliveries.select("source_file", F.max("last_arrival").over(earlier).alias("mark"))
-        late = (F.datediff("mark", "arrival_date") > self.grace_days).eqNullSafe(True)
-        return records.join(broadcast_if_small(marks), "source_file").withColumn("late", late)
