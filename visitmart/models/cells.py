@@ -1,6 +1,7 @@
 """What the models share: fetching a small aggregate, naming categories, and adding up effects."""
 
 import json
+from collections.abc import Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,8 @@ from visitmart.functions.measures import or_zero
 MAX_FETCHED_CELLS = 1_000_000
 UNKNOWN = "unknown"
 
-# For each feature column, what each of its values adds to a score.
-Effects = dict[str, dict[str, float]]
+# For each feature column and each of its values, what that value adds to each score of a model.
+Effects = dict[str, dict[str, list[float]]]
 
 
 def fetch_cells(cells: DataFrame, limit: int = MAX_FETCHED_CELLS) -> pd.DataFrame:
@@ -37,15 +38,20 @@ def gender_category() -> Column:
     return category(F.when(F.col("gender").isin(*GENDERS), F.col("gender")))
 
 
-def total_effect(effects: Effects) -> Column:
-    """The sum of a row's effects, one per feature column. A value that training never saw adds nothing.
+def with_scores(rows: DataFrame, effects: Effects, intercepts: Mapping[str, float]) -> DataFrame:
+    """Add one column per entry of ``intercepts``: that number plus the row's effect for every feature.
 
-    Scoring with plain expressions keeps it in generated code, at a fraction of the cost of building
-    a feature vector per visit.
+    A value that training never saw adds nothing. Scoring with plain expressions keeps it in generated
+    code, at a fraction of the cost of building a feature vector per visit.
     """
-
-    def effect(feature: str) -> Column:
-        by_value = F.from_json(F.lit(json.dumps(effects[feature])), "map<string, double>")
-        return or_zero(F.try_element_at(by_value, F.col(feature)))
-
-    return sum(map(effect, effects), F.lit(0.0))
+    looked_up = {
+        f"{feature}_effect": F.try_element_at(
+            F.from_json(F.lit(json.dumps(by_value)), "map<string, array<double>>"), F.col(feature)
+        )
+        for feature, by_value in effects.items()
+    }
+    scores = {
+        name: sum((or_zero(F.get(effect, index)) for effect in looked_up), F.lit(intercept))
+        for index, (name, intercept) in enumerate(intercepts.items())
+    }
+    return rows.withColumns(looked_up).withColumns(scores).drop(*looked_up)

@@ -1,123 +1,97 @@
-"""K-means groupings of states by season and of visitors by age and stay.
-
-Spark reduces the visits to one point per state, or to at most 121 x 366 weighted points. Iterating over
-so few in memory takes milliseconds, where a Spark job per iteration would take seconds.
-"""
+"""K-means groupings of states by season and of visitors by age and stay."""
 
+import json
 from collections.abc import Sequence
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.codes import MAX_AGE, MAX_STAY_DAYS
-from visitmart.models.cells import fetch_cells
 from visitmart.operators.visits import count_visits
 from visitmart.session import checkpointed
 
+Centres = Sequence[Sequence[float]]
+
 # Squared distances that differ by less than this are a tie, which goes to the first centre.
 TIE = 1e-14
+# A fit has converged once no centre moves further than this in a round.
+CONVERGED_MOVE = 0.002
+# A fit can end with an empty segment. It is then repeated from another seed, at most this often.
+MAX_SEEDS = 20
 
 
 def season_clusters(visits: DataFrame, clusters: int = 4, max_iterations: int = 100) -> DataFrame:
     """Group states by the twelve monthly shares of their visits.
 
     The centres start at the most visited states, so the result and its numbering are reproducible.
+    Spark ML's k-means cannot start from given centres, so each iteration is one aggregation here.
     """
-    shares = [f"share_{month}" for month in range(1, 13)]
-    profiles = checkpointed(
-        visits.groupBy("state").agg(
-            F.count("*").alias("visits"),
-            *(
-                (F.count_if(F.col("arrival_month") == month) / F.count("*")).alias(share)
-                for month, share in enumerate(shares, start=1)
-            ),
+    shares = [F.count_if(F.col("arrival_month") == month) / F.count("*") for month in range(1, 13)]
+    profiles = checkpointed(visits.groupBy("state").agg(F.count("*").alias("visits"), F.array(*shares).alias("point")))
+    mean = F.array(*(F.avg(F.col("point")[index]) for index in range(len(shares))))
+
+    centres = [row.point for row in profiles.orderBy(F.desc("visits"), "state").take(clusters)]
+    previous, assigned = F.lit(0), nearest_centre(centres)
+    for _ in range(max_iterations - 1):
+        groups = (
+            profiles.select("point", assigned.alias("cluster_no"), previous.alias("previous"))
+            .groupBy("cluster_no")
+            .agg(mean.alias("mean"), F.bool_or(F.col("cluster_no") != F.col("previous")).alias("changed"))
+            .take(clusters)
         )
-    )
-    points = fetch_cells(profiles).sort_values(["visits", "state"], ascending=[False, True])[shares].to_numpy()
-    centres = lloyd(points, np.ones(len(points)), points[:clusters], max_iterations)
-    return profiles.select("state", "visits", nearest_centre(shares, centres).alias("cluster_no")).withColumn(
-        "cluster_size", F.count("*").over(Window.partitionBy("cluster_no"))
-    )
+        if not any(group.changed for group in groups):
+            break
+        for group in groups:
+            centres[group.cluster_no - 1] = group.mean
+        previous, assigned = assigned, nearest_centre(centres)
 
+    size = F.count("*").over(Window.partitionBy("cluster_no"))
+    return profiles.select("state", "visits", assigned.alias("cluster_no")).withColumn("cluster_size", size)
 
-def age_stay_segments(visits: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+
+def age_stay_segments(visits: DataFrame, segments: int = 5) -> DataFrame:
     """Give each plausible combination of age and stay its ``segment`` and that segment's centre.
 
-    Visits are clustered as the points (age / 20, ln(1 + stay)), on which both spread about equally. The
-    best of ``starts`` seeded fits is kept, and segments are numbered from the youngest centre.
+    Visits are clustered as the points (age / 20, ln(1 + stay)), on which both spread about equally.
+    Equal visits are one weighted point. Segments are numbered from the youngest centre.
     """
     plausible = F.col("age").between(0, MAX_AGE) & F.col("stayed_days").between(0, MAX_STAY_DAYS)
-    grid = checkpointed(count_visits(visits.where(plausible), "age", "stayed_days")).withColumns(
-        {"x": F.col("age") / 20, "y": F.log1p("stayed_days")}
-    )
-    cells = fetch_cells(grid)
-    points, weights = cells[["x", "y"]].to_numpy(), cells["visits"].to_numpy(dtype=float)
-    fits = [
-        lloyd(points, weights, _spread_seeds(points, weights, segments, seed), max_iterations=1000, refill=True)
-        for seed in range(starts)
-    ]
-    best = min(fits, key=lambda centres: weights @ _distance_to_nearest(points, centres))
-    centres = best[np.lexsort(best.T[::-1])]
-    return (
-        grid.select("age", "stayed_days", "visits", nearest_centre(["x", "y"], centres).alias("segment"))
-        .withColumn("centre_x", F.element_at(_doubles(centres[:, 0]), F.col("segment")))
-        .withColumn("centre_y", F.element_at(_doubles(centres[:, 1]), F.col("segment")))
+    point = F.array(F.col("age") / 20, F.log1p("stayed_days"))
+    grid = checkpointed(count_visits(visits.where(plausible), "age", "stayed_days").withColumn("point", point))
+    centres = sorted(_weighted_centres(grid, segments))
+    centre = F.try_element_at(_as_column(centres), F.col("segment"))
+    return grid.withColumn("segment", nearest_centre(centres)).select(
+        "age", "stayed_days", "visits", "segment", centre[0].alias("centre_x"), centre[1].alias("centre_y")
     )
 
 
-def nearest_centre(coordinates: Sequence[str], centres: np.ndarray) -> Column:
-    """The number, from 1, of the centre that is nearest to a row."""
-    point = F.array(*coordinates)
+def _weighted_centres(grid: DataFrame, count: int) -> Centres:
+    """``count`` centres that each have a point of their own, or the points themselves if there are no more."""
+    first_points = grid.select("point").take(count + 1)
+    if len(first_points) <= count:
+        return [row.point for row in first_points]
+    features = grid.sortWithinPartitions("point").select(array_to_vector(F.col("point")).alias("features"), "visits")
+    for seed in range(MAX_SEEDS):
+        model = KMeans(k=count, weightCol="visits", seed=seed, tol=CONVERGED_MOVE, maxIter=1000).fit(features)
+        sizes = model.summary.clusterSizes
+        if len(sizes) == count and all(sizes):
+            return [centre.tolist() for centre in model.clusterCenters()]
+    raise ArithmeticError(f"none of {MAX_SEEDS} fits found {count} segments")
+
+
+def nearest_centre(centres: Centres) -> Column:
+    """The number, from 1, of the centre that is nearest to a row's ``point``."""
 
     def distance(centre: Column) -> Column:
-        squares = F.zip_with(point, centre, lambda own, other: (own - other) * (own - other))
+        squares = F.zip_with("point", centre, lambda own, other: F.pow(own - other, 2))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    distances = F.transform(F.array(*map(_doubles, centres)).cast("array<array<double>>"), distance)
+    distances = F.transform(_as_column(centres), distance)
     is_nearest = F.transform(distances, lambda each: each <= F.array_min(distances) + TIE)
     return F.array_position(is_nearest, True).cast("int")
 
 
-def lloyd(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int, refill: bool = False
-) -> np.ndarray:
-    """Weighted k-means from given centres. Returns the centres to which the last assignment is made.
-
-    A centre without points stays where it is or, with ``refill``, moves to the worst served point.
-    """
-    centres, assigned = centres.copy(), None
-    for _ in range(max_iterations - 1 if len(points) else 0):
-        distances = _distances(points, centres)
-        previous, assigned = assigned, (distances <= distances.min(axis=0) + TIE).argmax(axis=0)
-        if np.array_equal(assigned, previous):
-            break
-        mass = np.bincount(assigned, weights, len(centres))
-        sums = np.column_stack([np.bincount(assigned, weights * axis, len(centres)) for axis in points.T])
-        centres[mass > 0] = sums[mass > 0] / mass[mass > 0, None]
-        for empty in np.flatnonzero(mass == 0) if refill else ():
-            centres[empty] = points[_distance_to_nearest(points, centres).argmax()]
-    return centres
-
-
-def _spread_seeds(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """k-means++: draw each seed with a chance in proportion to its weight and its distance from the others."""
-    generator = np.random.default_rng(seed)
-    chosen, chances = [], weights
-    for _ in range(min(count, len(points))):
-        chosen.append(generator.choice(len(points), p=chances / chances.sum()))
-        chances = weights * _distance_to_nearest(points, points[chosen])
-    return points[chosen]
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, with a row per centre and a column per point."""
-    return sum((centre[:, None] - point) ** 2 for centre, point in zip(centres.T, points.T))
-
-
-def _distance_to_nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _distances(points, centres).min(axis=0, initial=np.inf)
-
-
-def _doubles(values: np.ndarray) -> Column:
-    return F.lit(values.tolist()).cast("array<double>")
+def _as_column(centres: Centres) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")

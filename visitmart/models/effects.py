@@ -1,6 +1,7 @@
 """How temperature bears on the number of visits and on the length of stay."""
 
 import math
+from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -21,6 +22,9 @@ TERMS = ("intercept", "temperature", "age", "business", "student")
 # The weight of each term's squared coefficient in the loss. The intercept is free.
 PENALTY = np.array([0.0, 1.0, 1.0, 1.0, 1.0])
 
+# From coefficients to a loss, its gradient and its Hessian.
+Loss = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
+
 
 def temperature_effect(visits: DataFrame, temperature: DataFrame) -> DataFrame:
     """The change in ln(visits) per degree, for all visits and for those of women and of men.
@@ -28,6 +32,9 @@ def temperature_effect(visits: DataFrame, temperature: DataFrame) -> DataFrame:
     This is a least-squares fit over states and months with a fixed effect for each state and for each
     month, so neither a state's size nor the national season is mistaken for temperature. The slope is
     null where those effects explain all differences in temperature.
+
+    The fit needs only one row per state and month, which is less than the normal equations that a
+    distributed solver would fetch for the same effects.
     """
     counts = visits.groupBy(*STATE_PERIOD).agg(
         F.count("*").alias("all"), *(F.count_if(F.col("gender") == code).alias(code) for code in SEGMENTS[1:])
@@ -79,22 +86,19 @@ def long_stay_coefficients(visits: DataFrame, temperature: DataFrame, long_stay_
     )
     total, long_stays = (value or 0 for value in cells.agg(F.sum("visits"), F.sum("long_stays")).first())
     if 0 < long_stays < total:
-        coefficients = _minimise_loss(cells, intercept=math.log(long_stays / (total - long_stays))).tolist()
+        only_intercept = np.eye(len(TERMS))[0] * math.log(long_stays / (total - long_stays))
+        coefficients = _minimise(_ridge_logistic_loss(cells), only_intercept).tolist()
     else:
         coefficients = [None] * len(TERMS)
     fit = [(term, coefficient, total) for term, coefficient in zip(TERMS, coefficients)]
     return few_rows(visits.sparkSession, fit, schema_of(term=TEXT, coefficient=DOUBLE, observations=LONG))
 
 
-def _minimise_loss(cells: DataFrame, intercept: float, max_passes: int = 200) -> np.ndarray:
-    """Newton's method with step halving; one aggregation per pass.
-
-    On unscaled features it reaches full precision in about six passes, where L-BFGS needs dozens.
-    """
-    best = np.array([intercept] + [0.0] * (len(TERMS) - 1))
-    best_loss, step = math.inf, np.zeros(len(TERMS))
+def _minimise(loss_at: Loss, start: np.ndarray, max_passes: int = 200) -> np.ndarray:
+    """Newton's method with step halving. It reaches full precision in about six passes; L-BFGS needs dozens."""
+    best, best_loss, step = start, math.inf, np.zeros(len(start))
     for _ in range(max_passes):
-        loss, gradient, hessian = _loss_and_derivatives(cells, best + step)
+        loss, gradient, hessian = loss_at(best + step)
         if loss > best_loss * (1 + 1e-12):
             step /= 2
             continue
@@ -104,30 +108,36 @@ def _minimise_loss(cells: DataFrame, intercept: float, max_passes: int = 200) ->
     raise ArithmeticError(f"the fit did not converge in {max_passes} passes")
 
 
-def _loss_and_derivatives(cells: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    log_odds, chance = F.col("log_odds"), F.col("chance")
+def _ridge_logistic_loss(cells: DataFrame) -> Loss:
+    """The penalised loss over weighted cells. Each call of the result is one aggregation."""
+    log_odds, chance = F.col("log_odds"), 1 / (1 + F.exp(-F.col("log_odds")))
     visits, long_stays = F.col("visits"), F.col("long_stays")
+    terms, size = [F.col(term) for term in TERMS], len(TERMS)
     # ln(1 + e^z), written so that a large z cannot overflow.
     softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
-    error, curvature = visits * chance - long_stays, visits * chance * (1 - chance)
-    loss, *sums = (
-        cells.withColumn("log_odds", sum(F.col(term) * float(value) for term, value in zip(TERMS, coefficients)))
-        .withColumn("chance", 1 / (1 + F.exp(-log_odds)))
-        .agg(
-            F.sum(visits * softplus - long_stays * log_odds),
-            *(F.sum(error * F.col(term)) for term in TERMS),
-            *(F.sum(curvature * F.col(one) * F.col(other)) for one, other in combinations_with_replacement(TERMS, 2)),
+    per_cell = {
+        "loss": visits * softplus - long_stays * log_odds,
+        "error": visits * chance - long_stays,
+        "curvature": visits * chance * (1 - chance),
+    }
+    totals = [
+        F.sum("loss"),
+        *(F.sum(F.col("error") * term) for term in terms),
+        *(F.sum(F.col("curvature") * one * other) for one, other in combinations_with_replacement(terms, 2)),
+    ]
+
+    def loss_at(coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        scored = cells.withColumn("log_odds", sum(term * value for term, value in zip(terms, coefficients.tolist())))
+        loss, *sums = scored.withColumns(per_cell).agg(*totals).first()
+        upper = np.zeros((size, size))
+        upper[np.triu_indices(size)] = sums[size:]
+        return (
+            loss + PENALTY @ coefficients**2 / 2,
+            np.array(sums[:size]) + PENALTY * coefficients,
+            upper + np.triu(upper, 1).T + np.diag(PENALTY),
         )
-        .first()
-    )
-    size = len(TERMS)
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = sums[size:]
-    return (
-        loss + PENALTY @ coefficients**2 / 2,
-        np.array(sums[:size]) + PENALTY * coefficients,
-        upper + np.triu(upper, 1).T + np.diag(PENALTY),
-    )
+
+    return loss_at
 
 
 def _known_temperatures(temperature: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from visitmart.functions.codes import MAX_STAY_DAYS, age_band, is_defaulted_visa
 from visitmart.functions.measures import or_zero
-from visitmart.models.cells import Effects, category, fetch_cells, gender_category, total_effect
+from visitmart.models.cells import Effects, category, fetch_cells, gender_category, with_scores
 from visitmart.operators.dimensions import with_temperature
 from visitmart.operators.visits import VISIT_VALUES
 from visitmart.session import checkpointed
@@ -61,16 +61,17 @@ class StayModel:
         weights = iter(regression.coefficients.toArray().tolist())
         per_degree = next(weights)
         effects = {
-            feature: {value: next(weights) for value in values}
+            feature: {value: [next(weights)] for value in values}
             for feature, values in zip(CATEGORIES, indexer.labelsArray)
         }
         return cls(float(median), regression.intercept, per_degree, effects)
 
     def predict(self, visits: DataFrame, temperature: DataFrame) -> DataFrame:
         """Every visit with its ``predicted_stay`` in days. The departure plays no part in it."""
-        log_stay = self.intercept + self.per_degree * F.col("degrees") + total_effect(self.effects)
+        scored = with_scores(_with_features(visits, temperature), self.effects, {"score": self.intercept})
+        log_stay = F.col("score") + self.per_degree * F.col("degrees")
         days = F.least(F.greatest(F.expm1(log_stay), F.lit(0.0)), F.lit(float(MAX_STAY_DAYS)))
-        return _with_features(visits, temperature).select(*VISIT_VALUES, days.alias("predicted_stay"))
+        return scored.select(*VISIT_VALUES, days.alias("predicted_stay"))
 
     def evaluate(self, predictions: DataFrame) -> DataFrame:
         """The mean absolute error over labelled predictions, beside that of the training median."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.codes import MAX_STAY_DAYS, VISA_CATEGORIES, age_band, is_defaulted_visa
-from visitmart.models.cells import Effects, category, fetch_cells, gender_category, total_effect
+from visitmart.models.cells import Effects, category, fetch_cells, gender_category, with_scores
 from visitmart.operators.visits import VISIT_VALUES
 
 FEATURES = ["stay_band", "age_band", "sex", "season", "weekday", "destination"]
@@ -26,11 +26,11 @@ class VisaModel:
     """A naive Bayes classifier over stay, age, gender, month, weekday and state.
 
     It needs only a few hundred counts, so it learns in one pass. Every count is raised by one, so no
-    category is ever ruled out. Both fields are keyed by the names in ``PROBABILITIES``.
+    category is ever ruled out. Both fields follow the order of ``PROBABILITIES``.
     """
 
     shares: dict[str, float]
-    log_likelihoods: dict[str, Effects]
+    log_likelihoods: Effects
 
     @classmethod
     def fit(cls, visits: DataFrame) -> "VisaModel":
@@ -44,22 +44,16 @@ class VisaModel:
         )
         sizes = counts[names].sum() / len(FEATURES) + 1
         tables = {feature: rows.set_index("value")[names] + 1 for feature, rows in counts.groupby("feature")}
-        log_likelihoods = {
-            name: {feature: np.log(table[name] / table[name].sum()).to_dict() for feature, table in tables.items()}
-            for name in names
-        }
+        log_likelihoods = {feature: np.log(table / table.sum()).T.to_dict("list") for feature, table in tables.items()}
         return cls((sizes / sizes.sum()).to_dict(), log_likelihoods)
 
     def predict(self, visits: DataFrame) -> DataFrame:
         """Every visit with the probability of each category. Its own visa code plays no part in them."""
-        weights = {
-            name: F.exp(math.log(self.shares[name]) + total_effect(self.log_likelihoods[name]))
-            for name in PROBABILITIES
-        }
+        log_shares = {name: math.log(share) for name, share in self.shares.items()}
         total = sum(F.col(name) for name in PROBABILITIES)
         return (
-            _with_features(visits)
-            .withColumns(weights)
+            with_scores(_with_features(visits), self.log_likelihoods, log_shares)
+            .withColumns({name: F.exp(name) for name in PROBABILITIES})
             .select(*VISIT_VALUES, *((F.col(name) / total).alias(name) for name in PROBABILITIES))
         )
 
