@@ -1,31 +1,32 @@
-"""The data quality reports, each over the source tables in ``location``."""
+"""The data quality reports, each over the landing area or the source tables at ``location``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.audits import deliveries, dimensions, fact
 from visitmart.plans.star import open_star
 from visitmart.session import scratch_folder
-from visitmart.sources.tables import read_source, read_source_lines, store
+from visitmart.sources.inputs import open_sources
+from visitmart.sources.tables import store
 
 
 def arrivals_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """Nulls, distinct values and extremes of the fact's nine source fields, per delivery."""
-    return deliveries.column_profile(read_source(spark, location, "arrival_records"))
+    return deliveries.column_profile(open_sources(spark, location).records)
 
 
 def filing_delay_by_month(spark: SparkSession, location: str) -> DataFrame:
     """How late records are filed, which tells how many past months a run has to reload."""
-    return deliveries.filing_delays(read_source(spark, location, "arrival_records"))
+    return deliveries.filing_delays(open_sources(spark, location).records)
 
 
 def arrival_json_schema_drift(spark: SparkSession, location: str) -> DataFrame:
     """The JSON fields that appear, vanish or change type from one delivery to the next."""
-    return deliveries.schema_drift(read_source_lines(spark, location, "arrival_json_lines"))
+    return deliveries.schema_drift(open_sources(spark, location).lines)
 
 
 def fact_row_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """What became of every record of every delivery: loaded, or dropped for which reason."""
-    records = read_source(spark, location, "arrival_records")
+    records = open_sources(spark, location).records
     return fact.row_reconciliation(records, open_star(spark, location).states)
 
 
@@ -39,13 +40,13 @@ def fact_rule_violations(spark: SparkSession, location: str, output: str | None
 
 def unknown_state_codes(spark: SparkSession, location: str) -> DataFrame:
     """The address codes for which air records are dropped, and which of them a clean-up would rescue."""
-    records = read_source(spark, location, "arrival_records")
+    records = open_sources(spark, location).records
     return fact.unknown_addresses(records, open_star(spark, location).states)
 
 
 def dedup_undercount(spark: SparkSession, location: str) -> DataFrame:
     """How far counts of visits are from counts of admissions, per state and month."""
-    records = read_source(spark, location, "arrival_records")
+    records = open_sources(spark, location).records
     return fact.visits_against_admissions(records, open_star(spark, location).states)
 
 
@@ -63,4 +64,4 @@ def unmatched_state_names(spark: SparkSession, location: str) -> DataFrame:
 
 def city_grain_audit(spark: SparkSession, location: str) -> DataFrame:
     """How much population the states dimension loses or doubles by letting one race stand for a city."""
-    return dimensions.city_grain(read_source(spark, location, "city_demographics"))
+    return dimensions.city_grain(open_sources(spark, location).cities)

@@ -40,7 +40,7 @@ def admission_buckets(records: DataFrame, root: str) -> tuple[Column, list[int]]
     if chosen:
         run_length = int(chosen[0])
     else:
-        (quartiles,) = numbers.agg(F.percentile_approx("admnum", [0.25, 0.75], 100)).first()
+        (quartiles,) = numbers.distinct().agg(F.percentile_approx("admnum", [0.25, 0.75], 100)).first()
         if quartiles is None:
             return F.lit(0), []
         run_length = max(1, 2 * (quartiles[1] - quartiles[0]) // BUCKETS_IN_FIRST_LOAD)

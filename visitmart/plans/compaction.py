@@ -10,18 +10,34 @@ from visitmart.plans.fact import in_file_order
 from visitmart.plans.gates import GateError
 from visitmart.plans.incremental import loaded_files
 from visitmart.session import checkpointed
-from visitmart.sources.warehouse import FactTable
+from visitmart.sources.versions import Versions
+from visitmart.sources.warehouse import FactTable, Warehouse, open_warehouse
 
 # A stored visit takes a few bytes, so this makes files of roughly 100 MB.
 ROWS_PER_FILE = 40_000_000
 
 
+def compact_warehouse(releases: Versions, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Publish the current warehouse under ``releases`` anew with its fact compacted, and report as ``compact``.
+
+    Readers switch only once the copy is complete and verified. No load may run in the meantime.
+    """
+    current, number = open_warehouse(releases.spark, releases.root), releases.next_number()
+    compacted = Warehouse(releases.spark, releases.folder(number))
+    for old, new in zip(current.dimensions, compacted.dimensions):
+        if old.exists():
+            new.replace(old.read())
+    report = compact(current.fact, compacted.fact.path, rows_per_file)
+    releases.commit(number)
+    return report
+
+
 def compact(fact: FactTable, target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Copy a fact to the new folder ``target``, with the same partitions and as few files as fit.
 
-    The old table is not touched; point readers to the new one once this returns. It raises
-    ``GateError`` if any partition's rows differ. The result has one row per partition: its ``visits``
-    and ``stay_days``, its ``files_before``, ``files_after`` and ``bytes_after``.
+    The old table is not touched. This raises ``GateError`` if any partition's rows differ. The result
+    has one row per partition: its ``visits`` and ``stay_days``, its ``files_before``, ``files_after``
+    and ``bytes_after``.
     """
     compacted = replace(fact, path=target)
     visits = fact.read()

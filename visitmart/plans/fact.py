@@ -14,12 +14,13 @@ from visitmart.functions.keys import all_of, any_of
 from visitmart.operators.changes import unseen
 from visitmart.operators.joins import rows_if_few
 from visitmart.operators.visits import PERIOD, VISIT_KEY, VISIT_KEY_BY_DAY, decode
-from visitmart.sources.files import containing_folder
-from visitmart.sources.schemas import without
-from visitmart.sources.tables import no_rows, store
+from visitmart.plans.gates import GateError
+from visitmart.session import default_settings
 from visitmart.sources.warehouse import FactTable
 
 MAX_LISTED_PERIODS = 120
+# With these, Spark answers the maximum of a column from the Parquet footers and reads no rows.
+_FOOTER_AGGREGATES = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def replace_fact(fact: FactTable, visits: DataFrame) -> None:
@@ -35,32 +36,33 @@ def append_unseen(fact: FactTable, eligible: DataFrame) -> None:
     have a ``first_file``, each visit is stored with the least one.
     """
     filed = eligible.select(*(name for name in [*VISIT_KEY, "first_file"] if name in eligible.columns))
-    stored = fact.read_or_empty()
+    stored, first_id = _stored_and_next_id(fact)
     comparable = stored.where(in_periods_of(filed)) if fact.exists() else stored
     visits = decode(unseen(filed, comparable, VISIT_KEY_BY_DAY))
-    fact.save(_numbered(fact, visits, _next_person_id(stored)), "append")
+    fact.save(_numbered(fact, visits, first_id), "append")
 
 
 def reload_month(fact: FactTable, visits: DataFrame, year: int, month: int) -> None:
     """Replace one reporting month by its part of ``visits``. All other rows stay, with their ids.
 
     Where a folder holds its month of several years, the other years are carried over. Old folders are
-    swapped for new ones only after every task has finished.
+    swapped for new ones only after every task has finished. A folder that would be left without any
+    row cannot be swapped, so that raises ``GateError`` before anything changes and calls for a full load.
     """
     matches = {name: F.col(name).eqNullSafe(float(value)) for name, value in zip(PERIOD, (year, month))}
     in_month = all_of(matches.values())
     in_its_folders = all_of(matches[name] for name in fact.partition_by if name in matches)
 
-    stored = fact.read_or_empty()
-    first_id = _next_person_id(stored)
-    carried = stored.where(in_its_folders & ~in_month)
-    rows = visits.where(in_month).unionByName(carried, allowMissingColumns=True)
-    fact.save(_numbered(fact, rows, first_id), "overwrite", only_written_folders=True)
+    stored, first_id = _stored_and_next_id(fact)
+    reloaded, carried = visits.where(in_month), stored.where(in_its_folders & ~in_month)
+    old_folders = stored.where(in_month).select(*fact.partition_by)
+    new_folders = reloaded.select(*fact.partition_by).distinct().union(carried.select(*fact.partition_by))
+    emptied = unseen(old_folders, new_folders, fact.partition_by).first()
+    if emptied:
+        raise GateError(f"reloading {year}-{month:02d} would leave no visits for {emptied.asDict()} in {fact.path}")
 
-    # A folder that received no row was not replaced, and holds nothing but withdrawn visits.
-    withdrawn = fact.read().where(in_month & (F.col("person_id") < first_id))
-    for (folder,) in withdrawn.select(containing_folder()).distinct().toLocalIterator():
-        store(no_rows(fact.spark, without(fact.schema, *fact.partition_by)), folder)
+    rows = reloaded.unionByName(carried, allowMissingColumns=True)
+    fact.save(_numbered(fact, rows, first_id), "overwrite", only_written_folders=True)
 
 
 def lookup(fact: FactTable, state: str, months: Collection[int]) -> DataFrame:
@@ -86,9 +88,11 @@ def in_file_order(fact: FactTable, visits: DataFrame) -> DataFrame:
     return visits.sortWithinPartitions(*fact.partition_by, "arrival_day")
 
 
-def _next_person_id(stored: DataFrame) -> int:
-    (greatest,) = stored.agg(F.max("person_id")).first()
-    return 0 if greatest is None else greatest + 1
+def _stored_and_next_id(fact: FactTable) -> tuple[DataFrame, int]:
+    with default_settings(fact.spark, _FOOTER_AGGREGATES):
+        stored = fact.read_or_empty()
+        (greatest,) = stored.agg(F.max("person_id")).first()
+    return stored, 0 if greatest is None else greatest + 1
 
 
 def _numbered(fact: FactTable, visits: DataFrame, first_id: int) -> DataFrame:

@@ -33,19 +33,19 @@ def loaded_files(fact: FactTable) -> Table:
     return Table(fact.spark, f"{fact.path}/_loads/loaded_files.parquet", schema_of(source_file=TEXT))
 
 
-def append_deliveries(records: DataFrame, states: DataFrame, fact: FactTable) -> None:
+def append_deliveries(records: DataFrame, warehouse: Warehouse) -> None:
     """Add the unseen visits of those whole deliveries in ``records`` that are not loaded yet.
 
     Deliveries are listed as loaded only after their visits are stored. A job that dies in between
     reads them again next time and finds nothing new.
     """
-    ledger = loaded_files(fact)
+    ledger = loaded_files(warehouse.fact)
     names = records.select("source_file").distinct()
     pending = checkpointed(names.join(ledger.read_or_empty(), "source_file", "left_anti"))
     if pending.isEmpty():
         return
-    eligible = eligible_records(keep_members(records, pending), states)
-    append_unseen(fact, eligible.withColumnRenamed("source_file", "first_file"))
+    eligible = eligible_records(keep_members(records, pending), warehouse.states.read())
+    append_unseen(warehouse.fact, eligible.withColumnRenamed("source_file", "first_file"))
     ledger.save(pending, "append")
 
 

@@ -17,8 +17,9 @@ from visitmart.operators.dimensions import DEFAULT_SCOPE, STATE_MONTH, Scope
 from visitmart.operators.visits import STATE_PERIOD, build_visits
 from visitmart.plans.fact import replace_fact
 from visitmart.plans.gates import require_rows
-from visitmart.plans.star import Sources, StoredStar
+from visitmart.plans.star import StoredStar
 from visitmart.sources import files
+from visitmart.sources.inputs import Sources
 from visitmart.sources.schemas import INT, LONG, TEXT, schema_of
 from visitmart.sources.tables import Table
 from visitmart.sources.warehouse import Warehouse
@@ -58,7 +59,7 @@ def build_steps(sources: Sources, warehouse: Warehouse, scope: Scope = DEFAULT_S
     return [
         Step(states.name, lambda: load_states(sources.cities, warehouse, scope), [states]),
         Step(temperature.name, lambda: load_temperature(sources.readings, warehouse, scope), [temperature]),
-        Step(fact.name, lambda: load_fact(sources.records, warehouse), [fact]),
+        Step(fact.name, lambda: load_fact(sources.fact_records, warehouse), [fact]),
     ]
 
 
@@ -71,9 +72,9 @@ def load_steps(sources: Sources, warehouse: Warehouse, scope: Scope = DEFAULT_SC
     ]
 
 
-def run_load(sources: Sources, warehouse: Warehouse, scope: Scope = DEFAULT_SCOPE) -> None:
-    """Rebuild and gate the whole star. The first step that fails stops the load."""
-    for step in load_steps(sources, warehouse, scope):
+def run_steps(steps: Sequence[Step]) -> None:
+    """Run the steps of a load in order. The first one that fails stops it."""
+    for step in steps:
         log.info("running step %s", step.name)
         step.run()
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 
 from visitmart.operators.dimensions import DEFAULT_SCOPE, Scope
 from visitmart.plans.monthly import build_steps
-from visitmart.plans.star import Sources, open_warehouse
 from visitmart.sources import files
+from visitmart.sources.inputs import Sources
 from visitmart.sources.schemas import BOOLEAN, INT, LONG, TEXT, schema_of
 from visitmart.sources.versions import Versions
-from visitmart.sources.warehouse import BY_STATE, Warehouse
+from visitmart.sources.warehouse import BY_STATE, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 

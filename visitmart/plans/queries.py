@@ -2,8 +2,8 @@
 
 Every function returns what it stored. Tables go to ``output`` where a function takes one, and else to
 a scratch folder that lasts as long as the application. The maintenance jobs begin with no table and
-work through the deliveries in the order in which they came; ``visitmart.cli`` applies the same steps
-to a warehouse that exists already.
+work through the deliveries in the order in which they came; ``visitmart.commands`` applies the same
+steps to a warehouse that exists already.
 """
 
 from collections.abc import Collection
@@ -20,9 +20,9 @@ from visitmart.plans.star import open_star
 from visitmart.session import scratch_folder
 from visitmart.sources import ingest, landing
 from visitmart.sources.delimited import CITY_CSV, TEMPERATURE_CSV, CsvFormat
-from visitmart.sources.tables import SourceTables, read_source, read_source_lines
+from visitmart.sources.inputs import LandingArea, SourceTables, read_source, read_source_lines
 from visitmart.sources.versions import Versions
-from visitmart.sources.warehouse import BY_PERIOD, BY_STATE, FactTable, Warehouse
+from visitmart.sources.warehouse import BY_PERIOD, BY_STATE, Warehouse
 
 
 def load_states_dimension(
@@ -51,9 +51,9 @@ def load_temperature_dimension(
 def load_arrivals_fact(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Build and store the fact from all delivery folders of JSON lines. Damaged lines are skipped."""
     warehouse = _warehouse_with_states(spark, location, output)
-    area = landing.LandingArea(spark, scratch_folder(spark, "landing"))
+    area = LandingArea(spark, scratch_folder(spark, "landing"))
     landing.land_lines(read_source(spark, location, "arrival_json_lines"), area.arrivals_path)
-    monthly.load_fact(area.records, warehouse)
+    monthly.load_fact(area.fact_records, warehouse)
     return warehouse.fact.read_published()
 
 
@@ -85,13 +85,13 @@ def run_monthly_load(
 ) -> DataFrame:
     """Land the sources as JSON and CSV, rebuild and gate the star from those files, and summarise it."""
     tables = SourceTables(spark, location)
-    area = landing.LandingArea(spark, scratch_folder(spark, "landing"))
+    area = LandingArea(spark, scratch_folder(spark, "landing"))
     landing.land_records(tables.records, area.arrivals_path)
     CITY_CSV.write(tables.cities, area.cities_path)
     TEMPERATURE_CSV.write(tables.readings, area.temperatures_path)
 
     warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"))
-    monthly.run_load(area, warehouse, Scope(race, country, temperature_year))
+    monthly.run_steps(monthly.load_steps(area, warehouse, Scope(race, country, temperature_year)))
     return monthly.load_summary(warehouse)
 
 
@@ -121,12 +121,11 @@ def fact_month_reload(
 
 def fact_incremental_append(spark: SparkSession, location: str, loads: int = 3) -> DataFrame:
     """Build the fact load by load. The last load is applied twice, as after a retry, and adds nothing."""
-    tables = SourceTables(spark, location)
-    table = Warehouse(spark, scratch_folder(spark, "warehouse"), BY_PERIOD).fact
-    batches = split_into_loads(tables.records, loads=loads)
+    warehouse = _warehouse_with_states(spark, location, fact_layout=BY_PERIOD)
+    batches = split_into_loads(read_source(spark, location, "arrival_records"), loads)
     for records in [*batches, batches[-1]]:
-        incremental.append_deliveries(records, build_states(tables.cities), table)
-    return table.read_published("first_file")
+        incremental.append_deliveries(records, warehouse)
+    return warehouse.fact.read_published("first_file")
 
 
 def monthly_summary_refresh(
@@ -143,22 +142,18 @@ def monthly_summary_refresh(
 
 
 def fact_compact_files(spark: SparkSession, location: str, loads: int = 3) -> DataFrame:
-    """Build the fact load by load, compact it into its next version, and report on every partition."""
-    tables = SourceTables(spark, location)
-    versions = Versions(spark, scratch_folder(spark, "fact"))
-    table = FactTable(spark, versions.folder(1))
-    for records in split_into_loads(tables.records, loads=loads):
-        fact.append_unseen(table, eligible_records(records, build_states(tables.cities)))
-    versions.commit(1)
-    report = compaction.compact(table, versions.folder(2))
-    versions.commit(2)
+    """Build the fact load by load, compact it into the next release, and report on every partition."""
+    warehouse = _warehouse_with_states(spark, location)
+    for records in split_into_loads(read_source(spark, location, "arrival_records"), loads):
+        fact.append_unseen(warehouse.fact, eligible_records(records, warehouse.states.read()))
+    report = compaction.compact_warehouse(Versions(spark, warehouse.root))
     return report.withColumn("arrival_month", F.col("arrival_month").cast("int"))
 
 
 def admissions_upsert(spark: SparkSession, location: str, output: str | None = None, loads: int = 3) -> DataFrame:
     """Apply all deliveries, load by load, to a table that holds the current record of each admission."""
     table = AdmissionsTable(spark, output or scratch_folder(spark, "admissions"))
-    for records in split_into_loads(read_source(spark, location, "arrival_records"), loads=loads):
+    for records in split_into_loads(read_source(spark, location, "arrival_records"), loads):
         table.apply(records)
     return table.current.read()
 

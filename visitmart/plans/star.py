@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.operators.dimensions import DEFAULT_SCOPE, Scope, build_states, build_temperature
 from visitmart.operators.visits import build_visits, with_whole_numbers
-from visitmart.sources import files
-from visitmart.sources.landing import LandingArea
-from visitmart.sources.tables import SourceTables
-from visitmart.sources.versions import Versions
-from visitmart.sources.warehouse import Warehouse
-
-Sources = SourceTables | LandingArea
+from visitmart.sources.inputs import Sources, open_sources
+from visitmart.sources.warehouse import Warehouse, open_warehouse
 
 
 class DerivedStar:
@@ -32,7 +27,7 @@ class DerivedStar:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return with_whole_numbers(build_visits(self.sources.records, self.states))
+        return with_whole_numbers(build_visits(self.sources.fact_records, self.states))
 
 
 class StoredStar:
@@ -57,17 +52,6 @@ class StoredStar:
 Star = DerivedStar | StoredStar
 
 
-def open_sources(spark: SparkSession, location: str) -> Sources:
-    """The sources at ``location``: a landing area of JSON and CSV files, or else Parquet source tables."""
-    landing = LandingArea(spark, location)
-    return landing if files.exists(spark, landing.arrivals_path) else SourceTables(spark, location)
-
-
-def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
-    """The warehouse at ``location`` or, if releases are published there, the current one of them."""
-    return Warehouse(spark, Versions(spark, location).current() or location)
-
-
 def open_star(spark: SparkSession, location: str) -> Star:
     """The stored star at ``location`` if there is one, else the star derived from the sources there."""
     warehouse = open_warehouse(spark, location)

@@ -1,26 +1,28 @@
 """The reports, each over one ``location``.
 
 That may be a stored warehouse, a folder of published releases, a landing area or a folder of source
-tables. Reports that call ``read_source`` need columns that only the source tables have.
+tables. Reports that call ``open_sources`` need columns that a warehouse does not keep.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitmart.operators.dimensions import DEFAULT_SCOPE
 from visitmart.plans.star import open_star
 from visitmart.reports import climate, daily, sketches, stays, traffic, visitors
 from visitmart.session import scratch_folder
-from visitmart.sources.tables import read_source, store
+from visitmart.sources.inputs import open_sources
+from visitmart.sources.tables import store
 
 
-def total_arrivals_by_state_month(spark: SparkSession, location: str) -> DataFrame:
-    """Visits per state, year and month."""
-    return traffic.monthly_totals(open_star(spark, location).visits)
+def total_arrivals_by_state_month(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
+    """Visits per year and month, for every state or a given one."""
+    return traffic.monthly_totals(_visits_to(spark, location, state))
 
 
-def avg_traffic_by_state_month(spark: SparkSession, location: str) -> DataFrame:
-    """A state's mean visits in each calendar month, across years."""
-    return traffic.average_traffic(open_star(spark, location).visits)
+def avg_traffic_by_state_month(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
+    """Mean visits in each calendar month across years, for every state or a given one."""
+    return traffic.average_traffic(_visits_to(spark, location, state))
 
 
 def most_visited_states(spark: SparkSession, location: str, top: int = 10) -> DataFrame:
@@ -55,9 +57,9 @@ def arrivals_growth(spark: SparkSession, location: str) -> DataFrame:
     return traffic.growth(open_star(spark, location).visits)
 
 
-def avg_age_by_state_month(spark: SparkSession, location: str) -> DataFrame:
-    """The mean age of a state's visitors in each calendar month."""
-    return visitors.average_age(open_star(spark, location).visits)
+def avg_age_by_state_month(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
+    """The mean age of visitors in each calendar month, for every state or a given one."""
+    return visitors.average_age(_visits_to(spark, location, state))
 
 
 def visa_mix(spark: SparkSession, location: str) -> DataFrame:
@@ -67,7 +69,7 @@ def visa_mix(spark: SparkSession, location: str) -> DataFrame:
 
 def common_visa_types_by_state(spark: SparkSession, location: str, top: int = 3) -> DataFrame:
     """The detailed visa classes under which most people are admitted to each state."""
-    records = read_source(spark, location, "arrival_records")
+    records = open_sources(spark, location).records
     return visitors.top_visa_classes(records, open_star(spark, location).states, top)
 
 
@@ -144,12 +146,8 @@ def arrival_rate_vs_temperature(spark: SparkSession, location: str) -> DataFrame
 
 def city_arrival_rate_vs_temperature(spark: SparkSession, location: str) -> DataFrame:
     """Monthly admissions per thousand inhabitants of each city of entry, beside its state's temperature."""
-    return climate.city_rate_and_temperature(
-        read_source(spark, location, "arrival_records"),
-        read_source(spark, location, "entry_ports"),
-        read_source(spark, location, "city_demographics"),
-        open_star(spark, location).temperature,
-    )
+    sources, temperature = open_sources(spark, location), open_star(spark, location).temperature
+    return climate.city_rate_and_temperature(sources.records, sources.ports, sources.cities, temperature)
 
 
 def temperature_bands_by_gender(spark: SparkSession, location: str) -> DataFrame:
@@ -167,19 +165,19 @@ def temperature_during_stay(spark: SparkSession, location: str) -> DataFrame:
 def latest_temperature_for_arrivals(spark: SparkSession, location: str) -> DataFrame:
     """Monthly visits per state with the most recent temperature known for that calendar month."""
     star = open_star(spark, location)
-    return climate.latest_temperatures(star.visits, read_source(spark, location, "state_temperatures"), star.states)
+    return climate.latest_temperatures(star.visits, open_sources(spark, location).readings, star.states)
 
 
 def temperature_year_vs_normal(
     spark: SparkSession, location: str, year: int = DEFAULT_SCOPE.temperature_year
 ) -> DataFrame:
     """How typical the temperature year is: each of its months against the thirty years before."""
-    return climate.year_against_normal(read_source(spark, location, "state_temperatures"), year)
+    return climate.year_against_normal(open_sources(spark, location).readings, year)
 
 
 def approx_distinct_admissions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store a sketch of the admissions per state and month, and estimate every coarser total from those."""
-    records = read_source(spark, location, "arrival_records")
+    records = open_sources(spark, location).records
     monthly = sketches.admission_sketches(records, open_star(spark, location).states)
     output = output or scratch_folder(spark, "sketches")
     return sketches.admission_estimates(store(monthly, f"{output}/admission_sketches.parquet"))
@@ -192,4 +190,9 @@ def approx_stay_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_frequent_routes(spark: SparkSession, location: str) -> DataFrame:
     """The busiest combinations of home country, port of entry and state, found in bounded memory."""
-    return sketches.frequent_routes(read_source(spark, location, "arrival_records"))
+    return sketches.frequent_routes(open_sources(spark, location).records)
+
+
+def _visits_to(spark: SparkSession, location: str, state: str | None) -> DataFrame:
+    visits = open_star(spark, location).visits
+    return visits if state is None else visits.where(F.col("state") == state)

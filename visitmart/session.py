@@ -11,6 +11,7 @@ from visitmart.sources import files
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs several calls into the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

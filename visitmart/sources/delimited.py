@@ -1,4 +1,4 @@
-"""The two CSV sources: the city census (semicolons) and the worldwide temperatures (commas).
+"""The CSV sources: the city census (semicolons), the worldwide temperatures and the ports (commas).
 
 Fields are read as text and typed afterwards. One bad number then costs that field, not the line, and
 a later check can still tell an empty field from a mistyped one.
@@ -105,3 +105,9 @@ TEMPERATURE_CSV = CsvFormat(
     },
     parsers={"dt": iso_date, "average_temperature": finite_number, "uncertainty": finite_number},
 )
+
+PORT_CSV = CsvFormat(
+    separator=",",
+    titles={"port_code": "Port Code", "city": "City", "state_code": "State Code"},
+    parsers={},
+)

@@ -60,19 +60,9 @@ def write_marker(spark: SparkSession, uri: str, text: str = "") -> None:
     move(spark, draft, uri)
 
 
-def containing_folder() -> Column:
-    """The folder in which a row's file lies, for a DataFrame that is read from files."""
-    path = F.col("_metadata.file_path")
-    encoded = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
-    return _percent_decoded(encoded)
-
-
 def containing_folder_name() -> Column:
-    """The last part of ``containing_folder``."""
-    return _percent_decoded(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
-
-
-def _percent_decoded(text: Column) -> Column:
+    """The name of the folder in which a row's file lies, for a DataFrame that is read from files."""
+    encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     # url_decode is made for forms and would read a plus sign as a space.
-    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)

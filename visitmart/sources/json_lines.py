@@ -5,46 +5,25 @@ first object, unpacks arrays, and reads a number as a string. So lines are read
 ``from_json`` inside an envelope that closes properly only around exactly one object.
 """
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from visitmart.functions.keys import all_of
 from visitmart.functions.parsing import is_blank
 from visitmart.sources.files import containing_folder_name
+from visitmart.sources.schemas import ARRIVAL_RECORDS, LONG, without
 
 # The fields that the fact table is built from. All but the two text fields are numbers.
 FACT_FIELDS = ("i94yr", "i94mon", "i94mode", "i94addr", "arrdate", "depdate", "i94bir", "i94visa", "gender")
 TEXT_FIELDS = ("i94addr", "gender")
 
-# Text fields are declared as variants, which remember whether the line held a string.
-_RECORD = "struct<{}>".format(
-    ", ".join(f"{name}: {'variant' if name in TEXT_FIELDS else 'double'}" for name in FACT_FIELDS)
-)
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "envelope_error",
-}
-
-
-def with_object(lines: DataFrame, name: str, line: Column, declared_type: str) -> DataFrame:
-    """Add the line as a struct or map of the declared type; null unless it is one object that fits the type."""
-    # Filters do not move below a generator, so each line is parsed once and not once per condition.
-    parsed = lines.withColumn(name, F.explode(F.array(_envelope(line, declared_type))))
-    return parsed.withColumn(name, _content(F.col(name)))
-
-
-def _envelope(line: Column, declared_type: str) -> Column:
-    return F.from_json(
-        F.concat(F.lit('{"envelope_items":['), line, F.lit('],"envelope_closed":true}')),
-        f"envelope_items array<{declared_type}>, envelope_closed boolean, envelope_error string",
-        _STRICT,
-    )
-
-
-def _content(envelope: Column) -> Column:
-    intact = envelope["envelope_closed"] & envelope["envelope_error"].isNull()
-    return F.when(intact & (F.size(envelope["envelope_items"]) == 1), envelope["envelope_items"][0])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# The envelope's last key. No line can know it, so none can pass by closing the envelope itself.
+_SEAL = uuid.uuid4().hex
 
 
 def read_lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -61,10 +40,30 @@ def _with_folder(text: DataFrame) -> DataFrame:
     return text.select(containing_folder_name().alias("folder"), F.col("value").alias("line_text"))
 
 
-def sound_records(lines: DataFrame) -> DataFrame:
-    """The fact's fields from the lines that are one object with the declared types. Absent fields are null."""
-    parsed = with_object(lines, "record", F.col("line_text"), _RECORD)
-    return parsed.where(_is_sound()).withColumns(_values()).drop("record", "line_text")
+def fact_records(lines: DataFrame) -> DataFrame:
+    """The fact's fields from the sound lines: those that are one object with the declared types.
+
+    Absent fields are null, and a record's ``source_file`` is the name of its folder.
+    """
+    return _sound_lines(lines).select(F.col("folder").alias("source_file"), *FACT_FIELDS)
+
+
+def arrival_records(lines: DataFrame) -> DataFrame:
+    """Like ``fact_records``, with all other fields too. Those never cost a line: if mistyped, they are null."""
+    others = without(ARRIVAL_RECORDS, "source_file", *FACT_FIELDS)
+
+    def typed(field: StructField) -> Column:
+        text = F.col("record")[field.name]
+        # SAS has no integers, so a record number may be written as 6.0 or as 5.5E10.
+        return (text.try_cast("decimal(19, 0)") if field.dataType == LONG else text).try_cast(field.dataType)
+
+    columns = {field.name: typed(field) for field in others} | {"source_file": F.col("folder")}
+    return _sound_lines(lines, others.names).withColumns(columns).select(*ARRIVAL_RECORDS.names)
+
+
+def _sound_lines(lines: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
+    parsed = with_object(lines, "record", F.col("line_text"), _record_type(more_fields))
+    return parsed.where(_is_sound()).withColumns(_fact_values())
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -79,8 +78,40 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(_content(_envelope(line, "map<string, string>")).isNull(), "malformed")
         .otherwise("bad_type")
     )
-    values = {name: F.when(F.col("status") == "ok", value) for name, value in _values().items()}
-    return with_object(lines, "record", line, _RECORD).withColumn("status", status).withColumns(values).drop("record")
+    return (
+        with_object(lines, "record", line, _record_type())
+        .withColumn("status", status)
+        .withColumns({name: F.when(F.col("status") == "ok", value) for name, value in _fact_values().items()})
+        .drop("record")
+    )
+
+
+def with_object(lines: DataFrame, name: str, line: Column, declared_type: str) -> DataFrame:
+    """Add the line as a struct or map of the declared type; null unless it is one object that fits the type."""
+    # Filters do not move below a generator, so each line is parsed once and not once per condition.
+    parsed = lines.withColumn(name, F.explode(F.array(_envelope(line, declared_type))))
+    return parsed.withColumn(name, _content(F.col(name)))
+
+
+def _envelope(line: Column, declared_type: str) -> Column:
+    return F.from_json(
+        F.concat(F.lit('{"parts":{"line":['), line, F.lit(f'],"{_SEAL}":null}}}}')),
+        f"parts map<string, array<{declared_type}>>, error string",
+        _STRICT,
+    )
+
+
+def _content(envelope: Column) -> Column:
+    parts = envelope["parts"]
+    intact = envelope["error"].isNull() & (F.map_keys(parts) == F.lit(["line", _SEAL]))
+    return F.when(intact & (F.size(parts["line"]) == 1), parts["line"][0])
+
+
+def _record_type(more_fields: Sequence[str] = ()) -> str:
+    # The fact's text fields are declared as variants, which remember whether the line held a string.
+    types = {name: "variant" if name in TEXT_FIELDS else "double" for name in FACT_FIELDS}
+    declared = ", ".join(f"{name}: {types.get(name, 'string')}" for name in [*FACT_FIELDS, *more_fields])
+    return f"struct<{declared}>"
 
 
 def _is_sound() -> Column:
@@ -90,5 +121,5 @@ def _is_sound() -> Column:
     )
 
 
-def _values() -> dict[str, Column]:
+def _fact_values() -> dict[str, Column]:
     return {name: F.col("record")[name].cast("string" if name in TEXT_FIELDS else "double") for name in FACT_FIELDS}

@@ -1,57 +1,19 @@
-"""The landing area: arrivals as one folder of JSON lines per delivery, beside the two CSV sources."""
+"""Landing deliveries: each gets a folder of its own, which appears only once it is complete."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.session import default_settings
-from visitmart.sources import files, json_lines
-from visitmart.sources.delimited import CITY_CSV, TEMPERATURE_CSV
+from visitmart.sources import files
 from visitmart.sources.schemas import ARRIVAL_RECORDS, without
 from visitmart.sources.tables import UNSORTED_WRITE
 
 LANDED_RECORDS = without(ARRIVAL_RECORDS, "source_file")
 
 
-@dataclass(frozen=True)
-class LandingArea:
-    """The source files of a load, under one root."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def arrivals_path(self) -> str:
-        return f"{self.root}/immigration-data"
-
-    @property
-    def cities_path(self) -> str:
-        return f"{self.root}/dimension-data/us-cities-demographics.csv"
-
-    @property
-    def temperatures_path(self) -> str:
-        return f"{self.root}/dimension-data/GlobalLandTemperaturesByState.csv"
-
-    @property
-    def records(self) -> DataFrame:
-        """The sound arrival records of all deliveries, each with its folder as ``source_file``."""
-        lines = json_lines.read_lines(self.spark, self.arrivals_path)
-        return json_lines.sound_records(lines).withColumnRenamed("folder", "source_file")
-
-    @property
-    def cities(self) -> DataFrame:
-        """The city census, one row per city and race."""
-        return CITY_CSV.read_by_header(self.spark, self.cities_path)
-
-    @property
-    def readings(self) -> DataFrame:
-        """The monthly temperatures of all regions of the world."""
-        return TEMPERATURE_CSV.read_by_header(self.spark, self.temperatures_path)
-
-
 def land_records(records: DataFrame, landing: str) -> list[str]:
     """Write each source file's records as JSON lines, into a folder named by the file's stem.
 

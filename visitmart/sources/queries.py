@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.session import scratch_folder
 from visitmart.sources import ingest, json_lines, landing
-from visitmart.sources.tables import read_source, read_source_lines
+from visitmart.sources.inputs import read_source, read_source_lines
 
 
 def land_arrivals_json(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from visitmart.session import default_settings
 from visitmart.sources import files
-from visitmart.sources.schemas import SOURCE_TABLES
 
 COMPRESSION = "zstd"
 
@@ -22,44 +21,6 @@ _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize"
 UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
-def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read the source table ``<location>/<name>.parquet``; a missing table is an error."""
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{location}/{name}.parquet")
-
-
-def read_source_lines(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a source table of text lines that are about to be parsed.
-
-    Lines compress well and parse slowly, so a table whose splits would leave half the cores idle is
-    spread over all of them first. A large table is not shuffled.
-    """
-    lines, cores = read_source(spark, location, name), spark.sparkContext.defaultParallelism
-    return lines.repartition(cores, "line_id") if 2 * lines.rdd.getNumPartitions() <= cores else lines
-
-
-@dataclass(frozen=True)
-class SourceTables:
-    """The three sources of the star as typed Parquet tables in one folder."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def records(self) -> DataFrame:
-        """The arrival records of all deliveries."""
-        return read_source(self.spark, self.root, "arrival_records")
-
-    @property
-    def cities(self) -> DataFrame:
-        """The city census, one row per city and race."""
-        return read_source(self.spark, self.root, "city_demographics")
-
-    @property
-    def readings(self) -> DataFrame:
-        """The monthly temperatures of all regions of the world."""
-        return read_source(self.spark, self.root, "state_temperatures")
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

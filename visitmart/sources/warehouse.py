@@ -5,8 +5,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from visitmart.sources import schemas
+from visitmart.sources import files, schemas
 from visitmart.sources.tables import Table
+from visitmart.sources.versions import Versions
 
 # For readers who ask about a state or a season. A folder holds its calendar month of all years.
 BY_STATE = ("state", "arrival_month")
@@ -47,3 +48,15 @@ class Warehouse:
         self.fact = FactTable(spark, f"{root}/fact_tables/immigration_data.parquet", partition_by=fact_layout)
         self.dimensions = (self.states, self.temperature)
         self.tables = (*self.dimensions, self.fact)
+
+
+def open_warehouse(spark: SparkSession, location: str, fact_layout: tuple[str, ...] = BY_STATE) -> Warehouse:
+    """The warehouse at ``location`` or, if releases are published there, the current one of them.
+
+    A fact that holds rows keeps the layout that it was written with; ``fact_layout`` is for a new one.
+    """
+    root = Versions(spark, location).current() or location
+    folders = files.visible_names(spark, Warehouse(spark, root).fact.path)
+    outer_columns = {name.partition("=")[0] for name in folders}
+    found = (layout for layout in (BY_STATE, BY_PERIOD) if layout[0] in outer_columns)
+    return Warehouse(spark, root, next(found, fact_layout))

@@ -36,7 +36,7 @@ class FactLoad(StreamJob):
         self.fact = fact
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return eligible_records(json_lines.sound_records(stream), self.states).select(*VISIT_KEY)
+        return eligible_records(json_lines.fact_records(stream), self.states).select(*VISIT_KEY)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         # The rows are read for their months and then for their visits, but should be parsed only once.

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.plans.star import open_star
 from visitmart.session import scratch_folder
+from visitmart.sources.inputs import read_source
 from visitmart.sources.json_lines import FACT_FIELDS
-from visitmart.sources.tables import read_source
 from visitmart.sources.warehouse import Warehouse
 from visitmart.streaming.backfill import backfill_lines, backfill_records
 from visitmart.streaming.landed_json import DeliveryGate, FactLoad

@@ -49,6 +49,8 @@ class OpenStays(StreamJob):
             return
         self.closed.write(rows.where("closes").select("admnum").withColumn("bucket", bucket), batch_id)
         closed = self.closed.read().where(F.col("bucket").isin(touched)).select("admnum").distinct()
+        # Rising numbers compress so well that Spark would take millions of them for a table fit to broadcast.
+        closed = closed.hint("merge")
         still_open = (
             self.stays.read(touched)
             .unionByName(rows.where(~F.col("closes")).drop("closes"))
