@@ -42,7 +42,7 @@ def append_deliveries(records: DataFrame, warehouse: Warehouse) -> None:
     ledger = loaded_files(warehouse.fact)
     names = records.select("source_file").distinct()
     pending = checkpointed(names.join(ledger.read_or_empty(), "source_file", "left_anti"))
-    if pending.isEmpty():
+    if warehouse.fact.exists() and pending.isEmpty():
         return
     eligible = eligible_records(keep_members(records, pending), warehouse.states.read())
     append_unseen(warehouse.fact, eligible.withColumnRenamed("source_file", "first_file"))

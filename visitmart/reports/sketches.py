@@ -71,6 +71,8 @@ def frequent_routes(records: DataFrame, one_in: int = 1000, merge_tasks: int = 2
             F.call_function("approx_top_k_accumulate", route, F.lit(tracked)).alias("sketch"),
             F.count("*").alias("records"),
         )
+        # Without a grouping key, an empty partition would send on an empty merge, which Spark cannot serialise.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
             F.sum("records").alias("total_records"),
