@@ -34,7 +34,7 @@ def test_a_warehouse_is_loaded_kept_current_compacted_and_queried(spark, run, ar
     land_records(records_of(spark, record("2016-05-01")), area.arrivals_path)
     assert run("append", area.root, root) == run("compact", root) == 0
     land_records(records_of(spark, record(i94bir=60, source_file="late")), area.arrivals_path)
-    assert run("reload", area.root, root, "2016", "4") == run("check", root) == 0
+    assert run("reload", area.root, root, "2016", "4") == run("check", root, "--thorough") == 0
     assert open_warehouse(spark, root).fact.partition_by == BY_PERIOD
 
     assert run("summarise", root, "--save", f"{root}-summary") == 0

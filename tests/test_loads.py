@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_same, city, data_files, reading, record, rows, values, write_tables
 from visitmart.operators.dimensions import Scope
 from visitmart.plans import monthly, publishing, queries
-from visitmart.plans.gates import GateError, require_rows
+from visitmart.plans.gates import GateError, integrity_report, require_integrity, require_rows
 from visitmart.sources.inputs import SourceTables
 from visitmart.sources.versions import Versions
 from visitmart.sources.warehouse import Warehouse, open_warehouse
@@ -71,6 +71,20 @@ def test_the_dimension_gate_stops_a_load_before_the_fact_gate(sources, warehouse
         monthly.run_steps(monthly.load_steps(sources, warehouse, Scope(race="Asian", temperature_year=1700)))
 
 
+def test_the_integrity_gate_finds_a_doubled_write_and_a_vanished_state(sources, warehouse):
+    monthly.run_steps(monthly.load_steps(sources, warehouse))
+    require_integrity(warehouse)
+    warehouse.fact.save(warehouse.fact.read().where("arrival_month = 4"), "append")
+    monthly.load_states(sources.cities.where("state_code = '12'"), warehouse)
+    assert rows(integrity_report(warehouse).where("row_count > 0")) == [
+        ("repeated_person_id", 2, True),
+        ("repeated_visit", 2, True),
+        ("visit_to_unknown_state", 3, True),
+    ]
+    with pytest.raises(GateError, match="repeated_visit: 2 rows"):
+        require_integrity(warehouse)
+
+
 def test_a_restart_skips_finished_steps_and_replaces_a_partial_fact(sources, warehouse):
     tries = []
 

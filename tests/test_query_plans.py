@@ -23,7 +23,9 @@ NEED_SOURCES = {
     "city_arrival_rate_vs_temperature",
     "common_visa_types_by_state",
     "latest_temperature_for_arrivals",
+    "population_growth_vs_temperature",
     "temperature_year_vs_normal",
+    "travel_mode_by_state",
 }
 
 

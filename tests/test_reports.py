@@ -8,8 +8,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import reading, record, rows, stated, temperature_of, values, visits_of, write_tables
+from tests.support import reading, record, records_of, rows, stated, temperature_of, values, visits_of, write_tables
 from visitmart.audits import queries as audits
+from visitmart.audits.deliveries import monthly_volumes
 from visitmart.audits.fact import offending_visits
 from visitmart.reports import climate, daily, queries, stays, traffic
 from visitmart.session import default_settings
@@ -70,6 +71,16 @@ def test_the_side_table_holds_every_counted_violation(spark, awkward_tables, roo
     assert rows(spark.read.parquet(f"{root}/offending_visits.parquet").groupBy("rule").count()) == rows(counted)
 
 
+def test_missing_partial_and_doubled_months_stand_out_from_their_neighbours(spark):
+    counts = {"2015-10": 10, "2015-11": 10, "2016-01": 10, "2016-02": 4, "2016-03": 10, "2016-04": 21, "2016-05": 10}
+    records = records_of(spark, *arrivals({f"{month}-01": count for month, count in counts.items()}))
+    assert rows(monthly_volumes(records).where("verdict != 'ok'")) == [
+        (2015, 12, 0, 10, "missing"),
+        (2016, 2, 4, 10, "thin"),
+        (2016, 4, 21, 10, "swollen"),
+    ]
+
+
 def edit_distance(one: str, other: str) -> int:
     above = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):

@@ -65,7 +65,8 @@ def test_bad_lines_are_quarantined_with_their_text_and_reason(spark, root):
 
 
 @pytest.mark.parametrize(
-    ("name", "csv"), [("city_demographics", CITY_CSV), ("state_temperatures", TEMPERATURE_CSV), ("entry_ports", PORT_CSV)]
+    ("name", "csv"),
+    [("city_demographics", CITY_CSV), ("state_temperatures", TEMPERATURE_CSV), ("entry_ports", PORT_CSV)],
 )
 def test_csv_round_trip_is_exact(spark, awkward_tables, root, name, csv):
     original = read_source(spark, awkward_tables, name)

@@ -1,10 +1,10 @@
-"""What the raw deliveries look like before anything is filtered. Repeated rows count every time."""
+"""What the raw deliveries look like before anything is filtered. Unless stated, repeated rows count every time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitmart.functions.dates import filing_date, sas_date
-from visitmart.functions.measures import or_zero
+from visitmart.functions.dates import filing_date, month_number, sas_date
+from visitmart.functions.measures import or_zero, share_of
 from visitmart.operators.joins import attach_list
 from visitmart.session import checkpointed
 from visitmart.sources.json_lines import FACT_FIELDS, TEXT_FIELDS, with_object
@@ -56,6 +56,62 @@ def filing_delays(records: DataFrame) -> DataFrame:
     )
 
 
+def resent_records(records: DataFrame) -> DataFrame:
+    """The deliveries that repeat records of an earlier one, all fields equal, as when a file is sent again.
+
+    One row per delivery and ``first_file`` that had such records first. ``share`` is their part of the
+    delivery's distinct records; near 1, the delivery brings nothing new.
+    """
+    fields = [name for name in records.columns if name != "source_file"]
+    # A digest stands for the record, so long free text is not shuffled. After the distinct, a record's
+    # window holds one row per delivery, however many copies of it there are.
+    content = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+    return (
+        records.select("source_file", content.alias("content"))
+        .distinct()
+        .withColumn("first_file", F.min("source_file").over(Window.partitionBy("content")))
+        .groupBy("source_file", "first_file")
+        .agg(F.count("*").alias("records"))
+        .withColumn("share", share_of("records", "source_file"))
+        .where(F.col("first_file") != F.col("source_file"))
+    )
+
+
+def monthly_volumes(records: DataFrame, max_ratio: float = 2.0) -> DataFrame:
+    """The records of every reporting month from the first to the last, against the months around it.
+
+    A gate on emptiness passes a month that came only in part, or twice. ``expected`` is the median of
+    the two months before and the two after, as far as they have records. The ``verdict`` is 'missing',
+    'thin' or 'swollen' if the month is off by more than ``max_ratio``, and else 'ok'.
+    """
+    number, count, expected = F.col("number"), F.col("records"), F.col("expected")
+    counts = records.groupBy(month_number(F.col("i94yr"), F.col("i94mon")).try_cast("int").alias("number")).count()
+    by_month = Window.orderBy(number)
+    until_next = F.sequence(number, F.coalesce(F.lead(number).over(by_month) - 1, number))
+    around = F.array(*(F.lag("known", offset).over(by_month) for offset in (-2, -1, 1, 2)))
+    middle = (F.size("around") - 1) / 2
+    verdict = (
+        F.when(count == 0, "missing")
+        .when(count * max_ratio < expected, "thin")
+        .when(count > expected * max_ratio, "swollen")
+        .otherwise("ok")
+    )
+    return (
+        counts.where(number.isNotNull())
+        .select("count", until_next.alias("until_next"))
+        .select("count", F.posexplode("until_next").alias("gap", "number"))
+        .withColumn("known", F.when(F.col("gap") == 0, F.col("count")))
+        .withColumn("around", F.sort_array(F.array_compact(around)))
+        .select(
+            F.floor((number - 1) / 12).cast("int").alias("arrival_year"),
+            (F.pmod(number - 1, F.lit(12)) + 1).alias("arrival_month"),
+            or_zero("known").alias("records"),
+            (sum(F.get("around", end(middle).cast("int")) for end in (F.floor, F.ceil)) / 2).alias("expected"),
+        )
+        .withColumn("verdict", verdict)
+    )
+
+
 def schema_drift(lines: DataFrame) -> DataFrame:
     """For every delivery folder and every top-level field seen anywhere, the kinds of value that it holds.
 

@@ -11,7 +11,7 @@ from visitmart.sources.tables import store
 
 def arrivals_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """Nulls, distinct values and extremes of the fact's nine source fields, per delivery."""
-    return deliveries.column_profile(open_sources(spark, location).records)
+    return deliveries.column_profile(open_sources(spark, location).fact_records)
 
 
 def filing_delay_by_month(spark: SparkSession, location: str) -> DataFrame:
@@ -19,6 +19,16 @@ def filing_delay_by_month(spark: SparkSession, location: str) -> DataFrame:
     return deliveries.filing_delays(open_sources(spark, location).records)
 
 
+def resent_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """The deliveries that repeat records of earlier ones, and how much of them is repeated."""
+    return deliveries.resent_records(open_sources(spark, location).records)
+
+
+def monthly_volume_check(spark: SparkSession, location: str, max_ratio: float = 2.0) -> DataFrame:
+    """Each reporting month's records against its neighbours, to catch one that is missing, partial or doubled."""
+    return deliveries.monthly_volumes(open_sources(spark, location).fact_records, max_ratio)
+
+
 def arrival_json_schema_drift(spark: SparkSession, location: str) -> DataFrame:
     """The JSON fields that appear, vanish or change type from one delivery to the next."""
     return deliveries.schema_drift(open_sources(spark, location).lines)
@@ -26,7 +36,7 @@ def arrival_json_schema_drift(spark: SparkSession, location: str) -> DataFrame:
 
 def fact_row_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """What became of every record of every delivery: loaded, or dropped for which reason."""
-    records = open_sources(spark, location).records
+    records = open_sources(spark, location).fact_records
     return fact.row_reconciliation(records, open_star(spark, location).states)
 
 

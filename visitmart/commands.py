@@ -70,9 +70,15 @@ def publish(
         raise gates.GateError(f"the new release of {warehouse} has an empty table and was not published")
 
 
-def check(spark: SparkSession, warehouse: str) -> None:
-    """Fail unless both dimensions and the fact exist and hold rows."""
-    gates.require_rows(open_warehouse(spark, warehouse).tables)
+def check(spark: SparkSession, warehouse: str, thorough: bool = False) -> None:
+    """Fail unless both dimensions and the fact exist and hold rows.
+
+    A thorough check reads the whole fact, and also fails on repeated ids or visits and on unknown states.
+    """
+    target = open_warehouse(spark, warehouse)
+    gates.require_rows(target.tables)
+    if thorough:
+        gates.require_integrity(target)
 
 
 def append(spark: SparkSession, sources: str, warehouse: str) -> None:
@@ -108,7 +114,7 @@ def merge_admissions(spark: SparkSession, sources: str, warehouse: str) -> DataF
 
 
 def merge_census(spark: SparkSession, sources: str, warehouse: str, race: str = DEFAULT_SCOPE.race) -> DataFrame:
-    """Merge a census into the table of all states ever surveyed."""
+    """Merge a census into the table of all states that any census has listed."""
     table = merges.merged_states(spark, warehouse)
     merges.merge_census(table, open_sources(spark, sources).cities, Scope(race))
     return table.read()

@@ -5,8 +5,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Travel mode of an arrival by air.
+# Travel modes of the border files.
 AIR_MODE = 1
+TRAVEL_MODES = {AIR_MODE: "air", 2: "sea", 3: "land"}
 # Visa codes of the border files and their published names.
 BUSINESS, PLEASURE, STUDENT = 1, 2, 3
 VISA_CATEGORIES = {BUSINESS: "Business", PLEASURE: "Pleasure", STUDENT: "Student"}
@@ -17,6 +18,11 @@ MAX_AGE = 120
 MAX_STAY_DAYS = 365
 
 
+def travel_mode(code: Column) -> Column:
+    """The name of a travel mode, or 'unknown'."""
+    return F.coalesce(*(F.when(code == number, name) for number, name in TRAVEL_MODES.items()), F.lit("unknown"))
+
+
 def visa_category(code: Column) -> Column:
     """The published category of a visa code. Unknown and missing codes count as 'Student'."""
     return (

@@ -16,7 +16,7 @@ Centres = Sequence[Sequence[float]]
 
 # Squared distances that differ by less than this are a tie, which goes to the first centre.
 TIE = 1e-14
-# A fit has converged once no centre moves further than this in a round.
+# A fit has converged once no centre moves further than this in an iteration.
 CONVERGED_MOVE = 0.002
 # A fit can end with an empty segment. It is then repeated from another seed, at most this often.
 MAX_SEEDS = 20

@@ -28,7 +28,8 @@ def widen(visits: DataFrame, states: DataFrame, temperature: DataFrame) -> DataF
 def export_wide(star: Star, path: str) -> DataFrame:
     """Store the wide table in place of any earlier one, and check that the joins kept the number of rows."""
     seen = Observation()
-    exported = store(widen(star.visits.observe(seen, F.count("*").alias("visits")), star.states, star.temperature), path)
+    visits = star.visits.observe(seen, F.count("*").alias("visits"))
+    exported = store(widen(visits, star.states, star.temperature), path)
     row_count = exported.count()
     # The count taken in passing is free, but a stage that ran twice may inflate it. A real count decides.
     if row_count != seen.get.get("visits") and row_count != star.visits.count():

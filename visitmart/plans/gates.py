@@ -1,11 +1,15 @@
-"""Checks that a load stored something, so that an empty table never reaches analysts unnoticed."""
+"""Checks of what a load stored, so that an empty or inconsistent table never reaches analysts unnoticed."""
 
 import logging
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitmart.functions.measures import or_zero
+from visitmart.operators.dimensions import state_codes
+from visitmart.operators.visits import VISIT_KEY
 from visitmart.sources.tables import Table
 from visitmart.sources.warehouse import Warehouse
 
@@ -47,3 +51,44 @@ def _report(table: Table, detail: Column) -> DataFrame:
     return table.read_or_empty().agg(
         F.lit(table.name).alias("dataset"), row_count.alias("row_count"), detail, (row_count > 0).alias("passed")
     )
+
+
+def integrity_report(warehouse: Warehouse) -> DataFrame:
+    """Per unique or foreign key of the star, the rows that break it. Of rows that share a key, all but one count.
+
+    A fault in the fact is ``fatal``. Those in the dimensions come from the sources; the reports here
+    allow for them, but they multiply or lose rows in anyone's own joins.
+    """
+    states, temperature, fact = (table.read() for table in warehouse.tables)
+
+    def surplus(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg((F.count("*") - 1).alias("count"))
+
+    coded = F.col("state_code").isNotNull()
+    in_fact = {
+        "repeated_person_id": surplus(fact, "person_id"),
+        "repeated_visit": surplus(fact, *VISIT_KEY),
+        "visit_to_unknown_state": fact.groupBy("state").count().join(state_codes(states), "state", "left_anti"),
+    }
+    in_dimensions = {
+        "repeated_state_code": surplus(states, "state_code"),
+        "repeated_state_name": surplus(states, "state"),
+        "repeated_reading": surplus(temperature.where(coded), "state_code", "year", "month"),
+        "reading_without_state_code": temperature.where(~coded).groupBy().count(),
+    }
+    totals = (
+        counts.agg(
+            F.lit(fault).alias("fault"),
+            or_zero(F.sum("count")).alias("row_count"),
+            F.lit(fault in in_fact).alias("fatal"),
+        )
+        for fault, counts in (in_fact | in_dimensions).items()
+    )
+    return reduce(DataFrame.union, totals)
+
+
+def require_integrity(warehouse: Warehouse) -> None:
+    """Raise ``GateError`` naming every fatal fault of ``integrity_report`` that occurs."""
+    found = integrity_report(warehouse).where(F.col("fatal") & (F.col("row_count") > 0)).collect()
+    if found:
+        raise GateError("; ".join(f"{row.fault}: {row.row_count} rows in {warehouse.fact.path}" for row in found))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.operators.deliveries import split_into_loads
-from visitmart.operators.dimensions import DEFAULT_SCOPE, Scope, build_states
+from visitmart.operators.dimensions import DEFAULT_SCOPE, Scope
 from visitmart.operators.visits import build_visits, eligible_records, with_stable_keys
 from visitmart.plans import compaction, exports, fact, gates, incremental, merges, monthly, publishing
 from visitmart.plans.admissions import AdmissionsTable
@@ -75,6 +75,13 @@ def gate_fact_not_empty(spark: SparkSession, location: str, enforce: bool = Fals
     return gates.fact_report(warehouse)
 
 
+def star_integrity(spark: SparkSession, location: str) -> DataFrame:
+    """Store the star, then count the rows that break one of its unique or foreign keys."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), BY_PERIOD)
+    monthly.run_steps(monthly.build_steps(SourceTables(spark, location), warehouse))
+    return gates.integrity_report(warehouse)
+
+
 def run_monthly_load(
     spark: SparkSession,
     location: str,

@@ -62,6 +62,29 @@ def population_and_temperature(states: DataFrame, temperature: DataFrame) -> Dat
     )
 
 
+def growth_and_temperature(states: DataFrame, later_states: DataFrame, temperature: DataFrame) -> DataFrame:
+    """How each state's population, men and women grew from one census to the next, beside its mean temperature.
+
+    Only states that both censuses list appear. Growth is a fraction of the earlier figure, null if that is 0.
+    """
+    figures = {"growth": "population", "male_growth": "male_population", "female_growth": "female_population"}
+    growth = [(F.try_divide(f"later.{of}", f"earlier.{of}") - 1).alias(name) for name, of in figures.items()]
+    yearly = month_temperatures(temperature).groupBy("state").agg(F.avg("temperature").alias("avg_temperature"))
+    return (
+        state_populations(states)
+        .alias("earlier")
+        .join(state_populations(later_states).alias("later"), "state")
+        .join(yearly, "state", "left")
+        .select(
+            "state",
+            "avg_temperature",
+            "earlier.population",
+            F.col("later.population").alias("next_population"),
+            *growth,
+        )
+    )
+
+
 def stay_and_temperature(visits: DataFrame, temperature: DataFrame) -> DataFrame:
     """The mean known stay beside the temperature, for each state and month that has a reading row."""
     return (

@@ -35,7 +35,7 @@ def busy_streaks(visits: DataFrame, factor: Fraction = Fraction(3, 2), min_days:
     daily = daily_arrivals(visits)
     state = Window.partitionBy("state")
     calendar_days = F.datediff("last_day", "first_day") + 1
-    # Cross-multiplied, so that a day exactly on the threshold is judged in whole numbers.
+    # Cross-multiplied, so that a day exactly on the threshold is decided in whole numbers.
     busy = F.col("visits") * calendar_days * factor.denominator >= F.sum("visits").over(state) * factor.numerator
     day_number = F.unix_date("arrival_date")
     return (

@@ -7,11 +7,12 @@ tables. Reports that call ``open_sources`` need columns that a warehouse does no
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitmart.operators.dimensions import DEFAULT_SCOPE
+from visitmart.operators.dimensions import DEFAULT_SCOPE, build_states
 from visitmart.plans.star import open_star
 from visitmart.reports import climate, daily, sketches, stays, traffic, visitors
 from visitmart.session import scratch_folder
-from visitmart.sources.inputs import open_sources
+from visitmart.sources.delimited import CITY_CSV
+from visitmart.sources.inputs import open_sources, read_source_lines
 from visitmart.sources.tables import store
 
 
@@ -73,6 +74,11 @@ def common_visa_types_by_state(spark: SparkSession, location: str, top: int = 3)
     return visitors.top_visa_classes(records, open_star(spark, location).states, top)
 
 
+def travel_mode_by_state(spark: SparkSession, location: str) -> DataFrame:
+    """How each state's admissions divide among air, sea and land, and so how much an air-only fact misses."""
+    return visitors.travel_modes(open_sources(spark, location).records, open_star(spark, location).states)
+
+
 def gender_by_state(spark: SparkSession, location: str) -> DataFrame:
     """Each state's visits by gender, beside its male and female population."""
     star = open_star(spark, location)
@@ -132,6 +138,13 @@ def temperature_vs_population(spark: SparkSession, location: str) -> DataFrame:
     return climate.population_and_temperature(star.states, star.temperature)
 
 
+def population_growth_vs_temperature(spark: SparkSession, location: str) -> DataFrame:
+    """Each state's growth up to the next census, whose lines the source tables hold, beside its temperature."""
+    star = open_star(spark, location)
+    next_census = CITY_CSV.typed(CITY_CSV.split_lines(read_source_lines(spark, location, "city_csv_lines")))
+    return climate.growth_and_temperature(star.states, build_states(next_census), star.temperature)
+
+
 def stay_vs_temperature(spark: SparkSession, location: str) -> DataFrame:
     """The mean stay per state and month of arrival, beside the temperature."""
     star = open_star(spark, location)

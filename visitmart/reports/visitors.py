@@ -1,11 +1,12 @@
-"""Who comes: age, gender and visa. Genders and visa classes compare exactly, as they were filed."""
+"""Who comes: age, gender, visa and way of travel. Genders and visa classes compare exactly, as they were filed."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitmart.functions.codes import age_band, is_defaulted_visa
+from visitmart.functions.codes import age_band, is_defaulted_visa, travel_mode
 from visitmart.functions.measures import per_thousand, share_of
-from visitmart.operators.dimensions import STATE_MONTH, state_populations
+from visitmart.operators.dimensions import STATE_MONTH, state_codes, state_populations
+from visitmart.operators.joins import keep_members
 from visitmart.operators.visits import count_visits, eligible_records
 
 
@@ -44,6 +45,17 @@ def top_visa_classes(records: DataFrame, states: DataFrame, top: int = 3) -> Dat
     )
 
 
+def travel_modes(records: DataFrame, states: DataFrame) -> DataFrame:
+    """Each state's admissions by air, sea and land. The fact holds only the first, and misses the others' share."""
+    addressed = records.where(F.col("admnum").isNotNull()).withColumnRenamed("i94addr", "state")
+    return (
+        keep_members(addressed, state_codes(states))
+        .groupBy("state", travel_mode(F.col("i94mode")).alias("travel_mode"))
+        .agg(F.count_distinct("admnum").alias("admissions"))
+        .withColumn("share", share_of("admissions", "state"))
+    )
+
+
 def gender_split(visits: DataFrame, states: DataFrame) -> DataFrame:
     """Visits per state and gender; those of men and women also per thousand inhabitants of that gender."""
     gender = F.col("gender")

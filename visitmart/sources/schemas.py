@@ -5,7 +5,6 @@ turns a state code like '12' into a number.
 """
 
 from pyspark.sql.types import (
-    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -17,7 +16,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-BINARY, BOOLEAN, DATE, DOUBLE = BinaryType(), BooleanType(), DateType(), DoubleType()
+BOOLEAN, DATE, DOUBLE = BooleanType(), DateType(), DoubleType()
 INT, LONG, TEXT = IntegerType(), LongType(), StringType()
 
 

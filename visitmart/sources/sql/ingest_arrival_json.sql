@@ -1,6 +1,6 @@
 WITH parsed AS (
     SELECT *, CASE WHEN json_valid(line_text) THEN line_text::JSON END AS line FROM arrival_json_lines
-), judged AS (
+), checked AS (
     SELECT line_id, folder,
         CASE
             WHEN trim(line_text, ' ') = '' THEN 'blank'
@@ -20,4 +20,4 @@ SELECT line_id, folder, status,
     (sound ->> 'i94mode')::DOUBLE AS i94mode, sound ->> 'i94addr' AS i94addr,
     (sound ->> 'arrdate')::DOUBLE AS arrdate, (sound ->> 'depdate')::DOUBLE AS depdate,
     (sound ->> 'i94bir')::DOUBLE AS i94bir, (sound ->> 'i94visa')::DOUBLE AS i94visa, sound ->> 'gender' AS gender
-FROM judged
+FROM checked

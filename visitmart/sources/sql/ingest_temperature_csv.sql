@@ -1,5 +1,5 @@
 -- uses: temperature_fields
-WITH judged AS (
+WITH checked AS (
     SELECT line_id,
         CASE
             WHEN trim(line_text, ' ') = '' THEN 'blank'
@@ -17,4 +17,4 @@ WITH judged AS (
 )
 SELECT line_id, status, sound[1]::DATE AS dt, sound[2]::DOUBLE AS average_temperature,
     sound[3]::DOUBLE AS uncertainty, sound[4] AS state_name, sound[5] AS country
-FROM judged
+FROM checked

@@ -28,7 +28,7 @@ def stream_fact_load(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_delivery_gate(spark: SparkSession, location: str, max_bad_share: float = 0.02) -> DataFrame:
-    """Judge each delivery as its JSON lines land, so a damaged one is known before the monthly load."""
+    """Check each delivery as its JSON lines land, so a damaged one is known before the monthly load."""
     job = DeliveryGate(spark, scratch_folder(spark, "stream"), max_bad_share)
     return backfill_lines(job, read_source(spark, location, "arrival_json_lines"))
 
