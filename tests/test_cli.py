@@ -1,6 +1,7 @@
 """The commands, run as a scheduler would run them against a landing area."""
 
 from datetime import date
+from pathlib import Path
 from typing import get_args
 
 import pytest
@@ -43,6 +44,15 @@ def test_a_warehouse_is_loaded_kept_current_compacted_and_queried(spark, run, ar
         assert rows(spark.read.parquet(f"{root}-{saved}"), "arrival_month", "visits") == [(4, 3), (5, 1)]
 
 
+def test_an_append_does_not_open_the_deliveries_that_it_has_loaded(spark, run, area, root):
+    assert run("load", area.root, root, "--only", "us_states") == run("append", area.root, root) == 0
+    # Made up for the test: any attempt to read this file fails.
+    Path(area.arrivals_path, "entries_2016_04", "unreadable.json.gz").write_text("not gzip")
+    land_records(records_of(spark, record("2016-05-01")), area.arrivals_path)
+    assert run("append", area.root, root) == 0
+    assert values(open_warehouse(spark, root).fact.read(), "arrival_month") == [4, 4, 5]
+
+
 def test_each_step_of_a_load_can_run_alone(spark, run, area, root):
     assert run("load", area.root, root, "--only", "us_states") == 0
     assert [stored.exists() for stored in open_warehouse(spark, root).tables] == [True, False, False]

@@ -83,8 +83,8 @@ def check(spark: SparkSession, warehouse: str, thorough: bool = False) -> None:
 
 def append(spark: SparkSession, sources: str, warehouse: str) -> None:
     """Add the unseen visits of the deliveries that have not been appended yet."""
-    records = open_sources(spark, sources).fact_records
-    incremental.append_deliveries(records, open_warehouse(spark, warehouse, BY_PERIOD))
+    found, target = open_sources(spark, sources), open_warehouse(spark, warehouse, BY_PERIOD)
+    incremental.append_deliveries(found.fact_records, target, found.deliveries)
 
 
 def reload(spark: SparkSession, sources: str, warehouse: str, year: int, month: int) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.measures import or_zero
+from visitmart.operators.changes import unseen
 from visitmart.operators.joins import keep_members
 from visitmart.operators.visits import STATE_PERIOD, eligible_records, with_whole_numbers
 from visitmart.plans.fact import append_unseen, in_periods_of
@@ -33,15 +34,16 @@ def loaded_files(fact: FactTable) -> Table:
     return Table(fact.spark, f"{fact.path}/_loads/loaded_files.parquet", schema_of(source_file=TEXT))
 
 
-def append_deliveries(records: DataFrame, warehouse: Warehouse) -> None:
+def append_deliveries(records: DataFrame, warehouse: Warehouse, deliveries: DataFrame | None = None) -> None:
     """Add the unseen visits of those whole deliveries in ``records`` that are not loaded yet.
 
     Deliveries are listed as loaded only after their visits are stored. A job that dies in between
-    reads them again next time and finds nothing new.
+    reads them again next time and finds nothing new. Given the names of the ``deliveries``, this does
+    not open the files of loaded ones at all.
     """
     ledger = loaded_files(warehouse.fact)
-    names = records.select("source_file").distinct()
-    pending = checkpointed(names.join(ledger.read_or_empty(), "source_file", "left_anti"))
+    names = records.select("source_file") if deliveries is None else deliveries
+    pending = checkpointed(unseen(names, ledger.read_or_empty(), ["source_file"]))
     if warehouse.fact.exists() and pending.isEmpty():
         return
     eligible = eligible_records(keep_members(records, pending), warehouse.states.read())

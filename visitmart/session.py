@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond 2,000 shuffle partitions Spark otherwise keeps only mean block sizes, and cannot see a dominant state.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column costs several calls into the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -42,6 +42,11 @@ class SourceTables:
         """The same records with only ``source_file`` and the fields that the fact is built from."""
         return self.records.select("source_file", *FACT_FIELDS)
 
+    @property
+    def deliveries(self) -> DataFrame:
+        """The ``source_file`` of each delivery, found without parsing any record."""
+        return self.records.select("source_file").distinct()
+
     @property
     def lines(self) -> DataFrame:
         """The unparsed JSON lines of all deliveries."""
@@ -86,6 +91,11 @@ class LandingArea:
     def fact_records(self) -> DataFrame:
         return json_lines.fact_records(self.lines)
 
+    @property
+    def deliveries(self) -> DataFrame:
+        listing = self.spark.read.load(self.arrivals_path, "binaryFile", recursiveFileLookup=True)
+        return listing.select(files.containing_folder_name().alias("source_file")).distinct()
+
     @property
     def lines(self) -> DataFrame:
         return json_lines.read_lines(self.spark, self.arrivals_path)

@@ -29,13 +29,13 @@ class BatchTable:
         folder.save(rows, "overwrite")
         return folder.read()
 
-    def write_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def write_unseen(self, rows: DataFrame, batch_id: int, partitions: DataFrame) -> DataFrame:
         """Store, once each, the rows that no earlier batch had, and read them back.
 
-        Only the partitions that the rows fall into are compared.
+        ``partitions`` lists the values that the rows can have in the partition column; only those are compared.
         """
         rows = rows.select(*self.one_batch.schema.names)
         earlier = self.read().where(F.col("batch") < batch_id)
-        if self.one_batch.partition_by and self.all_batches.exists():
-            earlier = keep_members(earlier, rows.select(*self.one_batch.partition_by))
+        if self.all_batches.exists():
+            earlier = keep_members(earlier, partitions)
         return self.write(unseen(rows, earlier, rows.columns), batch_id)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from visitmart.functions.dates import filing_date, sas_date
 from visitmart.operators.joins import keep_members
 from visitmart.plans.admissions import admission_buckets
-from visitmart.session import cached
 from visitmart.sources.schemas import BOOLEAN, DATE, INT, LONG, TEXT, schema_of
 from visitmart.sources.versions import BucketedTable
 from visitmart.streaming.job import StreamJob
@@ -73,9 +72,11 @@ class DepartureMatch(StreamJob):
     """Matches filings without a departure to the departures filed for the same admission within ``max_days``.
 
     Either side may come first, and each match is stored once. Filing days are cut into spans. A
-    departure is stored in its own span and an open filing in the one or two that it can reach, so a batch
-    joins only the spans that it touches, and even a placeholder number on very many records is compared
-    only with filings near in time.
+    departure is stored in its own span and an open filing in the one or two that it can reach, so a
+    batch joins only the spans that it touches.
+
+    A placeholder number may stand on very many records. Its open filings of one day are therefore folded
+    into one row, so a departure meets at most two spans' days, and are unfolded only after a shuffle.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_days: int = 90):
@@ -100,23 +101,24 @@ class DepartureMatch(StreamJob):
         )
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        added = self.filings.write(rows.distinct(), batch_id)
-        nearby = keep_members(self.filings.read(), added.select("span"))
-        openings, closings = nearby.where(~F.col("closes")).alias("opening"), nearby.where("closes").alias("closing")
+        spans = self.filings.write(rows.distinct(), batch_id).select("span")
+        nearby = keep_members(self.filings.read(), spans)
+        openings = (
+            nearby.where(~F.col("closes"))
+            .groupBy("admnum", "span", F.col("filed_on").alias("opened_on"))
+            .agg(F.collect_set("day").alias("arrival_days"), F.max("batch").alias("opening_batch"))
+        )
         found = (
-            openings.join(closings, ["admnum", "span"])
-            .where(F.greatest("opening.batch", "closing.batch") == batch_id)
-            .where(F.datediff("closing.filed_on", "opening.filed_on").between(0, self.max_days))
-            .select(
-                "admnum",
-                F.col("opening.filed_on").alias("opened_on"),
-                F.col("closing.filed_on").alias("closed_on"),
-                (F.col("closing.day") - F.col("opening.day")).alias("stayed_days"),
-                "span",
-            )
+            nearby.where("closes")
+            .withColumnsRenamed({"filed_on": "closed_on", "day": "departure_day"})
+            .join(openings, ["admnum", "span"])
+            .where(F.greatest("batch", "opening_batch") == batch_id)
+            .where(F.datediff("closed_on", "opened_on").between(0, self.max_days))
+            .repartition("admnum", "opened_on", "closed_on")
+            .withColumn("arrival_day", F.explode("arrival_days"))
+            .withColumn("stayed_days", F.col("departure_day") - F.col("arrival_day"))
         )
-        with cached(found):
-            self.matches.write_unseen(found, batch_id)
+        self.matches.write_unseen(found, batch_id, spans)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("span", "batch")

@@ -76,7 +76,7 @@ class WeeklyTraffic(StreamJob):
         # A day's count goes into seven weeks; its records are not copied.
         week_starts = F.sequence(F.date_sub("arrival_date", 6), "arrival_date")
         added = (
-            self.counted.write_unseen(rows, batch_id)
+            self.counted.write_unseen(rows, batch_id, rows.select("quarter"))
             .groupBy("state", "arrival_date")
             .agg(F.count("*").alias("records"))
             .select("state", F.explode(week_starts).alias("week_start"), "records")
