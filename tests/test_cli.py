@@ -1,5 +1,6 @@
 """The commands, run as a scheduler would run them against a landing area."""
 
+import os
 from datetime import date
 from pathlib import Path
 from typing import get_args
@@ -66,10 +67,17 @@ def test_a_release_that_is_held_back_fails_its_command(run, area, root):
     assert run("check", root) == 0
 
 
-@pytest.mark.parametrize("command", ["merge_admissions", "merge_census", "merge_temperatures"])
-def test_a_merge_can_be_run_again(spark, run, area, root, command):
+@pytest.mark.parametrize(
+    ("command", "key", "expected"),
+    [
+        ("merge_admissions", "admnum", [100, 101]),
+        ("merge_census", "state_code", ["AA"]),
+        ("merge_temperatures", "dt", [date(2012, 4, 1)]),
+    ],
+)
+def test_a_merge_can_be_run_again(spark, run, area, root, command, key, expected):
     assert run(command, area.root, root) == run(command, area.root, root, "--save", f"{root}-result") == 0
-    assert spark.read.parquet(f"{root}-result").count() == 1
+    assert values(spark.read.parquet(f"{root}-result"), key) == expected
 
 
 @pytest.mark.parametrize("job", get_args(commands.StreamName))
@@ -86,6 +94,16 @@ def test_a_stream_takes_over_a_fact_that_a_load_began(spark, run, area, root):
     assert values(open_warehouse(spark, root).fact.read(), "arrival_month") == [4, 4, 5]
 
 
+def test_a_stream_reads_a_file_that_lands_with_an_old_modification_time(spark, run, area, root):
+    assert run("stream", "delivery_gate", area.root, root) == 0
+    restored = Path(area.arrivals_path, "restored", "part.json")
+    restored.parent.mkdir()
+    restored.write_text("{}")
+    os.utime(restored, (1e9, 1e9))
+    assert run("stream", "delivery_gate", area.root, root, "--save", f"{root}-result") == 0
+    assert values(spark.read.parquet(f"{root}-result"), "folder") == ["entries_2016_04", "restored"]
+
+
 def test_a_report_from_a_landing_area_equals_one_from_the_tables(spark, run, awkward_tables, root):
     tables, area = SourceTables(spark, awkward_tables), LandingArea(spark, root)
     land_records(tables.records, area.arrivals_path)

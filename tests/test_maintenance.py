@@ -58,6 +58,14 @@ def test_a_replay_adds_nothing_even_if_the_delivery_was_never_listed(warehouse,
     assert rows(warehouse.fact.read()) == stored and ledger.read().count() == 1
 
 
+def test_an_append_ignores_the_finished_tasks_of_an_application_that_died(warehouse):
+    append(warehouse, record("2016-03-01"))
+    abandoned = replace(warehouse.fact, path=f"{warehouse.fact.path}/_temporary/0/task_201604300000_0001_m_000000")
+    replace_fact(abandoned, visits(warehouse, record()))
+    append(warehouse, record())
+    assert values(warehouse.fact.read(), "arrival_month") == [3, 4]
+
+
 def test_a_reload_changes_only_its_own_month_and_can_be_repeated(warehouse):
     replace_fact(warehouse.fact, visits(warehouse, record(i94bir=1), record("2015-04-30"), record("2016-05-01")))
     in_april = F.expr("arrival_year = 2016 AND arrival_month = 4")
@@ -111,6 +119,7 @@ def test_a_lookup_returns_its_state_and_months_of_any_year(warehouse):
 def test_compaction_keeps_rows_and_old_files_and_splits_a_large_partition(spark, warehouse):
     for load in range(3):
         append(warehouse, *(record(stay=stay, i94bir=load, source_file=f"load{load}") for stay in range(100)))
+    incremental.refresh_summary(warehouse)
     old_files = data_files(warehouse.fact.path)
 
     report = compaction.compact_warehouse(Versions(spark, warehouse.root))
@@ -120,6 +129,7 @@ def test_compaction_keeps_rows_and_old_files_and_splits_a_large_partition(spark,
     assert_same(compacted.fact.read(), warehouse.fact.read())
     assert_same(compacted.states.read(), warehouse.states.read())
     assert incremental.loaded_files(compacted.fact).read().count() == 3
+    assert values(incremental.monthly_summary(compacted).read(), "visits") == [300]
 
     report = compaction.compact_warehouse(Versions(spark, warehouse.root), rows_per_file=60)
     assert 1 < report.first().files_after <= 5
@@ -144,6 +154,8 @@ def test_a_summary_refresh_counts_late_visits_and_ignores_resent_ones(warehouse)
     append(warehouse, record("2016-03-01", source_file="x"), record(i94bir=40, source_file="x"), record("2016-05-01"))
     assert refreshed() == [(3, 1, 30, 0), (4, 2, 30, 1), (5, 1, 30, 1)]
     assert refreshed() == [(3, 1, 30, 0), (4, 2, 30, 0), (5, 1, 30, 0)]
+    replace_fact(warehouse.fact, visits(warehouse, record(i94bir=50)))
+    assert refreshed() == [(4, 1, 50, -1)]
 
 
 @pytest.mark.parametrize("order", ["ab", "baab"])

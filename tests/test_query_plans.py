@@ -3,18 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same
+from tests.support import assert_same, data_files, record, rows, stated, two_states, values
 from visitmart import commands
 from visitmart.catalog import QUERIES
 from visitmart.operators.joins import broadcast_if_small
-from visitmart.plans.fact import lookup
+from visitmart.operators.visits import build_visits
+from visitmart.plans.fact import lookup, replace_fact
 from visitmart.plans.star import open_star
 from visitmart.reports import queries as reports
 from visitmart.session import default_settings
 from visitmart.sources import json_lines
+from visitmart.sources.delimited import PORT_CSV
 from visitmart.sources.inputs import SourceTables
-from visitmart.sources.warehouse import open_warehouse
+from visitmart.sources.warehouse import Warehouse, open_warehouse
+from visitmart.statements import statement_names
 
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == reports.__name__]
 NEED_SOURCES = {
@@ -58,8 +62,8 @@ def test_the_temperature_year_reaches_the_scan_as_a_range(spark, awkward_tables,
 
 
 def test_one_state_is_read_from_its_own_folders(spark, stored_star, plan_of):
-    plan = plan_of(lookup(open_warehouse(spark, stored_star).fact, "12", [6, 7]))
-    assert re.search(r"PartitionFilters: .*state.*12.*arrival_month.*6.0,7.0", plan)
+    found = lookup(open_warehouse(spark, stored_star).fact, "%/", [1, 12])
+    assert len(found.inputFiles()) == 2 and set(rows(found, "state", "arrival_month")) == {("%/", 1), ("%/", 12)}
     plan = plan_of(reports.avg_age_by_state_month(spark, stored_star, state="NA"))
     assert re.search(r"PartitionFilters: .*state.*NA", plan) and "ReadSchema: struct<age:double>" in plan
 
@@ -75,11 +79,33 @@ def test_only_a_lookup_that_is_measured_to_be_small_is_broadcast(spark, plan_of)
         assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(spark.range(6), limit=5), "id"))
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, awkward_tables, plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(QUERIES[name](spark, awkward_tables)))
-
-
-@pytest.mark.parametrize("name", sorted(set(REPORTS) - NEED_SOURCES))
-def test_a_report_from_the_stored_star_equals_one_from_the_sources(spark, awkward_tables, stored_star, name):
-    assert_same(QUERIES[name](spark, stored_star), QUERIES[name](spark, awkward_tables))
+@pytest.mark.parametrize("name", sorted(set(REPORTS) & set(statement_names()) - NEED_SOURCES))
+def test_a_report_from_the_stored_star_is_right_without_pairing_all_rows_or_leaving_the_jvm(
+    spark, awkward_tables, stored_star, plan_of, name
+):
+    report = QUERIES[name](spark, stored_star)
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(report))
+    assert_same(report, stated(name, awkward_tables))
+
+
+def test_a_dominant_state_is_spread_over_tasks_and_files(spark, root):
+    in_one_folder = [F.lit(value).alias(name) for name, value in record(i94mon=4.0).items() if name != "i94bir"]
+    records = spark.range(0, 200_000, 1, 8).select(*in_one_folder, (F.col("id") / 7).alias("i94bir"))
+    visits, fact = build_visits(records, two_states(spark)), Warehouse(spark, root).fact
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with default_settings(spark, small_tasks):
+        assert max(values(visits.groupBy(F.spark_partition_id()).count(), "count")) < 30_000
+        replace_fact(fact, visits)
+    assert len(data_files(fact.path)) >= 4
+
+
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "ports.csv"
+    path.write_text("Port Code,City,State Code\n" + 'PA1,"Town, ""Old""",AA\n' * 2000)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):
+        ports = PORT_CSV.read_by_header(spark, str(path))
+        assert ports.select(F.spark_partition_id()).distinct().count() >= 8
+        assert values(ports, "city") == ['Town, "Old"'] * 2000

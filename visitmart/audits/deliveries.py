@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitmart.functions.dates import filing_date, month_number, sas_date
+from visitmart.functions.dates import FIRST_DATE, LAST_DATE, filing_date, month_number, sas_date
 from visitmart.functions.measures import or_zero, share_of
 from visitmart.operators.joins import attach_list
 from visitmart.session import checkpointed
@@ -38,8 +38,8 @@ def filing_delays(records: DataFrame) -> DataFrame:
     delay = F.col("delay")
     return (
         records.select(
-            F.col("i94yr").cast("int").alias("arrival_year"),
-            F.col("i94mon").cast("int").alias("arrival_month"),
+            F.col("i94yr").try_cast("int").alias("arrival_year"),
+            F.col("i94mon").try_cast("int").alias("arrival_month"),
             F.datediff(filing_date(F.col("dtadfile")), sas_date(F.col("arrdate"))).alias("delay"),
         )
         .groupBy("arrival_year", "arrival_month")
@@ -82,10 +82,11 @@ def monthly_volumes(records: DataFrame, max_ratio: float = 2.0) -> DataFrame:
 
     A gate on emptiness passes a month that came only in part, or twice. ``expected`` is the median of
     the two months before and the two after, as far as they have records. The ``verdict`` is 'missing',
-    'thin' or 'swollen' if the month is off by more than ``max_ratio``, and else 'ok'.
+    'thin' or 'swollen' if the month is off by more than ``max_ratio``, and else 'ok'. An impossible year
+    or month is a typing error and does not stretch the calendar.
     """
     number, count, expected = F.col("number"), F.col("records"), F.col("expected")
-    counts = records.groupBy(month_number(F.col("i94yr"), F.col("i94mon")).try_cast("int").alias("number")).count()
+    year, month = F.col("i94yr"), F.col("i94mon")
     by_month = Window.orderBy(number)
     until_next = F.sequence(number, F.coalesce(F.lead(number).over(by_month) - 1, number))
     around = F.array(*(F.lag("known", offset).over(by_month) for offset in (-2, -1, 1, 2)))
@@ -97,7 +98,9 @@ def monthly_volumes(records: DataFrame, max_ratio: float = 2.0) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        counts.where(number.isNotNull())
+        records.where(year.between(FIRST_DATE.year, LAST_DATE.year) & month.between(1, 12))
+        .groupBy(month_number(year, month).cast("int").alias("number"))
+        .count()
         .select("count", until_next.alias("until_next"))
         .select("count", F.posexplode("until_next").alias("gap", "number"))
         .withColumn("known", F.when(F.col("gap") == 0, F.col("count")))

@@ -120,7 +120,7 @@ def visits_against_admissions(records: DataFrame, states: DataFrame) -> DataFram
     )
     is_visit, link_count = F.col("is_visit"), F.col("links")
     return (
-        ends.groupBy("state", *(F.col(name).cast("int").alias(name) for name in PERIOD))
+        ends.groupBy("state", *(F.col(name).try_cast("int").alias(name) for name in PERIOD))
         .agg(
             F.sum(F.when(is_visit, F.col("records"))).alias("records"),
             F.count_if(is_visit).alias("visits"),

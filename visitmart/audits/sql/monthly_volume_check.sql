@@ -1,5 +1,8 @@
 WITH counts AS (
-    SELECT make_date(i94yr::INT, i94mon::INT, 1) AS month, count(*) AS filed FROM arrival_records GROUP BY ALL
+    SELECT make_date(i94yr::INT, i94mon::INT, 1) AS month, count(*) AS filed
+    FROM arrival_records
+    WHERE i94yr BETWEEN 1900 AND 2199
+    GROUP BY ALL
 ), calendar AS (
     SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM counts
 ), compared AS (

@@ -100,7 +100,7 @@ def compact(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def summarise(spark: SparkSession, warehouse: str, rebuild: bool = False) -> DataFrame:
-    """Refresh the monthly summary for the months that received visits. After a full load, rebuild it."""
+    """Refresh the monthly summary for the months that received visits, or rebuild it whole."""
     target = open_warehouse(spark, warehouse)
     incremental.refresh_summary(target, rebuild)
     return incremental.monthly_summary(target).read()

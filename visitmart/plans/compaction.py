@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitmart.operators.joins import broadcast_if_small
 from visitmart.plans.fact import in_file_order
 from visitmart.plans.gates import GateError
-from visitmart.plans.incremental import loaded_files
+from visitmart.plans.incremental import loaded_files, monthly_summary
 from visitmart.session import checkpointed
 from visitmart.sources.versions import Versions
 from visitmart.sources.warehouse import FactTable, Warehouse, open_warehouse
@@ -27,6 +27,8 @@ def compact_warehouse(releases: Versions, rows_per_file: int = ROWS_PER_FILE) ->
     for old, new in zip(current.dimensions, compacted.dimensions):
         if old.exists():
             new.replace(old.read())
+    if monthly_summary(current).current():
+        monthly_summary(compacted).write(monthly_summary(current).read())
     report = compact(current.fact, compacted.fact.path, rows_per_file)
     releases.commit(number)
     return report

@@ -16,6 +16,7 @@ from visitmart.operators.joins import rows_if_few
 from visitmart.operators.visits import PERIOD, VISIT_KEY, VISIT_KEY_BY_DAY, decode
 from visitmart.plans.gates import GateError
 from visitmart.session import default_settings
+from visitmart.sources.schemas import FACT
 from visitmart.sources.warehouse import FactTable
 
 MAX_LISTED_PERIODS = 120
@@ -67,8 +68,7 @@ def reload_month(fact: FactTable, visits: DataFrame, year: int, month: int) -> N
 
 def lookup(fact: FactTable, state: str, months: Collection[int]) -> DataFrame:
     """The stored visits of one state in some calendar months of any year. Other folders are not read."""
-    wanted = (F.col("state") == state) & F.col("arrival_month").isin([float(month) for month in months])
-    return fact.read_published().where(wanted)
+    return fact.read(state=[state], arrival_month=[float(month) for month in months]).select(*FACT.names)
 
 
 def in_periods_of(rows: DataFrame) -> Column:

@@ -9,6 +9,7 @@ from visitmart.operators.joins import keep_members
 from visitmart.operators.visits import STATE_PERIOD, eligible_records, with_whole_numbers
 from visitmart.plans.fact import append_unseen, in_periods_of
 from visitmart.session import checkpointed
+from visitmart.sources import files
 from visitmart.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from visitmart.sources.tables import Table
 from visitmart.sources.versions import SnapshotTable
@@ -61,13 +62,16 @@ def refresh_summary(warehouse: Warehouse, rebuild: bool = False) -> None:
 
     Ids rise from load to load, so new visits are those above the greatest id summarised, and Parquet
     skips all older files in the search for them. ``visits_added`` is each group's change in this
-    refresh. Pass ``rebuild`` after a full load, which numbers the visits anew, or after a reload that
-    left a month without visits.
+    refresh. A full load numbers the visits anew, so the first refresh after it recounts everything. Pass
+    ``rebuild`` to do that after a reload that left a month without visits.
     """
     summary = monthly_summary(warehouse)
     stored, visits = summary.read(), warehouse.fact.read()
     (last_seen,) = stored.agg(F.max("last_person_id")).first()
-    if rebuild or last_seen is None:
+    # A full load replaces the fact's folder, and this mark with it.
+    mark = f"{warehouse.fact.path}/_loads/summarised"
+    same_ids = files.exists(warehouse.spark, mark)
+    if rebuild or last_seen is None or not same_ids:
         changed = F.lit(True)
     else:
         changed = in_periods_of(visits.where(F.col("person_id") > last_seen))
@@ -86,3 +90,5 @@ def refresh_summary(warehouse: Warehouse, rebuild: bool = False) -> None:
         .drop("earlier_visits")
     )
     summary.write(stored.where(~changed).withColumn("visits_added", F.lit(0)).unionByName(recounted))
+    if not same_ids:
+        files.write_marker(warehouse.spark, mark)

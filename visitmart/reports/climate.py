@@ -119,7 +119,7 @@ def city_rate_and_temperature(
         by_air(records)
         .where(F.col("admnum").isNotNull())
         .join(placed, F.col("i94port") == F.col("port_code"))
-        .groupBy(*city, F.col("i94mon").cast("int").alias("arrival_month"))
+        .groupBy(*city, F.col("i94mon").try_cast("int").alias("arrival_month"))
         .agg(F.count_distinct("admnum").alias("admissions"))
     )
     populations = (

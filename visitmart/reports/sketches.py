@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.operators.dimensions import STATE_MONTH
-from visitmart.operators.visits import STATE_PERIOD, by_air, eligible_records
+from visitmart.operators.visits import STATE_PERIOD, by_air, eligible_records, with_whole_numbers
 
 # 2^14 registers: at most 16 kB per sketch and a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -19,9 +19,9 @@ FREQUENT_ITEMS_ERROR = 2.625
 def admission_sketches(records: DataFrame, states: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the air admission numbers per state and month."""
     return (
-        eligible_records(records, states)
+        with_whole_numbers(eligible_records(records, states))
         .where(F.col("admnum").isNotNull())
-        .groupBy("state", *(F.col(name).cast("int").alias(name) for name in ("arrival_year", "arrival_month")))
+        .groupBy(*STATE_PERIOD)
         .agg(F.hll_sketch_agg("admnum", HLL_PRECISION).alias("sketch"))
     )
 
@@ -62,10 +62,11 @@ def frequent_routes(records: DataFrame, one_in: int = 1000, merge_tasks: int = 2
     """
     tracked = math.ceil(5 * one_in * FREQUENT_ITEMS_ERROR)
     # The sketch takes one text per route. With the port's length in it, no code can pass for a separator.
-    route = F.concat_ws(":", F.col("i94res").cast("int"), F.length("i94port"), F.concat("i94port", "i94addr"))
+    route = F.concat_ws(":", "residence", F.length("i94port"), F.concat("i94port", "i94addr"))
     merged = (
         by_air(records)
-        .dropna(subset=["i94res", "i94port", "i94addr"])
+        .withColumn("residence", F.col("i94res").try_cast("int"))
+        .dropna(subset=["residence", "i94port", "i94addr"])
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(merge_tasks)))
         .agg(
             F.call_function("approx_top_k_accumulate", route, F.lit(tracked)).alias("sketch"),

@@ -14,6 +14,9 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Beyond 2,000 shuffle partitions Spark otherwise keeps only mean block sizes, and cannot see a dominant state.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Most queries begin with the same stages. These let them share the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several calls into the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,8 +14,8 @@ from visitmart.functions.dates import iso_date
 from visitmart.functions.parsing import finite_number, whole_number
 from visitmart.sources.schemas import TEXT, schema_of
 
-# In a file exported by a program, quotes may hold line breaks and "" is empty text rather than null.
-_EXPORTED_FILE = {"header": "true", "multiLine": "true", "nullValue": "\0"}
+# In a file exported by a program, "" is empty text rather than null.
+_EXPORTED_FILE = {"header": "true", "nullValue": "\0"}
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class CsvFormat:
 
     def read_by_header(self, spark: SparkSession, path: str) -> DataFrame:
         """Read files that each start with the same header, whatever its order and its other columns."""
-        options = {**self._dialect, **_EXPORTED_FILE}
+        options = {**self._dialect, **_EXPORTED_FILE, "multiLine": _has_quoted_line_breaks(spark, path)}
         header = spark.read.options(**options).csv(path).columns
         missing = [title for title in self.titles.values() if title not in header]
         if missing:
@@ -72,6 +72,11 @@ class CsvFormat:
         titled.write.options(**self._dialect).csv(path, header=True)
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quote stays open at the end of any line. Only then must one task read each file whole."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 CITY_CSV = CsvFormat(
     separator=";",
     titles={

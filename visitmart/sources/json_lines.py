@@ -33,7 +33,9 @@ def read_lines(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, landing: str, **options: str) -> DataFrame:
     """Like ``read_lines``, as a stream of the files that land. ``options`` go to Spark's file source."""
-    return _with_folder(spark.readStream.options(**options).text(landing, recursiveFileLookup=True))
+    # By default the source skips a file that is a week older than the newest one, as a restored file may be.
+    reader = spark.readStream.option("maxFileAge", "36500d").options(**options)
+    return _with_folder(reader.text(landing, recursiveFileLookup=True))
 
 
 def _with_folder(text: DataFrame) -> DataFrame:

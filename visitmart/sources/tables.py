@@ -1,7 +1,9 @@
 """Parquet tables with declared schemas."""
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +53,33 @@ class Table:
         """Whether the table has ever been written."""
         return files.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The stored rows, with the declared types and column order."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+    def read(self, **wanted: Collection) -> DataFrame:
+        """The stored rows, with the declared types and column order.
+
+        ``wanted`` gives the values to keep for some columns. A filter would list every file of the table
+        before it prunes; this does not even list the partition folders of other values.
+        """
+        folders = self._folders_holding(wanted)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        for name, values in wanted.items():
+            rows = rows.where(F.col(name).isin(*values))
+        return rows.select(*self.schema.names)
+
+    def _folders_holding(self, wanted: Mapping[str, Collection]) -> list[str]:
+        folders = [self.path]
+        if wanted.keys().isdisjoint(self.partition_by) or not self.exists():
+            return folders
+        for column in self.partition_by:
+            names = {f"{column}={value}" for value in wanted.get(column, ())}
+            folders = [
+                f"{parent}/{name}"
+                for parent in folders
+                for name in files.visible_names(self.spark, parent)
+                if column not in wanted or unquote(name) in names
+            ]
+        return folders
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table is missing."""
@@ -77,9 +103,13 @@ class Table:
         folders that receive rows.
         """
         declared = rows.select(*(name for name in self.schema.names if name in rows.columns))
-        writer = declared.write.option("partitionOverwriteMode", "dynamic" if only_written_folders else "static")
+        options = {
+            "partitionOverwriteMode": "dynamic" if only_written_folders else "static",
+            # All writes stage under one number otherwise, and would commit what a dead application left there.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
         with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
-            writer.parquet(self.path, mode, list(self.partition_by), COMPRESSION)
+            declared.write.options(**options).parquet(self.path, mode, list(self.partition_by), COMPRESSION)
 
 
 def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

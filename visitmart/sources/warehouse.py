@@ -1,5 +1,6 @@
 """The stored star schema: where its three tables lie and how they are partitioned."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,10 @@ class FactTable(Table):
     schema: StructType = field(default_factory=lambda: schemas.STORED_FACT)
     partition_by: tuple[str, ...] = BY_STATE
 
-    def read(self) -> DataFrame:
+    def read(self, **wanted: Collection) -> DataFrame:
         """The stored visits with all their columns."""
         # A folder name cannot tell empty text from null, but a visit's state is never null.
-        return super().read().fillna({"state": ""})
+        return super().read(**wanted).fillna({"state": ""})
 
     def read_published(self, *more_columns: str) -> DataFrame:
         """The stored visits with the columns that analysts use."""

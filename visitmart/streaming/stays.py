@@ -15,7 +15,7 @@ from visitmart.streaming.sinks import BatchTable
 
 OPEN_STAYS = schema_of(admnum=LONG, arrival_date=DATE, source_file=TEXT, cicid=LONG, state=TEXT)
 CLOSED_ADMISSIONS = schema_of(admnum=LONG, bucket=LONG)
-FILINGS = schema_of(admnum=LONG, filed_on=DATE, closes=BOOLEAN, day=INT, span=LONG)
+FILINGS = schema_of(admnum=LONG, filed_on=DATE, closes=BOOLEAN, day=DATE, span=LONG)
 MATCHES = schema_of(admnum=LONG, opened_on=DATE, closed_on=DATE, stayed_days=INT, span=LONG)
 
 
@@ -93,7 +93,7 @@ class DepartureMatch(StreamJob):
                 "admnum",
                 filing_date(F.col("dtadfile")).alias("filed_on"),
                 F.col("depdate").isNotNull().alias("closes"),
-                F.coalesce("depdate", "arrdate").cast("int").alias("day"),
+                sas_date(F.coalesce("depdate", "arrdate")).alias("day"),
             )
             .where(F.col("admnum").isNotNull())
             # A record without a filing date has no span, and so drops out here.
@@ -116,7 +116,7 @@ class DepartureMatch(StreamJob):
             .where(F.datediff("closed_on", "opened_on").between(0, self.max_days))
             .repartition("admnum", "opened_on", "closed_on")
             .withColumn("arrival_day", F.explode("arrival_days"))
-            .withColumn("stayed_days", F.col("departure_day") - F.col("arrival_day"))
+            .withColumn("stayed_days", F.datediff("departure_day", "arrival_day"))
         )
         self.matches.write_unseen(found, batch_id, spans)
 
