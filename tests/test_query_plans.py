@@ -74,9 +74,10 @@ def test_a_json_line_is_parsed_once_however_it_is_filtered(spark, awkward_tables
 
 
 def test_only_a_lookup_that_is_measured_to_be_small_is_broadcast(spark, plan_of):
+    short, long = (spark.range(5).withColumn("name", F.lit("x" * length)) for length in (10, 1000))
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" in plan_of(spark.range(100).join(broadcast_if_small(spark.range(5), limit=5), "id"))
-        assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(spark.range(6), limit=5), "id"))
+        assert "Broadcast" in plan_of(spark.range(100).join(broadcast_if_small(short, max_bytes=1000), "id"))
+        assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(long, max_bytes=1000), "id"))
 
 
 @pytest.mark.parametrize("name", sorted(set(REPORTS) & set(statement_names()) - NEED_SOURCES))

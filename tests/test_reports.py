@@ -8,12 +8,25 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import reading, record, records_of, rows, stated, temperature_of, values, visits_of, write_tables
+from tests.support import (
+    city,
+    reading,
+    record,
+    records_of,
+    rows,
+    stated,
+    table,
+    temperature_of,
+    values,
+    visits_of,
+    write_tables,
+)
 from visitmart.audits import queries as audits
 from visitmart.audits.deliveries import monthly_volumes
 from visitmart.audits.fact import offending_visits
 from visitmart.reports import climate, daily, queries, stays, traffic
 from visitmart.session import default_settings
+from visitmart.sources.delimited import CITY_CSV
 
 
 def arrivals(counts: dict[str, int], **fields) -> list[dict]:
@@ -60,6 +73,13 @@ def test_a_correlation_needs_both_sides_to_vary(spark, may_visits, may_degrees,
     assert rows(climate.visits_correlation(visits, temperature), "correlation", "slope") == [expected]
 
 
+def test_growth_compares_the_states_that_both_censuses_list(spark, tmp_path, root):
+    location = write_tables(tmp_path, city_demographics=[city(), city("Gone", "GG")], state_temperatures=[reading()])
+    later = [city("Renamed", male_population=60, female_population=90, total_population=150), city("New", "NN")]
+    CITY_CSV.write(table(spark, "city_demographics", later), root)
+    assert rows(queries.population_growth_vs_temperature(spark, location, root)) == [("AA", 10, 100, 150, *[0.5] * 3)]
+
+
 def test_a_visit_is_listed_once_for_each_rule_that_it_breaks(spark):
     unknowns = record(stay=None, i94bir=None, gender=None)
     visits = visits_of(spark, record(), unknowns, record(stay=-1, i94bir=121, i94mon=5))

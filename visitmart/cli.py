@@ -9,6 +9,7 @@ from datetime import date
 from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from visitmart.catalog import QUERIES
@@ -30,11 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run a parsed command, and show or save the table that it returns. A refusal gives status 1."""
+    """Run a parsed command, and show or save the table that it returns. A failed gate or a bad path gives 1."""
     given = {parameter.name: _value(options, parameter) for parameter in _parameters(options.function)}
     try:
         result = options.function(spark, **given)
-    except (GateError, FileExistsError, FileNotFoundError) as refusal:
+    except (GateError, FileExistsError, FileNotFoundError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 1
     if result is not None and options.save:

@@ -17,7 +17,7 @@ from visitmart.plans.admissions import AdmissionsTable
 from visitmart.sources import json_lines
 from visitmart.sources.inputs import LandingArea, open_sources
 from visitmart.sources.landing import land_records
-from visitmart.sources.sas import read_sas
+from visitmart.sources.sas import SAS_FILES, full_schema, read_sas
 from visitmart.sources.versions import Versions
 from visitmart.sources.warehouse import BY_PERIOD, BY_STATE, open_warehouse
 from visitmart.streaming.landed_json import DeliveryGate, FactLoad
@@ -30,12 +30,14 @@ StreamName = Literal[
 ]
 
 
-def land(spark: SparkSession, sas_folder: str, landing: str, pattern: str = "*.sas7bdat") -> None:
+def land(spark: SparkSession, sas_folder: str, landing: str, pattern: str = SAS_FILES) -> None:
     """Convert each SAS file in a folder tree into its own folder of JSON lines in a landing area.
 
-    If one of the folders exists already, nothing lands; the pattern picks out the new files.
+    Every column is kept. If one of the folders exists already, nothing lands; the pattern picks out
+    the new files.
     """
-    land_records(read_sas(spark, sas_folder, pattern=pattern), LandingArea(spark, landing).arrivals_path)
+    records = read_sas(spark, sas_folder, full_schema(spark, sas_folder, pattern=pattern), pattern)
+    land_records(records, LandingArea(spark, landing).arrivals_path)
 
 
 def load(

@@ -9,8 +9,10 @@ import math
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from visitmart.functions.measures import or_zero
+
 MAX_LISTED_VALUES = 1_000
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 << 20
 BLOCK_ROWS = 10_000
 
 
@@ -33,9 +35,10 @@ def keep_members(rows: DataFrame, members: DataFrame, limit: int = MAX_LISTED_VA
     return rows.where(F.col(column).isin(sorted(value for (value,) in listed)))
 
 
-def broadcast_if_small(lookup: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow lookup table for broadcast if it has at most ``limit`` rows, else leave it to a shuffle."""
-    return F.broadcast(lookup) if lookup.count() <= limit else lookup
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a lookup table for broadcast if it takes at most ``max_bytes`` as JSON, else leave it to a shuffle."""
+    (size,) = lookup.agg(or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
 def attach_list(rows: DataFrame, items: DataFrame, name: str, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -138,11 +138,17 @@ def temperature_vs_population(spark: SparkSession, location: str) -> DataFrame:
     return climate.population_and_temperature(star.states, star.temperature)
 
 
-def population_growth_vs_temperature(spark: SparkSession, location: str) -> DataFrame:
-    """Each state's growth up to the next census, whose lines the source tables hold, beside its temperature."""
+def population_growth_vs_temperature(spark: SparkSession, location: str, next_census: str | None = None) -> DataFrame:
+    """Each state's growth up to the next census, beside its temperature.
+
+    ``next_census`` is that census's CSV file. Without one, it is the source table of census lines.
+    """
+    if next_census:
+        cities = CITY_CSV.read_by_header(spark, next_census)
+    else:
+        cities = CITY_CSV.typed(CITY_CSV.split_lines(read_source_lines(spark, location, "city_csv_lines")))
     star = open_star(spark, location)
-    next_census = CITY_CSV.typed(CITY_CSV.split_lines(read_source_lines(spark, location, "city_csv_lines")))
-    return climate.growth_and_temperature(star.states, build_states(next_census), star.temperature)
+    return climate.growth_and_temperature(star.states, build_states(cities), star.temperature)
 
 
 def stay_vs_temperature(spark: SparkSession, location: str) -> DataFrame:

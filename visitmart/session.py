@@ -35,7 +35,10 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the session leaves unset."""
+    """Apply, for the length of a block, those of ``settings`` that the session leaves unset.
+
+    Other threads of the session see them too, so jobs that run side by side each need ``spark.newSession()``.
+    """
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
         for key in unset:

@@ -10,8 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from visitmart.sources import sas_pages
-from visitmart.sources.schemas import ARRIVAL_RECORDS
+from visitmart.sources.schemas import ARRIVAL_RECORDS, DOUBLE, TEXT, schema_of
 
+SAS_FILES = "*.sas7bdat"
 SPLIT_BYTES = 128 << 20
 
 # Executors then need pandas and pyarrow, but not this package.
@@ -22,7 +23,7 @@ def read_sas(
     spark: SparkSession,
     root: str,
     schema: StructType = ARRIVAL_RECORDS,
-    pattern: str = "*.sas7bdat",
+    pattern: str = SAS_FILES,
     split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Read the SAS files, compressed or not, whose names match ``pattern`` anywhere under ``root``.
@@ -32,7 +33,7 @@ def read_sas(
     ``source_file`` is the file's name. SAS pads text with spaces, so trailing spaces are lost and empty
     text is null. Dates stay day numbers. A tree without SAS files, or a damaged file, is an error.
     """
-    listing = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    listing = _list_files(spark, root, pattern)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     ranges = listing.select("path", "length", F.explode(starts).alias("start")).select(
         "path", "start", F.least(F.col("start") + split_bytes, "length").alias("end")
@@ -49,3 +50,29 @@ def read_sas(
                 yield from sas_pages.decode_range(part["path"], part["start"], part["end"], arrow_schema)
 
     return ranges.repartition(tasks).mapInArrow(decode, schema)
+
+
+def full_schema(
+    spark: SparkSession, root: str, declared: StructType = ARRIVAL_RECORDS, pattern: str = SAS_FILES
+) -> StructType:
+    """The declared columns and then all others that any of the files has. Only the files' heads are read."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(sas_pages.describe_columns, batch["path"].to_pylist())
+
+    others = (
+        _list_files(spark, root, pattern)
+        .mapInArrow(describe, "name string, is_text boolean")
+        .where(~F.col("name").isin(declared.names))
+        .groupBy("name")
+        .agg(F.bool_or("is_text"))
+        .collect()
+    )
+    types = {name: TEXT if is_text else DOUBLE for name, is_text in sorted(others)}
+    return StructType([*declared, *schema_of(**types)])
+
+
+def _list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    found = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return found.select("path", "length")

@@ -8,6 +8,7 @@ This module is sent to the executors by value, so it imports nothing from the pa
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -69,6 +70,21 @@ def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
 
 def decode_range(uri: str, start: int, end: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The rows of a byte range in the given schema. ``source_file`` is the file's name."""
+    with _open_range(uri, start, end) as reader:
+        for frame in reader.frames():
+            named = frame.rename(columns=str.lower).assign(source_file=uri.rpartition("/")[2])
+            yield pa.record_batch([_column(named, field) for field in schema], schema=schema)
+
+
+def describe_columns(uri: str) -> pa.RecordBatch:
+    """The ``name``, in lower case, of each column of a file, and whether it ``is_text``."""
+    with _open_range(uri, 0, 0) as reader:
+        names = [name.lower() for name in reader.column_names]
+        return pa.record_batch({"name": names, "is_text": reader.column_types() == b"s"})
+
+
+@contextmanager
+def _open_range(uri: str, start: int, end: int) -> Iterator[PageRangeReader]:
     system, path = arrow_location(uri)
     with system.open_input_file(path) as handle:
         size = handle.size()
@@ -76,9 +92,7 @@ def decode_range(uri: str, start: int, end: int, schema: pa.Schema) -> Iterator[
             reader = PageRangeReader(handle, start, end)
             if size < reader.declared_size:
                 raise ValueError(f"it is cut off after {size} of {reader.declared_size} bytes")
-            for frame in reader.frames():
-                named = frame.rename(columns=str.lower).assign(source_file=path.rpartition("/")[2])
-                yield pa.record_batch([_column(named, field) for field in schema], schema=schema)
+            yield reader
         except (ValueError, OSError) as error:
             raise ValueError(f"cannot decode {uri}: {error}") from error
 
