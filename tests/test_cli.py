@@ -1,6 +1,8 @@
 """The commands, run as a scheduler would run them against a landing area."""
 
 import os
+import subprocess
+import sys
 from datetime import date
 from pathlib import Path
 from typing import get_args
@@ -115,6 +117,12 @@ def test_a_report_from_a_landing_area_equals_one_from_the_tables(spark, run, awk
         assert_same(spark.read.parquet(f"{root}-{name}"), stated(name, awkward_tables))
 
 
+def test_a_failed_gate_is_the_exit_status_of_the_program(root):
+    command = [sys.executable, "-m", "visitmart", "--master", "local[1]", "check", root]
+    finished = subprocess.run(command, cwd=Path(cli.__file__).parents[1], capture_output=True, text=True, timeout=120)
+    assert finished.returncode == 1 and "immigration_data is missing" in finished.stderr
+
+
 def test_options_take_the_types_of_their_parameters():
     parse = cli.build_parser().parse_args
     assert parse(["query", "stream_open_stays", "here", "--as-of", "2020-02-29"]).as_of == date(2020, 2, 29)

@@ -73,6 +73,18 @@ def test_a_late_record_updates_its_own_month_and_a_resent_visit_counts_once(spar
     assert rows(totals) == [("AA", 2014, 1, 2, 30, date(2014, 1, 5)), ("AA", 2016, 4, 1, 30, date(2016, 4, 30))]
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, root):
+    job, inbox = MonthlyTotals(spark, root, two_states(spark)), f"{root}/inbox"
+    deliver(job, record(i94bir=1))
+    running = job.start(spark.readStream.schema(ARRIVAL_RECORDS).parquet(inbox), processingTime="100 milliseconds")
+    try:
+        records_of(spark, record(i94bir=1), record(i94bir=2)).write.parquet(inbox, "append")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(job.result(), "visits") == [2]
+
+
 def test_a_record_counts_once_in_each_of_seven_weeks(spark, root):
     job = WeeklyTraffic(spark, root, two_states(spark))
     deliver(job, record("2016-04-10"))
