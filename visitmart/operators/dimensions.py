@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.dates import in_years
-from visitmart.functions.measures import or_zero
 from visitmart.operators.joins import broadcast_if_small
 
 # The totals of the states dimension and the census columns that they sum.
@@ -43,8 +42,9 @@ def build_states(cities: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The states dimension: population totals per state name and code. Unknown figures count 0."""
     return (
         cities.where(F.col("race") == scope.race)
-        .groupBy(F.col("state_name").alias("state"), "state_code")
-        .agg(*(F.sum(or_zero(source)).alias(total) for total, source in STATE_TOTALS.items()))
+        .groupBy("state_name", "state_code")
+        .agg(*(F.expr(f"sum(coalesce({source}, 0)) AS {total}") for total, source in STATE_TOTALS.items()))
+        .withColumnRenamed("state_name", "state")
     )
 
 
@@ -56,42 +56,41 @@ def readings_in_scope(readings: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Data
 
 def with_state_codes(readings: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``state_code`` by exact state name. A reading whose name is unknown stays, with a null code."""
-    return readings.join(states.select(F.col("state").alias("state_name"), "state_code"), "state_name", "left")
+    return readings.join(states.selectExpr("state AS state_name", "state_code"), "state_name", "left")
 
 
 def build_temperature(readings: DataFrame, states: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The temperature dimension: one year of monthly readings with their state codes."""
-    return with_state_codes(readings_in_scope(readings, scope), states).select(
-        F.year("dt").alias("year"),
-        F.month("dt").alias("month"),
-        F.col("average_temperature").alias("AverageTemperature"),
-        F.col("state_name").alias("State"),
+    return with_state_codes(readings_in_scope(readings, scope), states).selectExpr(
+        "year(dt) AS year",
+        "month(dt) AS month",
+        "average_temperature AS AverageTemperature",
+        "state_name AS State",
         "state_code",
     )
 
 
 def state_codes(states: DataFrame) -> DataFrame:
     """The valid codes, each once, in a column ``state``."""
-    return states.select(F.col("state_code").alias("state")).distinct()
+    return states.selectExpr("state_code AS state").distinct()
 
 
 def state_populations(states: DataFrame) -> DataFrame:
     """One row per state code, with the totals of all its spellings."""
-    return states.groupBy(F.col("state_code").alias("state")).agg(
-        F.sum("total_population").alias("population"),
-        F.sum("total_male_population").alias("male_population"),
-        F.sum("total_female_population").alias("female_population"),
-        F.sum("total_foreign_born").alias("foreign_born"),
+    return (
+        states.groupBy("state_code")
+        .sum("total_population", "total_male_population", "total_female_population", "total_foreign_born")
+        .toDF("state", "population", "male_population", "female_population", "foreign_born")
     )
 
 
 def month_temperatures(temperature: DataFrame) -> DataFrame:
     """One row per state code and calendar month: its number of ``readings`` and their mean ``temperature``."""
     return (
-        temperature.where(F.col("state_code").isNotNull())
-        .select(F.col("state_code").alias("state"), F.col("month").alias("arrival_month"), "AverageTemperature")
-        .groupBy(*STATE_MONTH)
-        .agg(F.count("*").alias("readings"), F.avg("AverageTemperature").alias("temperature"))
+        temperature.where("state_code IS NOT NULL")
+        .groupBy("state_code", "month")
+        .agg(F.count("*"), F.avg("AverageTemperature"))
+        .toDF(*STATE_MONTH, "readings", "temperature")
     )
 
 

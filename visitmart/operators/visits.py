@@ -4,7 +4,9 @@ A visit is a distinct combination of eight values among the air arrivals to a kn
 filings merge into one visit, and so do different people who agree in all eight values.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.codes import AIR_MODE, visa_category
@@ -45,13 +47,16 @@ def eligible_records(records: DataFrame, states: DataFrame) -> DataFrame:
 
 def decode(visits: DataFrame) -> DataFrame:
     """Add the two dates, the visa category and the stay in days, which may be negative or unknown."""
-    return visits.withColumns(
-        {
-            "arrival_date": sas_date(F.col("arrival_day")),
-            "departure_date": sas_date(F.col("departure_day")),
-            "visa_categories": visa_category(F.col("visa_code")),
-        }
-    ).withColumn("stayed_days", F.datediff("departure_date", "arrival_date"))
+    return visits.withColumns(_decodings()).withColumn("stayed_days", F.datediff("departure_date", "arrival_date"))
+
+
+@cache
+def _decodings() -> dict[str, Column]:
+    return {
+        "arrival_date": sas_date(F.col("arrival_day")),
+        "departure_date": sas_date(F.col("departure_day")),
+        "visa_categories": visa_category(F.col("visa_code")),
+    }
 
 
 def distinct_visits(eligible: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def visits_with_first_file(eligible: DataFrame) -> DataFrame:
 
 def with_whole_numbers(visits: DataFrame) -> DataFrame:
     """Turn year, month, age and visa code, which SAS files hold as doubles, into integers."""
-    return visits.withColumns({name: F.col(name).try_cast("int") for name in [*PERIOD, "age", "visa_code"]})
+    return visits.withColumns({name: F.expr(f"try_cast({name} AS int)") for name in [*PERIOD, "age", "visa_code"]})
 
 
 def with_stable_keys(visits: DataFrame) -> DataFrame:
