@@ -9,10 +9,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, city, data_files, reading, record, records_of, rows, table, two_states, values
-from visitmart.operators.visits import build_visits
+from visitmart.operators.visits import build_visits, eligible_records
 from visitmart.plans import compaction, exports, incremental, merges
 from visitmart.plans.admissions import AdmissionsTable
-from visitmart.plans.fact import lookup, reload_month, replace_fact
+from visitmart.plans.fact import MAX_LISTED_PERIODS, append_unseen, lookup, reload_month, replace_fact
 from visitmart.plans.gates import GateError
 from visitmart.plans.star import open_star
 from visitmart.sources.versions import Versions
@@ -47,6 +47,14 @@ def test_an_append_adds_only_unseen_visits_and_leaves_stored_ones_alone(warehous
     assert open_warehouse(warehouse.spark, warehouse.root).fact.partition_by == warehouse.fact.partition_by
 
 
+@pytest.mark.parametrize("periods", [MAX_LISTED_PERIODS, MAX_LISTED_PERIODS + 1])
+def test_a_load_over_very_many_months_recognises_its_stored_visits(spark, root, periods):
+    fact, history = FactTable(spark, root), [record(i94yr=year) for year in range(periods)]
+    for records in (history[1:], history):
+        append_unseen(fact, eligible_records(records_of(spark, *records), two_states(spark)))
+    assert values(fact.read(), "arrival_year") == list(range(periods))
+
+
 def test_a_replay_adds_nothing_even_if_the_delivery_was_never_listed(warehouse, monkeypatch, tmp_path):
     ledger = incremental.loaded_files(warehouse.fact)
     with monkeypatch.context() as patch:

@@ -69,7 +69,7 @@ def test_one_state_is_read_from_its_own_folders(spark, stored_star, plan_of):
 
 
 def test_a_json_line_is_parsed_once_however_it_is_filtered(spark, awkward_tables, plan_of):
-    records = json_lines.fact_records(SourceTables(spark, awkward_tables).lines)
+    records = json_lines.fact_records(SourceTables(spark, awkward_tables).arrival_lines)
     assert plan_of(records.where("i94mode = 1 AND gender = 'F'")).count("from_json") == 1
 
 

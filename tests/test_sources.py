@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
-from tests.support import assert_same, numbered, record, records_of, rows, table, values
+from tests.support import assert_same, numbered, record, records_of, rows, stated, table, values
 from visitmart.sources import ingest, json_lines, landing, queries
 from visitmart.sources.delimited import CITY_CSV, PORT_CSV, TEMPERATURE_CSV
-from visitmart.sources.inputs import read_source
+from visitmart.sources.inputs import LandingArea, SourceTables, read_source
 from visitmart.sources.sas import read_sas
 from visitmart.sources.schemas import LONG, TEXT, schema_of
 from visitmart.sources.tables import Table
@@ -64,6 +64,15 @@ def test_bad_lines_are_quarantined_with_their_text_and_reason(spark, root):
     assert rows(stored.every_line(), "line_id", "status")[:2] == [(0, "header"), (1, "blank")]
 
 
+def test_the_files_of_a_landing_area_are_ingested_like_tables_of_their_lines(spark, awkward_tables, root):
+    tables, area = SourceTables(spark, awkward_tables), LandingArea(spark, root)
+    landing.land_lines(tables.arrival_lines, area.arrivals_path)
+    landing.land_text(tables.city_lines, area.cities_path)
+    landing.land_text(tables.temperature_lines, area.temperatures_path)
+    for query in (queries.ingest_arrival_json, queries.ingest_city_csv, queries.ingest_temperature_csv):
+        assert_same(query(spark, root), stated(query.__name__, awkward_tables).drop_columns("line_id"))
+
+
 @pytest.mark.parametrize(
     ("name", "csv"),
     [("city_demographics", CITY_CSV), ("state_temperatures", TEMPERATURE_CSV), ("entry_ports", PORT_CSV)],
@@ -116,6 +125,13 @@ def test_partition_values_keep_their_declared_type_and_a_new_version_replaces_al
     assert rows(stored.read()) == [("012", 1), ("34", 2)]
 
 
+def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Table(spark, str(tmp_path), schema_of(id=LONG)).replace(spark.range(1))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_readers_never_see_a_version_that_was_not_committed(spark, root):
     snapshots = SnapshotTable(spark, root, schema_of(id=LONG))
     assert snapshots.read().isEmpty()

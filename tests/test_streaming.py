@@ -59,7 +59,7 @@ def test_other_batches_that_each_run_twice_give_the_stated_result(spark, awkward
     job = JOBS[name](spark, root, open_star(spark, awkward_tables).states)
     crashed = crash_after_every_batch(job)
     if isinstance(job, FactLoad | DeliveryGate):
-        result = backfill_lines(job, sources.lines, loads=4)
+        result = backfill_lines(job, sources.arrival_lines, loads=4)
     else:
         result = backfill_records(job, sources.records, loads=4)
     assert crashed == [0, 1, 2, 3]

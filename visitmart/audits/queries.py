@@ -31,7 +31,7 @@ def monthly_volume_check(spark: SparkSession, location: str, max_ratio: float =
 
 def arrival_json_schema_drift(spark: SparkSession, location: str) -> DataFrame:
     """The JSON fields that appear, vanish or change type from one delivery to the next."""
-    return deliveries.schema_drift(open_sources(spark, location).lines)
+    return deliveries.schema_drift(open_sources(spark, location).arrival_lines)
 
 
 def fact_row_reconciliation(spark: SparkSession, location: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """What a scheduler runs against a warehouse that lasts. Each function is one command of ``visitmart.cli``.
 
-Paths are Hadoop URIs. ``sources`` names a landing area or a folder of source tables. Every command can
-be run again after a failure.
+Paths are Hadoop URIs. ``sources`` names a landing area or a folder of source tables.
 """
 
 from collections.abc import Collection

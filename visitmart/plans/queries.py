@@ -20,7 +20,7 @@ from visitmart.plans.star import open_star
 from visitmart.session import scratch_folder
 from visitmart.sources import ingest, landing
 from visitmart.sources.delimited import CITY_CSV, TEMPERATURE_CSV, CsvFormat
-from visitmart.sources.inputs import LandingArea, SourceTables, read_source, read_source_lines
+from visitmart.sources.inputs import LandingArea, SourceTables, read_source
 from visitmart.sources.versions import Versions
 from visitmart.sources.warehouse import BY_PERIOD, BY_STATE, Warehouse
 
@@ -178,7 +178,7 @@ def temperature_release_upsert(spark: SparkSession, location: str) -> DataFrame:
     root = scratch_folder(spark, "temperature")
     table = merges.temperature_history(spark, root)
     merges.merge_readings(table, merges.mean_readings(read_source(spark, location, "state_temperatures")))
-    lines = ingest.classify_release_lines(read_source_lines(spark, location, "temperature_csv_lines"))
+    lines = ingest.classify_release_lines(SourceTables(spark, location).temperature_lines)
     release = ingest.store_lines(lines, f"{root}/release.parquet")
     merges.merge_readings(table, merges.last_readings(release.sound()))
     return table.read()

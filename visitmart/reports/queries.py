@@ -12,7 +12,7 @@ from visitmart.plans.star import open_star
 from visitmart.reports import climate, daily, sketches, stays, traffic, visitors
 from visitmart.session import scratch_folder
 from visitmart.sources.delimited import CITY_CSV
-from visitmart.sources.inputs import open_sources, read_source_lines
+from visitmart.sources.inputs import SourceTables, open_sources
 from visitmart.sources.tables import store
 
 
@@ -146,7 +146,7 @@ def population_growth_vs_temperature(spark: SparkSession, location: str, next_ce
     if next_census:
         cities = CITY_CSV.read_by_header(spark, next_census)
     else:
-        cities = CITY_CSV.typed(CITY_CSV.split_lines(read_source_lines(spark, location, "city_csv_lines")))
+        cities = CITY_CSV.typed(CITY_CSV.split_lines(SourceTables(spark, location).city_lines))
     star = open_star(spark, location)
     return climate.growth_and_temperature(star.states, build_states(cities), star.temperature)
 

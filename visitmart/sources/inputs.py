@@ -15,16 +15,6 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{location}/{name}.parquet")
 
 
-def read_source_lines(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a source table of text lines that are about to be parsed.
-
-    Lines compress well and parse slowly, so a table whose splits would leave half the cores idle is
-    spread over all of them first. A large table is not shuffled.
-    """
-    lines, cores = read_source(spark, location, name), spark.sparkContext.defaultParallelism
-    return lines.repartition(cores, "line_id") if 2 * lines.rdd.getNumPartitions() <= cores else lines
-
-
 @dataclass(frozen=True)
 class SourceTables:
     """The sources as typed Parquet tables in one folder."""
@@ -48,9 +38,19 @@ class SourceTables:
         return self.records.select("source_file").distinct()
 
     @property
-    def lines(self) -> DataFrame:
+    def arrival_lines(self) -> DataFrame:
         """The unparsed JSON lines of all deliveries."""
-        return read_source_lines(self.spark, self.root, "arrival_json_lines")
+        return self._lines("arrival_json_lines")
+
+    @property
+    def city_lines(self) -> DataFrame:
+        """The unparsed CSV lines of the newest census."""
+        return self._lines("city_csv_lines")
+
+    @property
+    def temperature_lines(self) -> DataFrame:
+        """The unparsed CSV lines of the newest temperature release."""
+        return self._lines("temperature_csv_lines")
 
     @property
     def cities(self) -> DataFrame:
@@ -67,6 +67,12 @@ class SourceTables:
         """The city and state of each port of entry."""
         return read_source(self.spark, self.root, "entry_ports")
 
+    def _lines(self, name: str) -> DataFrame:
+        # Lines compress well and parse slowly, so a table whose splits would leave half the cores idle is
+        # spread over all of them first. A large table is not shuffled.
+        lines, cores = read_source(self.spark, self.root, name), self.spark.sparkContext.defaultParallelism
+        return lines.repartition(cores, "line_id") if 2 * lines.rdd.getNumPartitions() <= cores else lines
+
 
 class LandingArea:
     """The sources as files: one folder of JSON lines per delivery, and CSV for the rest.
@@ -85,11 +91,11 @@ class LandingArea:
 
     @property
     def records(self) -> DataFrame:
-        return json_lines.arrival_records(self.lines)
+        return json_lines.arrival_records(self.arrival_lines)
 
     @property
     def fact_records(self) -> DataFrame:
-        return json_lines.fact_records(self.lines)
+        return json_lines.fact_records(self.arrival_lines)
 
     @property
     def deliveries(self) -> DataFrame:
@@ -97,9 +103,17 @@ class LandingArea:
         return listing.select(files.containing_folder_name().alias("source_file")).distinct()
 
     @property
-    def lines(self) -> DataFrame:
+    def arrival_lines(self) -> DataFrame:
         return json_lines.read_lines(self.spark, self.arrivals_path)
 
+    @property
+    def city_lines(self) -> DataFrame:
+        return self.spark.read.text(self.cities_path).toDF("line_text")
+
+    @property
+    def temperature_lines(self) -> DataFrame:
+        return self.spark.read.text(self.temperatures_path).toDF("line_text")
+
     @property
     def cities(self) -> DataFrame:
         return CITY_CSV.read_by_header(self.spark, self.cities_path)

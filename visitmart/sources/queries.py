@@ -1,4 +1,4 @@
-"""Landing and ingestion of the source tables in ``location``.
+"""Landing of source tables, and ingestion of the raw lines of source tables or of a landing area.
 
 Results go to ``output`` or, without one, to a scratch folder that lasts as long as the application.
 """
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.session import scratch_folder
 from visitmart.sources import ingest, json_lines, landing
-from visitmart.sources.inputs import read_source, read_source_lines
+from visitmart.sources.inputs import open_sources, read_source
 
 
 def land_arrivals_json(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -19,19 +19,19 @@ def land_arrivals_json(spark: SparkSession, location: str, output: str | None =
 
 def ingest_arrival_json(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store sound arrival JSON as typed rows, quarantine the rest, and return every line's outcome."""
-    classified = json_lines.classify_lines(read_source_lines(spark, location, "arrival_json_lines"))
+    classified = json_lines.classify_lines(open_sources(spark, location).arrival_lines)
     return _store(classified, output, "arrivals")
 
 
 def ingest_city_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store sound census lines as typed rows, quarantine the rest, and return every line's outcome."""
-    classified = ingest.classify_city_lines(read_source_lines(spark, location, "city_csv_lines"))
+    classified = ingest.classify_city_lines(open_sources(spark, location).city_lines)
     return _store(classified, output, "cities")
 
 
 def ingest_temperature_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store sound temperature lines as typed rows, quarantine the rest, and return every line's outcome."""
-    classified = ingest.classify_temperature_lines(read_source_lines(spark, location, "temperature_csv_lines"))
+    classified = ingest.classify_temperature_lines(open_sources(spark, location).temperature_lines)
     return _store(classified, output, "temperatures")
 
 

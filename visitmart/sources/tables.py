@@ -1,5 +1,6 @@
 """Parquet tables with declared schemas."""
 
+import re
 import secrets
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from visitmart.session import default_settings
 from visitmart.sources import files
 
 COMPRESSION = "zstd"
+# What Spark puts into a table's folder: data files and partition folders.
+_TABLE_ENTRY = re.compile(r"part-.*\.parquet|\w+=.*")
 
 # A partitioned write pays for every file that it opens. Without this setting a load of a few megabytes
 # is coalesced into one task, which then opens hundreds of files one after the other.
@@ -67,20 +70,6 @@ class Table:
             rows = rows.where(F.col(name).isin(*values))
         return rows.select(*self.schema.names)
 
-    def _folders_holding(self, wanted: Mapping[str, Collection]) -> list[str]:
-        folders = [self.path]
-        if wanted.keys().isdisjoint(self.partition_by) or not self.exists():
-            return folders
-        for column in self.partition_by:
-            names = {f"{column}={value}" for value in wanted.get(column, ())}
-            folders = [
-                f"{parent}/{name}"
-                for parent in folders
-                for name in files.visible_names(self.spark, parent)
-                if column not in wanted or unquote(name) in names
-            ]
-        return folders
-
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table is missing."""
         return self.read() if self.exists() else no_rows(self.spark, self.schema)
@@ -100,8 +89,10 @@ class Table:
         """Write the declared columns of ``rows``, distributed over tasks as they are now.
 
         An overwrite replaces the whole table or, with ``only_written_folders``, just the partition
-        folders that receive rows.
+        folders that receive rows. It refuses a folder that holds anything else, as after a mistyped path.
         """
+        if mode == "overwrite":
+            self._require_only_table_entries()
         declared = rows.select(*(name for name in self.schema.names if name in rows.columns))
         options = {
             "partitionOverwriteMode": "dynamic" if only_written_folders else "static",
@@ -111,9 +102,28 @@ class Table:
         with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
             declared.write.options(**options).parquet(self.path, mode, list(self.partition_by), COMPRESSION)
 
+    def _folders_holding(self, wanted: Mapping[str, Collection]) -> list[str]:
+        folders = [self.path]
+        if wanted.keys().isdisjoint(self.partition_by) or not self.exists():
+            return folders
+        for column in self.partition_by:
+            names = {f"{column}={value}" for value in wanted.get(column, ())}
+            folders = [
+                f"{parent}/{name}"
+                for parent in folders
+                for name in files.visible_names(self.spark, parent)
+                if column not in wanted or unquote(name) in names
+            ]
+        return folders
+
+    def _require_only_table_entries(self) -> None:
+        for name in files.visible_names(self.spark, self.path):
+            if not _TABLE_ENTRY.fullmatch(name):
+                raise FileExistsError(f"{self.path} is not replaced, because {name} in it is no part of a table")
+
 
-def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as a table of their own schema, replacing any earlier version, and read them back."""
-    table = Table(rows.sparkSession, path, rows.schema, partition_by)
+    table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
