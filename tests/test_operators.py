@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, city, reading, record, records_of, rows, table, temperature_of, values, visits_of
-from visitmart.operators.changes import add_counts, unseen, upsert
+from visitmart.operators.changes import add_counts, unseen
 from visitmart.operators.deliveries import split_into_loads
 from visitmart.operators.dimensions import Scope, build_states, with_temperature
 from visitmart.operators.joins import attach_list, keep_members, rows_if_few
@@ -87,7 +87,7 @@ def test_changes_treat_null_keys_as_equal(spark):
     stored = spark.createDataFrame([(None, 1), ("a", 2)], "key string, n long")
     changes = spark.createDataFrame([(None, 10), ("b", 30)], "key string, n long")
     assert rows(unseen(changes.union(changes), stored, ["key"])) == [("b", 30)]
-    assert rows(upsert(stored, changes, ["key"])) == [(None, 10), ("a", 2), ("b", 30)]
+    assert rows(add_counts(stored, changes, ["key"], maxima=["n"])) == [(None, 10), ("a", 2), ("b", 30)]
     assert rows(add_counts(stored, changes, ["key"])) == [(None, 11), ("a", 2), ("b", 30)]
 
 

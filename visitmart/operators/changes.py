@@ -24,17 +24,7 @@ def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def add_counts(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the sum of the stored and the added value of every other column of ``added``."""
-    sums = [F.sum(name).alias(name) for name in added.columns if name not in keys]
-    return stored.select(*added.columns).union(added).groupBy(*keys).agg(*sums)
-
-
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key: the changed one if there is one, else the stored one. Null keys are equal.
-
-    Each side is read once, which matters when the changes are the output of a stateful stream.
-    """
-    values = F.struct(*(name for name in stored.columns if name not in keys))
-    both = stored.withColumn("changed", F.lit(False)).union(changes.select(*stored.columns, F.lit(True)))
-    return both.groupBy(*keys).agg(F.max_by(values, "changed").alias("row")).select(*keys, "row.*")
+def add_counts(stored: DataFrame, added: DataFrame, keys: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:
+    """Per key, the sum of the stored and the added value of every other column, or for ``maxima`` the greater."""
+    merged = [(F.max if name in maxima else F.sum)(name).alias(name) for name in added.columns if name not in keys]
+    return stored.select(*added.columns).union(added).groupBy(*keys).agg(*merged)

@@ -13,8 +13,8 @@ from visitmart.session import checkpointed
 from visitmart.sources.versions import Versions
 from visitmart.sources.warehouse import FactTable, Warehouse, open_warehouse
 
-# A stored visit takes a few bytes, so this makes files of roughly 100 MB.
-ROWS_PER_FILE = 40_000_000
+# A stored visit takes about six bytes, so this makes files of roughly 120 MB.
+ROWS_PER_FILE = 20_000_000
 
 
 def compact_warehouse(releases: Versions, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

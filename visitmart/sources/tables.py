@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from visitmart.session import default_settings
+from visitmart.session import default_settings, is_local
 from visitmart.sources import files
 
 COMPRESSION = "zstd"
+# Enough for most folders to have a shuffle partition of their own, so that splitting a large folder does not cut
+# up small ones with it. Spark coalesces the rest.
+REBALANCE_PARTITIONS = 2000
 # What Spark puts into a table's folder: data files and partition folders.
 _TABLE_ENTRY = re.compile(r"part-.*\.parquet|\w+=.*")
 
 # A partitioned write pays for every file that it opens. Without this setting a load of a few megabytes
 # is coalesced into one task, which then opens hundreds of files one after the other.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Spark splits a folder among tasks from 64 MB on. On one machine, that would leave one core with most of a load.
+_SPLIT_FOLDERS_SOONER = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
 # A task that feeds only a few folders can keep a file open in each, instead of sorting its rows first.
 UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
@@ -83,7 +88,7 @@ class Table:
 
         Unlike ``repartition``, a rebalance splits a folder that is too large for one task.
         """
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.hint("rebalance", REBALANCE_PARTITIONS, *self.partition_by) if self.partition_by else rows
 
     def save(self, rows: DataFrame, mode: str, only_written_folders: bool = False) -> None:
         """Write the declared columns of ``rows``, distributed over tasks as they are now.
@@ -99,7 +104,8 @@ class Table:
             # All writes stage under one number otherwise, and would commit what a dead application left there.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
-        with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
+        spread = _SPREAD_SMALL_WRITES | (_SPLIT_FOLDERS_SOONER if is_local(self.spark) else {})
+        with default_settings(rows.sparkSession, spread if self.partition_by else {}):
             declared.write.options(**options).parquet(self.path, mode, list(self.partition_by), COMPRESSION)
 
     def _folders_holding(self, wanted: Mapping[str, Collection]) -> list[str]:

@@ -2,6 +2,7 @@
 
 Records are filed months late and must still count, so no job may forget anything behind a watermark.
 Where that means remembering every record, a job keeps the keys in a partitioned Parquet table and reads
-only the partitions that a batch touches. That takes a few bytes per key and lets old months rest,
-whereas a state store would have to carry all of them through every restart.
+only the partitions that a batch touches. That takes a few bytes per key and lets old months rest.
+A streaming ``dropDuplicates`` would carry all keys through every restart instead, and would send all
+copies of a record to one task, since it does not combine them before its shuffle.
 """

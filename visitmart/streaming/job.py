@@ -5,23 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from visitmart.session import default_settings, is_local
-
-# Applied unless the session says otherwise. RocksDB keeps state off the heap, and with change logs a
-# batch uploads only what it changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A stream and the tables that it keeps current.
 
-    Progress, state and tables lie under ``root``, which must be shared storage. A job started again on
+    Progress and tables lie under ``root``, which must be shared storage. A job started again on
     the same root goes on where it stopped, without losing or repeating a row.
     """
 
@@ -31,7 +19,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. An aggregation passes on only the groups that a batch changes."""
+        """Parse, filter and narrow the stream to the rows that ``apply_batch`` needs."""
 
     @abstractmethod
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -46,19 +34,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
-        writer = (
+        return (
             self.prepare(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.apply_batch)
+            .writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
+            .start()
         )
-        settings = dict(STATE_SETTINGS)
-        if is_local(self.spark):
-            # State partitions are never coalesced, and 200 stores are far too many for one machine.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, settings):
-            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all files that have landed since the last run, then stop."""

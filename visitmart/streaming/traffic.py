@@ -3,20 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitmart.functions.dates import sas_date
-from visitmart.functions.measures import per_thousand
-from visitmart.operators.changes import add_counts, upsert
+from visitmart.functions.dates import month_number, sas_date
+from visitmart.functions.measures import or_zero, per_thousand
+from visitmart.operators.changes import add_counts
 from visitmart.operators.dimensions import state_populations
 from visitmart.operators.joins import broadcast_if_small
-from visitmart.operators.visits import STATE_PERIOD, build_visits, by_air, eligible_records, with_whole_numbers
+from visitmart.operators.visits import STATE_PERIOD, VISIT_KEY, by_air, decode, eligible_records, with_whole_numbers
 from visitmart.session import checkpointed
-from visitmart.sources.schemas import ARRIVAL_RECORDS, BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, schema_of
+from visitmart.sources.schemas import ARRIVAL_RECORDS, BOOLEAN, DATE, DOUBLE, INT, LONG, STORED_FACT, TEXT, schema_of
 from visitmart.sources.versions import SnapshotTable
 from visitmart.streaming.job import StreamJob
 from visitmart.streaming.sinks import BatchTable
 
+COUNTED_VISITS = schema_of(**{name: STORED_FACT[name].dataType for name in VISIT_KEY}, quarter=LONG)
 MONTHLY_TOTALS = schema_of(
-    state=TEXT, arrival_year=INT, arrival_month=INT, visits=LONG, avg_age=DOUBLE, last_arrival=DATE
+    state=TEXT,
+    arrival_year=INT,
+    arrival_month=INT,
+    visits=LONG,
+    avg_age=DOUBLE,
+    last_arrival=DATE,
+    age_sum=LONG,
+    known_ages=LONG,
 )
 COUNTED_RECORDS = schema_of(cicid=LONG, state=TEXT, arrival_date=DATE, quarter=DATE)
 WEEKLY_RECORDS = schema_of(state=TEXT, week_start=DATE, records=LONG)
@@ -25,33 +33,36 @@ SEEN_DELIVERIES = schema_of(source_file=TEXT, first_batch=LONG, last_arrival=DAT
 
 
 class MonthlyTotals(StreamJob):
-    """Keeps visits, mean age and the last arrival per state and month. A late record updates its own month.
-
-    Visits and totals live in Spark's state store. Unlike records, a day's distinct visits are limited
-    by the values that they can take.
-    """
+    """Keeps visits, mean age and the last arrival per state and month. A late record updates its own month."""
 
     def __init__(self, spark: SparkSession, root: str, states: DataFrame):
         super().__init__(spark, root)
         self.states = states
+        self.counted = BatchTable(spark, f"{root}/counted_visits", COUNTED_VISITS, "quarter")
         self.totals = SnapshotTable(spark, f"{root}/monthly_totals", MONTHLY_TOTALS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_whole_numbers(build_visits(stream, self.states))
+        quarter = F.ceil(month_number(F.col("arrival_year"), F.col("arrival_month")) / 3)
+        return eligible_records(stream, self.states).select(*VISIT_KEY, or_zero(quarter).alias("quarter"))
+
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id in self.totals.committed():
+            return
+        added = (
+            with_whole_numbers(decode(self.counted.write_unseen(rows, batch_id, rows.select("quarter"))))
             .groupBy(*STATE_PERIOD)
             .agg(
                 F.count("*").alias("visits"),
-                F.avg("age").alias("avg_age"),
+                F.sum("age").alias("age_sum"),
+                F.count("age").alias("known_ages"),
                 F.max("arrival_date").alias("last_arrival"),
             )
         )
-
-    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.totals.write(upsert(self.totals.read(), rows, STATE_PERIOD))
+        totals = add_counts(self.totals.read(), added, STATE_PERIOD, maxima=["last_arrival"])
+        self.totals.write(totals.withColumn("avg_age", F.try_divide("age_sum", "known_ages")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("age_sum", "known_ages")
 
 
 class WeeklyTraffic(StreamJob):
