@@ -87,10 +87,16 @@ def monthly_volumes(records: DataFrame, max_ratio: float = 2.0) -> DataFrame:
     """
     number, count, expected = F.col("number"), F.col("records"), F.col("expected")
     year, month = F.col("i94yr"), F.col("i94mon")
-    by_month = Window.orderBy(number)
-    until_next = F.sequence(number, F.coalesce(F.lead(number).over(by_month) - 1, number))
-    around = F.array(*(F.lag("known", offset).over(by_month) for offset in (-2, -1, 1, 2)))
-    middle = (F.size("around") - 1) / 2
+    counts = checkpointed(
+        records.where(year.between(FIRST_DATE.year, LAST_DATE.year) & month.between(1, 12))
+        .groupBy(month_number(year, month).cast("int").alias("number"))
+        .agg(F.count("*").alias("records"))
+    )
+    calendar = counts.select(F.explode(F.sequence(F.min(number), F.max(number))).alias("number"))
+    neighbours = F.array(*(number + offset for offset in (-2, -1, 1, 2)))
+    expectations = (
+        counts.withColumn("number", F.explode(neighbours)).groupBy("number").agg(F.median(count).alias("expected"))
+    )
     verdict = (
         F.when(count == 0, "missing")
         .when(count * max_ratio < expected, "thin")
@@ -98,20 +104,16 @@ def monthly_volumes(records: DataFrame, max_ratio: float = 2.0) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        records.where(year.between(FIRST_DATE.year, LAST_DATE.year) & month.between(1, 12))
-        .groupBy(month_number(year, month).cast("int").alias("number"))
-        .count()
-        .select("count", until_next.alias("until_next"))
-        .select("count", F.posexplode("until_next").alias("gap", "number"))
-        .withColumn("known", F.when(F.col("gap") == 0, F.col("count")))
-        .withColumn("around", F.sort_array(F.array_compact(around)))
+        calendar.join(counts, "number", "left")
+        .join(expectations, "number", "left")
+        .fillna({"records": 0})
         .select(
             F.floor((number - 1) / 12).cast("int").alias("arrival_year"),
-            (F.pmod(number - 1, F.lit(12)) + 1).alias("arrival_month"),
-            or_zero("known").alias("records"),
-            (sum(F.get("around", end(middle).cast("int")) for end in (F.floor, F.ceil)) / 2).alias("expected"),
+            ((number - 1) % 12 + 1).alias("arrival_month"),
+            count,
+            expected,
+            verdict.alias("verdict"),
         )
-        .withColumn("verdict", verdict)
     )
 
 

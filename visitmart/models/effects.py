@@ -96,7 +96,7 @@ def long_stay_coefficients(visits: DataFrame, temperature: DataFrame, long_stay_
 
 
 def _visa_only_fit(by_visa: list[Row]) -> np.ndarray:
-    """Coefficients that give each visa about its observed odds. Starting there halves the number of passes."""
+    """Coefficients that give each visa about its observed odds. Starting there saves several passes."""
     log_odds = {code: math.log((long_stays + 1) / (count - long_stays + 1)) for code, count, long_stays in by_visa}
     base = log_odds.get(PLEASURE, 0.0)
     return np.array([base, 0.0, 0.0, log_odds.get(BUSINESS, base) - base, log_odds.get(STUDENT, base) - base])
