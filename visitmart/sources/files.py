@@ -4,6 +4,8 @@ Table data never passes through here; executors read and write it.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return system.makeQualified(path).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder of a new, unique name inside ``parent``, and remove it at the end of the block."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        system, path = _locate(spark, folder)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     system, source_path = _locate(spark, source)

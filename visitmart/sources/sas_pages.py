@@ -3,24 +3,21 @@
 The file is a header followed by pages of one size, and no row spans two pages. A range owns the pages
 that start in it. pandas does the decoding; the class here only keeps it within those pages.
 
-This module is sent to the executors by value, so it imports nothing from the package.
+This module is sent to the executors by value, as is all that it imports from the package.
 """
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pandas as pd
 import pyarrow as pa
 from pandas.io.sas import sas_constants
 from pandas.io.sas.sas7bdat import SAS7BDATReader
-from pyarrow import fs
+
+from visitmart.sources.task_files import arrow_location
 
 BATCH_BYTES = 16 << 20
-# Hadoop's names for file systems that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class PageRangeReader(SAS7BDATReader):
@@ -62,20 +59,6 @@ class PageRangeReader(SAS7BDATReader):
         return super()._chunk_to_dataframe()
 
 
-def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a fully qualified Hadoop path."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri).groups("")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
-
-
-def decode_range(uri: str, start: int, end: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The rows of a byte range in the given schema. ``source_file`` is the file's name."""
-    with _open_range(uri, start, end) as reader:
-        for frame in reader.frames():
-            named = frame.rename(columns=str.lower).assign(source_file=uri.rpartition("/")[2])
-            yield pa.record_batch([_column(named, field) for field in schema], schema=schema)
-
-
 def describe_columns(uri: str) -> pa.RecordBatch:
     """The ``name``, in lower case, of each column of a file, and whether it ``is_text``."""
     with _open_range(uri, 0, 0) as reader:
