@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.llm.batches import text_column
-from visitmart.session import release_shuffles, scratch_folder, shared_folder
+from visitmart.session import default_settings, scratch_folder, shared_folder
 from visitmart.sources import files
 from visitmart.sources.tables import COMPRESSION
 
 Stage = Callable[[DataFrame], DataFrame]
 
+# Without this, the shuffle files of every step of a job stay on disk until a garbage collection finds them.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``<location>/<name>.parquet``."""
@@ -33,15 +36,15 @@ def staged(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Stage]:
-    """A function like ``staged`` whose tables, and the shuffles that made them, go at the end of the block."""
+    """A function like ``staged`` whose tables go at the end of the block."""
     numbers = itertools.count()
     with files.temporary_folder(spark, shared_folder(spark), "work") as folder:
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
-    release_shuffles(spark)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression=COMPRESSION)
+    with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

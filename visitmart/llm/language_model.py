@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from visitmart.functions.measures import or_zero
 from visitmart.llm.arrays import as_binaries, as_lists, bytes_of, columns_of, row_sums
 from visitmart.llm.batches import Columns, annotate, arrow_schema, as_batch, map_slabs, slabs, text_column
-from visitmart.llm.corpus import staged, workspace
+from visitmart.llm.corpus import RELEASE_SHUFFLES, staged, workspace
 from visitmart.llm.maxent import BIGRAM, SKIP_BIGRAM, TRIGRAM, ClassTree, Feature, MaxEnt
 from visitmart.llm.texts import Texts
-from visitmart.session import release_shuffles
+from visitmart.session import default_settings
 
 END_TOKEN = 0
 
@@ -78,7 +78,6 @@ def train_language_model(
         observed, expected = _tally(share, shards, maxent)
         maxent = maxent.stepped(observed, expected, evidence)
         evidence += observed
-        release_shuffles(docs.sparkSession)
     return LanguageModel(counts, total, distinct, common, maxent)
 
 
@@ -158,7 +157,8 @@ def _tally(texts: DataFrame, shards: int, maxent: MaxEnt) -> np.ndarray:
         blocks = blocks.withColumn("shard", F.col("shard") % shards).groupBy("shard", "block").applyInArrow(_add, _TALLIES)
         if shards == 1:
             break
-    sums = bytes_of(blocks.toArrow().sort_by("block")["tallies"].combine_chunks())[0].view(np.float32)
+    with default_settings(texts.sparkSession, RELEASE_SHUFFLES):
+        sums = bytes_of(blocks.toArrow().sort_by("block")["tallies"].combine_chunks())[0].view(np.float32)
     return sums.reshape(shape) if len(sums) else np.zeros(shape, np.float32)
 
 

@@ -23,7 +23,7 @@ from visitmart.llm.collection_bwt import construct
 from visitmart.llm.corpus import one_per_id, staged, workspace
 from visitmart.llm.spool import Spool
 from visitmart.llm.texts import Texts
-from visitmart.session import release_shuffles, shared_folder
+from visitmart.session import shared_folder
 from visitmart.sources import files
 
 _PIECE_WINDOWS = 1 << 16
@@ -59,15 +59,14 @@ def _repeated_windows(texts: DataFrame, length: int, max_group: int) -> DataFram
     runs = map_slabs(pieces, lambda slab: fragments.anchored_runs(slab, length), fragments.RUNS, 1 << 18)
 
     repeats = []
-    with workspace(spark) as stage:
-        while not repeats or not pieces.isEmpty():
+    while not repeats or not pieces.isEmpty():
+        with workspace(spark) as stage:
             with workspace(spark) as stage_briefly:
-                candidates = stage(_shared_runs(stage_briefly(runs), max_group))
-            verdicts = _judge(_fragments_of(candidates, pieces, length), length)
-            release_shuffles(spark)
-            repeats.append(verdicts.where("repeated"))
-            pieces = verdicts.where("NOT repeated").select("doc_id", "base", "bytes")
-            runs = map_slabs(pieces, lambda slab: fragments.single_windows(slab, length), fragments.RUNS, 1 << 16)
+                shared = stage(_shared_runs(stage_briefly(runs), max_group))
+            verdicts = _judge(stage(_fragments_of(shared, pieces, length)), length)
+        repeats.append(verdicts.where("repeated"))
+        pieces = verdicts.where("NOT repeated").select("doc_id", "base", "bytes")
+        runs = map_slabs(pieces, lambda slab: fragments.single_windows(slab, length), fragments.RUNS, 1 << 16)
     return reduce(DataFrame.union, repeats).select("doc_id", "base", "windows")
 
 
