@@ -77,11 +77,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files that nothing refers to any more, which it otherwise does half-hourly."""
-    spark.sparkContext._jvm.System.gc()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Their lineage stays, so lost partitions are recomputed."""
