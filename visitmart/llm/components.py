@@ -6,7 +6,7 @@ Every step is a minimum per node and a join with it, so a node with a huge neigh
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.llm.corpus import Stage
+from visitmart.llm.corpus import Stage, join_summary
 
 
 def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
@@ -27,14 +27,15 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Hang the larger neighbours of each node on its lowest neighbour."""
-    moved = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    moved = join_summary(edges, _lowest(edges).withColumnRenamed("node", "root"), "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the lowest of them."""
     moving = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest(edges), "node").select(moving.alias("node"), F.col("lowest").alias("root")).distinct()
+    joined = join_summary(edges, _lowest(edges), "node")
+    return joined.select(moving.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

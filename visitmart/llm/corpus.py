@@ -48,6 +48,15 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate that has one row per key, such that a dominant key is split among tasks.
+
+    Spark splits a skewed join only if both sides come straight from shuffles. Left where it was aggregated, the summary
+    would pin all rows of a key to one task.
+    """
+    return rows.join(summary.hint("rebalance").hint("shuffle_hash"), key, how)
+
+
 def one_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """The rows that a result can name: none without an id, and of those that share one the greatest by ``order``.
 

@@ -16,7 +16,7 @@ from visitmart.functions.measures import or_zero
 from visitmart.llm.arrays import as_lists, columns_of, offsets_of, row_sums, runs
 from visitmart.llm.batches import Columns, annotate, map_slabs
 from visitmart.llm.components import connected_components
-from visitmart.llm.corpus import Stage, one_per_id, staged, workspace
+from visitmart.llm.corpus import Stage, join_summary, one_per_id, staged, workspace
 from visitmart.llm.nn_descent import ROUNDING, Descent, hyperplane_codes, matrix_of, near_pairs
 from visitmart.llm.tiles import tiled
 
@@ -50,7 +50,7 @@ def link_embeddings(
         whole = pairs.where("sure").groupBy("node").agg(F.sum("other_size").alias("whole"))
         single = checked.groupBy("vec_id").agg(F.sum("links").alias("single"))
         per_node = sizes.join(whole, "node", "left").join(connected_components(links, stage), "node", "left")
-        linked = members.join(per_node, "node").join(single, "vec_id", "left")
+        linked = join_summary(members, per_node, "node").join(single, "vec_id", "left")
         component = F.coalesce("root", "node", "vec_id").cast("long")
         return staged(
             rows.select("vec_id")
@@ -90,7 +90,7 @@ def _bundle(vectors: DataFrame, max_radius: float, crowd: int, stage: Stage) ->
     leaders = cells.where(F.col("crowd") >= crowd).join(vectors, ["scope", "cell", "vec_id"])
     leaders = leaders.select("scope", "cell", F.col("vec_id").alias("leader"), F.col("unit").alias("leading"))
     squares = F.zip_with("unit", "leading", lambda one, other: (one - other) * (one - other))
-    measured = vectors.join(leaders, ["scope", "cell"], "left").withColumn(
+    measured = join_summary(vectors, leaders, ["scope", "cell"], "left").withColumn(
         "gap", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     )
     close = F.col("gap") <= max_radius
@@ -100,7 +100,7 @@ def _bundle(vectors: DataFrame, max_radius: float, crowd: int, stage: Stage) ->
     bundles = placed.groupBy("centre").agg(
         F.min("vec_id").cast("long").alias("node"), F.count("*").alias("size"), or_zero(F.max("gap")).alias("radius")
     )
-    members = placed.join(bundles, "centre")
+    members = stage(join_summary(placed, bundles, "centre"))
     centres = members.where(F.col("vec_id") == F.col("centre"))
     nodes = centres.select("node", "scope", F.col("unit").cast("array<float>").alias("vector"), "radius", "size")
     return stage(nodes), members.select("vec_id", "node", "unit")

@@ -29,7 +29,7 @@ from visitmart.llm.arrays import (
 )
 from visitmart.llm.batches import Columns, annotate, map_slabs, text_column
 from visitmart.llm.components import connected_components
-from visitmart.llm.corpus import Stage, one_per_id, staged, workspace
+from visitmart.llm.corpus import Stage, join_summary, one_per_id, staged, workspace
 from visitmart.llm.dart_minhash import WeightedSets, signatures
 from visitmart.llm.texts import Texts, hash_windows
 from visitmart.llm.tiles import tiled
@@ -133,7 +133,7 @@ def _copies(sketches: DataFrame) -> DataFrame:
     """The documents that have the same weighted shingles as an earlier one, their ``original``."""
     keyed = sketches.select("doc_id", "fingerprint", F.col("keys")[0].alias("key"))
     firsts = keyed.groupBy("fingerprint", "key").agg(F.min("doc_id").alias("original"))
-    joined = keyed.join(firsts, ["fingerprint", "key"])
+    joined = join_summary(keyed, firsts, ["fingerprint", "key"])
     return joined.where(F.col("doc_id") != F.col("original")).select("doc_id", "original")
 
 
@@ -141,10 +141,10 @@ def _link(sketches: DataFrame, texts: DataFrame, resemblance: Resemblance, tile_
     """The components of the verified links between documents that share a bucket."""
     entries = sketches.select("doc_id", F.explode("keys").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = stage(entries.join(sizes.hint("shuffle_hash"), "bucket"))
+    members = stage(join_summary(entries, sizes, "bucket"))
     company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
     central = F.max_by("doc_id", F.struct("company", F.bitwise_not("doc_id"))).alias("pivot")
-    members = stage(members.join(members.join(company, "doc_id").groupBy("bucket").agg(central), "bucket"))
+    members = stage(join_summary(members, members.join(company, "doc_id").groupBy("bucket").agg(central), "bucket"))
     candidates = stage(texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi"))
 
     followers = members.where(F.col("doc_id") != F.col("pivot"))
@@ -164,7 +164,7 @@ def _unsettled_pairs(
     grouped = grouped.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     sizes = grouped.groupBy("bucket", "root").count().groupBy("bucket")
     largest = sizes.agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("groups"))
-    mixed = grouped.join(largest.where(F.col("groups") > 1).drop("groups"), "bucket")
+    mixed = join_summary(grouped, largest.where(F.col("groups") > 1).drop("groups"), "bucket")
     entries = stage(mixed.withColumns({"probes": F.col("root") != F.col("largest"), "indexed": F.lit(True)}))
 
     outlines = annotate(texts, resemblance.outline, "weight double, lightest double, parities binary").drop("text")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.llm.arrays import columns_of
+from visitmart.llm.corpus import join_summary
 
 
 def tiled(entries: DataFrame, identity: list[str], side: int) -> DataFrame:
@@ -29,7 +30,7 @@ def tiled(entries: DataFrame, identity: list[str], side: int) -> DataFrame:
     row, column = F.pmod(F.xxhash64(*identity), height), F.pmod(F.xxhash64(*identity), width)
     across = F.when(F.col("probes"), F.sequence(row * width, (row + 1) * width - 1)).otherwise(F.array())
     down = F.when(F.col("indexed"), F.sequence(column, height * width - 1, width)).otherwise(F.array())
-    placed = entries.join(shared.hint("shuffle_hash"), "bucket")
+    placed = join_summary(entries, shared, "bucket")
     return placed.withColumn("cell", F.explode(F.array_union(across, down))).select(
         F.xxhash64("bucket", cell).alias("tile"),
         (F.col("probes") & (cell - cell % width == row * width)).alias("probes"),
