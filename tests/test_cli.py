@@ -56,6 +56,14 @@ def test_an_append_does_not_open_the_deliveries_that_it_has_loaded(spark, run, a
     assert values(open_warehouse(spark, root).fact.read(), "arrival_month") == [4, 4, 5]
 
 
+def test_a_load_loses_only_the_census_line_that_is_cut_off(spark, run, area, root):
+    # Made up for the test: the first city's line ends inside a quoted field.
+    lines = [CITY_CSV.header, '"Cut; o', "Town;Beta;1;1;2;0;BB;White;2", '"A; B";Gamma;1;1;2;0;GG;White;2']
+    Path(area.cities_path, "more.csv").write_text("\n".join(lines))
+    assert run("load", area.root, root) == 0
+    assert values(open_warehouse(spark, root).states.read(), "state_code") == ["AA", "BB", "GG"]
+
+
 def test_each_step_of_a_load_can_run_alone(spark, run, area, root):
     assert run("load", area.root, root, "--only", "us_states") == 0
     assert [stored.exists() for stored in open_warehouse(spark, root).tables] == [True, False, False]
@@ -112,6 +120,7 @@ def test_a_report_from_a_landing_area_equals_one_from_the_tables(spark, run, awk
     CITY_CSV.write(tables.cities, area.cities_path)
     TEMPERATURE_CSV.write(tables.readings, area.temperatures_path)
     PORT_CSV.write(tables.ports, area.ports_path)
+    area.declare_multi_line()
     for name in ("city_arrival_rate_vs_temperature", "filing_delay_by_month", "dedup_undercount"):
         assert run("query", name, root, "--save", f"{root}-{name}") == 0
         assert_same(spark.read.parquet(f"{root}-{name}"), stated(name, awkward_tables))

@@ -103,10 +103,11 @@ def test_a_dominant_state_is_spread_over_tasks_and_files(spark, root):
     assert len(data_files(fact.path)) >= 4
 
 
-def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+def test_one_large_csv_file_is_read_by_many_tasks_despite_a_cut_off_line(spark, tmp_path):
     path = tmp_path / "ports.csv"
-    path.write_text("Port Code,City,State Code\n" + 'PA1,"Town, ""Old""",AA\n' * 2000)
+    # The second line is cut off for the test.
+    path.write_text('Port Code,City,State Code\nPB1,"Vil\n' + 'PA1,"Town, ""Old""",AA\n' * 2000)
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):
-        ports = PORT_CSV.read_by_header(spark, str(path))
+        ports = PORT_CSV.read(spark, str(path))
         assert ports.select(F.spark_partition_id()).distinct().count() >= 8
-        assert values(ports, "city") == ['Town, "Old"'] * 2000
+        assert values(ports, "city") == ['Town, "Old"'] * 2000 + ["Vil"]

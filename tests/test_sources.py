@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
 
 from tests.support import assert_same, numbered, record, records_of, rows, stated, table, values
@@ -80,15 +81,29 @@ def test_the_files_of_a_landing_area_are_ingested_like_tables_of_their_lines(spa
 def test_csv_round_trip_is_exact(spark, awkward_tables, root, name, csv):
     original = read_source(spark, awkward_tables, name)
     csv.write(original.repartition(2), root)
-    assert_same(csv.read_by_header(spark, root), original)
+    assert_same(csv.read(spark, root, multi_line=True), original)
 
 
 def test_csv_columns_are_found_by_title_among_others(spark, tmp_path):
     path = tmp_path / "ports.csv"
     path.write_text("Opened,State Code,City,Port Code\r\n1950,12,Town,PA1\r\n")
-    assert rows(PORT_CSV.read_by_header(spark, str(path))) == [("PA1", "Town", "12")]
+    assert rows(PORT_CSV.read(spark, str(path))) == [("PA1", "Town", "12")]
     with pytest.raises(ValueError, match="lacks the columns"):
-        TEMPERATURE_CSV.read_by_header(spark, str(path))
+        TEMPERATURE_CSV.read(spark, str(path))
+
+
+def test_files_of_one_folder_with_different_headers_are_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Port Code,City,State Code\nPA1,Town,AA\n")
+    (tmp_path / "b.csv").write_text("Port Code,State Code,City\nPB1,BB,Village\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        PORT_CSV.read(spark, str(tmp_path)).select("city").collect()
+
+
+@pytest.mark.parametrize("last_line", ["PC1,Hamlet,CC", 'PC1,"Hamlet",CC'])
+def test_a_cut_off_record_is_an_error_where_records_may_span_lines(spark, tmp_path, last_line):
+    (tmp_path / "a.csv").write_text(f'Port Code,City,State Code\nPA1,Town,AA\nPB1,"Vil\n{last_line}\n')
+    with pytest.raises(Py4JJavaError):
+        PORT_CSV.read(spark, str(tmp_path), multi_line=True).select("port_code").collect()
 
 
 def test_files_with_one_stem_share_a_folder_and_null_fields_are_left_out(spark, root):

@@ -96,6 +96,7 @@ def run_monthly_load(
     landing.land_records(tables.records, area.arrivals_path)
     CITY_CSV.write(tables.cities, area.cities_path)
     TEMPERATURE_CSV.write(tables.readings, area.temperatures_path)
+    area.declare_multi_line()
 
     warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"))
     monthly.run_steps(monthly.load_steps(area, warehouse, Scope(race, country, temperature_year)))
@@ -220,5 +221,5 @@ def _warehouse_with_states(
 
 def _read_as_csv(spark: SparkSession, location: str, lines_table: str, csv: CsvFormat) -> DataFrame:
     path = f"{scratch_folder(spark, 'landing')}/{lines_table}.csv"
-    landing.land_text(read_source(spark, location, lines_table), path)
-    return csv.read_by_position(spark, path)
+    landing.land_text(read_source(spark, location, lines_table), path, csv.header)
+    return csv.read(spark, path).replace("", None)

@@ -144,7 +144,7 @@ def population_growth_vs_temperature(spark: SparkSession, location: str, next_ce
     ``next_census`` is that census's CSV file. Without one, it is the source table of census lines.
     """
     if next_census:
-        cities = CITY_CSV.read_by_header(spark, next_census)
+        cities = CITY_CSV.read(spark, next_census)
     else:
         cities = CITY_CSV.typed(CITY_CSV.split_lines(SourceTables(spark, location).city_lines))
     star = open_star(spark, location)

@@ -14,8 +14,10 @@ from visitmart.functions.dates import iso_date
 from visitmart.functions.parsing import finite_number, whole_number
 from visitmart.sources.schemas import TEXT, schema_of
 
-# In a file exported by a program, "" is empty text rather than null.
-_EXPORTED_FILE = {"header": "true", "nullValue": "\0"}
+# "" is empty text rather than null, and the header of every file is compared with that of the first.
+_WITH_HEADER = {"header": "true", "nullValue": "\0", "enforceSchema": "false"}
+# Where records span lines, a broken one would swallow those after it, so it must stop the job.
+_MULTI_LINE = {"multiLine": "true", "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
 
 @dataclass(frozen=True)
@@ -39,19 +41,20 @@ class CsvFormat:
         """Give text fields their types. A field that does not fit its type becomes null."""
         return fields.withColumns({name: parse(F.col(name)) for name, parse in self.parsers.items()})
 
-    def read_by_position(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read files whose fields stand in the declared order, one record per line.
+    @property
+    def header(self) -> str:
+        """The header line for fields in the declared order."""
+        return self.separator.join(self.titles.values())
 
-        Missing fields are null and extra ones are ignored. Header lines may be anywhere or nowhere:
-        they come back as rows that no filter on race or country keeps.
-        """
-        text_fields = schema_of(**dict.fromkeys(self.titles, TEXT))
-        return self.typed(spark.read.schema(text_fields).options(**self._dialect).csv(path))
+    def read(self, spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+        """Read files that each start with the same header, whatever its order and its other columns.
 
-    def read_by_header(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read files that each start with the same header, whatever its order and its other columns."""
-        options = {**self._dialect, **_EXPORTED_FILE, "multiLine": _has_quoted_line_breaks(spark, path)}
-        header = spark.read.options(**options).csv(path).columns
+        Each line is a record, so many tasks share a file and a damaged line costs only itself: missing fields
+        are null and extra ones are ignored. With ``multi_line``, quoted fields may hold line breaks; then one
+        task reads each file, and a broken record is an error. Files whose headers differ are always an error.
+        """
+        options = self._dialect | _WITH_HEADER | (_MULTI_LINE if multi_line else {})
+        header = spark.read.options(**options).csv(path).columns or list(self.titles.values())
         missing = [title for title in self.titles.values() if title not in header]
         if missing:
             raise ValueError(f"{path} lacks the columns {missing}")
@@ -72,11 +75,6 @@ class CsvFormat:
         titled.write.options(**self._dialect).csv(path, header=True)
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a quote stays open at the end of any line. Only then must one task read each file whole."""
-    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
 CITY_CSV = CsvFormat(
     separator=";",
     titles={

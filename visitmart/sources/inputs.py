@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.sources import files, json_lines
-from visitmart.sources.delimited import CITY_CSV, PORT_CSV, TEMPERATURE_CSV
+from visitmart.sources.delimited import CITY_CSV, PORT_CSV, TEMPERATURE_CSV, CsvFormat
 from visitmart.sources.json_lines import FACT_FIELDS
 from visitmart.sources.schemas import SOURCE_TABLES
 
@@ -88,6 +88,11 @@ class LandingArea:
         self.cities_path = f"{root}/dimension-data/us-cities-demographics.csv"
         self.temperatures_path = f"{root}/dimension-data/GlobalLandTemperaturesByState.csv"
         self.ports_path = f"{root}/dimension-data/entry-ports.csv"
+        self._multi_line_marker = f"{root}/dimension-data/_multi_line"
+
+    def declare_multi_line(self) -> None:
+        """State, for every job that reads this area, that quoted CSV fields in it may hold line breaks."""
+        files.write_marker(self.spark, self._multi_line_marker)
 
     @property
     def records(self) -> DataFrame:
@@ -116,15 +121,18 @@ class LandingArea:
 
     @property
     def cities(self) -> DataFrame:
-        return CITY_CSV.read_by_header(self.spark, self.cities_path)
+        return self._csv(CITY_CSV, self.cities_path)
 
     @property
     def readings(self) -> DataFrame:
-        return TEMPERATURE_CSV.read_by_header(self.spark, self.temperatures_path)
+        return self._csv(TEMPERATURE_CSV, self.temperatures_path)
 
     @property
     def ports(self) -> DataFrame:
-        return PORT_CSV.read_by_header(self.spark, self.ports_path)
+        return self._csv(PORT_CSV, self.ports_path)
+
+    def _csv(self, csv: CsvFormat, path: str) -> DataFrame:
+        return csv.read(self.spark, path, multi_line=files.exists(self.spark, self._multi_line_marker))
 
 
 Sources = SourceTables | LandingArea

@@ -29,9 +29,14 @@ def land_lines(lines: DataFrame, landing: str) -> list[str]:
     return _land_folders(lines.select("folder", "line_text"), landing, "text")
 
 
-def land_text(lines: DataFrame, path: str) -> None:
-    """Write every ``line_text``, unchanged, into one new folder."""
-    lines.select("line_text").write.text(path)
+def land_text(lines: DataFrame, path: str, header: str | None = None) -> None:
+    """Write every ``line_text``, unchanged, into one new folder. Each file starts with ``header``, if given."""
+    line = F.col("line_text")
+    if header is not None:
+        starts_file = F.monotonically_increasing_id() % (1 << 33) == 0
+        line = F.explode(F.when(F.col("starts_file"), F.array(F.lit(header), line)).otherwise(F.array(line)))
+        lines = lines.withColumn("starts_file", starts_file)
+    lines.select(line).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def read_landed_records(spark: SparkSession, landing: str) -> DataFrame:
