@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, reading, record, rows, stated, temperature_of, values, visits_of
 from visitmart.models import clusters, effects, forecast, queries
-from visitmart.models.cells import fetch_cells
 from visitmart.models.stay_length import StayModel
 from visitmart.models.visa_category import PROBABILITIES, VisaModel
 from visitmart.operators.visits import VISIT_VALUES
@@ -183,6 +182,7 @@ def test_a_visa_code_does_not_influence_its_probabilities(spark, awkward_tables)
     assert len(set(rows(model.predict(twins), *PROBABILITIES))) == 1
 
 
-def test_an_aggregate_that_is_not_small_is_never_fetched_in_part(spark):
-    with pytest.raises(ValueError, match="at most 3 cells"):
-        fetch_cells(spark.range(4), limit=3)
+def test_a_doubling_is_forecast_to_go_on(spark):
+    records = [record(f"{year}-04-01", i94bir=age) for year, count in [(2014, 10), (2015, 20)] for age in range(count)]
+    april = forecast.forecast_year(visits_of(spark, *records), 2016).where("arrival_month = 4")
+    assert values(april, "forecast") == [40]

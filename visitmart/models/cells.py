@@ -10,22 +10,18 @@ from pyspark.sql import functions as F
 from visitmart.functions.codes import GENDERS
 from visitmart.functions.measures import or_zero
 
-MAX_FETCHED_CELLS = 1_000_000
 UNKNOWN = "unknown"
 
 # For each feature column and each of its values, what that value adds to each score of a model.
 Effects = dict[str, dict[str, list[float]]]
 
 
-def fetch_cells(cells: DataFrame, limit: int = MAX_FETCHED_CELLS) -> pd.DataFrame:
-    """Fetch an aggregate whose size is set by states, months or ages and not by the number of visits.
+def fetch_cells(cells: DataFrame) -> pd.DataFrame:
+    """Fetch an aggregate that has about one row per coefficient of a model.
 
-    Rows come sorted, so a fit does not depend on partitioning. More than ``limit`` is an error.
+    Rows come sorted, so a fit does not depend on partitioning.
     """
-    table = cells.limit(limit + 1).toArrow()
-    if table.num_rows > limit:
-        raise ValueError(f"expected at most {limit} cells of {cells.columns}")
-    return table.to_pandas().sort_values(cells.columns, ignore_index=True)
+    return cells.toArrow().to_pandas().sort_values(cells.columns, ignore_index=True)
 
 
 def category(value: Column) -> Column:

@@ -5,8 +5,7 @@ from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.codes import BUSINESS, MAX_AGE, PLEASURE, STUDENT, VISA_CATEGORIES
@@ -14,7 +13,7 @@ from visitmart.models.cells import fetch_cells
 from visitmart.operators.dimensions import STATE_MONTH, month_temperatures
 from visitmart.operators.visits import PERIOD, STATE_PERIOD
 from visitmart.session import scratch_folder
-from visitmart.sources.schemas import DOUBLE, LONG, TEXT, schema_of
+from visitmart.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from visitmart.sources.tables import few_rows, store
 
 SEGMENTS = ("all", "F", "M")
@@ -33,39 +32,63 @@ def temperature_effect(visits: DataFrame, temperature: DataFrame) -> DataFrame:
     month, so neither a state's size nor the national season is mistaken for temperature. The slope is
     null where those effects explain all differences in temperature.
 
-    The fit needs only one row per state and month, which is less than the normal equations that a
-    distributed solver would fetch for the same effects.
+    Both effects are removed from temperature, and ln(visits) is regressed on the rest (Frisch-Waugh). The
+    observations stay in Spark; each pass over them fetches one sum per month.
     """
-    counts = visits.groupBy(*STATE_PERIOD).agg(
-        F.count("*").alias("all"), *(F.count_if(F.col("gender") == code).alias(code) for code in SEGMENTS[1:])
+    spark, key = visits.sparkSession, ["segment", "period"]
+    counts = [F.count("*"), *(F.count_if(F.col("gender") == code) for code in SEGMENTS[1:])]
+    panel = store(
+        visits.groupBy(*STATE_PERIOD)
+        .agg(F.array(*counts).alias("counts"))
+        .join(_known_temperatures(temperature), STATE_MONTH)
+        .withColumn("period", F.concat_ws("-", *PERIOD))
+        .select("state", "period", "temperature", F.posexplode("counts").alias("segment", "visits"))
+        .where(F.col("visits") > 0),
+        f"{scratch_folder(spark, 'model')}/panel.parquet",
+    )
+    periods = fetch_cells(
+        panel.withColumn("deviation", _within_state(F.col("temperature")))
+        .groupBy(*key)
+        .agg(F.count("*").alias("states"), F.sum("deviation").alias("deviation"))
     )
-    panel = fetch_cells(counts.join(_known_temperatures(temperature), STATE_MONTH))
-    observed = {segment: panel[panel[segment] > 0] for segment in SEGMENTS}
-    fits = [(segment, len(rows), _two_way_slope(rows, segment)) for segment, rows in observed.items()]
-    return few_rows(visits.sparkSession, fits, schema_of(segment=TEXT, observations=LONG, slope=DOUBLE))
-
-
-def _two_way_slope(panel: pd.DataFrame, count: str) -> float | None:
-    """Remove both effects from temperature and from ln(count), then regress one on the other (Frisch-Waugh)."""
-    if panel.empty:
-        return None
-    state, period = panel.groupby("state").ngroup().to_numpy(), panel.groupby(PERIOD).ngroup().to_numpy()
-
-    def within_state(values: np.ndarray) -> np.ndarray:
-        return values - (np.bincount(state, values) / np.bincount(state))[state]
-
-    seen = np.zeros((state.max() + 1, period.max() + 1))
-    seen[state, period] = 1
-    period_equations = np.diag(seen.sum(axis=0)) - seen.T @ (seen / seen.sum(axis=1, keepdims=True))
-    solver = np.linalg.pinv(period_equations, rcond=1e-10, hermitian=True)
-
-    def residual(values: np.ndarray) -> np.ndarray:
-        period_effects = solver @ np.bincount(period, within_state(values))
-        return within_state(values - period_effects[period])
 
-    degrees = panel["temperature"].to_numpy()
-    x, y = residual(degrees), residual(np.log(panel[count].to_numpy()))
-    return float(x @ y / (x @ x)) if x @ x > 1e-18 * (degrees @ degrees) else None
+    def with_effects(effects: np.ndarray) -> DataFrame:
+        listed = zip(periods.segment.tolist(), periods.period, effects.tolist())
+        return panel.join(few_rows(spark, listed, schema_of(segment=INT, period=TEXT, effect=DOUBLE)), key)
+
+    def explained(effects: np.ndarray) -> np.ndarray:
+        centred = with_effects(effects).withColumn("effect", _within_state(F.col("effect")))
+        return fetch_cells(centred.groupBy(*key).agg(F.sum("effect").alias("total"))).total.to_numpy()
+
+    effects = _conjugate_gradients(explained, periods.deviation.to_numpy(), periods.states.to_numpy())
+    x, y, degrees = F.col("x"), F.col("y"), F.col("temperature")
+    slope = F.when(F.sum(x * x) > 1e-18 * F.sum(degrees * degrees), F.sum(x * y) / F.sum(x * x))
+    fitted = (
+        with_effects(effects)
+        .withColumns({"x": _within_state(degrees - F.col("effect")), "y": _within_state(F.ln("visits"))})
+        .groupBy("segment")
+        .agg(F.struct(F.count("*"), slope))
+    )
+    found = dict(fitted.collect())
+    fits = [(segment, *found.get(number, (0, None))) for number, segment in enumerate(SEGMENTS)]
+    return few_rows(spark, fits, schema_of(segment=TEXT, observations=LONG, slope=DOUBLE))
+
+
+def _within_state(value: Column) -> Column:
+    return value - F.avg(value).over(Window.partitionBy("segment", "state"))
+
+
+def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Solve ``times(x) = target`` for a positive semidefinite map whose diagonal is about ``scale``."""
+    solution, residual, direction = np.zeros(len(target)), target, target / scale
+    for _ in range(10 * len(target) + 1):
+        if np.abs(residual / scale).max(initial=0) < 1e-11:
+            return solution
+        image, energy = times(direction), residual @ (residual / scale)
+        step = energy / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual / scale + direction * (residual @ (residual / scale)) / energy
+    raise ArithmeticError("the effects of the months did not converge")
 
 
 def long_stay_coefficients(visits: DataFrame, temperature: DataFrame, long_stay_days: int = 30) -> DataFrame:

@@ -10,8 +10,6 @@ from visitmart.session import checkpointed
 
 # A state's own season counts as much as the nation's once a month is expected to have this many visits.
 SEASON_PRIOR_VISITS = 20
-# Yearly growth outside these limits is taken for an incomplete year, not for a trend.
-MIN_GROWTH, MAX_GROWTH = 0.8, 1.25
 
 
 def forecast_year(visits: DataFrame, year: int) -> DataFrame:
@@ -58,7 +56,7 @@ def _national_forecast(history: DataFrame) -> DataFrame:
     all_months = Window.partitionBy()
     # Growth compares only months that are known in two years running.
     growth = F.try_divide(F.sum("later").over(all_months), F.sum("earlier").over(all_months))
-    trend = F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH))
+    trend = F.coalesce(growth, F.lit(1.0))
     return (
         history.groupBy(*PERIOD)
         .agg(F.sum("visits").alias("visits"))
