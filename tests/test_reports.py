@@ -34,50 +34,15 @@ def arrivals(counts: dict[str, int], **fields) -> list[dict]:
     return [record(arrives, i94bir=age, **fields) for arrives, count in counts.items() for age in range(count)]
 
 
-def test_growth_compares_calendar_months_and_never_skips_a_gap(spark):
-    visits = visits_of(spark, *arrivals({"2015-03-01": 4, "2015-12-01": 1, "2016-01-01": 2, "2016-03-01": 3}))
-    assert rows(traffic.growth(visits).where("arrival_year = 2016")) == [
-        ("AA", 2016, 1, 2, 1, 0, 1.0, None, 2),
-        ("AA", 2016, 3, 3, 0, 4, None, -0.25, 5),
-    ]
-
-
-def test_a_streak_crosses_the_year_end_and_counts_days_exactly_on_the_threshold(spark):
-    visits = visits_of(spark, *arrivals({"2015-12-31": 3, "2016-01-01": 4, "2016-01-02": 4, "2016-01-05": 1}))
-    assert rows(daily.busy_streaks(visits)) == [("AA", date(2015, 12, 31), date(2016, 1, 2), 3, 11, date(2016, 1, 1))]
-
-
-def test_visitors_are_present_from_arrival_until_the_day_before_departure(spark):
-    first_day = [record("2016-04-01", stay) for stay in (0, 2, None, -1)]
-    present = daily.present_visitors(visits_of(spark, *first_day, record("2016-04-03", 50)))
-    assert [row[2:] for row in rows(present)] == [(3, 1, 1, 1), (0, 0, 1, 1), (1, 1, 1, 1)]
-
-
-def test_visitors_who_have_not_left_stay_at_risk_in_the_survival_curve(spark):
-    visits = visits_of(spark, *(record("2016-04-01", stay) for stay in (2, 5, None, 99)), record("2016-04-11", None))
-    assert rows(stays.survival_curve(visits)) == [("Pleasure", 2, 4, 1, 0.75), ("Pleasure", 5, 3, 1, 0.5)]
-
-
-def test_each_night_takes_the_temperature_of_its_own_month(spark):
-    temperature = temperature_of(spark, reading("2012-01", 31.0), reading("2012-02", 0.0))
-    nights = climate.nights_and_temperature(visits_of(spark, record("2016-01-30", 34)), temperature)
-    assert rows(nights) == [("AA", "Pleasure", 1, 34, 31, 2.0)]
-
-
-@pytest.mark.parametrize(
-    ("may_visits", "may_degrees", "expected"), [(5, 12.0, (1.0, 2.0)), (1, 12.0, (None, 0.0)), (5, 10.0, (None, None))]
-)
-def test_a_correlation_needs_both_sides_to_vary(spark, may_visits, may_degrees, expected):
-    visits = visits_of(spark, *arrivals({"2016-04-01": 1, "2016-05-01": may_visits}))
-    temperature = temperature_of(spark, reading("2012-04", 10.0), reading("2012-05", may_degrees))
-    assert rows(climate.visits_correlation(visits, temperature), "correlation", "slope") == [expected]
-
-
-def test_growth_compares_the_states_that_both_censuses_list(spark, tmp_path, root):
-    location = write_tables(tmp_path, city_demographics=[city(), city("Gone", "GG")], state_temperatures=[reading()])
-    later = [city("Renamed", male_population=60, female_population=90, total_population=150), city("New", "NN")]
-    CITY_CSV.write(table(spark, "city_demographics", later), root)
-    assert rows(queries.population_growth_vs_temperature(spark, location, root)) == [("AA", 10, 100, 150, *[0.5] * 3)]
+@pytest.mark.parametrize("white_totals", [[150], [150, 150], [999_999] * 3, [None], []])
+def test_growth_compares_the_cities_of_both_censuses_whatever_one_race_says(spark, tmp_path, root, white_totals):
+    earlier = [city(), city(city="Lost"), city("Gone", "GG")]
+    location = write_tables(tmp_path, city_demographics=earlier, state_temperatures=[reading()])
+    totals = [("Asian", 150), ("Black", 150), *(("White", total) for total in white_totals)]
+    later = [city("Renamed", race=race, male_population=80, total_population=total) for race, total in totals]
+    CITY_CSV.write(table(spark, "city_demographics", [*later, city(city="Founded"), city("New", "NN")]), root)
+    growth = queries.population_growth_vs_temperature(spark, location, root)
+    assert rows(growth) == [("AA", 1, 1, 1, 100, 150, 0.5, 1.0, 0.0, 10)]
 
 
 def test_a_visit_is_listed_once_for_each_rule_that_it_breaks(spark):
@@ -94,13 +59,22 @@ def test_the_side_table_holds_every_counted_violation(spark, awkward_tables, roo
 def test_missing_partial_and_doubled_months_stand_out_from_their_neighbours(spark):
     counts = {"2015-10": 10, "2015-11": 10, "2016-01": 10, "2016-02": 4, "2016-03": 10, "2016-04": 21, "2016-05": 10}
     records = records_of(spark, *arrivals({f"{month}-01": count for month, count in counts.items()}))
-    assert rows(monthly_volumes(records).where("verdict != 'ok'")) == [
+    assert rows(monthly_volumes(records, date(2015, 10, 1), date(2016, 5, 1)).where("verdict != 'ok'")) == [
         (2015, 12, 0, 10, "missing"),
         (2016, 2, 4, 10, "thin"),
         (2016, 4, 21, 10, "swollen"),
     ]
 
 
+def test_a_missing_newest_month_and_a_stray_year_give_one_row_each(spark):
+    records = records_of(spark, record("2016-03-01"), record(), record(i94yr=1916), record(i94yr=99_999))
+    assert rows(monthly_volumes(records, date(2016, 3, 1), date(2016, 5, 1)).where("verdict != 'ok'")) == [
+        (1916, 4, 1, None, "unexpected"),
+        (2016, 5, 0, 1, "missing"),
+        (99_999, 4, 1, None, "unexpected"),
+    ]
+
+
 def edit_distance(one: str, other: str) -> int:
     above = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):

@@ -1,11 +1,14 @@
 """What the raw deliveries look like before anything is filtered. Unless stated, repeated rows count every time."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitmart.functions.dates import FIRST_DATE, LAST_DATE, filing_date, month_number, sas_date
+from visitmart.functions.dates import filing_date, month_number, sas_date
 from visitmart.functions.measures import or_zero, share_of
 from visitmart.operators.joins import attach_list
+from visitmart.operators.visits import PERIOD
 from visitmart.session import checkpointed
 from visitmart.sources.json_lines import FACT_FIELDS, TEXT_FIELDS, with_object
 
@@ -77,44 +80,37 @@ def resent_records(records: DataFrame) -> DataFrame:
     )
 
 
-def monthly_volumes(records: DataFrame, max_ratio: float = 2.0) -> DataFrame:
-    """The records of every reporting month from the first to the last, against the months around it.
+def monthly_volumes(records: DataFrame, first: date, last: date, max_ratio: float = 2.0) -> DataFrame:
+    """The records of every month that should have been delivered, ``first`` to ``last``, against its neighbours.
 
     A gate on emptiness passes a month that came only in part, or twice. ``expected`` is the median of
-    the two months before and the two after, as far as they have records. The ``verdict`` is 'missing',
-    'thin' or 'swollen' if the month is off by more than ``max_ratio``, and else 'ok'. An impossible year
-    or month is a typing error and does not stretch the calendar.
+    the two months before and the two after, as far as they are due and have records. The ``verdict`` is
+    'missing', 'thin' or 'swollen' if the month is off by more than ``max_ratio``, and else 'ok'. Any other
+    period that records name, even an impossible one, gets one row as 'unexpected'.
     """
     number, count, expected = F.col("number"), F.col("records"), F.col("expected")
-    year, month = F.col("i94yr"), F.col("i94mon")
-    counts = checkpointed(
-        records.where(year.between(FIRST_DATE.year, LAST_DATE.year) & month.between(1, 12))
-        .groupBy(month_number(year, month).cast("int").alias("number"))
-        .agg(F.count("*").alias("records"))
+    start, end = (month_number(day.year, day.month) for day in (first, last))
+    calendar = records.sparkSession.range(start, end + 1, numPartitions=1).toDF("number")
+    due = calendar.select(
+        number,
+        F.floor((number - 1) / 12).cast("int").alias("arrival_year"),
+        ((number - 1) % 12 + 1).cast("int").alias("arrival_month"),
     )
-    calendar = counts.select(F.explode(F.sequence(F.min(number), F.max(number))).alias("number"))
+    periods = records.select(F.col("i94yr").try_cast("int"), F.col("i94mon").try_cast("int")).toDF(*PERIOD)
+    counts = checkpointed(periods.groupBy(*PERIOD).agg(F.count("*").alias("records")).join(due, PERIOD, "full"))
     neighbours = F.array(*(number + offset for offset in (-2, -1, 1, 2)))
     expectations = (
         counts.withColumn("number", F.explode(neighbours)).groupBy("number").agg(F.median(count).alias("expected"))
     )
     verdict = (
-        F.when(count == 0, "missing")
+        F.when(number.isNull(), "unexpected")
+        .when(count == 0, "missing")
         .when(count * max_ratio < expected, "thin")
         .when(count > expected * max_ratio, "swollen")
         .otherwise("ok")
     )
-    return (
-        calendar.join(counts, "number", "left")
-        .join(expectations, "number", "left")
-        .fillna({"records": 0})
-        .select(
-            F.floor((number - 1) / 12).cast("int").alias("arrival_year"),
-            ((number - 1) % 12 + 1).alias("arrival_month"),
-            count,
-            expected,
-            verdict.alias("verdict"),
-        )
-    )
+    compared = counts.join(expectations, "number", "left").fillna({"records": 0})
+    return compared.select(*PERIOD, count, expected, verdict.alias("verdict"))
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The data quality reports, each over the landing area or the source tables at ``location``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.audits import deliveries, dimensions, fact
@@ -24,9 +26,15 @@ def resent_deliveries(spark: SparkSession, location: str) -> DataFrame:
     return deliveries.resent_records(open_sources(spark, location).records)
 
 
-def monthly_volume_check(spark: SparkSession, location: str, max_ratio: float = 2.0) -> DataFrame:
-    """Each reporting month's records against its neighbours, to catch one that is missing, partial or doubled."""
-    return deliveries.monthly_volumes(open_sources(spark, location).fact_records, max_ratio)
+def monthly_volume_check(
+    spark: SparkSession,
+    location: str,
+    first_month: date = date(2014, 1, 1),
+    last_month: date = date(2016, 12, 1),
+    max_ratio: float = 2.0,
+) -> DataFrame:
+    """Each due month's records against its neighbours, to catch one that is missing, partial, doubled or not due."""
+    return deliveries.monthly_volumes(open_sources(spark, location).fact_records, first_month, last_month, max_ratio)
 
 
 def arrival_json_schema_drift(spark: SparkSession, location: str) -> DataFrame:

@@ -4,7 +4,7 @@ The temperature dimension holds one year that lies before the arrivals, so month
 month and never by year. A state's temperature in a month is the mean of its readings.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.dates import days_of_month_before, in_years
@@ -62,26 +62,40 @@ def population_and_temperature(states: DataFrame, temperature: DataFrame) -> Dat
     )
 
 
-def growth_and_temperature(states: DataFrame, later_states: DataFrame, temperature: DataFrame) -> DataFrame:
+def growth_and_temperature(cities: DataFrame, later_cities: DataFrame, temperature: DataFrame) -> DataFrame:
     """How each state's population, men and women grew from one census to the next, beside its mean temperature.
 
-    Only states that both censuses list appear. Growth is a fraction of the earlier figure, null if that is 0.
+    A census repeats a city's figures for every race. Their median counts, so one bad or missing line changes
+    nothing. Growth compares only the ``cities`` that have the figure in both censuses, as a fraction of the
+    earlier sum; ``new_cities`` and ``lost_cities`` are in just one. States without a city in both are left out.
     """
-    figures = {"growth": "population", "male_growth": "male_population", "female_growth": "female_population"}
-    growth = [(F.try_divide(f"later.{of}", f"earlier.{of}") - 1).alias(name) for name, of in figures.items()]
+    figures = {"growth": "total_population", "male_growth": "male_population", "female_growth": "female_population"}
+
+    def per_city(census: DataFrame, side: str) -> DataFrame:
+        lines = census.select(F.col("state_code").alias("state"), "city", "race", *figures.values()).distinct()
+        medians = F.struct(*(F.percentile_approx(figure, 0.5).alias(figure) for figure in figures.values()))
+        return lines.dropna(subset=["state", "city"]).groupBy("state", "city").agg(medians.alias(side))
+
+    earlier, later = F.col("earlier"), F.col("later")
+
+    def total(side: Column, figure: str) -> Column:
+        return F.sum(F.when(earlier[figure].isNotNull() & later[figure].isNotNull(), side[figure]))
+
     yearly = month_temperatures(temperature).groupBy("state").agg(F.avg("temperature").alias("avg_temperature"))
     return (
-        state_populations(states)
-        .alias("earlier")
-        .join(state_populations(later_states).alias("later"), "state")
-        .join(yearly, "state", "left")
-        .select(
-            "state",
-            "avg_temperature",
-            "earlier.population",
-            F.col("later.population").alias("next_population"),
-            *growth,
+        per_city(cities, "earlier")
+        .join(per_city(later_cities, "later"), ["state", "city"], "full")
+        .groupBy("state")
+        .agg(
+            F.count_if(earlier.isNotNull() & later.isNotNull()).alias("cities"),
+            F.count_if(earlier.isNull()).alias("new_cities"),
+            F.count_if(later.isNull()).alias("lost_cities"),
+            total(earlier, "total_population").alias("population"),
+            total(later, "total_population").alias("next_population"),
+            *((F.try_divide(total(later, of), total(earlier, of)) - 1).alias(name) for name, of in figures.items()),
         )
+        .where(F.col("cities") > 0)
+        .join(yearly, "state", "left")
     )
 
 

@@ -7,7 +7,7 @@ tables. Reports that call ``open_sources`` need columns that a warehouse does no
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitmart.operators.dimensions import DEFAULT_SCOPE, build_states
+from visitmart.operators.dimensions import DEFAULT_SCOPE
 from visitmart.plans.star import open_star
 from visitmart.reports import climate, daily, sketches, stays, traffic, visitors
 from visitmart.session import scratch_folder
@@ -144,11 +144,12 @@ def population_growth_vs_temperature(spark: SparkSession, location: str, next_ce
     ``next_census`` is that census's CSV file. Without one, it is the source table of census lines.
     """
     if next_census:
-        cities = CITY_CSV.read(spark, next_census)
+        later = CITY_CSV.read(spark, next_census)
     else:
-        cities = CITY_CSV.typed(CITY_CSV.split_lines(SourceTables(spark, location).city_lines))
-    star = open_star(spark, location)
-    return climate.growth_and_temperature(star.states, build_states(cities), star.temperature)
+        lines = CITY_CSV.split_lines(SourceTables(spark, location).city_lines)
+        later = CITY_CSV.typed(lines.where("complete"))
+    earlier = open_sources(spark, location).cities
+    return climate.growth_and_temperature(earlier, later, open_star(spark, location).temperature)
 
 
 def stay_vs_temperature(spark: SparkSession, location: str) -> DataFrame:
