@@ -1,7 +1,7 @@
 """A minimal SAS7BDAT writer, after the public description of the format (Shotwell, 2013).
 
-The tables hold no SAS files, so the reader has nothing to work on unless some are made. The files are
-64-bit, little-endian and UTF-8, and fill in only the fields that readers use.
+It makes up the files on which the reader is tested. They are 64-bit, little-endian and UTF-8,
+and fill in only the fields that readers use.
 """
 
 import struct

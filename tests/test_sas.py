@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from _checks.sources.sas_writer import encode
+from tests.sas_writer import encode
 from tests.support import rows
 from visitmart import commands
 from visitmart.sources.sas import read_sas
