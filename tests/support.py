@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results with SQL that DuckDB runs."""
 
 import math
+from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 
@@ -140,6 +141,19 @@ def _close(one, other) -> bool:
 
 
 def data_files(folder: str) -> dict[str, int]:
-    """The Parquet files under a local folder, with their modification times."""
-    paths = Path(folder).rglob("part-*.parquet")
-    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
+    """The Parquet files that readers of a local folder see, with their modification times."""
+    found = {path.relative_to(folder): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+    return {str(path): time for path, time in found.items() if not any(part.startswith("_") for part in path.parts)}
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes an action writes to shuffles, in a local session."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before

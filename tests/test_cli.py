@@ -42,13 +42,14 @@ def test_a_warehouse_is_loaded_kept_current_compacted_and_queried(spark, run, ar
     assert open_warehouse(spark, root).fact.partition_by == BY_PERIOD
 
     assert run("summarise", root, "--save", f"{root}-summary") == 0
-    assert run("query", "total_arrivals_by_state_month", root, "--state", "AA", "--save", f"{root}-totals") == 0
+    assert run("query", "total_arrivals_by_state_month", root, "--states", "AA", "--save", f"{root}-totals") == 0
     for saved in ("summary", "totals"):
         assert rows(spark.read.parquet(f"{root}-{saved}"), "arrival_month", "visits") == [(4, 3), (5, 1)]
 
 
-def test_an_append_does_not_open_the_deliveries_that_it_has_loaded(spark, run, area, root):
-    assert run("load", area.root, root, "--only", "us_states") == run("append", area.root, root) == 0
+@pytest.mark.parametrize("first", ["append", "load", "publish"])
+def test_an_append_does_not_open_the_deliveries_that_are_loaded(spark, run, area, root, first):
+    assert run("load", area.root, root, "--only", "us_states") == run(first, area.root, root) == 0
     # Made up for the test: any attempt to read this file fails.
     Path(area.arrivals_path, "entries_2016_04", "unreadable.json.gz").write_text("not gzip")
     land_records(records_of(spark, record("2016-05-01")), area.arrivals_path)
@@ -56,6 +57,34 @@ def test_an_append_does_not_open_the_deliveries_that_it_has_loaded(spark, run, a
     assert values(open_warehouse(spark, root).fact.read(), "arrival_month") == [4, 4, 5]
 
 
+def test_a_merge_of_admissions_does_not_open_the_deliveries_that_it_has_applied(spark, area, root):
+    commands.merge_admissions(spark, area.root, root)
+    # Made up for the test: any attempt to read this file fails.
+    Path(area.arrivals_path, "entries_2016_04", "unreadable.json.gz").write_text("not gzip")
+    land_records(records_of(spark, record("2016-05-01", admnum=102)), area.arrivals_path)
+    assert values(commands.merge_admissions(spark, area.root, root), "admnum") == [100, 101, 102]
+
+
+def test_a_retracted_delivery_stays_out_and_sql_follows_the_releases(spark, run, area, root):
+    land_records(records_of(spark, record("2016-05-01")), area.arrivals_path)
+    assert run("publish", area.root, root) == run("register", root, "mart") == run("compact", root) == 0
+    assert run("retract", area.root, root, "entries_2016_05") == 0
+    assert run("append", area.root, root) == run("reload", area.root, root, "2016", "5") == 0
+    assert values(spark.table("mart.immigration_data"), "arrival_month") == [4, 4, 5]
+    assert run("rollover", area.root, root) == run("register", root, "mart") == 0
+    assert values(spark.table("mart.immigration_data"), "arrival_month") == [4, 4]
+
+    spark.sql("DROP DATABASE mart CASCADE")
+    feed = commands.changes(spark, f"{root}/00000001", root, f"{root}-changes")
+    assert rows(feed, "arrival_month", "change", "copies") == [(5, "delete", 1)]
+
+
+def test_a_stream_works_off_a_backlog_in_batches_of_the_given_size(spark, run, area, root):
+    land_records(records_of(spark, record("2016-05-01"), record("2016-06-01")), area.arrivals_path)
+    assert run("stream", "delivery_gate", area.root, root, "--max-batch-bytes", "1") == 0
+    assert len(list(Path(root, "streams/delivery_gate/progress/commits").glob("[0-9]*"))) >= 3
+
+
 def test_a_load_loses_only_the_census_line_that_is_cut_off(spark, run, area, root):
     # Made up for the test: the first city's line ends inside a quoted field.
     lines = [CITY_CSV.header, '"Cut; o', "Town;Beta;1;1;2;0;BB;White;2", '"A; B";Gamma;1;1;2;0;GG;White;2']
@@ -135,5 +164,5 @@ def test_a_failed_gate_is_the_exit_status_of_the_program(root):
 def test_options_take_the_types_of_their_parameters():
     parse = cli.build_parser().parse_args
     assert parse(["query", "stream_open_stays", "here", "--as-of", "2020-02-29"]).as_of == date(2020, 2, 29)
-    options = parse(["query", "stored_fact_state_lookup", "here", "--state", "12", "--months", "1", "2"])
-    assert (options.state, options.months) == ("12", [1, 2])
+    options = parse(["query", "stored_fact_state_lookup", "here", "--states", "12", "--months", "1", "2"])
+    assert (options.states, options.months) == (["12"], [1, 2])

@@ -3,14 +3,16 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same, city, data_files, reading, record, rows, values, write_tables
 from visitmart.operators.dimensions import Scope
 from visitmart.plans import monthly, publishing, queries
 from visitmart.plans.gates import GateError, integrity_report, require_integrity, require_rows
 from visitmart.sources.inputs import SourceTables
+from visitmart.sources.tables import Table
 from visitmart.sources.versions import Versions
-from visitmart.sources.warehouse import Warehouse, open_warehouse
+from visitmart.sources.warehouse import FactTable, Warehouse, open_warehouse
 
 
 @pytest.fixture
@@ -111,6 +113,20 @@ def test_a_restart_skips_finished_steps_and_replaces_a_partial_fact(sources, war
     ]
 
 
+def test_a_restart_recovers_from_a_write_whose_tasks_failed(sources, warehouse, monkeypatch):
+    def fail_in_may(fact, visits, mode):
+        age = F.when(F.col("arrival_month") == 5, F.raise_error(F.lit("made-up loss of a disk"))).otherwise(F.col("age"))
+        Table.save(fact, visits.withColumn("age", age), mode)
+
+    steps, journal = monthly.load_steps(sources, warehouse), monthly.journal_of(warehouse, "april")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up loss of a disk"):
+        patch.setattr(FactTable, "save", fail_in_may)
+        monthly.resume_load(steps, journal, retries=0)
+    monthly.resume_load(steps, journal)
+    assert values(warehouse.fact.read(), "arrival_month") == [4, 4, 5]
+    assert values(journal.read(), "finished_in_attempt") == [1, 1, 2, 2, 2]
+
+
 def test_readers_see_the_last_release_that_passed(spark, sources, root):
     releases, no_readings = Versions(spark, root), Scope(temperature_year=1700)
     assert not publishing.build_and_publish(sources, releases, no_readings)

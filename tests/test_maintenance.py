@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, city, data_files, reading, record, records_of, rows, table, two_states, values
 from visitmart.operators.visits import build_visits, eligible_records
-from visitmart.plans import compaction, exports, incremental, merges
+from visitmart.plans import compaction, exports, incremental, merges, monthly, revisions
 from visitmart.plans.admissions import AdmissionsTable
 from visitmart.plans.fact import MAX_LISTED_PERIODS, append_unseen, lookup, reload_month, replace_fact
-from visitmart.plans.gates import GateError
+from visitmart.plans.gates import GateError, require_integrity
 from visitmart.plans.star import open_star
+from visitmart.sources import files
 from visitmart.sources.versions import Versions
 from visitmart.sources.warehouse import BY_PERIOD, BY_STATE, FactTable, Warehouse, open_warehouse
 
@@ -88,12 +89,60 @@ def test_a_reload_changes_only_its_own_month_and_can_be_repeated(warehouse):
         assert len(set(values(stored, "person_id"))) == 4
 
 
-def test_a_reload_that_would_empty_a_folder_changes_nothing(warehouse):
-    replace_fact(warehouse.fact, visits(warehouse, record()))
-    before = data_files(warehouse.fact.path)
-    with pytest.raises(GateError, match="would leave no visits"):
-        reload_month(warehouse.fact, visits(warehouse, record("2016-05-01")), 2016, 4)
-    assert data_files(warehouse.fact.path) == before
+@pytest.mark.parametrize("corrected", [[], [record(i94addr="BB")]])
+def test_a_reload_empties_the_folders_that_lose_all_visits_and_reads_its_sources_once(spark, warehouse, corrected):
+    replace_fact(warehouse.fact, visits(warehouse, record(), record("2016-05-01")))
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda age: reads.add(1) or age, "double")
+    reload_month(warehouse.fact, visits(warehouse, *corrected).withColumn("age", counted("age")), 2016, 4)
+    assert rows(warehouse.fact.read(), "state", "arrival_month") == [("AA", 5), ("BB", 4)][: 1 + len(corrected)]
+    assert reads.value == len(corrected) == len(warehouse.fact.partitions()) - 1
+
+
+@pytest.mark.parametrize("moves", [0, 1])
+def test_the_next_job_finishes_a_reload_that_died_while_swapping_folders(warehouse, monkeypatch, moves):
+    replace_fact(warehouse.fact, visits(warehouse, record(i94bir=1), record("2015-04-01", i94bir=2)))
+    allowed = [files.move] * moves
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "move", lambda *paths: allowed.pop()(*paths))
+        reload_month(warehouse.fact, visits(warehouse, record(i94bir=3)), 2016, 4)
+    append(warehouse, record("2016-05-01", i94bir=4))
+    assert values(warehouse.fact.read(), "age") == [2, 3, 4] and len(set(values(warehouse.fact.read(), "person_id"))) == 3
+
+
+def test_a_retraction_keeps_the_visits_that_another_delivery_still_holds(spark, warehouse):
+    held = {"a": [record("2016-03-01"), record(gender=None)], "b": [record(gender=None), record("2016-05-01", stay=None)]}
+    records = records_of(spark, *(each | {"source_file": name} for name in held for each in held[name]))
+    replace_fact(warehouse.fact, build_visits(records, warehouse.states.read()))
+    stored, old_files = rows(warehouse.fact.read()), data_files(warehouse.fact.path)
+    for delivery in ("b", "b", "unknown"):
+        revisions.retract_delivery(records, warehouse, delivery)
+        assert rows(warehouse.fact.read()) == stored[:2] and data_files(warehouse.fact.path).items() < old_files.items()
+    revisions.retract_delivery(records, warehouse, "a")
+    assert warehouse.fact.read().isEmpty()
+
+
+def test_a_rollover_touches_only_the_states_that_come_or_go(spark, root):
+    warehouse = Warehouse(spark, root)
+    records = records_of(spark, *(record(i94addr=code) for code in ("AA", "BB", "CC")))
+    monthly.load_states(table(spark, "city_demographics", [city(), city("Beta", "BB"), city("Beta", "B2")]), warehouse)
+    monthly.load_temperature(table(spark, "state_temperatures", [reading(state_name="Beta")] * 2), warehouse)
+    monthly.load_fact(records, warehouse)
+    kept_files = data_files(f"{warehouse.fact.path}/state=AA")
+
+    census = table(spark, "city_demographics", [city(), city("Beta", "CC")])
+    assert rows(revisions.roll_over(census, records, warehouse)) == [
+        ("AA", "kept", 1, 1, 0, 0),
+        ("B2", "removed", 0, 0, 2, 0),
+        ("BB", "removed", 1, 0, 2, 0),
+        ("CC", "added", 0, 1, 0, 2),
+    ]
+    stored = [rows(each.read()) for each in warehouse.tables]
+    assert values(revisions.roll_over(census, records, warehouse), "change") == ["kept"] * 2
+    assert [rows(each.read()) for each in warehouse.tables] == stored
+    assert data_files(f"{warehouse.fact.path}/state=AA") == kept_files
+    assert values(warehouse.fact.read(), "state") == ["AA", "CC"]
+    require_integrity(warehouse)
 
 
 def test_ids_stay_unique_when_writing_tasks_fail_and_run_again(warehouse, tmp_path):
@@ -107,8 +156,8 @@ def test_ids_stay_unique_when_writing_tasks_fail_and_run_again(warehouse, tmp_pa
         return age
 
     class FailingFact(FactTable):
-        def save(self, rows, mode, only_written_folders=False):
-            super().save(rows.withColumn("age", fail_once("age")), mode, only_written_folders)
+        def save(self, rows, mode):
+            super().save(rows.withColumn("age", fail_once("age")), mode)
 
     fact = FailingFact(warehouse.spark, warehouse.fact.path, partition_by=warehouse.fact.partition_by)
     records = (record(f"2016-0{month}-01", i94bir=age) for month in (1, 2, 3) for age in range(80))
@@ -120,8 +169,8 @@ def test_ids_stay_unique_when_writing_tasks_fail_and_run_again(warehouse, tmp_pa
 def test_a_lookup_returns_its_state_and_months_of_any_year(warehouse):
     stored = visits(warehouse, record(), record("2014-04-01"), record("2016-05-01"), record(i94addr="BB"))
     replace_fact(warehouse.fact, stored)
-    assert values(lookup(warehouse.fact, "AA", [4, 6]), "arrival_date") == [date(2014, 4, 1), date(2016, 4, 30)]
-    assert lookup(warehouse.fact, "ZZ", [4]).isEmpty()
+    assert values(lookup(warehouse.fact, ["AA"], [4, 6]), "arrival_date") == [date(2014, 4, 1), date(2016, 4, 30)]
+    assert lookup(warehouse.fact, ["ZZ"], [4]).isEmpty()
 
 
 def test_compaction_keeps_rows_and_old_files_and_splits_a_large_partition(spark, warehouse):
@@ -179,13 +228,18 @@ def test_the_latest_record_of_an_admission_wins_whole_in_any_order_of_loads(spar
     assert values(admissions.set_aside.read(), "cicid") == [10]
 
 
-def test_a_small_load_rewrites_few_admissions_despite_a_placeholder_number(spark, root):
+@pytest.mark.parametrize("first_load", [1, 799])
+def test_a_small_load_writes_only_its_own_admissions_whatever_came_first(spark, root, first_load):
     admissions = AdmissionsTable(spark, root)
-    numbers = [*range(400), *[10**12] * 400]
-    admissions.apply(records_of(spark, *(record(cicid=cicid, admnum=number) for cicid, number in enumerate(numbers))))
-    admissions.apply(records_of(spark, record(admnum=399, source_file="later")))
+    history = [record(cicid=cicid, admnum=number) for cicid, number in enumerate([*range(400), *[10**12] * 400])]
+    for records in (history[:first_load], history[first_load:]):
+        admissions.apply(records_of(spark, *records))
+    old_files = data_files(admissions.current.root)
+
+    admissions.apply(records_of(spark, *(record(admnum=number, source_file="later") for number in range(0, 400, 40))))
     assert admissions.current.read().count() == 401
-    assert spark.read.parquet(admissions.current.current()).count() < 150
+    written = [f"{admissions.current.root}/{name}" for name in data_files(admissions.current.root).keys() - old_files]
+    assert spark.read.parquet(*written).count() == 10
 
 
 def test_a_census_merge_reports_each_change_and_deletes_nothing(spark, root):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, city, reading, record, records_of, rows, table, temperature_of, values, visits_of
-from visitmart.operators.changes import add_counts, unseen
+from visitmart.operators import changes
+from visitmart.operators.changes import add_counts, narrowed, unseen
 from visitmart.operators.deliveries import split_into_loads
 from visitmart.operators.dimensions import Scope, build_states, with_temperature
 from visitmart.operators.joins import attach_list, keep_members, rows_if_few
@@ -95,3 +96,12 @@ def test_changes_treat_null_keys_as_equal(spark):
 def test_loads_are_consecutive_runs_of_whole_deliveries(spark, names, expected):
     records = records_of(spark, *(record(source_file=name) for name in names))
     assert ["".join(values(load, "source_file")) for load in split_into_loads(records, 3)] == expected
+
+
+@pytest.mark.parametrize(("max_places", "max_keys", "expected"), [(9, 9, "ac"), (1, 9, "ac"), (9, 1, "abc"), (1, 1, "abc")])
+def test_narrowing_keeps_every_match_whatever_is_too_large_to_list(spark, monkeypatch, max_places, max_keys, expected):
+    monkeypatch.setattr(changes, "MAX_LISTED_PLACES", max_places)
+    monkeypatch.setattr(changes, "MAX_BROADCAST_KEYS", max_keys)
+    stored = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, "d")], "day int, name string")
+    batch = spark.createDataFrame([(1, "a"), (None, "c")], stored.schema)
+    assert values(narrowed(stored, batch, ["day", "name"], ["day"]), "name") == list(expected)

@@ -23,6 +23,7 @@ def test_query_equals_its_statement(spark, any_tables, empty_tables, name):
         ("load_arrivals_fact", "stream_fact_load"),
         ("fact_incremental_append", "published_visits"),
         ("fact_month_reload", "visits_after_month_reload"),
+        ("fact_retract_delivery", "visits_after_retraction"),
     ],
 )
 def test_stored_fact_holds_the_stated_visits_under_unique_ids(spark, any_tables, name, statement):
@@ -32,6 +33,11 @@ def test_stored_fact_holds_the_stated_visits_under_unique_ids(spark, any_tables,
     assert None not in ids and len(set(ids)) == len(ids)
 
 
+def test_the_states_dimension_comes_sorted_by_state(spark, given_tables):
+    names = [row.state for row in QUERIES["load_states_dimension"](spark, given_tables).collect()]
+    assert len(names) > 10 and names == sorted(names, key=lambda name: (name is not None, name))
+
+
 def test_compaction_keeps_the_stated_totals_in_one_file_per_partition(spark, any_tables):
     report, expected = QUERIES["fact_compact_files"](spark, any_tables), stated("partition_totals", any_tables)
     assert_same(report.select(*expected.column_names), expected)

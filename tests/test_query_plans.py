@@ -62,12 +62,20 @@ def test_the_temperature_year_reaches_the_scan_as_a_range(spark, awkward_tables,
 
 
 def test_one_state_is_read_from_its_own_folders(spark, stored_star, plan_of):
-    found = lookup(open_warehouse(spark, stored_star).fact, "%/", [1, 12])
+    found = lookup(open_warehouse(spark, stored_star).fact, ["%/"], [1, 12])
     assert len(found.inputFiles()) == 2 and set(rows(found, "state", "arrival_month")) == {("%/", 1), ("%/", 12)}
-    plan = plan_of(reports.avg_age_by_state_month(spark, stored_star, state="NA"))
+    plan = plan_of(reports.avg_age_by_state_month(spark, stored_star, states=["NA"]))
     assert re.search(r"PartitionFilters: .*state.*NA", plan) and "ReadSchema: struct<age:double>" in plan
 
 
+def test_several_states_are_read_from_their_own_folders(spark, stored_star, plan_of):
+    fact, states = open_warehouse(spark, stored_star).fact, ["NA", "12", "NA", "ZZ"]
+    assert {name.split("/")[-3] for name in lookup(fact, states).inputFiles()} == {"state=NA", "state=12"}
+    assert lookup(fact, []).isEmpty()
+    totals = reports.total_arrivals_by_state_month(spark, stored_star, states)
+    assert re.search(r"PartitionFilters: .*state.*12,NA,ZZ", plan_of(totals)) and set(values(totals, "state")) == {"12", "NA"}
+
+
 def test_a_json_line_is_parsed_once_however_it_is_filtered(spark, awkward_tables, plan_of):
     records = json_lines.fact_records(SourceTables(spark, awkward_tables).arrival_lines)
     assert plan_of(records.where("i94mode = 1 AND gender = 'F'")).count("from_json") == 1

@@ -8,13 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
 
 from tests.support import assert_same, numbered, record, records_of, rows, stated, table, values
-from visitmart.sources import ingest, json_lines, landing, queries
+from visitmart.sources import files, ingest, json_lines, landing, queries, versions
 from visitmart.sources.delimited import CITY_CSV, PORT_CSV, TEMPERATURE_CSV
 from visitmart.sources.inputs import LandingArea, SourceTables, read_source
 from visitmart.sources.sas import read_sas
 from visitmart.sources.schemas import LONG, TEXT, schema_of
 from visitmart.sources.tables import Table
-from visitmart.sources.versions import BucketedTable, SnapshotTable
+from visitmart.sources.versions import LogTable, SnapshotTable
 
 JSON_VERDICTS = {
     '{"i94yr":2016,"gender":"F"}': "ok",
@@ -159,10 +159,22 @@ def test_readers_never_see_a_version_that_was_not_committed(spark, root):
     assert snapshots.committed() == [1, 3] and snapshots.superseded() == [snapshots.folder(1)]
 
 
-def test_a_bucketed_version_replaces_only_its_own_buckets(spark, root):
-    stored = BucketedTable(spark, root, schema_of(id=LONG))
-    stored.replace_buckets([0, 1, 2], spark.createDataFrame([(0, 0), (10, 1), (20, 2)], "id long, bucket long"))
-    stored.replace_buckets([1, 2], spark.createDataFrame([(11, 1)], "id long, bucket long"))
-    assert values(stored.read(), "id") == [0, 11]
-    assert values(stored.read([1]), "id") == [11]
-    assert stored.superseded() == []
+def test_a_version_whose_commit_failed_half_way_is_not_current(spark, root, monkeypatch):
+    snapshots = SnapshotTable(spark, root, schema_of(id=LONG))
+    snapshots.write(spark.range(1))
+    monkeypatch.setattr(files, "write_marker", lambda *_: None)
+    snapshots.write(spark.range(2))
+    assert values(snapshots.read(), "id") == [0]
+
+
+def test_a_long_log_is_read_from_few_folders_without_listing_its_history(spark, root, monkeypatch):
+    monkeypatch.setattr(versions, "RUNS_PER_FOLD", 3)
+    log = LogTable(spark, root, schema_of(id=LONG))
+    log.write(spark.range(1))
+    monkeypatch.setattr(LogTable, "committed", None)
+    for number in [*range(1, 13), 12]:
+        assert values(log.write(spark.range(number, number + 1), number), "id") == [number]
+
+    assert values(log.read(), "id") == list(range(13)) and values(log.entries(before=8), "id") == list(range(8))
+    folders = {str(Path(name.removeprefix("file://")).parent) for name in log.read().inputFiles()}
+    assert len(folders) == 3 and folders == set(map(str, Path(root).glob("versions=*"))) - set(log.superseded())

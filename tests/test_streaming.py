@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import assert_same, record, records_of, rows, stated, two_states, values
+from tests.support import assert_same, record, records_of, rows, shuffled_bytes, stated, two_states, values
 from visitmart.plans.star import open_star
 from visitmart.sources.inputs import SourceTables
 from visitmart.sources.schemas import ARRIVAL_RECORDS
@@ -66,6 +67,45 @@ def test_other_batches_that_each_run_twice_give_the_stated_result(spark, awkward
     assert_same(result.drop("person_id"), stated(name, awkward_tables))
 
 
+@pytest.mark.parametrize("name", ["stream_delivery_gate", "stream_monthly_totals"])
+def test_a_single_delivery_is_cut_into_three_batches(spark, awkward_tables, root, name):
+    sources = SourceTables(spark, awkward_tables)
+    job = JOBS[name](spark, root, open_star(spark, awkward_tables).states)
+    crashed, expected = crash_after_every_batch(job), stated(name, awkward_tables)
+    if isinstance(job, DeliveryGate):
+        result = backfill_lines(job, sources.arrival_lines.withColumn("folder", F.lit("only")))
+        assert all(values(result, count) == [sum(values(expected, count))] for count in ("line_count", "bad_lines"))
+    else:
+        assert_same(backfill_records(job, sources.records.withColumn("source_file", F.lit("only"))), expected)
+    assert crashed == [0, 1, 2]
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_delivery_gate", "stream_daily_close"}))
+def test_one_record_shuffles_as_little_against_a_large_store_as_against_a_small_one(spark, root, name):
+    def prepared(job, first, count):
+        varied = {"cicid": F.col("id"), "admnum": F.col("id"), "i94bir": F.col("id") / 7}
+        template = records_of(spark, record(stay=None))
+        records = template.withColumn("id", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(first + count - 1))))
+        records = records.withColumns(varied)
+        lines = records.select(F.lit("april").alias("folder"), F.to_json(F.struct("*")).alias("line_text"))
+        return job.prepare(lines if isinstance(job, FactLoad) else records)
+
+    def cost(stored):
+        job = JOBS[name](spark, f"{root}/{stored}", two_states(spark))
+        job.apply_batch(prepared(job, 1, stored), 0)
+        batch = prepared(job, 0, 1)
+        return shuffled_bytes(spark, lambda: job.apply_batch(batch, 1))
+
+    assert 0 < cost(20_000) <= 2 * cost(10)
+
+
+def test_the_matches_of_a_placeholder_number_are_found_by_many_tasks(spark, root):
+    job, days = DepartureMatch(spark, root), [f"2016-04-{day:02d}" for day in range(1, 31)]
+    filings = job.prepare(records_of(spark, *(record(day, stay) for day in days for stay in (None, 3))))
+    per_task = values(job.match(filings).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 30 * 31 // 2 and max(per_task) < sum(per_task) / 2
+
+
 def test_a_late_record_updates_its_own_month_and_a_resent_visit_counts_once(spark, root):
     job = MonthlyTotals(spark, root, two_states(spark))
     deliver(job, record("2014-01-05", i94bir=20), record())

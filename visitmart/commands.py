@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.operators.dimensions import DEFAULT_SCOPE, Scope
 from visitmart.operators.visits import build_visits
-from visitmart.plans import compaction, fact, gates, incremental, merges, monthly, publishing
+from visitmart.plans import compaction, fact, gates, incremental, merges, monthly, publishing, revisions
 from visitmart.plans.admissions import AdmissionsTable
+from visitmart.plans.change_feed import export_changes
+from visitmart.plans.named_tables import register_star
 from visitmart.sources import json_lines
 from visitmart.sources.inputs import LandingArea, open_sources
 from visitmart.sources.landing import land_records
@@ -85,14 +87,40 @@ def check(spark: SparkSession, warehouse: str, thorough: bool = False) -> None:
 def append(spark: SparkSession, sources: str, warehouse: str) -> None:
     """Add the unseen visits of the deliveries that have not been appended yet."""
     found, target = open_sources(spark, sources), open_warehouse(spark, warehouse, BY_PERIOD)
-    incremental.append_deliveries(found.fact_records, target, found.deliveries)
+    # Listed first, so that a delivery which lands meanwhile cannot count as loaded without having been read.
+    deliveries = found.deliveries
+    incremental.append_deliveries(found.fact_records, target, deliveries)
 
 
 def reload(spark: SparkSession, sources: str, warehouse: str, year: int, month: int) -> None:
     """Replace one reporting month of the fact by what the sources hold for it now."""
     target = open_warehouse(spark, warehouse, BY_PERIOD)
-    visits = build_visits(open_sources(spark, sources).fact_records, target.states.read())
-    fact.reload_month(target.fact, visits, year, month)
+    records = incremental.without_withdrawn(open_sources(spark, sources).fact_records, target.fact)
+    fact.reload_month(target.fact, build_visits(records, target.states.read()), year, month)
+
+
+def retract(spark: SparkSession, sources: str, warehouse: str, delivery: str) -> None:
+    """Back a withdrawn delivery out of the fact, keeping every visit that another delivery holds too.
+
+    Leave the delivery in the sources until this has run, and take it out before the next full load.
+    """
+    revisions.retract_delivery(open_sources(spark, sources).fact_records, open_warehouse(spark, warehouse), delivery)
+
+
+def rollover(spark: SparkSession, sources: str, warehouse: str, race: str = DEFAULT_SCOPE.race) -> DataFrame:
+    """Move the star to the census that the sources hold now, adding and removing the visits of whole states."""
+    found = open_sources(spark, sources)
+    return revisions.roll_over(found.cities, found.fact_records, open_warehouse(spark, warehouse), Scope(race))
+
+
+def changes(spark: SparkSession, old_warehouse: str, new_warehouse: str, output: str) -> DataFrame:
+    """Export the rows that a copy of one warehouse's fact must insert and delete to equal another's."""
+    return export_changes(open_warehouse(spark, old_warehouse).fact, open_warehouse(spark, new_warehouse).fact, output)
+
+
+def register(spark: SparkSession, warehouse: str, database: str) -> None:
+    """Name the three tables in Spark's catalog for SQL, or bring their lists of partitions up to date."""
+    register_star(open_warehouse(spark, warehouse), database)
 
 
 def compact(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -108,9 +136,10 @@ def summarise(spark: SparkSession, warehouse: str, rebuild: bool = False) -> Dat
 
 
 def merge_admissions(spark: SparkSession, sources: str, warehouse: str) -> DataFrame:
-    """Apply arrival records to the table that holds the current record of each admission."""
-    table = AdmissionsTable(spark, warehouse)
-    table.apply(open_sources(spark, sources).records)
+    """Apply the new deliveries to the table that holds the current record of each admission."""
+    table, found = AdmissionsTable(spark, warehouse), open_sources(spark, sources)
+    deliveries = found.deliveries
+    table.apply_deliveries(found.records, deliveries)
     return table.current.read()
 
 
@@ -129,8 +158,18 @@ def merge_temperatures(spark: SparkSession, sources: str, warehouse: str) -> Dat
     return table.read()
 
 
-def stream(spark: SparkSession, job: StreamName, landing: str, warehouse: str, every: str | None = None) -> DataFrame:
-    """Run a streaming job over what has landed since it last ran, or keep it running every '5 minutes'."""
+def stream(
+    spark: SparkSession,
+    job: StreamName,
+    landing: str,
+    warehouse: str,
+    every: str | None = None,
+    max_batch_bytes: int = 16 << 30,
+) -> DataFrame:
+    """Run a streaming job over what has landed since it last ran, or keep it running every '5 minutes'.
+
+    A large backlog is worked off in batches of whole files, up to the given size each.
+    """
     target, root = open_warehouse(spark, warehouse, BY_PERIOD), f"{warehouse}/streams/{job}"
     over_lines = {
         "fact": lambda: FactLoad(spark, root, target.states.read(), target.fact),
@@ -144,7 +183,8 @@ def stream(spark: SparkSession, job: StreamName, landing: str, warehouse: str, e
         "departure_match": lambda: DepartureMatch(spark, root),
     }
     chosen = (over_lines | over_records)[job]()
-    lines = json_lines.stream_lines(spark, LandingArea(spark, landing).arrivals_path)
+    arrivals = LandingArea(spark, landing).arrivals_path
+    lines = json_lines.stream_lines(spark, arrivals, maxBytesPerTrigger=str(max_batch_bytes))
     rows = lines if job in over_lines else json_lines.arrival_records(lines)
     if every:
         chosen.start(rows, processingTime=every).awaitTermination()
@@ -160,6 +200,10 @@ COMMANDS = (
     check,
     append,
     reload,
+    retract,
+    rollover,
+    changes,
+    register,
     compact,
     summarise,
     merge_admissions,

@@ -1,7 +1,7 @@
 """Keys and key comparisons."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -22,6 +22,14 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def among(name: str, values: Collection) -> Column:
+    """Whether a column has one of the values, of which null may be one."""
+    if isinstance(values, str):
+        raise TypeError(f"expected a collection of values for {name}, not the text {values!r}")
+    listed = F.col(name).isin(sorted(set(values) - {None}))
+    return listed | F.col(name).isNull() if None in values else listed
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of any number of conditions."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -1,10 +1,43 @@
-"""Combining new rows with stored ones. Each is a union and one aggregation, so no key can skew a join."""
+"""Combining new rows with stored ones, by a union and one aggregation, so that no key can skew a join."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitmart.functions.keys import all_of, among
+from visitmart.operators.joins import broadcast_if_small, rows_if_few
+
+MAX_LISTED_PLACES = 2_000
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def narrowed_to_places(stored: DataFrame, rows: DataFrame, located_by: Sequence[str]) -> DataFrame:
+    """The stored rows that lie where any of ``rows`` would, and perhaps those of some more places. Nulls are equal.
+
+    ``located_by`` are columns by which the stored files are partitioned or sorted. Their values become filters that
+    reach the scan, or a semi join if they are too many to list.
+    """
+    places = rows.select(*located_by).distinct()
+    listed = rows_if_few(places, MAX_LISTED_PLACES)
+    if listed is not None:
+        return stored.where(all_of(among(name, {place[name] for place in listed}) for name in located_by))
+    hashes = broadcast_if_small(places.select(F.xxhash64(*located_by).alias("place_hash")))
+    return stored.join(hashes, F.xxhash64(*located_by) == F.col("place_hash"), "left_semi")
+
+
+def narrowed(stored: DataFrame, rows: DataFrame, keys: Sequence[str], located_by: Sequence[str]) -> DataFrame:
+    """The stored rows that may agree in ``keys`` with any of ``rows``, chosen before any shuffle.
+
+    After ``narrowed_to_places``, the hashes of the keys are broadcast, eight bytes each. Only a batch too large for
+    that has all stored rows of its places compared with it.
+    """
+    nearby = narrowed_to_places(stored, rows, located_by)
+    if rows.count() > MAX_BROADCAST_KEYS:
+        return nearby
+    hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("key_hash")))
+    return nearby.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+
 
 def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of ``rows`` that ``seen`` lacks, with the least value of any other column.

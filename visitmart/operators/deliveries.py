@@ -1,14 +1,16 @@
 """Cutting a backlog of deliveries into consecutive loads."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def load_conditions(records: DataFrame, loads: int = 3) -> list[Column]:
-    """One filter per load, each for a run of whole deliveries, in the order of ``source_file``.
+def delivery_ranges(records: DataFrame, loads: int = 3) -> list[Column]:
+    """At most ``loads`` filters, each for a run of whole deliveries, in the order of ``source_file``.
 
-    Every record passes exactly one. With fewer deliveries than loads, the last loads are empty. Each
-    filter is a range of names, so a scan skips the files and row groups of the other loads.
+    Every record passes exactly one. Each filter is a range of names, so a scan skips the files and row
+    groups of the other loads.
     """
     name = F.col("source_file")
     ranges = (
@@ -19,9 +21,19 @@ def load_conditions(records: DataFrame, loads: int = 3) -> list[Column]:
         .agg(F.min(name), F.max(name))
         .take(loads)
     )
-    return [name.between(first, last) for _, first, last in sorted(ranges)] + [F.lit(False)] * (loads - len(ranges))
+    return [name.between(first, last) for _, first, last in sorted(ranges)]
+
+
+def number_ranges(rows: DataFrame, column: str, loads: int = 3) -> list[Column]:
+    """Ascending filters with about equally many of the numbers in ``column``. Every row passes exactly one."""
+    number = F.coalesce(column, F.lit(0))
+    shares = [load / loads for load in range(1, loads + 1)]
+    (cuts,) = rows.select(number.alias("number")).distinct().agg(F.percentile_approx("number", shares)).first()
+    reached = [F.lit(False), *(number <= cut for cut in (cuts or [])[:-1]), F.lit(True)]
+    return [~earlier & own for earlier, own in pairwise(reached)]
 
 
 def split_into_loads(records: DataFrame, loads: int = 3) -> list[DataFrame]:
-    """The records of each of ``loads`` consecutive runs of whole deliveries."""
-    return [records.where(condition) for condition in load_conditions(records, loads)]
+    """The records of each of ``loads`` runs of whole deliveries. With fewer deliveries, the last loads are empty."""
+    ranges = delivery_ranges(records, loads)
+    return [records.where(within) for within in ranges + [F.lit(False)] * (loads - len(ranges))]

@@ -1,15 +1,15 @@
 """One current record per admission, kept up to date as follow-ups add departures and correct filings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.functions.dates import sas_date
 from visitmart.operators.changes import unseen
 from visitmart.operators.joins import keep_members
-from visitmart.sources import files
-from visitmart.sources.schemas import ARRIVAL_RECORDS, DATE, INT, LONG, TEXT, schema_of
+from visitmart.session import cached, checkpointed
+from visitmart.sources.schemas import ARRIVAL_RECORDS, DATE, DELIVERIES, INT, LONG, TEXT, schema_of
 from visitmart.sources.tables import Table
-from visitmart.sources.versions import BucketedTable
+from visitmart.sources.versions import LogTable
 
 ADMISSIONS = schema_of(
     admnum=LONG,
@@ -21,34 +21,10 @@ ADMISSIONS = schema_of(
     departure_date=DATE,
     first_file=TEXT,
 )
-MAX_BUCKETS = 1024
-BUCKETS_IN_FIRST_LOAD = 4
 # The first two columns order an admission's records and determine the rest.
 _RECORD = ["source_file", "cicid", "state", "visa_code", "arrival_date", "departure_date"]
 
 
-def admission_buckets(records: DataFrame, root: str) -> tuple[Column, list[int]]:
-    """The bucket of a row's ``admnum`` in the tables under ``root``, and the buckets that ``records`` touch.
-
-    A run of consecutive numbers shares a bucket. Numbers are given out in rising order, so a load
-    touches a few buckets and not the whole table. The first load sets the length of a run, from the
-    spread of its own numbers, and leaves it under ``root`` for the later ones. If numbers are scattered
-    instead, results are the same and every load touches all buckets.
-    """
-    spark, numbers = records.sparkSession, records.select("admnum").dropna()
-    chosen = files.visible_names(spark, f"{root}/run_length")
-    if chosen:
-        run_length = int(chosen[0])
-    else:
-        (quartiles,) = numbers.distinct().agg(F.percentile_approx("admnum", [0.25, 0.75], 100)).first()
-        if quartiles is None:
-            return F.lit(0), []
-        run_length = max(1, 2 * (quartiles[1] - quartiles[0]) // BUCKETS_IN_FIRST_LOAD)
-        files.write_marker(spark, f"{root}/run_length/{run_length}")
-    bucket = F.pmod(F.floor(F.col("admnum") / run_length), F.lit(MAX_BUCKETS))
-    return bucket, [number for (number,) in numbers.select(bucket).distinct().take(MAX_BUCKETS)]
-
-
 def current_records(versions: DataFrame) -> DataFrame:
     """Reduce rows in the form of ``ADMISSIONS`` to the latest of each admission. It wins whole, nulls too.
 
@@ -63,12 +39,24 @@ def current_records(versions: DataFrame) -> DataFrame:
 
 
 class AdmissionsTable:
-    """The ``current`` record of each admission, and the records ``set_aside`` for having no number."""
+    """The ``current`` record of each admission, and the records ``set_aside`` for having no number.
+
+    A load stores only its own latest records, however large the table is. Readers resolve them against earlier ones.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root
-        self.current = BucketedTable(spark, f"{root}/admissions", ADMISSIONS)
+        self.current = LogTable(spark, f"{root}/admissions", ADMISSIONS, sort_by=("admnum",), combine=current_records)
         self.set_aside = Table(spark, f"{root}/without_admission_number.parquet", ARRIVAL_RECORDS)
+        self.applied = Table(spark, f"{root}/admissions/_applied_files.parquet", DELIVERIES)
+
+    def apply_deliveries(self, records: DataFrame, deliveries: DataFrame) -> None:
+        """Apply those of the named ``deliveries`` that are new. They are parsed once, and the others not opened."""
+        pending = checkpointed(unseen(deliveries, self.applied.read_or_empty(), ["source_file"]))
+        if pending.isEmpty():
+            return
+        with cached(keep_members(records, pending)) as new_records:
+            self.apply(new_records)
+        self.applied.save(pending, "append")
 
     def apply(self, records: DataFrame) -> None:
         """Insert the new admissions of ``records`` and update the known ones."""
@@ -84,10 +72,7 @@ class AdmissionsTable:
             sas_date(F.col("depdate")).alias("departure_date"),
             F.col("source_file").alias("first_file"),
         )
-        bucket, touched = admission_buckets(filed, self.root)
-        if touched:
-            merged = current_records(self.current.read(touched).unionByName(filed))
-            self.current.replace_buckets(touched, merged.withColumn("bucket", bucket))
+        self.current.write(current_records(filed))
 
     def _set_aside(self, records: DataFrame) -> None:
         """Store each record once. Only the stored records of the same deliveries are compared."""

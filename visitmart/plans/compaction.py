@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from visitmart.operators.joins import broadcast_if_small
 from visitmart.plans.fact import in_file_order
 from visitmart.plans.gates import GateError
-from visitmart.plans.incremental import loaded_files, monthly_summary
+from visitmart.plans.incremental import loaded_files, monthly_summary, withdrawn_files
 from visitmart.session import checkpointed
+from visitmart.sources.swaps import finish_swap
 from visitmart.sources.versions import Versions
 from visitmart.sources.warehouse import FactTable, Warehouse, open_warehouse
 
@@ -24,6 +25,8 @@ def compact_warehouse(releases: Versions, rows_per_file: int = ROWS_PER_FILE) ->
     """
     current, number = open_warehouse(releases.spark, releases.root), releases.next_number()
     compacted = Warehouse(releases.spark, releases.folder(number))
+    for table in current.tables:
+        finish_swap(table)
     for old, new in zip(current.dimensions, compacted.dimensions):
         if old.exists():
             new.replace(old.read())
@@ -53,8 +56,9 @@ def compact(fact: FactTable, target: str, rows_per_file: int = ROWS_PER_FILE) ->
         .select(*fact.schema.names)
     )
     compacted.save(in_file_order(fact, by_file), "errorifexists")
-    if loaded_files(fact).exists():
-        loaded_files(compacted).save(loaded_files(fact).read().distinct(), "errorifexists")
+    for ledger in (loaded_files, withdrawn_files):
+        if ledger(fact).exists():
+            ledger(compacted).save(ledger(fact).read().distinct(), "errorifexists")
 
     after = _measure(compacted.read(), fact.partition_by)
     compared = checkpointed(

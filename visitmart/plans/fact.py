@@ -1,22 +1,25 @@
-"""Writing the fact table: whole, one month at a time, or only the visits that are new.
+"""Writing the fact table: whole, one month at a time, or only the visits that come or go.
 
 ``person_id`` numbers the stored visits. A 64-bit hash would collide among billions of them, so each
 writing task numbers its own rows, from above the greatest id in use. That happens after the last
 shuffle, so a task that is run again numbers the same rows from the same range, and ids stay unique.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.functions.keys import all_of, any_of
-from visitmart.operators.changes import unseen
+from visitmart.functions.keys import all_of
+from visitmart.operators.changes import narrowed, unseen
 from visitmart.operators.joins import rows_if_few
 from visitmart.operators.visits import PERIOD, VISIT_KEY, VISIT_KEY_BY_DAY, decode
-from visitmart.plans.gates import GateError
-from visitmart.session import default_settings
+from visitmart.session import cached, default_settings
+from visitmart.sources import files
 from visitmart.sources.schemas import FACT
+from visitmart.sources.swaps import finish_swap, swap_folders
+from visitmart.sources.tables import as_partition_value
 from visitmart.sources.warehouse import FactTable
 
 MAX_LISTED_PERIODS = 120
@@ -32,67 +35,84 @@ def replace_fact(fact: FactTable, visits: DataFrame) -> None:
 def append_unseen(fact: FactTable, eligible: DataFrame) -> None:
     """Add the visits among ``eligible`` records that are not stored yet. Stored rows never change.
 
-    Only the stored months that the records belong to are compared. Because the table itself says what
-    is new, the call can be repeated, also after a failure in the middle of the write. If the records
-    have a ``first_file``, each visit is stored with the least one.
+    Only the folders of the records' months are listed, and only their days are compared. Because the table
+    itself says what is new, the call can be repeated, also after a failure in the middle of the write. If the
+    records have a ``first_file``, each visit is stored with the least one.
     """
+    finish_swap(fact)
     filed = eligible.select(*(name for name in [*VISIT_KEY, "first_file"] if name in eligible.columns))
-    stored, first_id = _stored_and_next_id(fact)
-    comparable = stored.where(in_periods_of(filed)) if fact.exists() else stored
-    visits = decode(unseen(filed, comparable, VISIT_KEY_BY_DAY))
-    fact.save(_numbered(fact, visits, first_id), "append")
+    with cached(filed):
+        periods = _periods_of(filed)
+        stored = fact.read_or_empty(**periods)
+        if fact.exists():
+            stored = narrowed(stored, filed, VISIT_KEY, [*PERIOD, "arrival_day"])
+        with _free_ids(fact, periods) as first_id:
+            fact.save(_numbered(fact, decode(unseen(filed, stored, VISIT_KEY_BY_DAY)), first_id), "append")
 
 
 def reload_month(fact: FactTable, visits: DataFrame, year: int, month: int) -> None:
     """Replace one reporting month by its part of ``visits``. All other rows stay, with their ids.
 
     Where a folder holds its month of several years, the other years are carried over. Old folders are
-    swapped for new ones only after every task has finished. A folder that would be left without any
-    row cannot be swapped, so that raises ``GateError`` before anything changes and calls for a full load.
+    swapped for new ones only after every task has finished, and those left without a row go.
     """
-    matches = {name: F.col(name).eqNullSafe(float(value)) for name, value in zip(PERIOD, (year, month))}
-    in_month = all_of(matches.values())
-    in_its_folders = all_of(matches[name] for name in fact.partition_by if name in matches)
+    finish_swap(fact)
+    period = {name: [float(value)] for name, value in zip(PERIOD, (year, month))}
+    in_month = all_of(F.col(name).eqNullSafe(value) for name, (value,) in period.items())
+    folders = fact.partitions(**period).values()
+    rows = visits.where(in_month).unionByName(fact.read_folders(folders).where(~in_month), allowMissingColumns=True)
+    with _free_ids(fact, period) as first_id:
+        swap_folders(fact, folders, _numbered(fact, rows, first_id))
 
-    stored, first_id = _stored_and_next_id(fact)
-    reloaded, carried = visits.where(in_month), stored.where(in_its_folders & ~in_month)
-    old_folders = stored.where(in_month).select(*fact.partition_by)
-    new_folders = reloaded.select(*fact.partition_by).distinct().union(carried.select(*fact.partition_by))
-    emptied = unseen(old_folders, new_folders, fact.partition_by).first()
-    if emptied:
-        raise GateError(f"reloading {year}-{month:02d} would leave no visits for {emptied.asDict()} in {fact.path}")
 
-    rows = reloaded.unionByName(carried, allowMissingColumns=True)
-    fact.save(_numbered(fact, rows, first_id), "overwrite", only_written_folders=True)
+def remove_visits(fact: FactTable, doomed: DataFrame) -> None:
+    """Remove ``doomed``, a selection of the stored rows. Only the folders that lose a row are rewritten."""
+    losing = {tuple(map(as_partition_value, row)) for row in doomed.select(*fact.partition_by).distinct().collect()}
+    if not losing:
+        return
+    listed = fact.partitions(**dict(zip(fact.partition_by, zip(*losing))))
+    folders = [listed[values] for values in losing]
+    # Rising ids compress so well that Spark would take millions of them for a table fit to broadcast.
+    staying = fact.read_folders(folders).join(doomed.select("person_id").hint("merge"), "person_id", "left_anti")
+    swap_folders(fact, folders, in_file_order(fact, fact.gather(staying)))
 
 
-def lookup(fact: FactTable, state: str, months: Collection[int]) -> DataFrame:
-    """The stored visits of one state in some calendar months of any year. Other folders are not read."""
-    return fact.read(state=[state], arrival_month=[float(month) for month in months]).select(*FACT.names)
+def lookup(fact: FactTable, states: Collection[str], months: Collection[int] | None = None) -> DataFrame:
+    """The stored visits of some states, in some calendar months of any year or in all. Other folders are not read."""
+    in_months = {} if months is None else {"arrival_month": [float(month) for month in months]}
+    return fact.read(state=states, **in_months).select(*FACT.names)
 
 
-def in_periods_of(rows: DataFrame) -> Column:
-    """A filter for the reporting months that occur in ``rows``, which lets a scan skip other folders.
+def in_file_order(fact: FactTable, visits: DataFrame) -> DataFrame:
+    """Sort each task's visits by folder and then by date, so that readers of a date range skip row groups."""
+    return visits.sortWithinPartitions(*fact.partition_by, "arrival_day")
 
-    If they are too many to list, it keeps every month.
-    """
+
+def _periods_of(rows: DataFrame) -> dict[str, set]:
+    """The years and the months that occur in ``rows``, as a table's ``read`` wants them; nothing if they are many."""
     periods = rows_if_few(rows.select(*PERIOD).distinct(), MAX_LISTED_PERIODS)
-    if periods is None:
-        return F.lit(True)
-    year, month = (F.col(name) for name in PERIOD)
-    return any_of(year.eqNullSafe(period[0]) & month.eqNullSafe(period[1]) for period in periods)
+    return {} if periods is None else {name: {period[name] for period in periods} for name in PERIOD}
 
 
-def in_file_order(fact: FactTable, visits: DataFrame) -> DataFrame:
-    """Sort each task's visits by folder and then by date, so that readers of a date range skip row groups."""
-    return visits.sortWithinPartitions(*fact.partition_by, "arrival_day")
+@contextmanager
+def _free_ids(fact: FactTable, periods: Mapping[str, Collection]) -> Iterator[int]:
+    """The lowest id from which a block may number the visits that it stores in ``periods``.
 
+    A note in the fact's folder saves opening every file for it. The note is blank while the block runs, so after a
+    failure the files are asked again.
+    """
 
-def _stored_and_next_id(fact: FactTable) -> tuple[DataFrame, int]:
-    with default_settings(fact.spark, _FOOTER_AGGREGATES):
-        stored = fact.read_or_empty()
-        (greatest,) = stored.agg(F.max("person_id")).first()
-    return stored, 0 if greatest is None else greatest + 1
+    def above_stored(**wanted: Collection) -> int:
+        with default_settings(fact.spark, _FOOTER_AGGREGATES):
+            stored = fact.read_folders(fact.partitions(**wanted).values()) if wanted else fact.read_or_empty()
+            (greatest,) = stored.agg(F.max("person_id")).first()
+        return 0 if greatest is None else greatest + 1
+
+    note = f"{fact.path}/_loads/next_id"
+    first_id = int(files.read_note(fact.spark, note) or above_stored())
+    files.write_note(fact.spark, note, "")
+    yield first_id
+    files.write_note(fact.spark, note, str(max(first_id, above_stored(**periods))))
 
 
 def _numbered(fact: FactTable, visits: DataFrame, first_id: int) -> DataFrame:

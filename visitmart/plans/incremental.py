@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.measures import or_zero
-from visitmart.operators.changes import unseen
-from visitmart.operators.joins import keep_members
-from visitmart.operators.visits import STATE_PERIOD, eligible_records, with_whole_numbers
-from visitmart.plans.fact import append_unseen, in_periods_of
+from visitmart.operators.changes import narrowed_to_places, unseen
+from visitmart.operators.joins import broadcast_if_small, keep_members
+from visitmart.operators.visits import PERIOD, STATE_PERIOD, eligible_records, with_whole_numbers
+from visitmart.plans.fact import append_unseen
 from visitmart.session import checkpointed
 from visitmart.sources import files
-from visitmart.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
+from visitmart.sources.schemas import DELIVERIES, DOUBLE, INT, LONG, TEXT, schema_of
 from visitmart.sources.tables import Table
 from visitmart.sources.versions import SnapshotTable
 from visitmart.sources.warehouse import FactTable, Warehouse
@@ -28,11 +28,24 @@ SUMMARY = schema_of(
 
 
 def loaded_files(fact: FactTable) -> Table:
-    """The deliveries that were appended to a fact.
+    """The deliveries that a fact has taken in.
 
     The list lies hidden inside the fact's folder, so a full rebuild resets it together with the rows.
     """
-    return Table(fact.spark, f"{fact.path}/_loads/loaded_files.parquet", schema_of(source_file=TEXT))
+    return Table(fact.spark, f"{fact.path}/_loads/loaded_files.parquet", DELIVERIES)
+
+
+def withdrawn_files(fact: FactTable) -> Table:
+    """The deliveries that were backed out of a fact since its last full rebuild."""
+    return Table(fact.spark, f"{fact.path}/_loads/withdrawn_files.parquet", DELIVERIES)
+
+
+def without_withdrawn(records: DataFrame, fact: FactTable) -> DataFrame:
+    """The records of the deliveries that still count for a fact."""
+    withdrawn = withdrawn_files(fact)
+    if not withdrawn.exists():
+        return records
+    return records.join(broadcast_if_small(withdrawn.read()), "source_file", "left_anti")
 
 
 def append_deliveries(records: DataFrame, warehouse: Warehouse, deliveries: DataFrame | None = None) -> None:
@@ -71,13 +84,12 @@ def refresh_summary(warehouse: Warehouse, rebuild: bool = False) -> None:
     # A full load replaces the fact's folder, and this mark with it.
     mark = f"{warehouse.fact.path}/_loads/summarised"
     same_ids = files.exists(warehouse.spark, mark)
-    if rebuild or last_seen is None or not same_ids:
-        changed = F.lit(True)
-    else:
-        changed = in_periods_of(visits.where(F.col("person_id") > last_seen))
+    whole = rebuild or last_seen is None or not same_ids
+    if not whole:
+        visits = narrowed_to_places(visits, visits.where(F.col("person_id") > last_seen), PERIOD)
 
-    recounted = (
-        with_whole_numbers(visits.where(changed))
+    recounted = checkpointed(
+        with_whole_numbers(visits)
         .groupBy(*STATE_PERIOD)
         .agg(
             F.count("*").alias("visits"),
@@ -89,6 +101,8 @@ def refresh_summary(warehouse: Warehouse, rebuild: bool = False) -> None:
         .withColumn("visits_added", F.col("visits") - or_zero("earlier_visits"))
         .drop("earlier_visits")
     )
-    summary.write(stored.where(~changed).withColumn("visits_added", F.lit(0)).unionByName(recounted))
+    periods = recounted.select(F.struct(*PERIOD).alias("period"))
+    untouched = stored.join(periods, F.struct(*PERIOD) == F.col("period"), "left_anti")
+    summary.write(recounted if whole else untouched.withColumn("visits_added", F.lit(0)).unionByName(recounted))
     if not same_ids:
         files.write_marker(warehouse.spark, mark)

@@ -17,6 +17,7 @@ from visitmart.operators.dimensions import DEFAULT_SCOPE, STATE_MONTH, Scope
 from visitmart.operators.visits import STATE_PERIOD, build_visits
 from visitmart.plans.fact import replace_fact
 from visitmart.plans.gates import require_rows
+from visitmart.plans.incremental import loaded_files
 from visitmart.plans.star import StoredStar
 from visitmart.sources import files
 from visitmart.sources.inputs import Sources
@@ -44,6 +45,14 @@ def load_fact(records: DataFrame, warehouse: Warehouse) -> None:
     replace_fact(warehouse.fact, build_visits(records, warehouse.states.read()))
 
 
+def load_deliveries(sources: Sources, warehouse: Warehouse) -> None:
+    """Replace the stored fact from all deliveries, and list them as loaded so that no append opens them again."""
+    # Listed first, so that a delivery which lands meanwhile is at worst read twice.
+    deliveries = sources.deliveries
+    load_fact(sources.fact_records, warehouse)
+    loaded_files(warehouse.fact).save(deliveries, "errorifexists")
+
+
 @dataclass(frozen=True)
 class Step:
     """One repeatable part of a load, and the tables that it writes or checks."""
@@ -59,7 +68,7 @@ def build_steps(sources: Sources, warehouse: Warehouse, scope: Scope = DEFAULT_S
     return [
         Step(states.name, lambda: load_states(sources.cities, warehouse, scope), [states]),
         Step(temperature.name, lambda: load_temperature(sources.readings, warehouse, scope), [temperature]),
-        Step(fact.name, lambda: load_fact(sources.fact_records, warehouse), [fact]),
+        Step(fact.name, lambda: load_deliveries(sources, warehouse), [fact]),
     ]
 
 

@@ -6,6 +6,7 @@ work through the deliveries in the order in which they came; ``visitmart.command
 steps to a warehouse that exists already.
 """
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from visitmart.operators.deliveries import split_into_loads
 from visitmart.operators.dimensions import DEFAULT_SCOPE, Scope
-from visitmart.operators.visits import build_visits, eligible_records, with_stable_keys
-from visitmart.plans import compaction, exports, fact, gates, incremental, merges, monthly, publishing
+from visitmart.operators.visits import build_visits, eligible_records, with_stable_keys, with_whole_numbers
+from visitmart.plans import compaction, exports, fact, gates, incremental, merges, monthly, publishing, revisions
 from visitmart.plans.admissions import AdmissionsTable
+from visitmart.plans.change_feed import export_changes
+from visitmart.plans.named_tables import partition_report, register_star
 from visitmart.plans.star import open_star
+from visitmart.reports import traffic
 from visitmart.session import scratch_folder
 from visitmart.sources import ingest, landing
 from visitmart.sources.delimited import CITY_CSV, TEMPERATURE_CSV, CsvFormat
@@ -136,6 +140,23 @@ def fact_incremental_append(spark: SparkSession, location: str, loads: int = 3)
     return warehouse.fact.read_published("first_file")
 
 
+def fact_retract_delivery(spark: SparkSession, location: str, delivery: str = "entries_2016_07.sas7bdat") -> DataFrame:
+    """Store the whole fact, then withdraw one delivery. Visits that another delivery holds too stay."""
+    warehouse = _warehouse_with_states(spark, location)
+    records = read_source(spark, location, "arrival_records")
+    monthly.load_fact(records, warehouse)
+    revisions.retract_delivery(records, warehouse, delivery)
+    return warehouse.fact.read_published()
+
+
+def star_survey_rollover(spark: SparkSession, location: str) -> DataFrame:
+    """Store the star of the current census, move it to the next one, and report what each state had and has."""
+    sources, warehouse = SourceTables(spark, location), Warehouse(spark, scratch_folder(spark, "warehouse"))
+    monthly.run_steps(monthly.build_steps(sources, warehouse))
+    cities = _read_as_csv(spark, location, "city_csv_lines", CITY_CSV)
+    return revisions.roll_over(cities, sources.fact_records, warehouse)
+
+
 def monthly_summary_refresh(
     spark: SparkSession, location: str, first_new_file: str = "entries_2016_07"
 ) -> DataFrame:
@@ -186,12 +207,51 @@ def temperature_release_upsert(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stored_fact_state_lookup(
-    spark: SparkSession, location: str, state: str = "QV", months: Collection[int] = (6, 7, 8)
+    spark: SparkSession, location: str, states: Collection[str] = ("QV",), months: Collection[int] = (6, 7, 8)
+) -> DataFrame:
+    """Store the whole fact, then fetch the given states' visits in some months from their folders alone."""
+    warehouse = _warehouse_with_states(spark, location)
+    monthly.load_fact(read_source(spark, location, "arrival_records"), warehouse)
+    return fact.lookup(warehouse.fact, states, months).drop("person_id")
+
+
+def given_states_monthly_totals(
+    spark: SparkSession, location: str, states: Collection[str] = ("QV", "BM", "NA", "12", "QV", "ZZ")
 ) -> DataFrame:
-    """Store the whole fact, then fetch one state's visits in some months from their folders alone."""
+    """Store the whole fact, then count the given states' monthly visits, singly and together, from their folders."""
     warehouse = _warehouse_with_states(spark, location)
     monthly.load_fact(read_source(spark, location, "arrival_records"), warehouse)
-    return fact.lookup(warehouse.fact, state, months).drop("person_id")
+    return traffic.combined_totals(with_whole_numbers(fact.lookup(warehouse.fact, states)))
+
+
+def star_catalog_tables(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Register the star for SQL with half the year loaded, land the rest, and count the rows of every partition.
+
+    Without a ``database``, the tables go into a new one.
+    """
+    warehouse, database = _warehouse_with_states(spark, location), database or f"star_{uuid.uuid4().hex}"
+    monthly.load_temperature(read_source(spark, location, "state_temperatures"), warehouse)
+    records, late = read_source(spark, location, "arrival_records"), F.col("i94mon") > 6
+    monthly.load_fact(records.where(~late), warehouse)
+    register_star(warehouse, database)
+    fact.append_unseen(warehouse.fact, eligible_records(records.where(late), warehouse.states.read()))
+    register_star(warehouse, database)
+    return partition_report(spark, database)
+
+
+def fact_change_feed(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    old_before: str = "entries_2016_07",
+    new_from: str = "entries_2014_07",
+) -> DataFrame:
+    """Build the fact from the deliveries before one name and from those since another, and export what changed."""
+    old, new = (_warehouse_with_states(spark, location, fact_layout=BY_PERIOD) for _ in range(2))
+    records, delivery = read_source(spark, location, "arrival_records"), F.col("source_file")
+    monthly.load_fact(records.where(delivery < old_before), old)
+    monthly.load_fact(records.where(delivery >= new_from), new)
+    return export_changes(old.fact, new.fact, f"{output or scratch_folder(spark, 'export')}/fact_changes.parquet")
 
 
 def star_wide_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -4,9 +4,11 @@ That may be a stored warehouse, a folder of published releases, a landing area o
 tables. Reports that call ``open_sources`` need columns that a warehouse does not keep.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from visitmart.functions.keys import among
 from visitmart.operators.dimensions import DEFAULT_SCOPE
 from visitmart.plans.star import open_star
 from visitmart.reports import climate, daily, sketches, stays, traffic, visitors
@@ -16,14 +18,18 @@ from visitmart.sources.inputs import SourceTables, open_sources
 from visitmart.sources.tables import store
 
 
-def total_arrivals_by_state_month(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
-    """Visits per year and month, for every state or a given one."""
-    return traffic.monthly_totals(_visits_to(spark, location, state))
+def total_arrivals_by_state_month(
+    spark: SparkSession, location: str, states: Collection[str] | None = None
+) -> DataFrame:
+    """Visits per year and month, for every state or the given ones."""
+    return traffic.monthly_totals(_visits_to(spark, location, states))
 
 
-def avg_traffic_by_state_month(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
-    """Mean visits in each calendar month across years, for every state or a given one."""
-    return traffic.average_traffic(_visits_to(spark, location, state))
+def avg_traffic_by_state_month(
+    spark: SparkSession, location: str, states: Collection[str] | None = None
+) -> DataFrame:
+    """Mean visits in each calendar month across years, for every state or the given ones."""
+    return traffic.average_traffic(_visits_to(spark, location, states))
 
 
 def most_visited_states(spark: SparkSession, location: str, top: int = 10) -> DataFrame:
@@ -58,9 +64,11 @@ def arrivals_growth(spark: SparkSession, location: str) -> DataFrame:
     return traffic.growth(open_star(spark, location).visits)
 
 
-def avg_age_by_state_month(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
-    """The mean age of visitors in each calendar month, for every state or a given one."""
-    return visitors.average_age(_visits_to(spark, location, state))
+def avg_age_by_state_month(
+    spark: SparkSession, location: str, states: Collection[str] | None = None
+) -> DataFrame:
+    """The mean age of visitors in each calendar month, for every state or the given ones."""
+    return visitors.average_age(_visits_to(spark, location, states))
 
 
 def visa_mix(spark: SparkSession, location: str) -> DataFrame:
@@ -213,6 +221,6 @@ def approx_frequent_routes(spark: SparkSession, location: str) -> DataFrame:
     return sketches.frequent_routes(open_sources(spark, location).records)
 
 
-def _visits_to(spark: SparkSession, location: str, state: str | None) -> DataFrame:
+def _visits_to(spark: SparkSession, location: str, states: Collection[str] | None) -> DataFrame:
     visits = open_star(spark, location).visits
-    return visits if state is None else visits.where(F.col("state") == state)
+    return visits if states is None else visits.where(among("state", states))

@@ -16,6 +16,11 @@ def monthly_totals(visits: DataFrame) -> DataFrame:
     return count_visits(visits, *STATE_PERIOD)
 
 
+def combined_totals(visits: DataFrame) -> DataFrame:
+    """Visits per state, year and month, beside the ``combined_visits`` of all these states in that month."""
+    return monthly_totals(visits).withColumn("combined_visits", F.sum("visits").over(Window.partitionBy(*PERIOD)))
+
+
 def average_traffic(visits: DataFrame) -> DataFrame:
     """Mean visits per state and calendar month, over the years in which that month had any."""
     return (

@@ -5,7 +5,7 @@ Table data never passes through here; executors read and write it.
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, uri: str) -> str:
+    """A path in full, with its file system."""
+    system, path = _locate(spark, uri)
+    return system.makeQualified(path).toString()
+
+
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if the folder is missing."""
     system, path = _locate(spark, folder)
@@ -58,6 +64,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, target_path = _locate(spark, target)
     if system.exists(target_path):
         raise FileExistsError(f"{target} already exists")
+    system.mkdirs(target_path.getParent())
     if not system.rename(source_path, target_path):
         raise OSError(f"could not move {source} to {target}")
 
@@ -66,17 +73,34 @@ def write_marker(spark: SparkSession, uri: str, text: str = "") -> None:
     """Write a new small file under a hidden name and then rename it, so nobody sees half of it."""
     draft = f"{uri.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     system, path = _locate(spark, draft)
-    stream = system.create(path, False)
-    try:
-        stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
+    with closing(system.create(path, False)) as stream:
+        stream.write(text.encode())
     move(spark, draft, uri)
 
 
+def write_note(spark: SparkSession, uri: str, line: str) -> None:
+    """Write one line of text over what a small file said before."""
+    system, path = _locate(spark, uri)
+    with closing(system.create(path, True)) as stream:
+        stream.write(f"{line}\n".encode())
+
+
+def read_note(spark: SparkSession, uri: str) -> str:
+    """The line that ``write_note`` left; empty if there is none, or if its writer died half way."""
+    system, path = _locate(spark, uri)
+    if not system.exists(path):
+        return ""
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().rpartition(b"\n")[0].decode()
+
+
 def containing_folder_name() -> Column:
     """The name of the folder in which a row's file lies, for a DataFrame that is read from files."""
-    encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return unescaped(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
+
+
+def unescaped(name: Column) -> Column:
+    """A part of a path with its percent signs decoded."""
     # url_decode is made for forms and would read a plus sign as a space.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)

@@ -51,6 +51,8 @@ ARRIVAL_RECORDS = schema_of(
     visatype=TEXT,
 )
 
+DELIVERIES = schema_of(source_file=TEXT)
+
 CITIES = schema_of(
     city=TEXT,
     state_name=TEXT,

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from visitmart.session import default_settings, is_local
+from visitmart.functions.keys import all_of, among
+from visitmart.session import default_settings
 from visitmart.sources import files
+from visitmart.sources.schemas import DOUBLE, INT, LONG
 
 COMPRESSION = "zstd"
 # Enough for most folders to have a shuffle partition of their own, so that splitting a large folder does not cut
@@ -21,12 +23,15 @@ COMPRESSION = "zstd"
 REBALANCE_PARTITIONS = 2000
 # What Spark puts into a table's folder: data files and partition folders.
 _TABLE_ENTRY = re.compile(r"part-.*\.parquet|\w+=.*")
+# What a partition folder has in its name for null, and how its other values are read.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_VALUE = {DOUBLE: float, INT: int, LONG: int}
+# Spark would list many folders with one task each, which takes longer to schedule than to run.
+_LIST_IN_FEW_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 
 # A partitioned write pays for every file that it opens. Without this setting a load of a few megabytes
 # is coalesced into one task, which then opens hundreds of files one after the other.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-# Spark splits a folder among tasks from 64 MB on. On one machine, that would leave one core with most of a load.
-_SPLIT_FOLDERS_SOONER = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
 # A task that feeds only a few folders can keep a file open in each, instead of sorting its rows first.
 UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
@@ -43,6 +48,11 @@ def few_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def as_partition_value(value: object) -> object:
+    """A value as it reads back from the name of a folder, which cannot tell empty text from null."""
+    return None if value == "" else value
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of compressed Parquet files, optionally partitioned."""
@@ -67,17 +77,34 @@ class Table:
         ``wanted`` gives the values to keep for some columns. A filter would list every file of the table
         before it prunes; this does not even list the partition folders of other values.
         """
-        folders = self._folders_holding(wanted)
+        pruned = not wanted.keys().isdisjoint(self.partition_by) and self.exists()
+        rows = self.read_folders(self.partitions(**wanted).values() if pruned else [""])
+        return rows.where(all_of(among(name, values) for name, values in wanted.items())) if wanted else rows
+
+    def read_or_empty(self, **wanted: Collection) -> DataFrame:
+        """Like ``read``, with no rows if the table is missing."""
+        return self.read(**wanted) if self.exists() else no_rows(self.spark, self.schema)
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders, which are named from the table's own."""
         if not folders:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        for name, values in wanted.items():
-            rows = rows.where(F.col(name).isin(*values))
-        return rows.select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        with default_settings(self.spark, _LIST_IN_FEW_TASKS):
+            return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema.names)
 
-    def read_or_empty(self) -> DataFrame:
-        """The stored rows, or none if the table is missing."""
-        return self.read() if self.exists() else no_rows(self.spark, self.schema)
+    def partitions(self, **wanted: Collection) -> dict[tuple, str]:
+        """The values and the folder of each partition that can hold the ``wanted`` values."""
+        found = {(): ""}
+        for column in self.partition_by:
+            allowed = set(map(as_partition_value, wanted.get(column, ())))
+            found = {
+                (*values, value): f"{parent}{name}/"
+                for values, parent in found.items()
+                for name in files.visible_names(self.spark, f"{self.path}/{parent}")
+                if (value := self._folder_value(column, name)) in allowed or column not in wanted
+            }
+        return found
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of any earlier version."""
@@ -90,37 +117,25 @@ class Table:
         """
         return rows.hint("rebalance", REBALANCE_PARTITIONS, *self.partition_by) if self.partition_by else rows
 
-    def save(self, rows: DataFrame, mode: str, only_written_folders: bool = False) -> None:
+    def save(self, rows: DataFrame, mode: str) -> None:
         """Write the declared columns of ``rows``, distributed over tasks as they are now.
 
-        An overwrite replaces the whole table or, with ``only_written_folders``, just the partition
-        folders that receive rows. It refuses a folder that holds anything else, as after a mistyped path.
+        An overwrite replaces the whole table. It refuses a folder that holds anything else, as after a mistyped path.
         """
         if mode == "overwrite":
             self._require_only_table_entries()
         declared = rows.select(*(name for name in self.schema.names if name in rows.columns))
         options = {
-            "partitionOverwriteMode": "dynamic" if only_written_folders else "static",
+            "partitionOverwriteMode": "static",
             # All writes stage under one number otherwise, and would commit what a dead application left there.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
-        spread = _SPREAD_SMALL_WRITES | (_SPLIT_FOLDERS_SOONER if is_local(self.spark) else {})
-        with default_settings(rows.sparkSession, spread if self.partition_by else {}):
+        with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
             declared.write.options(**options).parquet(self.path, mode, list(self.partition_by), COMPRESSION)
 
-    def _folders_holding(self, wanted: Mapping[str, Collection]) -> list[str]:
-        folders = [self.path]
-        if wanted.keys().isdisjoint(self.partition_by) or not self.exists():
-            return folders
-        for column in self.partition_by:
-            names = {f"{column}={value}" for value in wanted.get(column, ())}
-            folders = [
-                f"{parent}/{name}"
-                for parent in folders
-                for name in files.visible_names(self.spark, parent)
-                if column not in wanted or unquote(name) in names
-            ]
-        return folders
+    def _folder_value(self, column: str, folder: str) -> object:
+        text = unquote(folder.partition("=")[2])
+        return None if text == NULL_FOLDER else _FOLDER_VALUE.get(self.schema[column].dataType, str)(text)
 
     def _require_only_table_entries(self) -> None:
         for name in files.visible_names(self.spark, self.path):

@@ -5,7 +5,8 @@ dies, readers keep seeing a complete version. Each root has one writer at a time
 here; ``superseded`` tells a retention policy which folders are no longer read.
 """
 
-from collections.abc import Collection
+import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from visitmart.sources import files
 from visitmart.sources.tables import Table, no_rows
 
+RUNS_PER_FOLD = 16
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -28,27 +31,38 @@ class Versions:
 
     def committed(self) -> list[int]:
         """The numbers of all complete versions, oldest first."""
-        return self._numbers_in(f"{self.root}/_committed")
+        return sorted(map(int, files.visible_names(self.spark, f"{self.root}/_committed")))
+
+    def newest(self) -> int | None:
+        """The number of the newest complete version. A note names it, so the history is listed only after a failure."""
+        noted = files.read_note(self.spark, f"{self.root}/_committed/_newest")
+        return int(noted) if noted and self.is_committed(int(noted)) else max(self.committed(), default=None)
+
+    def is_committed(self, number: int) -> bool:
+        """Whether a version is complete."""
+        return files.exists(self.spark, self._marker(number))
 
     def current(self) -> str | None:
         """The folder that readers should use, if any version is committed."""
-        numbers = self.committed()
-        return self.folder(numbers[-1]) if numbers else None
+        number = self.newest()
+        return None if number is None else self.folder(number)
 
     def next_number(self) -> int:
-        """A number that no earlier attempt has used, whether it was committed or not."""
-        return max(self._numbers_in(self.root), default=0) + 1
+        """A number above the current one that no earlier attempt has used."""
+        later = itertools.count((self.newest() or 0) + 1)
+        return next(number for number in later if not files.exists(self.spark, self.folder(number)))
 
     def commit(self, number: int) -> None:
         """Make a finished version visible."""
-        files.write_marker(self.spark, f"{self.root}/_committed/{number:08d}")
+        files.write_note(self.spark, f"{self.root}/_committed/_newest", str(number))
+        files.write_marker(self.spark, self._marker(number))
 
     def superseded(self) -> list[str]:
         """The committed folders that new readers no longer need."""
         return [self.folder(number) for number in self.committed()[:-1]]
 
-    def _numbers_in(self, folder: str) -> list[int]:
-        return sorted(int(name) for name in files.visible_names(self.spark, folder) if name.isdecimal())
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/_committed/{number:08d}"
 
 
 @dataclass(frozen=True)
@@ -70,40 +84,73 @@ class SnapshotTable(Versions):
 
 
 @dataclass(frozen=True)
-class BucketedTable(Versions):
-    """A large table of which a version holds only the buckets that changed."""
+class LogTable(Versions):
+    """A large table of which every version, counted from 0, only adds rows. A write costs what it adds.
+
+    Each sixteen versions are folded into one run, each sixteen of those into a longer one, and so on. A reader so
+    needs few folders, and knows them from the newest number alone. ``combine`` reduces rows that speak of the same
+    thing, when they are folded and read; its result must not depend on how they are grouped or on repeats.
+    """
 
     schema: StructType
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given buckets, or of all."""
-        paths = [
-            f"{self.folder(number)}/bucket={bucket}"
-            for bucket, number in self._newest_versions().items()
-            if buckets is None or bucket in buckets
-        ]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def replace_buckets(self, buckets: Collection[int], rows: DataFrame) -> None:
-        """Replace the given buckets, all at once, by ``rows``, which name theirs in a column ``bucket``."""
-        number = self.next_number()
-        folder = self.folder(number)
-        with_bucket = StructType([*self.schema, rows.schema["bucket"]])
-        Table(self.spark, folder, with_bucket, ("bucket",)).replace(rows)
-        for emptied in {f"bucket={bucket}" for bucket in buckets} - set(files.visible_names(self.spark, folder)):
-            files.write_marker(self.spark, f"{folder}/{emptied}/_empty")
-        self.commit(number)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.combine(self.entries(before=self.next_number()))
+
+    def entries(self, before: int) -> DataFrame:
+        """What the versions below a number have added."""
+        return self._read(_runs_below(before))
+
+    def next_number(self) -> int:
+        """The number of versions so far. One that was never committed is written again."""
+        newest = self.newest()
+        return 0 if newest is None else newest + 1
+
+    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Add the next version, or the one of the given number unless it is there already, and read it back."""
+        number = self.next_number() if number is None else number
+        own = range(number, number + 1)
+        if not self.is_committed(number):
+            self._save(own, rows)
+            if len(folded := _runs_below(own.stop)[-1]) > 1:
+                parts = [run for run in _runs_below(number) if run.start in folded]
+                self._save(folded, self._table(folded).gather(self.combine(self._read([*parts, own]))))
+            self.commit(number)
+        return self._read([own])
 
     def superseded(self) -> list[str]:
-        """The committed folders of which every bucket has been replaced since."""
-        in_use = set(self._newest_versions().values())
-        return [self.folder(number) for number in self.committed()[:-1] if number not in in_use]
-
-    def _newest_versions(self) -> dict[int, int]:
-        return {
-            int(name.removeprefix("bucket=")): number
-            for number in self.committed()
-            for name in files.visible_names(self.spark, self.folder(number))
-        }
+        """The folders that have been folded into longer runs."""
+        count = self.next_number()
+        written = {run for number in range(count) for run in (range(number, number + 1), _runs_below(number + 1)[-1])}
+        # A stream that starts again may ask for its last batch once more.
+        needed = {*_runs_below(count), *_runs_below(max(count - 1, 0)), range(count - 1, count)}
+        return sorted(self._table(run).path for run in written - needed)
+
+    def _table(self, run: range) -> Table:
+        return Table(self.spark, f"{self.root}/{_run_name(run)}", self.schema, self.partition_by)
+
+    def _read(self, runs: list[range]) -> DataFrame:
+        return Table(self.spark, self.root, self.schema).read_folders([_run_name(run) for run in runs])
+
+    def _save(self, run: range, rows: DataFrame) -> None:
+        ordered = rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+        self._table(run).save(ordered, "overwrite")
+
+
+def _run_name(run: range) -> str:
+    return f"versions={run[0]:08d}_to_{run[-1]:08d}"
+
+
+def _runs_below(count: int) -> list[range]:
+    """The fewest whole runs that make up the first ``count`` versions, oldest first."""
+    runs, length = [], 1
+    while count:
+        while count % (length * RUNS_PER_FOLD) == 0:
+            length *= RUNS_PER_FOLD
+        count -= length
+        runs.append(range(count, count + length))
+    return runs[::-1]

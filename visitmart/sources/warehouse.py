@@ -23,10 +23,10 @@ class FactTable(Table):
     schema: StructType = field(default_factory=lambda: schemas.STORED_FACT)
     partition_by: tuple[str, ...] = BY_STATE
 
-    def read(self, **wanted: Collection) -> DataFrame:
-        """The stored visits with all their columns."""
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The visits in some folders, with all their columns."""
         # A folder name cannot tell empty text from null, but a visit's state is never null.
-        return super().read(**wanted).fillna({"state": ""})
+        return super().read_folders(folders).fillna({"state": ""})
 
     def read_published(self, *more_columns: str) -> DataFrame:
         """The stored visits with the columns that analysts use."""

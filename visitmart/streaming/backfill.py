@@ -1,43 +1,42 @@
 """Feeding a streaming job its history from a table, in the order in which it was delivered.
 
-The whole backlog is written once, out of sight. Load by load it is then revealed in the job's inbox,
-and each time the job starts from its saved progress, catches up and stops, as it would on a schedule.
+Load by load the backlog appears in the job's inbox, and each time the job starts from its saved progress,
+catches up and stops, as it would on a schedule.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.operators.deliveries import load_conditions
+from visitmart.operators.deliveries import delivery_ranges, number_ranges
 from visitmart.sources import json_lines
-from visitmart.sources.landing import reveal_folders, stage_folders
+from visitmart.sources.landing import land_lines, reveal_folders, stage_folders
 from visitmart.streaming.job import StreamJob
 
 
 def backfill_records(job: StreamJob, records: DataFrame, columns: Iterable[str] = ("*",), loads: int = 3) -> DataFrame:
-    """Run a job over the given ``columns`` of arrival records, and return its result."""
-    inbox = f"{job.root}/inbox"
-    load = F.coalesce(
-        *(F.when(within, f"load-{number:06d}") for number, within in enumerate(load_conditions(records, loads)))
-    )
+    """Run a job over the given ``columns`` of arrival records, and return its result.
+
+    Loads hold whole deliveries. If those are too few, and the job allows it, they are cut by record number.
+    """
+    inbox, ranges = f"{job.root}/inbox", delivery_ranges(records, loads)
+    if len(ranges) < loads and not job.needs_whole_deliveries:
+        ranges = number_ranges(records, "cicid", loads)
+    load = F.coalesce(*(F.when(within, f"load-{number:06d}") for number, within in enumerate(ranges)), F.lit("rest"))
     rows = records.select(*columns, load.alias("folder"))
     staged = stage_folders(rows, inbox, "parquet")
     stream = job.spark.readStream.schema(rows.drop("folder").schema).parquet(inbox, recursiveFileLookup=True)
-    return _feed(job, stream, staged, inbox, loads)
+    for name in sorted(staged):
+        reveal_folders(job.spark, {name: staged[name]}, inbox)
+        job.catch_up(stream)
+    return job.result()
 
 
 def backfill_lines(job: StreamJob, lines: DataFrame, loads: int = 3) -> DataFrame:
-    """Run a job over JSON lines that land as files in their delivery folders, and return its result."""
+    """Run a job over JSON lines that land file by file, so that a delivery can span loads, and return its result."""
     inbox = f"{job.root}/inbox"
-    staged = stage_folders(lines.select("folder", "line_text"), inbox, "text")
-    return _feed(job, json_lines.stream_lines(job.spark, inbox), staged, inbox, loads)
-
-
-def _feed(job: StreamJob, stream: DataFrame, staged: Mapping[str, str], inbox: str, loads: int) -> DataFrame:
-    names = sorted(staged)
-    for load in range(loads):
-        due = names[len(names) * load // loads : len(names) * (load + 1) // loads]
-        reveal_folders(job.spark, {name: staged[name] for name in due}, inbox)
-        job.catch_up(stream)
+    for number, within in enumerate(number_ranges(lines, "line_id", loads)):
+        land_lines(lines.where(within), f"{inbox}/load-{number:06d}")
+        job.catch_up(json_lines.stream_lines(job.spark, inbox))
     return job.result()

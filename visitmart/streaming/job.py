@@ -13,6 +13,8 @@ class StreamJob(ABC):
     the same root goes on where it stopped, without losing or repeating a row.
     """
 
+    needs_whole_deliveries = False
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root

@@ -12,15 +12,14 @@ from visitmart.plans.fact import append_unseen
 from visitmart.session import cached
 from visitmart.sources import json_lines
 from visitmart.sources.schemas import BOOLEAN, FACT, LONG, TEXT, schema_of
-from visitmart.sources.versions import SnapshotTable
+from visitmart.sources.versions import LogTable, SnapshotTable
 from visitmart.sources.warehouse import FactTable
 from visitmart.streaming.job import StreamJob
-from visitmart.streaming.sinks import BatchTable
 
 DELIVERY_STATUS = schema_of(
     folder=TEXT, line_count=LONG, blank_lines=LONG, bad_lines=LONG, usable_lines=LONG, passed=BOOLEAN
 )
-BAD_LINES = schema_of(folder=TEXT, status=TEXT, line_text=TEXT)
+BAD_LINES = schema_of(folder=TEXT, status=TEXT, line_text=TEXT, batch=LONG)
 
 
 class FactLoad(StreamJob):
@@ -39,9 +38,7 @@ class FactLoad(StreamJob):
         return eligible_records(json_lines.fact_records(stream), self.states).select(*VISIT_KEY)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # The rows are read for their months and then for their visits, but should be parsed only once.
-        with cached(rows):
-            append_unseen(self.fact, rows)
+        append_unseen(self.fact, rows)
 
     def result(self) -> DataFrame:
         return self.fact.read_or_empty().select(*FACT.names)
@@ -57,7 +54,7 @@ class DeliveryGate(StreamJob):
         super().__init__(spark, root)
         self.max_bad_share = Fraction(max_bad_share).limit_denominator()
         self.verdicts = SnapshotTable(spark, f"{root}/delivery_status", DELIVERY_STATUS)
-        self.quarantine = BatchTable(spark, f"{root}/quarantine", BAD_LINES)
+        self.quarantine = LogTable(spark, f"{root}/quarantine", BAD_LINES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         bad = ~F.col("status").isin("ok", "blank")
@@ -70,12 +67,12 @@ class DeliveryGate(StreamJob):
         )
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id in self.verdicts.committed():
+        if self.verdicts.is_committed(batch_id):
             return
         share = self.max_bad_share
         few_bad = F.col("bad_lines") * share.denominator <= F.col("line_count") * share.numerator
         with cached(rows):
-            self.quarantine.write(rows.where("bad"), batch_id)
+            self.quarantine.write(rows.where("bad").withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
             counts = rows.groupBy("folder").agg(
                 F.count("*").alias("line_count"),
                 F.count_if(F.col("status") == "blank").alias("blank_lines"),

@@ -1,41 +1,20 @@
-"""A table that a stream adds to, batch by batch."""
+"""Remembering which rows a stream has had."""
 
-from dataclasses import replace
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from visitmart.operators.changes import narrowed, unseen
+from visitmart.session import cached
+from visitmart.sources.versions import LogTable
 
-from visitmart.operators.changes import unseen
-from visitmart.operators.joins import keep_members
-from visitmart.sources.schemas import LONG
-from visitmart.sources.tables import Table
 
+def write_unseen(table: LogTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Store, once each, the rows that no earlier batch had, and read them back.
 
-class BatchTable:
-    """A table with one folder per batch. A batch that runs again replaces its folder, so no row repeats."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
-        self.one_batch = Table(spark, path, schema, (partition_by,) if partition_by else ())
-        self.all_batches = Table(spark, path, StructType([*schema, StructField("batch", LONG)]))
-
-    def read(self) -> DataFrame:
-        """The rows of all batches, each with the number of its ``batch``."""
-        return self.all_batches.read_or_empty()
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of one batch, and read them back."""
-        folder = replace(self.one_batch, path=f"{self.one_batch.path}/batch={batch_id}")
-        folder.save(rows, "overwrite")
-        return folder.read()
-
-    def write_unseen(self, rows: DataFrame, batch_id: int, partitions: DataFrame) -> DataFrame:
-        """Store, once each, the rows that no earlier batch had, and read them back.
-
-        ``partitions`` lists the values that the rows can have in the partition column; only those are compared.
-        """
-        rows = rows.select(*self.one_batch.schema.names)
-        earlier = self.read().where(F.col("batch") < batch_id)
-        if self.all_batches.exists():
-            earlier = keep_members(earlier, partitions)
-        return self.write(unseen(rows, earlier, rows.columns), batch_id)
+    Stored rows are compared only where the table's partitions and order say that the batch's could lie.
+    """
+    keys = table.schema.names
+    with cached(rows.select(*keys)) as batch:
+        earlier = table.entries(before=batch_id)
+        if batch_id > 0:
+            earlier = narrowed(earlier, batch, keys, [*table.partition_by, *table.sort_by])
+        return table.write(unseen(batch, earlier, keys), batch_id)

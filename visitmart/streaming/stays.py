@@ -2,35 +2,46 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.dates import filing_date, sas_date
-from visitmart.operators.joins import keep_members
-from visitmart.plans.admissions import admission_buckets
+from visitmart.operators.changes import narrowed
 from visitmart.sources.schemas import BOOLEAN, DATE, INT, LONG, TEXT, schema_of
-from visitmart.sources.versions import BucketedTable
+from visitmart.sources.versions import LogTable
 from visitmart.streaming.job import StreamJob
-from visitmart.streaming.sinks import BatchTable
+from visitmart.streaming.sinks import write_unseen
 
-OPEN_STAYS = schema_of(admnum=LONG, arrival_date=DATE, source_file=TEXT, cicid=LONG, state=TEXT)
-CLOSED_ADMISSIONS = schema_of(admnum=LONG, bucket=LONG)
+STAYS = schema_of(admnum=LONG, arrival_date=DATE, source_file=TEXT, cicid=LONG, state=TEXT, closed=BOOLEAN)
 FILINGS = schema_of(admnum=LONG, filed_on=DATE, closes=BOOLEAN, day=DATE, span=LONG)
 MATCHES = schema_of(admnum=LONG, opened_on=DATE, closed_on=DATE, stayed_days=INT, span=LONG)
+CLOSING_DAYS_PER_SALT = 4
+
+
+def _per_admission(stays: DataFrame) -> DataFrame:
+    """One row of ``STAYS`` per admission: its first arrival, its latest record, and whether anything closed it."""
+    return (
+        stays.groupBy("admnum")
+        .agg(
+            F.min("arrival_date").alias("arrival_date"),
+            F.max(F.struct("source_file", "cicid", "state")).alias("latest"),
+            F.bool_or("closed").alias("closed"),
+        )
+        .select("admnum", "arrival_date", "latest.*", "closed")
+    )
 
 
 class OpenStays(StreamJob):
     """Keeps the list of admissions for which no record reports a departure.
 
-    The numbers of closed admissions are kept too, so a departure that comes before its arrival, or
-    that a follow-up withdraws, closes the admission for good.
+    A batch stores only what it says about its own admissions. Closed ones are remembered, so a departure
+    that comes before its arrival, or that a follow-up withdraws, closes the admission for good.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: date):
         super().__init__(spark, root)
         self.as_of = as_of
-        self.stays = BucketedTable(spark, f"{root}/open_stays", OPEN_STAYS)
-        self.closed = BatchTable(spark, f"{root}/closed_admissions", CLOSED_ADMISSIONS, "bucket")
+        self.stays = LogTable(spark, f"{root}/stays", STAYS, sort_by=("admnum",), combine=_per_admission)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("admnum").isNotNull()).select(
@@ -39,33 +50,15 @@ class OpenStays(StreamJob):
             "source_file",
             "cicid",
             F.col("i94addr").alias("state"),
-            F.col("depdate").isNotNull().alias("closes"),
+            F.col("depdate").isNotNull().alias("closed"),
         )
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        bucket, touched = admission_buckets(rows, self.root)
-        if not touched:
-            return
-        self.closed.write(rows.where("closes").select("admnum").withColumn("bucket", bucket), batch_id)
-        closed = self.closed.read().where(F.col("bucket").isin(touched)).select("admnum").distinct()
-        # Rising numbers compress so well that Spark would take millions of them for a table fit to broadcast.
-        closed = closed.hint("merge")
-        still_open = (
-            self.stays.read(touched)
-            .unionByName(rows.where(~F.col("closes")).drop("closes"))
-            .groupBy("admnum")
-            .agg(
-                F.min("arrival_date").alias("arrival_date"),
-                F.max(F.struct("source_file", "cicid", "state")).alias("latest"),
-            )
-            .join(closed, "admnum", "left_anti")
-            .select("admnum", "arrival_date", "latest.*", bucket.alias("bucket"))
-        )
-        self.stays.replace_buckets(touched, still_open)
+        self.stays.write(_per_admission(rows), batch_id)
 
     def result(self) -> DataFrame:
-        days_open = F.datediff(F.lit(self.as_of), "arrival_date")
-        return self.stays.read().select("admnum", "arrival_date", "state", days_open.alias("days_open"))
+        days_open = F.datediff(F.lit(self.as_of), "arrival_date").alias("days_open")
+        return self.stays.read().where(~F.col("closed")).select("admnum", "arrival_date", "state", days_open)
 
 
 class DepartureMatch(StreamJob):
@@ -75,15 +68,16 @@ class DepartureMatch(StreamJob):
     departure is stored in its own span and an open filing in the one or two that it can reach, so a
     batch joins only the spans that it touches.
 
-    A placeholder number may stand on very many records. Its open filings of one day are therefore folded
-    into one row, so a departure meets at most two spans' days, and are unfolded only after a shuffle.
+    New closings meet all openings and old closings meet the new ones, so no pair is joined twice. A placeholder
+    number may stand on very many records. The filings of one day are therefore folded into one row, and a number
+    with many closing days is salted.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_days: int = 90):
         super().__init__(spark, root)
         self.max_days = max_days
-        self.filings = BatchTable(spark, f"{root}/filings", FILINGS, "span")
-        self.matches = BatchTable(spark, f"{root}/matches", MATCHES, "span")
+        self.filings = LogTable(spark, f"{root}/filings", FILINGS, ("span",))
+        self.matches = LogTable(spark, f"{root}/matches", MATCHES, ("span",))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         filed_on = F.col("filed_on")
@@ -101,27 +95,41 @@ class DepartureMatch(StreamJob):
         )
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        spans = self.filings.write(rows.distinct(), batch_id).select("span")
-        nearby = keep_members(self.filings.read(), spans)
-        openings = (
-            nearby.where(~F.col("closes"))
-            .groupBy("admnum", "span", F.col("filed_on").alias("opened_on"))
-            .agg(F.collect_set("day").alias("arrival_days"), F.max("batch").alias("opening_batch"))
+        new = write_unseen(self.filings, rows, batch_id)
+        old = narrowed(self.filings.entries(before=batch_id), new, ["admnum", "span"], ["span"])
+        closes = F.col("closes")
+        found = self.match(new.union(old.where(~closes))).union(self.match(old.where(closes).union(new.where(~closes))))
+        write_unseen(self.matches, found, batch_id)
+
+    def match(self, filings: DataFrame) -> DataFrame:
+        """The distinct matches among prepared filings."""
+        closing_days = F.count_if("closes").over(Window.partitionBy("admnum", "span"))
+        folded = (
+            filings.groupBy("admnum", "span", "closes", "filed_on")
+            .agg(F.collect_set("day").alias("days"))
+            .withColumn("salts", F.ceil(closing_days / CLOSING_DAYS_PER_SALT))
+            .where(F.col("salts") > 0)
         )
-        found = (
-            nearby.where("closes")
-            .withColumnsRenamed({"filed_on": "closed_on", "day": "departure_day"})
-            .join(openings, ["admnum", "span"])
-            .where(F.greatest("batch", "opening_batch") == batch_id)
+        own_salt, every_salt = F.pmod(F.unix_date("filed_on"), "salts"), F.sequence(F.lit(0), F.col("salts") - 1)
+        closings = folded.where("closes").select("admnum", "span", own_salt, "filed_on", "days")
+        openings = folded.where("NOT closes").select("admnum", "span", F.explode(every_salt), "filed_on", "days")
+
+        def with_stays_until(stays: Column, departure: Column) -> Column:
+            return F.array_union(stays, F.transform("arrivals", lambda arrival: F.datediff(departure, arrival)))
+
+        key, stays = ["admnum", "span", "salt"], F.aggregate("departures", F.array().cast("array<int>"), with_stays_until)
+        # Folded rows are few but costly. Without a number of tasks, Spark would coalesce them into one.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return (
+            closings.toDF(*key, "closed_on", "departures")
+            .repartition(tasks, *key)
+            .join(openings.toDF(*key, "opened_on", "arrivals").hint("merge"), key)
             .where(F.datediff("closed_on", "opened_on").between(0, self.max_days))
-            .repartition("admnum", "opened_on", "closed_on")
-            .withColumn("arrival_day", F.explode("arrival_days"))
-            .withColumn("stayed_days", F.datediff("departure_day", "arrival_day"))
+            .select("admnum", "opened_on", "closed_on", F.explode(stays).alias("stayed_days"), "span")
         )
-        self.matches.write_unseen(found, batch_id, spans)
 
     def result(self) -> DataFrame:
-        return self.matches.read().drop("span", "batch")
+        return self.matches.read().drop("span")
 
     def _span(self, day: Column) -> Column:
         return F.floor(F.unix_date(day) / (self.max_days + 1))

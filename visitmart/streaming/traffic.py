@@ -11,9 +11,9 @@ from visitmart.operators.joins import broadcast_if_small
 from visitmart.operators.visits import STATE_PERIOD, VISIT_KEY, by_air, decode, eligible_records, with_whole_numbers
 from visitmart.session import checkpointed
 from visitmart.sources.schemas import ARRIVAL_RECORDS, BOOLEAN, DATE, DOUBLE, INT, LONG, STORED_FACT, TEXT, schema_of
-from visitmart.sources.versions import SnapshotTable
+from visitmart.sources.versions import LogTable, SnapshotTable
 from visitmart.streaming.job import StreamJob
-from visitmart.streaming.sinks import BatchTable
+from visitmart.streaming.sinks import write_unseen
 
 COUNTED_VISITS = schema_of(**{name: STORED_FACT[name].dataType for name in VISIT_KEY}, quarter=LONG)
 MONTHLY_TOTALS = schema_of(
@@ -38,7 +38,7 @@ class MonthlyTotals(StreamJob):
     def __init__(self, spark: SparkSession, root: str, states: DataFrame):
         super().__init__(spark, root)
         self.states = states
-        self.counted = BatchTable(spark, f"{root}/counted_visits", COUNTED_VISITS, "quarter")
+        self.counted = LogTable(spark, f"{root}/counted_visits", COUNTED_VISITS, ("quarter",), ("arrival_day",))
         self.totals = SnapshotTable(spark, f"{root}/monthly_totals", MONTHLY_TOTALS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -46,10 +46,10 @@ class MonthlyTotals(StreamJob):
         return eligible_records(stream, self.states).select(*VISIT_KEY, or_zero(quarter).alias("quarter"))
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id in self.totals.committed():
+        if self.totals.is_committed(batch_id):
             return
         added = (
-            with_whole_numbers(decode(self.counted.write_unseen(rows, batch_id, rows.select("quarter"))))
+            with_whole_numbers(decode(write_unseen(self.counted, rows, batch_id)))
             .groupBy(*STATE_PERIOD)
             .agg(
                 F.count("*").alias("visits"),
@@ -71,7 +71,7 @@ class WeeklyTraffic(StreamJob):
     def __init__(self, spark: SparkSession, root: str, states: DataFrame):
         super().__init__(spark, root)
         self.states = states
-        self.counted = BatchTable(spark, f"{root}/counted_records", COUNTED_RECORDS, "quarter")
+        self.counted = LogTable(spark, f"{root}/counted_records", COUNTED_RECORDS, ("quarter",), ("arrival_date",))
         self.weeks = SnapshotTable(spark, f"{root}/weekly_records", WEEKLY_RECORDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -82,12 +82,12 @@ class WeeklyTraffic(StreamJob):
         )
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id in self.weeks.committed():
+        if self.weeks.is_committed(batch_id):
             return
         # A day's count goes into seven weeks; its records are not copied.
         week_starts = F.sequence(F.date_sub("arrival_date", 6), "arrival_date")
         added = (
-            self.counted.write_unseen(rows, batch_id, rows.select("quarter"))
+            write_unseen(self.counted, rows, batch_id)
             .groupBy("state", "arrival_date")
             .agg(F.count("*").alias("records"))
             .select("state", F.explode(week_starts).alias("week_start"), "records")
@@ -110,18 +110,20 @@ class DailyClose(StreamJob):
     Deliveries count in the order in which they land, and by name within one batch.
     """
 
+    needs_whole_deliveries = True
+
     def __init__(self, spark: SparkSession, root: str, grace_days: int = 14):
         super().__init__(spark, root)
         self.grace_days = grace_days
         self.days = SnapshotTable(spark, f"{root}/daily_records", DAILY_RECORDS)
         self.deliveries = SnapshotTable(spark, f"{root}/seen_deliveries", SEEN_DELIVERIES)
-        self.late_records = BatchTable(spark, f"{root}/late_records", ARRIVAL_RECORDS)
+        self.late_records = LogTable(spark, f"{root}/late_records", ARRIVAL_RECORDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("arrival_date", sas_date(F.col("arrdate")))
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id in self.days.committed():
+        if self.days.is_committed(batch_id):
             return
         counts = checkpointed(rows.groupBy("source_file", "arrival_date", "i94mode").count())
         deliveries = self._note_deliveries(counts, batch_id)
