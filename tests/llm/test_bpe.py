@@ -49,7 +49,8 @@ def test_round_trip_packs_the_ids_of_every_row(spark, vocabulary, expected):
 
 def test_unknown_ids_decode_to_null(spark):
     lists = [[104, 105], [], None, [104, 256], [-1], [None]]
-    decoded = decode(spark.createDataFrame(enumerate(lists), "doc_id long, token_ids array<int>"), Vocabulary.from_ranks(BYTES))
+    encoded = spark.createDataFrame(enumerate(lists), "doc_id long, token_ids array<int>")
+    decoded = decode(encoded, Vocabulary.from_ranks(BYTES))
     assert by_id(decoded, "decoded") == {0: b"hi", 1: b"", 2: b"", 3: None, 4: None, 5: None}
 
 

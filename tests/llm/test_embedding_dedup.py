@@ -11,9 +11,9 @@ from visitmart.llm.nn_descent import Descent
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
 
-def clusters(sizes_and_noises, dimensions=32):
+def clusters(shapes, dimensions=32):
     draw = np.random.default_rng(0)
-    parts = [draw.normal(size=dimensions) + draw.normal(0, noise, (size, dimensions)) for size, noise in sizes_and_noises]
+    parts = [draw.normal(size=dimensions) + draw.normal(0, noise, (size, dimensions)) for size, noise in shapes]
     return draw.permutation(np.vstack(parts))
 
 
@@ -51,7 +51,8 @@ def test_odd_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(at, vector, 1) for at, vector in enumerate(alone * 2)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2), (23, [1.0, 1.0, 0.0], 1)]
-    rows += [(30, [1.0, 1.0], 1), (30, [1.0, 1.0], 1), (31, [1e300, 1e300], 1), (32, [1e-300, 1e-300], 1), (None, [1.0, 1.0], 1)]
+    rows += [(30, [1.0, 1.0], 1), (30, [1.0, 1.0], 1)]
+    rows += [(31, [1e300, 1e300], 1), (32, [1e-300, 1e-300], 1), (None, [1.0, 1.0], 1)]
     result = link_embeddings(with_clashes(spark.createDataFrame(rows, SCHEMA), "node", "kept", "scope"))
     wanted = {at: (0, at) for at in [*range(12), 20, 21, 22, 23]} | dict.fromkeys([30, 31, 32], (2, 30))
     assert by_id(result, "n_links", "component_id", key="vec_id") == wanted

@@ -23,7 +23,8 @@ def filters(spark):
 
 
 def test_short_unseen_texts_get_their_language(spark, filters):
-    for lang, predicted, score in by_id(identify_languages(mixed(spark, range(200, 400), 6), filters), "lang", "lang_pred", "score").values():
+    identified = identify_languages(mixed(spark, range(200, 400), 6), filters)
+    for lang, predicted, score in by_id(identified, "lang", "lang_pred", "score").values():
         assert predicted == lang and 0.5 < score <= 1
 
 

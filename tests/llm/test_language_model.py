@@ -37,10 +37,12 @@ def test_base_scores_equal_a_plain_count(spark, max_common):
     assert (model.total, model.distinct) == (uses.total(), len(uses)) and len(model.common) <= max_common
 
     docs = with_clashes(corpus(spark, texts), "score", "row", "token")
-    for at, (n_tokens, n_known, base, score) in by_id(score_documents(docs, model), "n_tokens", "n_known", "base_score", "score").items():
+    scores = by_id(score_documents(docs, model), "n_tokens", "n_known", "base_score", "score")
+    smoothed_total = uses.total() + len(uses) + 1
+    for at, (n_tokens, n_known, base, score) in scores.items():
         tokens = tokens_of(texts[at])
         assert (n_tokens, n_known) == (len(tokens), sum(token in uses for token in tokens))
-        assert base == pytest.approx(sum(math.log10((uses[token] + 1) / (model.total + len(uses) + 1)) for token in tokens))
+        assert base == pytest.approx(sum(math.log10((uses[token] + 1) / smoothed_total) for token in tokens))
         assert -math.inf < score < 0
 
 

@@ -41,7 +41,8 @@ def test_repeats_equal_a_comparison_of_all_lines(spark, max_edits, tile_side):
     lines = [mistyped(draw.choice(originals), draw) for _ in range(240)]
     wanted = set()
     for at, line in enumerate(lines):
-        comparable = (other for other in lines[:at] if min(len(other), len(line)) >= 24 and abs(len(other) - len(line)) < 4)
+        long_enough = (other for other in lines[:at] if min(len(other), len(line)) >= 24)
+        comparable = (other for other in long_enough if abs(len(other) - len(line)) < 4)
         if words_of(line) and (line in lines[:at] or any(distance(line, other) <= max_edits for other in comparable)):
             wanted.add((*divmod(at, 6), line in lines[:at]))
     docs = corpus(spark, ["\n".join(lines[at : at + 6]) for at in range(0, len(lines), 6)])

@@ -57,4 +57,5 @@ def test_odd_rows_are_graded_alone(spark, model):
 @pytest.mark.parametrize(("rows", "wanted"), [([], (None, True)), ([(0, 1), (0, 2), (0, None), (None, 0)], (1, False))])
 def test_too_few_grades_give_a_constant_model(spark, rows, wanted):
     docs = corpus(spark, [prose(0)])
-    assert by_id(grade_documents(docs, fit_grades(docs, ratings(spark, rows)), 2), "expected_grade", "kept") == {0: wanted}
+    model = fit_grades(docs, ratings(spark, rows))
+    assert by_id(grade_documents(docs, model, 2), "expected_grade", "kept") == {0: wanted}

@@ -59,7 +59,8 @@ def test_the_first_rule_that_matches_is_named(spark):
 
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 0), (0, 1), (1, None), (None, 0)]])
 def test_labels_that_teach_nothing_give_no_rules(spark, labels):
-    assert learn_rules(corpus(spark, [prose(0), prose(1)]), spark.createDataFrame(labels, "doc_id long, label int")) == []
+    docs = corpus(spark, [prose(0), prose(1)])
+    assert learn_rules(docs, spark.createDataFrame(labels, "doc_id long, label int")) == []
 
 
 def test_every_row_is_judged_whatever_its_id(spark):

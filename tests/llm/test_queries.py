@@ -76,7 +76,8 @@ def test_substring_digests_equal_a_set_of_all_windows(spark, given_tables, texts
         at: (size, removed, len(spans), hashlib.sha256(kept).hexdigest())
         for at, (size, removed, spans, kept) in brute_force(texts, 100).items()
     }
-    assert by_id(queries.substring_dedup(spark, given_tables), "n_bytes", "n_removed", "n_spans", "kept_sha256") == wanted
+    digests = queries.substring_dedup(spark, given_tables)
+    assert by_id(digests, "n_bytes", "n_removed", "n_spans", "kept_sha256") == wanted
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark):
@@ -93,7 +94,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
 
     assert sorted(row.doc_id for row in after["language_id"]) == [*range(7), 10, 11]
     assert sorted(row.doc_id for row in after["line_dedup"]) == [*range(7), 11]
-    assert sorted((row.text, row.n_chars) for row in after["minhash_dedup"]) == sorted((text, len(text)) for text in clean)
+    deduplicated = sorted((row.text, row.n_chars) for row in after["minhash_dedup"])
+    assert deduplicated == sorted((text, len(text)) for text in clean)
     assert Counter(row.source for row in after["source_mix"]) == {"a": 5, "b": 2}
     assert [row.decodes_to_text and row.n_tokens > 200 for row in after["bpe_encode"]] == [True] * 7
 
@@ -112,4 +114,5 @@ def test_each_stage_takes_odd_rows(spark, name, ids):
     texts = [prose(1), None, "", prose(2), prose(2), ODD_TEXTS[-1]]
     odd = {"doc_id": [None, 1, 2, 3, 3, 4], "lang": [None] * 5 + ["en"], "source": [None] * 5 + ["web"]}
     docs = with_clashes(corpus(spark, texts, **odd), "score", "line", "group_id", "taken", "token_ids")
-    assert Counter(row.doc_id for row in dict(corpus_pipeline.STAGES)[name](spark, docs, "unused").collect()) == Counter(ids)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids)

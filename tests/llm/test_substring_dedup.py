@@ -51,7 +51,8 @@ def test_removal_equals_a_set_of_all_windows(spark, length, max_group):
     def piece():
         start = draw.randrange(len(passage))
         quoted = passage[start : start + draw.choice([length - 8, length - 1, length, length + 1, 3 * length])]
-        return draw.choice([quoted, quoted, passage[:70], prose(draw.random(), 8), draw.choice(["\0", "ab"]) * draw.randrange(130)])
+        periodic = draw.choice(["\0", "ab"]) * draw.randrange(130)
+        return draw.choice([quoted, quoted, passage[:70], prose(draw.random(), 8), periodic])
 
     texts = ["".join(piece() for _ in range(draw.randrange(6))) for _ in range(150)]
     assert cleaned(corpus(spark, texts), length=length, max_group=max_group) == brute_force(texts, length)

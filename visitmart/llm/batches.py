@@ -38,7 +38,9 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), schema.names).cast(schema)
 
 
-def slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES, key: str | None = None) -> Iterator[pa.RecordBatch]:
+def slabs(
+    batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES, key: str | None = None
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into slabs with about ``size`` bytes of text.
 
     A row is never cut. With ``key``, neither is a run of rows that agree in that column; the caller bounds those.

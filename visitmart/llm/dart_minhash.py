@@ -36,7 +36,7 @@ class WeightedSets(NamedTuple):
 
 
 def signatures(sets: WeightedSets, size: int) -> np.ndarray:
-    """A row of ``size`` hashes for each set. It does not depend on the other sets, and means nothing for an empty one."""
+    """A row of ``size`` hashes for each set, whatever the other sets are. It means nothing for an empty one."""
     earliest = np.full((sets.count, size), np.inf)
     horizons = size * (math.log(size) + 2) / sets.totals()[sets.owners]
     pending = np.arange(len(sets.owners))
@@ -65,7 +65,7 @@ def _hits(sets: WeightedSets, horizons: np.ndarray, items: np.ndarray) -> Iterat
 def _hits_in_region(
     sets: WeightedSets, horizons: np.ndarray, items: np.ndarray, weight_level: int, rank_level: int
 ) -> tuple[np.ndarray, ...]:
-    """Item, hash and rank of each hit. The region is a grid of cells of unit area, and only those in reach are seeded."""
+    """Item, hash and rank of each hit. The region is a grid of cells of unit area; only those in reach are seeded."""
     cell_height, first_rank = 2.0 ** (rank_level - weight_level), 2**rank_level - 1
     wide = np.minimum((sets.weights[items] - (2**weight_level - 1)) * cell_height, 2**rank_level)
     high = np.minimum((horizons[items] - first_rank) / cell_height, 2**weight_level)

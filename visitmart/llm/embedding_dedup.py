@@ -26,9 +26,9 @@ def link_embeddings(
 ) -> DataFrame:
     """Link the ``embedding`` vectors of equal ``label`` whose cosine, in double precision, is ``min_cosine`` or more.
 
-    Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable), whether it is ``kept`` as that id, and
-    the ``audited_recall`` of the search. No link is below the threshold, and a tie with it links. From ``crowd`` vectors
-    in one place on, their pairs are counted instead of listed.
+    Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable), whether it is ``kept`` as that id,
+    and the ``audited_recall`` of the search. No link is below the threshold, and a tie with it links. From ``crowd``
+    vectors in one place on, their pairs are counted instead of listed.
 
     A vector links with nothing if it or its label is null, or if it is empty or zero or has a null or non-finite
     component; nor with one of another length. Rows without an id are left out, and of rows that share one the greatest
@@ -44,7 +44,8 @@ def link_embeddings(
         sure = F.col("distance") + F.col("radius") + F.col("other_radius") <= reach - ROUNDING
         pairs = found.join(sizes, "node").join(sizes.toDF("other", "other_size", "other_radius"), "other")
         pairs = stage(pairs.select("node", "other", "other_size", sure.alias("sure")))
-        checked = stage(_check_members(pairs.where("NOT sure AND node < other"), members, min_cosine, descent.tile_side))
+        doubtful = pairs.where("NOT sure AND node < other")
+        checked = stage(_check_members(doubtful, members, min_cosine, descent.tile_side))
 
         links = pairs.where("sure").select("node", "other").union(checked.select("node", "other"))
         whole = pairs.where("sure").groupBy("node").agg(F.sum("other_size").alias("whole"))

@@ -75,7 +75,8 @@ def learn_languages(
     Only the table is fetched: ``2 ** slot_bits`` bits per language, however large the corpus.
     """
     labelled = docs.select(F.col("lang").cast("string"), text_column()).dropna(subset="lang")
-    partial = map_slabs(labelled, lambda slab: _count_ngrams(slab, orders), "lang string, gram long, uses long", 4 << 20)
+    columns = "lang string, gram long, uses long"
+    partial = map_slabs(labelled, lambda slab: _count_ngrams(slab, orders), columns, 4 << 20)
     with workspace(docs.sparkSession) as stage:
         counts = stage(partial.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
         totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))

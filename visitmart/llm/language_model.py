@@ -58,8 +58,8 @@ def train_language_model(
     Each round takes its share of the documents. Tasks compute its gradient, a tree of shuffles adds that up, and the
     weights take one step; so the model does not depend on the number of tasks, except for rounding. ``prior`` is the
     count by which an unseen weight resists. The ``max_words`` commonest words seen three times or more are predicted
-    from their history one by one; the others as one class, within which they keep their unigram shares. The counts of at
-    most ``max_common`` tokens are fetched. A null text counts as empty, and repeated rows count again.
+    from their history one by one; the others as one class, within which they keep their unigram shares. The counts of
+    at most ``max_common`` tokens are fetched. A null text counts as empty, and repeated rows count again.
     """
     texts = docs.select("doc_id", text_column())
     partial = map_slabs(texts.select("text"), _count_tokens, "token long, uses long", 8 << 20)
@@ -104,7 +104,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scored = annotate(docs.select("doc_id", "text"), score, columns, _BATCH_BYTES).drop("text")
         scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
         others = scored.select("row", F.explode("others").alias("token")).join(model.counts, "token")
-        rare = others.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("uses") + 1)).alias("log_rare"))
+        log_rare = F.sum(F.log10(F.col("uses") + 1)).alias("log_rare")
+        rare = others.groupBy("row").agg(F.count("*").alias("n_rare"), log_rare)
         log_total = math.log10(model.total + model.distinct + 1)
         base_score = F.col("log_common") + or_zero(F.col("log_rare")) - F.col("n_tokens") * log_total
         return staged(
@@ -154,7 +155,8 @@ def _tally(texts: DataFrame, shards: int, maxent: MaxEnt) -> np.ndarray:
     blocks = texts.mapInArrow(tally_shard, _TALLIES).withColumn("shard", F.spark_partition_id().cast("long"))
     while True:
         shards = math.ceil(shards / _SHARDS_PER_SUM)
-        blocks = blocks.withColumn("shard", F.col("shard") % shards).groupBy("shard", "block").applyInArrow(_add, _TALLIES)
+        summands = blocks.withColumn("shard", F.col("shard") % shards).groupBy("shard", "block")
+        blocks = summands.applyInArrow(_add, _TALLIES)
         if shards == 1:
             break
     with default_settings(texts.sparkSession, RELEASE_SHUFFLES):

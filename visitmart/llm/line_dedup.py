@@ -116,8 +116,8 @@ def _near_copies(tiles: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame
     joined = docs.select("doc_id", "text").join(tiles.groupBy("doc_id").agg(entries).hint("shuffle_hash"), "doc_id")
     split = joined.select("doc_id", "entries", F.split("text", "\n").alias("lines"))
     fetched = split.select("doc_id", "lines", F.inline("entries")).withColumn("line", F.get("lines", "line_no"))
-    found = map_slabs(fetched.drop("lines"), lambda slab: _verify(slab, max_edits), "doc_id long, line_no int", key="tile")
-    return found.distinct()
+    columns = "doc_id long, line_no int"
+    return map_slabs(fetched.drop("lines"), lambda slab: _verify(slab, max_edits), columns, key="tile").distinct()
 
 
 def _verify(slab: pa.RecordBatch, max_edits: int) -> Columns:
@@ -129,7 +129,7 @@ def _verify(slab: pa.RecordBatch, max_edits: int) -> Columns:
     for one, other in meetings(slab):
         close = (np.bitwise_count(parities[one] ^ parities[other]) <= 4 * max_edits) & (one != other)
         one, other = one[close], other[close]
-        order = np.where(ids[one] == ids[other], np.sign(numbers[one] - numbers[other]), 2 * (ids[one] > ids[other]) - 1)
+        order = np.select([ids[one] > ids[other], ids[one] < ids[other]], [1, -1], numbers[one] - numbers[other])
         later, earlier = np.where(order > 0, [one, other], [other, one])
         unsettled = (order != 0) & ~repeats[later]
         for row, earlier_row in zip(later[unsettled].tolist(), earlier[unsettled].tolist()):

@@ -1,9 +1,9 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
 A token is predicted by choosing one of sixteen classes, then one of that class's sixteen members, and so on until the
-member is a word. Frequent words sit near the top, so a token costs two or three small softmaxes. Each choice starts from
-the members' unigram shares and multiplies them with one hashed row of factors per feature of the history. With all
-factors at 1 the model is the unigram model.
+member is a word. Frequent words sit near the top, so a token costs two or three small softmaxes. Each choice starts
+from the members' unigram shares and multiplies them with one hashed row of factors per feature of the history. With
+all factors at 1 the model is the unigram model.
 """
 
 import heapq
@@ -22,8 +22,8 @@ MEMBERS = 16
 class Feature(NamedTuple):
     """The tokens that lie ``distances`` back.
 
-    ``step`` damps the updates of features that explain the same things; the steps of a model must add up to less than 2.
-    Features too sparse for choices within classes act only on the choice of the top class.
+    ``step`` damps the updates of features that explain the same things; the steps of a model must add up to less than
+    2. Features too sparse for choices within classes act only on the choice of the top class.
     """
 
     distances: tuple[int, ...]

@@ -34,9 +34,10 @@ _log = logging.getLogger(__name__)
 class Descent:
     """How hard the search tries.
 
-    A list holds ``neighbours`` nodes; it is saturated once that many are near, and is enlarged by every near one. Each
-    comparison proposes a node's near partners and its ``proposals`` best. Rounds end when they add at most ``tolerance``
-    of the near pairs, provided that the lists of ``audit_nodes`` nodes hold ``min_recall`` of their true pairs.
+    A list holds ``neighbours`` nodes; it is saturated once that many are near, and is enlarged by every near one.
+    Each comparison proposes a node's near partners and its ``proposals`` best. Rounds end when they add at most
+    ``tolerance`` of the near pairs, provided that the lists of ``audit_nodes`` nodes hold ``min_recall`` of their
+    true pairs.
     """
 
     neighbours: int = 8
@@ -98,7 +99,7 @@ def hyperplane_codes(vectors: pa.Array, count: int, seed: int) -> np.ndarray:
 
 
 def _leaves(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
-    """Tiles of nodes that follow each other in a tree's order of codes. They are equally large however dense a region is."""
+    """Tiles of nodes that follow each other in a tree's order of codes, so dense regions get no larger ones."""
 
     def codes(vectors: pa.Array) -> Columns:
         return [as_lists(hyperplane_codes(vectors, descent.trees, seed).ravel(), np.full(len(vectors), descent.trees))]

@@ -56,9 +56,9 @@ def fit_grades(
     """Fit on at most ``max_examples`` rated documents. ``ratings`` has ``doc_id`` and a numeric ``label``.
 
     Features are a text's words, their stems, and steps of its style such as the rate of capitals, hashed to
-    ``feature_bits`` bits. Spark keeps the ``max_features`` that correlate most with the grade, and only those are fetched, so the fit
-    is bounded however long the texts are. ``penalty`` weighs the L1 norm against the log-likelihood. A model that has
-    seen one grade always gives it, and one that has seen none gives nulls.
+    ``feature_bits`` bits. Spark keeps the ``max_features`` that correlate most with the grade, and only those are
+    fetched, so the fit is bounded however long the texts are. ``penalty`` weighs the L1 norm against the
+    log-likelihood. A model that has seen one grade always gives it, and one that has seen none gives nulls.
     """
     size = 1 << feature_bits
 
@@ -160,7 +160,7 @@ def _maximise_likelihood(
 
 
 def _gradients(scores: np.ndarray, levels: np.ndarray, spacing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient of the negative log-likelihood, by the score of each example and by the spacing of the thresholds."""
+    """The gradient of the negative log-likelihood, by each example's score and by the spacing of the thresholds."""
     cuts = np.concatenate([[-np.inf], _thresholds(spacing), [np.inf]])
     under, over = _sigmoid(cuts[levels] - scores), _sigmoid(scores - cuts[levels + 1])
     squeeze = 1 / np.expm1(np.diff(cuts))[levels]

@@ -1,4 +1,4 @@
-"""Each operator with its production settings, over the tables ``documents``, ``labels`` and ``embeddings`` of a folder."""
+"""Each operator with its production settings, over a folder's ``documents``, ``labels`` and ``embeddings``."""
 
 import os
 
@@ -81,7 +81,7 @@ def quality_grades(spark: SparkSession, location: str) -> DataFrame:
 
 
 def lm_scores(spark: SparkSession, location: str) -> DataFrame:
-    """Every document's log10 probability, under a model that never saw the seventh of the corpus that is ``held_out``."""
+    """Every document's log10 probability, under a model that never saw the ``held_out`` seventh of the corpus."""
     docs = read_documents(spark, location)
     model = train_language_model(docs.where(~_in_fold(2, 7)))
     return score_documents(docs, model).select(
