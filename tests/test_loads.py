@@ -115,7 +115,8 @@ def test_a_restart_skips_finished_steps_and_replaces_a_partial_fact(sources, war
 
 def test_a_restart_recovers_from_a_write_whose_tasks_failed(sources, warehouse, monkeypatch):
     def fail_in_may(fact, visits, mode):
-        age = F.when(F.col("arrival_month") == 5, F.raise_error(F.lit("made-up loss of a disk"))).otherwise(F.col("age"))
+        failure = F.raise_error(F.lit("made-up loss of a disk"))
+        age = F.when(F.col("arrival_month") == 5, failure).otherwise(F.col("age"))
         Table.save(fact, visits.withColumn("age", age), mode)
 
     steps, journal = monthly.load_steps(sources, warehouse), monthly.journal_of(warehouse, "april")

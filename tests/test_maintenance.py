@@ -107,11 +107,13 @@ def test_the_next_job_finishes_a_reload_that_died_while_swapping_folders(warehou
         patch.setattr(files, "move", lambda *paths: allowed.pop()(*paths))
         reload_month(warehouse.fact, visits(warehouse, record(i94bir=3)), 2016, 4)
     append(warehouse, record("2016-05-01", i94bir=4))
-    assert values(warehouse.fact.read(), "age") == [2, 3, 4] and len(set(values(warehouse.fact.read(), "person_id"))) == 3
+    assert values(warehouse.fact.read(), "age") == [2, 3, 4]
+    assert len(set(values(warehouse.fact.read(), "person_id"))) == 3
 
 
 def test_a_retraction_keeps_the_visits_that_another_delivery_still_holds(spark, warehouse):
-    held = {"a": [record("2016-03-01"), record(gender=None)], "b": [record(gender=None), record("2016-05-01", stay=None)]}
+    shared = record(gender=None)
+    held = {"a": [record("2016-03-01"), shared], "b": [shared, record("2016-05-01", stay=None)]}
     records = records_of(spark, *(each | {"source_file": name} for name in held for each in held[name]))
     replace_fact(warehouse.fact, build_visits(records, warehouse.states.read()))
     stored, old_files = rows(warehouse.fact.read()), data_files(warehouse.fact.path)

@@ -98,7 +98,9 @@ def test_loads_are_consecutive_runs_of_whole_deliveries(spark, names, expected):
     assert ["".join(values(load, "source_file")) for load in split_into_loads(records, 3)] == expected
 
 
-@pytest.mark.parametrize(("max_places", "max_keys", "expected"), [(9, 9, "ac"), (1, 9, "ac"), (9, 1, "abc"), (1, 1, "abc")])
+@pytest.mark.parametrize(
+    ("max_places", "max_keys", "expected"), [(9, 9, "ac"), (1, 9, "ac"), (9, 1, "abc"), (1, 1, "abc")]
+)
 def test_narrowing_keeps_every_match_whatever_is_too_large_to_list(spark, monkeypatch, max_places, max_keys, expected):
     monkeypatch.setattr(changes, "MAX_LISTED_PLACES", max_places)
     monkeypatch.setattr(changes, "MAX_BROADCAST_KEYS", max_keys)

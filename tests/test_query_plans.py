@@ -73,7 +73,8 @@ def test_several_states_are_read_from_their_own_folders(spark, stored_star, plan
     assert {name.split("/")[-3] for name in lookup(fact, states).inputFiles()} == {"state=NA", "state=12"}
     assert lookup(fact, []).isEmpty()
     totals = reports.total_arrivals_by_state_month(spark, stored_star, states)
-    assert re.search(r"PartitionFilters: .*state.*12,NA,ZZ", plan_of(totals)) and set(values(totals, "state")) == {"12", "NA"}
+    assert re.search(r"PartitionFilters: .*state.*12,NA,ZZ", plan_of(totals))
+    assert set(values(totals, "state")) == {"12", "NA"}
 
 
 def test_a_json_line_is_parsed_once_however_it_is_filtered(spark, awkward_tables, plan_of):

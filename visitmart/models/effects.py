@@ -78,7 +78,9 @@ def _within_state(value: Column) -> Column:
     return value - F.avg(value).over(Window.partitionBy("segment", "state"))
 
 
-def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
     """Solve ``times(x) = target`` for a positive semidefinite map whose diagonal is about ``scale``."""
     solution, residual, direction = np.zeros(len(target)), target, target / scale
     for _ in range(10 * len(target) + 1):

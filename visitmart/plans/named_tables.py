@@ -17,7 +17,8 @@ def register_star(warehouse: Warehouse, database: str) -> None:
     for another folder, such as an earlier release, is pointed here; one that owns its data is refused.
     """
     spark = warehouse.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_location(spark, warehouse.root + '/_sql')}")
+    home = _location(spark, f"{warehouse.root}/_sql")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {home}")
     for table in warehouse.tables:
         name, location = _quoted(database, table.name), _location(spark, table.path)
         if spark.catalog.tableExists(name):
@@ -44,7 +45,8 @@ def partition_report(spark: SparkSession, database: str) -> DataFrame:
         name = _quoted(database, dataset)
         columns = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
         if not columns:
-            return spark.table(name).agg(F.lit(dataset), F.lit(None).cast("string"), F.lit(None).cast("int"), F.count("*"))
+            no_partition = F.lit(None).cast("string"), F.lit(None).cast("int")
+            return spark.table(name).agg(F.lit(dataset), *no_partition, F.count("*"))
         listed = spark.sql(f"SHOW PARTITIONS {name}").select(_key(_listed_value(0), _listed_value(1).cast("double")))
         counted = spark.table(name).groupBy(_key(*map(F.col, columns))).count()
         return listed.join(counted, "key", "left").select(F.lit(dataset), "key.*", F.coalesce("count", F.lit(0)))

@@ -117,7 +117,8 @@ class DepartureMatch(StreamJob):
         def with_stays_until(stays: Column, departure: Column) -> Column:
             return F.array_union(stays, F.transform("arrivals", lambda arrival: F.datediff(departure, arrival)))
 
-        key, stays = ["admnum", "span", "salt"], F.aggregate("departures", F.array().cast("array<int>"), with_stays_until)
+        key = ["admnum", "span", "salt"]
+        stays = F.aggregate("departures", F.array().cast("array<int>"), with_stays_until)
         # Folded rows are few but costly. Without a number of tasks, Spark would coalesce them into one.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return (
