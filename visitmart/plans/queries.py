@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from visitmart.operators.deliveries import split_into_loads
 from visitmart.operators.dimensions import DEFAULT_SCOPE, Scope
-from visitmart.operators.visits import build_visits, eligible_records, with_stable_keys, with_whole_numbers
+from visitmart.operators.visits import PERIOD, build_visits, eligible_records, with_stable_keys
 from visitmart.plans import compaction, exports, fact, gates, incremental, merges, monthly, publishing, revisions
 from visitmart.plans.admissions import AdmissionsTable
 from visitmart.plans.change_feed import export_changes
@@ -221,7 +221,8 @@ def given_states_monthly_totals(
     """Store the whole fact, then count the given states' monthly visits, singly and together, from their folders."""
     warehouse = _warehouse_with_states(spark, location)
     monthly.load_fact(read_source(spark, location, "arrival_records"), warehouse)
-    return traffic.combined_totals(with_whole_numbers(fact.lookup(warehouse.fact, states)))
+    totals = traffic.combined_totals(fact.lookup(warehouse.fact, states))
+    return totals.withColumns({name: F.col(name).cast("int") for name in PERIOD})
 
 
 def star_catalog_tables(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
