@@ -54,6 +54,8 @@ def slabs(
         starts = allowed[runs(offsets_of(sizes)[allowed] // size)[0]]
         for start, count in zip(starts, np.diff(starts, append=batch.num_rows)):
             yield batch.slice(start, count)
+        # Workers are kept between tasks, and would otherwise hold on to the most that Arrow ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def _whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from visitmart.llm.batches import Columns, annotate
 
 # The split pattern that GPT-2 introduced, which the public rank files of its family need.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 
 # Stands between words, and where the right half of a merged pair was.
 _GAP = -1
