@@ -20,7 +20,7 @@ from visitmart.llm import fragments
 from visitmart.llm.arrays import as_binaries, as_lists, owners_of
 from visitmart.llm.batches import Columns, arrow_schema, as_batch, grouped, map_slabs, slabs
 from visitmart.llm.collection_bwt import construct
-from visitmart.llm.corpus import one_per_id, staged, workspace
+from visitmart.llm.corpus import join_summary, one_per_id, staged, workspace
 from visitmart.llm.spool import Spool
 from visitmart.llm.texts import Texts
 from visitmart.session import shared_folder
@@ -75,7 +75,7 @@ def _shared_runs(runs: DataFrame, max_group: int) -> DataFrame:
     shared = runs.groupBy("anchor").agg(F.count("*").alias("uses")).where(F.col("uses") > 1)
     parts = F.ceil(F.col("uses") / max_group)
     group = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", F.col("base") + F.col("offset")), parts))
-    joined = runs.join(shared.hint("shuffle_hash"), "anchor")
+    joined = join_summary(runs, shared, "anchor")
     return joined.withColumns({"group": group, "split": parts > 1}).drop("anchor", "uses")
 
 
