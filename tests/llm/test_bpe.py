@@ -28,11 +28,19 @@ def expected(vocabulary):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aaeo  nst.-0'\né中") | st.text(st.characters(max_codepoint=0x500)), min_size=1))
+@given(st.lists(st.text("aaeo  nst.-0'\né中") | st.text(), min_size=1))
 def test_replay_equals_merging_word_by_word(vocabulary, expected, texts):
     assert as_lists(*vocabulary.encode(pa.array(texts))).to_pylist() == list(map(expected, texts))
 
 
+def test_every_code_point_splits_as_in_tiktoken(vocabulary, expected):
+    """An apostrophe joins a symbol before it, but starts a piece of its own after a letter or a number."""
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["'s".join(characters[at : at + 4096]) + "'s" for at in range(0, len(characters), 4096)]
+    encoded = as_lists(*vocabulary.encode(pa.array(texts))).to_pylist()
+    assert [at for at, text in enumerate(texts) if encoded[at] != expected(text)] == []
+
+
 def test_odd_texts_encode_and_decode_in_any_shards(spark, vocabulary, expected):
     texts = [*ODD_TEXTS, "<|endoftext|> isn't special"]
     encoded = encode(with_clashes(corpus(spark, texts), "token_ids", "decoded"), vocabulary, True, shard_bytes=100)

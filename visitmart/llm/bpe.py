@@ -7,6 +7,7 @@ positions at once, and only the pairs next to those are indexed anew. Shards are
 
 import base64
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -24,6 +25,18 @@ from visitmart.llm.batches import Columns, annotate
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARD_BYTES = 4 << 20
 
+# The letters and numbers that Unicode added after version 16. tiktoken does not know them and splits them as symbols.
+_AFTER_UNICODE_16 = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f"
+)
 # Stands between words, and where the right half of a merged pair was.
 _GAP = -1
 
@@ -61,8 +74,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        split = regex.compile(self.pattern).findall
-        pieces = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
+        pieces = [pa.array(matches, pa.string()) for matches in _split(texts, self.pattern)]
         words = pa.concat_arrays(pieces).dictionary_encode()
         ids, counts = _Replay(self, words.dictionary).run()
         per_text = row_sums(counts[words.indices.to_numpy()], np.array([len(piece) for piece in pieces]))
@@ -166,6 +178,17 @@ class _Replay:
         return left[ranges(0, runs(chains)[1]) % 2 == 0]
 
 
+def _split(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
+    """The matches of ``pattern`` in each text, by the character classes of Unicode 16."""
+    splitter, recent = regex.compile(pattern), f"[{_AFTER_UNICODE_16}]"
+    for text, has_recent in zip(texts.to_pylist(), pc.match_substring_regex(texts, recent).to_pylist()):
+        if has_recent:
+            masked = regex.sub(recent, "\N{REPLACEMENT CHARACTER}", text)
+            yield [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+        else:
+            yield splitter.findall(text)
+
+
 def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.int64) << 32 | second
 
