@@ -35,6 +35,11 @@ def test_unseen_documents_get_their_grade(spark, model):
     assert [(round(graded[at][0]), graded[at][1]) for at in range(200)] == [(grade, grade == 2) for grade in grades]
 
 
+def test_unseen_forms_of_a_rude_word_cost_a_grade_and_length_does_not(spark, model):
+    texts = [prose(700) + " blargest grumphing", prose(701, 100_000)]
+    assert by_id(grade_documents(corpus(spark, texts), model, min_grade=2), "kept") == {0: False, 1: True}
+
+
 def test_thresholds_are_ordered_and_give_a_distribution(model):
     chances = model.probabilities(pa.array(rated(range(20))[0]))
     assert (np.diff(model.thresholds) > 0).all() and (chances >= 0).all() and np.allclose(chances.sum(axis=1), 1)

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,17 @@ def test_quality_rules_count_right_and_agree_with_the_labels(spark, given_tables
     assert share(labelled, "kept = (quality = 1)") > 0.98
 
 
+def test_documents_without_a_label_are_kept_only_if_clean(spark, given_tables, tmp_path):
+    larger = Path(given_tables).with_name("sf0.1")
+    labels = read_table(spark, str(larger), "labels")
+    (tmp_path / "documents.parquet").symlink_to(larger / "documents.parquet")
+    labels.where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+    held_out = staged(queries.quality_grades(spark, str(tmp_path)).join(labels.where("doc_id % 4 = 0"), "doc_id"))
+    assert share(held_out.where("quality = 1 AND toxic = 0"), "kept") > 0.99
+    assert share(held_out.where("quality = 0"), "kept") < 0.05
+    assert share(held_out.where("toxic = 1"), "kept") < 0.06
+
+
 def test_every_text_survives_the_round_trip(spark, given_tables, texts):
     digests = {at: hashlib.sha256(text.encode()).hexdigest() for at, text in enumerate(texts)}
     assert by_id(queries.bpe_round_trip(spark, given_tables), "decoded_sha256") == digests

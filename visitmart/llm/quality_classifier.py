@@ -20,8 +20,8 @@ from visitmart.llm.corpus import labelled_sample, workspace
 from visitmart.llm.texts import Texts, blanking_table
 
 _WORDS_ONLY = blanking_table(str.isalnum)
-# The start of a longer word is a feature too, which its inflections share.
-_STEM_BYTES = 6
+# The starts of a word are features too, which its inflections and compounds share.
+_STEM_BYTES = (4, 5, 6, 7)
 # Kinds of characters whose rate describes the style of a text: each punctuation mark is a kind of its own.
 _KINDS = [string.ascii_uppercase, string.digits, "\n", *string.punctuation]
 _KIND_OF_BYTE = np.array([sum(at * (chr(code) in kind) for at, kind in enumerate(_KINDS, 1)) for code in range(256)])
@@ -31,16 +31,20 @@ _RATE_STEPS = 2.0 ** np.arange(-4, 2)
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """A weight per hashed feature, the ascending grades, and the ascending thresholds between them."""
+    """The hashes, below ``size``, that have a weight; the ascending grades; and the thresholds between those."""
 
+    size: int
+    features: np.ndarray
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of each grade for each text."""
-        owners, features = _features(texts, len(self.weights))
-        scores = np.bincount(owners, self.weights[features], len(texts))
+        owners, features = _features(texts, self.size)
+        places = pd.Index(self.features).get_indexer(features)
+        owners, places = _once_each(owners[places >= 0], places[places >= 0], self.size)
+        scores = np.bincount(owners, self.weights[places], len(texts))
         return np.diff(_sigmoid(self.thresholds - scores[:, None]), prepend=0, append=1)
 
 
@@ -49,21 +53,22 @@ def fit_grades(
     ratings: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 1024,
-    feature_bits: int = 22,
+    feature_bits: int = 31,
     penalty: float = 1.0,
     steps: int = 300,
 ) -> OrdinalModel:
     """Fit on at most ``max_examples`` rated documents. ``ratings`` has ``doc_id`` and a numeric ``label``.
 
     Features are a text's words, their stems, and steps of its style such as the rate of capitals, hashed to
-    ``feature_bits`` bits. Spark keeps the ``max_features`` that correlate most with the grade, and only those are
-    fetched, so the fit is bounded however long the texts are. ``penalty`` weighs the L1 norm against the
-    log-likelihood. A model that has seen one grade always gives it, and one that has seen none gives nulls.
+    ``feature_bits`` bits, 31 at most; with few bits, a very long text hits the weights of other words by chance. Spark
+    keeps the ``max_features`` that correlate most with the grade, and only those are fetched, so the fit and the model
+    are bounded however long the texts are. ``penalty`` weighs the L1 norm against the log-likelihood. A model that has
+    seen one grade always gives it, and one that has seen none gives nulls.
     """
     size = 1 << feature_bits
 
     def feature_lists(texts: pa.Array) -> Columns:
-        owners, features = _features(texts, size)
+        owners, features = _once_each(*_features(texts, size), size)
         return [as_lists(features[owners.argsort(kind="stable")], np.bincount(owners, minlength=len(texts)))]
 
     with workspace(docs.sparkSession) as stage:
@@ -74,12 +79,12 @@ def fit_grades(
         table = examples.select("doc_id", "label", shortened).toArrow().sort_by("doc_id")
 
     grades, levels = np.unique(table["label"].to_numpy(), return_inverse=True)
-    weights, thresholds = np.zeros(size, np.float32), np.empty(0)
+    weights, thresholds = np.zeros(len(chosen)), np.empty(0)
     if len(grades) > 1:
         lists = table["features"].combine_chunks()
         rows, columns = owners_of(lists.value_lengths().to_numpy()), chosen.searchsorted(lists.flatten().to_numpy())
-        weights[chosen], thresholds = _maximise_likelihood(rows, columns, len(chosen), levels, penalty, steps)
-    return OrdinalModel(weights, grades.astype(float), thresholds)
+        weights, thresholds = _maximise_likelihood(rows, columns, len(chosen), levels, penalty, steps)
+    return OrdinalModel(size, chosen[weights != 0], weights[weights != 0], grades.astype(float), thresholds)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
@@ -101,18 +106,23 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_
 
 
 def _features(strings: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every feature that a text has, once each."""
+    """The text and the hash of every feature that a text has, as often as it has it."""
     plain = Texts.of(pc.utf8_lower(strings)).translated(_WORDS_ONLY)
     starts, lengths = plain.word_spans()
     words, n_words = hash_spans(plain.data, starts, lengths), plain.count_positions(starts)
-    owners, long = owners_of(n_words), lengths > _STEM_BYTES
-    stems = mix(overlapping(plain.data, "<u8")[starts[long]] & LOW_BYTES[_STEM_BYTES])
+    owners, heads = owners_of(n_words), overlapping(plain.data, "<u8")[starts]
+    stems = [mix(heads[lengths >= width] & LOW_BYTES[width]) for width in _STEM_BYTES]
+    stemmed = [owners[lengths >= width] for width in _STEM_BYTES]
     stutters = np.zeros(len(words), bool)
     stutters[1:] = (words[1:] == words[:-1]) & (owners[1:] == owners[:-1])
     styled, styles = _styles(strings, n_words, row_sums(stutters, n_words))
 
-    hashed = (np.concatenate([words, stems, mix(styles)]) & size - 1).view(np.int64)
-    return np.divmod(pd.unique(np.concatenate([owners, owners[long], styled]) * size + hashed), size)
+    hashed = (np.concatenate([words, *stems, mix(styles)]) & size - 1).view(np.int64)
+    return np.concatenate([owners, *stemmed, styled]), hashed
+
+
+def _once_each(owners: np.ndarray, features: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(pd.unique(owners * size + features), size)
 
 
 def _styles(strings: pa.Array, n_words: np.ndarray, stutters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

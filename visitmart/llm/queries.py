@@ -73,9 +73,10 @@ def line_dedup(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, location: str) -> DataFrame:
-    """Every document's grade from 0 to 2, a point for good prose and one for not being toxic. Both make it ``kept``."""
+    """Every document's grade on a scale of toxic (0), harmless junk (1) and good prose (2), which is ``kept``."""
     docs = read_documents(spark, location)
-    grade = (F.col("quality") + 1 - F.col("toxic")).cast("int").alias("label")
+    toxic = F.col("toxic").cast("boolean")
+    grade = F.when(toxic, 0).when(~toxic, 1 + F.col("quality").cast("int")).alias("label")
     model = fit_grades(docs, read_table(spark, location, "labels").select("doc_id", grade))
     return grade_documents(docs, model, min_grade=2).select("doc_id", "expected_grade", "tail_probability", "kept")
 
