@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import AnalysisException, PySparkException, PythonException
 
 from tests.support import assert_same, numbered, record, records_of, rows, stated, table, values
 from visitmart.sources import files, ingest, json_lines, landing, queries, versions
@@ -106,6 +106,14 @@ def test_a_cut_off_record_is_an_error_where_records_may_span_lines(spark, tmp_pa
         PORT_CSV.read(spark, str(tmp_path), multi_line=True).select("port_code").collect()
 
 
+def test_a_record_cut_off_in_its_last_field_does_not_swallow_the_others(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Port Code,City,State Code\nPA1,Town,"A\nPB1,Village,BB\nPC1,Hamlet,CC\n')
+    with pytest.raises(PySparkException, match="never closes"):
+        PORT_CSV.read(spark, str(tmp_path), multi_line=True).select("port_code").collect()
+    (tmp_path / "a.csv").write_text('Port Code,State Code,City\nPA1,AA,"Town\nEast, West"\n')
+    assert rows(PORT_CSV.read(spark, str(tmp_path), multi_line=True)) == [("PA1", "Town\nEast, West", "AA")]
+
+
 def test_files_with_one_stem_share_a_folder_and_null_fields_are_left_out(spark, root):
     records = records_of(spark, *(record(source_file=name, stay=None) for name in ("a.sas7bdat", "a.v2.sas7bdat", "b")))
     assert landing.land_records(records, root) == ["a", "b"]

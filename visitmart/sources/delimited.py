@@ -4,6 +4,7 @@ Fields are read as text and typed afterwards. One bad number then costs that fie
 a later check can still tell an empty field from a mistyped one.
 """
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -59,8 +60,20 @@ class CsvFormat:
         if missing:
             raise ValueError(f"{path} lacks the columns {missing}")
         fields = spark.read.schema(schema_of(**dict.fromkeys(header, TEXT))).options(**options).csv(path)
+        if multi_line:
+            fields = fields.where(self._ends_properly(header, path))
         return self.typed(fields.select(*(F.col(title).alias(name) for name, title in self.titles.items())))
 
+    def _ends_properly(self, header: list[str], path: str) -> Column:
+        """True, or an error if a record's last field holds further records.
+
+        A quote that opens there and never closes takes in the rest of the file, yet leaves the number of fields right.
+        """
+        separator, last = re.escape(self.separator), header[-1].replace("`", "``")
+        another_record = rf"[\r\n](?:[^\r\n{separator}]*+{separator}){{{len(header) - 1}}}"
+        problem = F.raise_error(f"{path} has a record whose last field opens a quote and never closes it")
+        return F.when(F.col(f"`{last}`").rlike(another_record), problem).otherwise(True)
+
     def split_lines(self, lines: DataFrame) -> DataFrame:
         """Add the text fields of ``line_text`` as columns, and ``complete``: whether their number is right."""
         declared = ", ".join(f"{name} string" for name in [*self.titles, "misfit"])
