@@ -5,6 +5,8 @@ import math
 import numpy as np
 
 from tests.llm.support import by_id, smallest_reachable, with_clashes
+from visitmart.llm.corpus import staged
+from visitmart.llm.crowds import fold_crowds
 from visitmart.llm.embedding_dedup import link_embeddings
 from visitmart.llm.nn_descent import Descent
 
@@ -38,6 +40,22 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     assert by_id(result, "n_links", "component_id", "kept", key="vec_id") == wanted
 
 
+def test_crowds_of_near_copies_become_a_few_nodes_that_hold_their_members(spark):
+    """Two crowds, with cosines near 0.99 within each, that lie close enough to share cells."""
+    vectors = clusters([(3000, 0.1)], dimensions=64)
+    vectors[:1000, 0] += 3
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(at, 0, unit) for at, unit in enumerate(units.tolist())]
+    scoped = staged(spark.createDataFrame(rows, "vec_id long, scope long, unit array<double>"))
+    nodes, members = fold_crowds(scoped, 0.18, 64, staged)
+    shapes, homes = by_id(nodes, "vector", "radius", "size", key="node"), by_id(members, "node", key="vec_id")
+    assert len(shapes) < 200 and sorted(homes) == list(range(3000))
+    for node, (vector, radius, size) in shapes.items():
+        own = [at for at, home in homes.items() if home == node]
+        assert (min(own), len(own)) == (node, size)
+        assert np.linalg.norm(units[own] - vector, axis=1).max() - 1e-6 <= radius <= 0.18
+
+
 def test_the_audit_makes_a_weak_search_go_on(spark):
     vectors = clusters([(2, 0.15)] * 300)
     labels = np.zeros(len(vectors), int)

@@ -16,8 +16,9 @@ from visitmart.functions.measures import or_zero
 from visitmart.llm.arrays import as_lists, columns_of, offsets_of, row_sums, runs
 from visitmart.llm.batches import Columns, annotate, map_slabs
 from visitmart.llm.components import connected_components
-from visitmart.llm.corpus import Stage, join_summary, one_per_id, staged, workspace
-from visitmart.llm.nn_descent import ROUNDING, Descent, hyperplane_codes, matrix_of, near_pairs
+from visitmart.llm.corpus import join_summary, one_per_id, staged, workspace
+from visitmart.llm.crowds import fold_crowds
+from visitmart.llm.nn_descent import ROUNDING, Descent, matrix_of, near_pairs
 from visitmart.llm.tiles import tiled
 
 
@@ -38,13 +39,14 @@ def link_embeddings(
     rows = one_per_id(typed, "vec_id", "embedding", "label")
     reach = math.sqrt(2 - 2 * min_cosine)
     with workspace(embeddings.sparkSession) as stage:
-        nodes, members = _bundle(stage(_unit_vectors(rows)), reach / 4, crowd, stage)
+        # Within just under half the reach of one point, all members of a node link with each other.
+        nodes, members = fold_crowds(stage(_unit_vectors(rows)), 0.499 * reach, crowd, stage)
         found, recall = near_pairs(nodes, reach, descent, stage)
         sizes = nodes.select("node", "size", "radius")
         sure = F.col("distance") + F.col("radius") + F.col("other_radius") <= reach - ROUNDING
         pairs = found.join(sizes, "node").join(sizes.toDF("other", "other_size", "other_radius"), "other")
-        pairs = stage(pairs.select("node", "other", "other_size", sure.alias("sure")))
-        doubtful = pairs.where("NOT sure AND node < other")
+        pairs = stage(pairs.select("node", "other", "size", "other_size", sure.alias("sure")))
+        doubtful = pairs.where("NOT sure AND (size > other_size OR size = other_size AND node < other)")
         checked = stage(_check_members(doubtful, members, min_cosine, descent.tile_side))
 
         links = pairs.where("sure").select("node", "other").union(checked.select("node", "other"))
@@ -67,54 +69,30 @@ def link_embeddings(
 
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:
-    """The vectors that can link, at length 1, with the ``scope`` in which they may and a small ``cell`` around them."""
+    """The vectors that can link, at length 1, with the ``scope`` in which they may."""
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = rows.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
     scoped = usable.withColumn("scope", F.xxhash64("label", F.array_size("embedding")))
-    normalised = annotate(scoped, _normalise, "unit array<double>, cell long", source=F.col("embedding"))
-    return normalised.select("vec_id", "scope", "cell", "unit")
+    normalised = annotate(scoped, _normalise, "unit array<double>", source=F.col("embedding"))
+    return normalised.select("vec_id", "scope", "unit")
 
 
 def _normalise(vectors: pa.Array) -> Columns:
     values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
     # Squares of very large or very small components would overflow or vanish.
     values = values / np.repeat(np.maximum.reduceat(np.abs(values), offsets_of(lengths)[:-1]), lengths)
-    units = as_lists(values / np.repeat(np.sqrt(row_sums(values**2, lengths)), lengths), lengths)
-    return [units, hyperplane_codes(units, 1, seed=0).ravel()]
-
-
-def _bundle(vectors: DataFrame, max_radius: float, crowd: int, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The nodes of the graph, each named after its smallest member, and the node of each vector."""
-    cells = vectors.groupBy("scope", "cell").agg(
-        F.count("*").alias("crowd"), F.min_by("vec_id", F.xxhash64("vec_id")).alias("vec_id")
-    )
-    leaders = cells.where(F.col("crowd") >= crowd).join(vectors, ["scope", "cell", "vec_id"])
-    leaders = leaders.select("scope", "cell", F.col("vec_id").alias("leader"), F.col("unit").alias("leading"))
-    squares = F.zip_with("unit", "leading", lambda one, other: (one - other) * (one - other))
-    measured = join_summary(vectors, leaders, ["scope", "cell"], "left").withColumn(
-        "gap", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    )
-    close = F.col("gap") <= max_radius
-    centre = F.when(close, F.col("leader")).otherwise(F.col("vec_id")).alias("centre")
-    placed = stage(measured.select("vec_id", "scope", "unit", centre, F.when(close, F.col("gap")).alias("gap")))
-
-    bundles = placed.groupBy("centre").agg(
-        F.min("vec_id").cast("long").alias("node"), F.count("*").alias("size"), or_zero(F.max("gap")).alias("radius")
-    )
-    members = stage(join_summary(placed, bundles, "centre"))
-    centres = members.where(F.col("vec_id") == F.col("centre"))
-    nodes = centres.select("node", "scope", F.col("unit").cast("array<float>").alias("vector"), "radius", "size")
-    return stage(nodes), members.select("vec_id", "node", "unit")
+    return [as_lists(values / np.repeat(np.sqrt(row_sums(values**2, lengths)), lengths), lengths)]
 
 
 def _check_members(pairs: DataFrame, members: DataFrame, min_cosine: float, tile_side: int) -> DataFrame:
-    """For pairs of nodes at the edge of reach, how many ``links`` each member has with the other node's members."""
-    sides = pairs.select("node", "other", F.posexplode(F.array("node", "other")).alias("side", "home"))
-    entries = sides.join(members.withColumnRenamed("node", "home"), "home").select(
-        F.xxhash64("node", "other").alias("bucket"),
-        (F.col("side") == 0).alias("probes"),
-        (F.col("side") == 1).alias("indexed"),
-        *("node", "other", "vec_id", "unit"),
+    """For pairs of nodes at the edge of reach, how many ``links`` each member has with those of the other side.
+
+    ``node`` is the larger of a pair. Its members meet those of all its partners together, not once per partner, and
+    have their own node as ``other``.
+    """
+    sides = pairs.select("node", "other").union(pairs.select("node").distinct().withColumn("other", F.col("node")))
+    entries = sides.join(members.withColumnRenamed("node", "other"), "other").withColumns(
+        {"bucket": F.col("node"), "probes": F.col("node") != F.col("other"), "indexed": F.col("node") == F.col("other")}
     )
 
     def count_links(slab: pa.RecordBatch) -> Columns:
