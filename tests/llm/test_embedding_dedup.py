@@ -56,6 +56,15 @@ def test_crowds_of_near_copies_become_a_few_nodes_that_hold_their_members(spark)
         assert np.linalg.norm(units[own] - vector, axis=1).max() - 1e-6 <= radius <= 0.18
 
 
+def test_pairs_closer_to_the_threshold_than_any_rounding_are_judged_exactly(spark):
+    draw, cosines, vectors = np.random.default_rng(0), 0.93 + np.array([-1e-3, -1e-12, 1e-12, 1e-3] * 10), []
+    for cosine in cosines:
+        along, across = np.linalg.qr(draw.normal(size=(32, 2)))[0].T
+        vectors += [along, cosine * along + math.sqrt(1 - cosine**2) * across]
+    result = link_embeddings(frame(spark, np.array(vectors), np.zeros(len(vectors), int)))
+    assert by_id(result, "n_links", key="vec_id") == dict(enumerate(np.repeat(cosines > 0.93, 2).astype(int)))
+
+
 def test_the_audit_makes_a_weak_search_go_on(spark):
     vectors = clusters([(2, 0.15)] * 300)
     labels = np.zeros(len(vectors), int)

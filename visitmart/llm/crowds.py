@@ -41,7 +41,7 @@ def fold_crowds(vectors: DataFrame, max_radius: float, crowd: int, stage: Stage)
         if waiting.count() < crowd:
             break
     nodes, members = (reduce(DataFrame.unionByName, tables) for tables in zip(*parts, _alone(waiting)))
-    return stage(nodes), members
+    return nodes, members
 
 
 def _fullest_cells(vectors: DataFrame, crowd: int, seed: int) -> DataFrame:
@@ -87,7 +87,7 @@ def _with_gaps(crowded: DataFrame, middles: DataFrame) -> DataFrame:
 def _fold(close: DataFrame) -> tuple[DataFrame, DataFrame]:
     cells = close.groupBy("cell", "scope").agg(
         F.min("vec_id").cast("long").alias("node"),
-        F.first("middle").cast("array<float>").alias("vector"),
+        F.first("middle").alias("vector"),
         F.max("gap").alias("radius"),
         F.count("*").alias("size"),
     )
@@ -97,5 +97,5 @@ def _fold(close: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _alone(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     named = vectors.withColumn("node", F.col("vec_id").cast("long"))
-    shape = {"vector": F.col("unit").cast("array<float>"), "radius": F.lit(0.0), "size": F.lit(1).cast("long")}
+    shape = {"vector": F.col("unit"), "radius": F.lit(0.0), "size": F.lit(1).cast("long")}
     return named.withColumns(shape).select("node", "scope", *shape), named.select("vec_id", "node", "unit")

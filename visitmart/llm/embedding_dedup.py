@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.measures import or_zero
-from visitmart.llm.arrays import as_lists, columns_of, offsets_of, row_sums, runs
+from visitmart.llm.arrays import as_lists, columns_of, runs
 from visitmart.llm.batches import Columns, annotate, map_slabs
 from visitmart.llm.components import connected_components
 from visitmart.llm.corpus import join_summary, one_per_id, staged, workspace
 from visitmart.llm.crowds import fold_crowds
-from visitmart.llm.nn_descent import ROUNDING, Descent, matrix_of, near_pairs
+from visitmart.llm.nn_descent import ROUNDING, Descent, coarsened, matrix_of, near_pairs, to_unit_length, to_unit_peak
 from visitmart.llm.tiles import tiled
 
 
@@ -41,6 +41,7 @@ def link_embeddings(
     with workspace(embeddings.sparkSession) as stage:
         # Within just under half the reach of one point, all members of a node link with each other.
         nodes, members = fold_crowds(stage(_unit_vectors(rows)), 0.499 * reach, crowd, stage)
+        nodes = stage(coarsened(nodes))
         found, recall = near_pairs(nodes, reach, descent, stage)
         sizes = nodes.select("node", "size", "radius")
         sure = F.col("distance") + F.col("radius") + F.col("other_radius") <= reach - ROUNDING
@@ -80,8 +81,7 @@ def _unit_vectors(rows: DataFrame) -> DataFrame:
 def _normalise(vectors: pa.Array) -> Columns:
     values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
     # Squares of very large or very small components would overflow or vanish.
-    values = values / np.repeat(np.maximum.reduceat(np.abs(values), offsets_of(lengths)[:-1]), lengths)
-    return [as_lists(values / np.repeat(np.sqrt(row_sums(values**2, lengths)), lengths), lengths)]
+    return [as_lists(to_unit_length(to_unit_peak(values, lengths), lengths), lengths)]
 
 
 def _check_members(pairs: DataFrame, members: DataFrame, min_cosine: float, tile_side: int) -> DataFrame:

@@ -4,8 +4,8 @@ Every node keeps a list of its nearest known neighbours. Leaves of random-hyperp
 each round compares the neighbours of neighbours. Once a round finds no more pairs, a sample of nodes is searched by
 brute force. If the graph has too few of their pairs, new trees are planted and the descent goes on.
 
-Nodes have a ``node`` id, a ``scope`` outside which they meet nobody, a unit ``vector`` and a ``radius``. A pair is
-``near`` if the distance of its vectors, less both radii, is within reach.
+Nodes have a ``node`` id, a ``scope`` outside which they meet nobody, a ``vector`` and a ``radius``. A pair is ``near``
+if the distance of its vectors at length 1, less both radii, is within reach.
 """
 
 import logging
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitmart.llm.arrays import as_lists, columns_of, runs
+from visitmart.llm.arrays import as_lists, columns_of, offsets_of, row_sums, runs
 from visitmart.llm.batches import Columns, annotate, map_slabs
 from visitmart.llm.corpus import Stage
 from visitmart.llm.tiles import tiled
@@ -76,6 +76,32 @@ def near_pairs(nodes: DataFrame, reach: float, descent: Descent, stage: Stage) -
     return graph.where("near").select("node", "other", "distance"), recall
 
 
+def coarsened(nodes: DataFrame) -> DataFrame:
+    """Nodes with unit vectors, rounded to a byte per component, since every round shuffles each vector many times.
+
+    A radius grows by as much as its vector moves, so no pair is lost.
+    """
+
+    def round_to_bytes(vectors: pa.Array) -> Columns:
+        values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
+        steps = np.rint(127 * to_unit_peak(values, lengths))
+        moved = np.sqrt(row_sums((to_unit_length(steps, lengths) - values) ** 2, lengths))
+        return [as_lists(steps.astype(np.int8), lengths), moved]
+
+    rounded = annotate(nodes, round_to_bytes, "vector array<tinyint>, moved double", source=F.col("vector"))
+    return rounded.withColumn("radius", F.col("radius") + F.col("moved")).drop("moved")
+
+
+def to_unit_peak(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Vectors end to end, each scaled so that its largest magnitude is 1."""
+    return values / np.repeat(np.maximum.reduceat(np.abs(values), offsets_of(lengths)[:-1]), lengths)
+
+
+def to_unit_length(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Vectors end to end, each scaled to length 1."""
+    return values / np.repeat(np.sqrt(row_sums(values**2, lengths)), lengths)
+
+
 def matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length among ``vectors``, their row numbers and their matrix."""
     lengths = vectors.value_lengths().to_numpy()
@@ -153,6 +179,11 @@ def _nearest(edges: DataFrame, owner: str, neighbour: str, size: int) -> DataFra
     return edges.withColumn("place", place).where(F.col("place") <= size).drop("place")
 
 
+def _directions(vectors: pa.Array) -> np.ndarray:
+    matrix = matrix_of(vectors).astype(np.float32)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (one @ other.T), 0))
 
@@ -164,7 +195,7 @@ def _propose(slab: pa.RecordBatch, reach: float, proposals: int) -> Columns:
         rows, columns = np.flatnonzero(probes[start : start + count]), np.flatnonzero(indexed[start : start + count])
         if not len(rows) or not len(columns):
             continue
-        matrix = matrix_of(vectors.slice(start, count))
+        matrix = _directions(vectors.slice(start, count))
         distances = _distances(matrix[rows], matrix[columns])
         rows, columns = rows + start, columns + start
         others = rows[:, None] != columns
@@ -185,10 +216,10 @@ def _audit(nodes: DataFrame, reach: float, size: int, stage: Stage) -> tuple[Dat
         pairs = 0
         for scope in np.intersect1d(slab["scope"], queries["scope"]):
             rows = slab.filter(pc.equal(slab["scope"], scope))
-            matrix, radii = matrix_of(rows["vector"]), rows["radius"].to_numpy()
+            matrix, radii = _directions(rows["vector"]), rows["radius"].to_numpy()
             for block in filter(len, queries.filter(pc.equal(queries["scope"], scope)).to_batches(256)):
                 limits = reach + ROUNDING + block["radius"].to_numpy()[:, None] + radii
-                pairs += np.count_nonzero(_distances(matrix_of(block["vector"]), matrix) <= limits)
+                pairs += np.count_nonzero(_distances(_directions(block["vector"]), matrix) <= limits)
         return [np.array([pairs])]
 
     (pairs,) = map_slabs(nodes, count_near, "pairs long").agg(F.sum("pairs")).first()
