@@ -1,6 +1,8 @@
 """The banded edit distance and the edit join against the full table of distances."""
 
+import itertools
 import random
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.support import by_id, corpus, prose, with_clashes, words_of
 from visitmart.llm.edit_distance import within_edits
 from visitmart.llm.line_dedup import drop_repeated_lines, repeated_lines
+from visitmart.llm.line_templates import recut
 
 
 def distance(one, other):
@@ -34,7 +37,7 @@ def test_band_agrees_with_the_full_table(one, other, limit):
     assert within_edits(one, other, limit) == (distance(one, other) <= limit)
 
 
-@pytest.mark.parametrize(("max_edits", "tile_side"), [(2, 512), (3, 3), (1, 512)])
+@pytest.mark.parametrize(("max_edits", "tile_side"), [(2, 512), (3, 3), (1, 512), (2, 1)])
 def test_repeats_equal_a_comparison_of_all_lines(spark, max_edits, tile_side):
     draw = random.Random(max_edits)
     originals = [prose(seed)[:length] for seed, length in enumerate([3, 22, 24, 25, 31, 32, 33, 40])] + ["ab" * 16, " "]
@@ -49,6 +52,39 @@ def test_repeats_equal_a_comparison_of_all_lines(spark, max_edits, tile_side):
     assert sorted(repeated_lines(docs, max_edits, tile_side=tile_side).collect()) == sorted(wanted)
 
 
+def in_new_buckets(spark, lines, max_edits):
+    rows = [(at, 0, 0, True, line) for at, line in enumerate(lines)]
+    schema = "doc_id long, line_no int, bucket long, indexed boolean, line string"
+    return recut(spark.createDataFrame(rows, schema), max_edits).collect()
+
+
+def order_notices(count):
+    """Lines of one template, made up for the test."""
+    draw = random.Random(0)
+    return [f"Thank you for your order, which has the number {draw.getrandbits(60):015x}." for _ in range(count)]
+
+
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_new_segments_bring_every_pair_within_reach_together(spark, max_edits):
+    draw = random.Random(max_edits)
+    lines = [mistyped(line, draw) for line in [*order_notices(6), "ab" * 16, "a" * 40] * 25]
+    probed, indexed = defaultdict(set), defaultdict(set)
+    for entry in in_new_buckets(spark, lines, max_edits):
+        probed[entry.doc_id].add(entry.bucket)
+        if entry.indexed:
+            indexed[entry.doc_id].add(entry.bucket)
+    for (one, shorter), (other, longer) in itertools.permutations(enumerate(lines), 2):
+        if len(shorter) <= len(longer) and within_edits(shorter, longer, max_edits):
+            assert indexed[one] & probed[other]
+
+
+def test_lines_of_one_template_part_ways_and_their_near_copies_are_found(spark):
+    lines = order_notices(3000)
+    assert max(Counter(entry.bucket for entry in in_new_buckets(spark, lines, 2)).values()) < 10
+    lines += [line[:-9] + line[-8:] + "!" for line in lines[:20]]
+    assert by_id(repeated_lines(corpus(spark, lines)), "exact") == dict.fromkeys(range(3000, 3020), False)
+
+
 def test_odd_rows_lose_only_their_repeats(spark):
     long_line, many_lines = prose(1, 20_000, line_words=20_000), "\n".join(map(str, range(50_000)))
     texts = [None, "", "a\n\n \na\n\nb\n", "b", long_line, f"x{long_line}x\nend", many_lines, f"{many_lines}\nc"]

@@ -2,7 +2,8 @@
 
 Near copies are found as in Pass-Join (Li et al., 2011). A line is indexed under ``max_edits + 1`` disjoint segments,
 of which that many edits leave one intact. Each line probes the indexes of its own and of slightly shorter lengths with
-the few substrings that could be that segment. Only lines that meet another one are fetched and verified.
+the few substrings that could be that segment. Lines that crowd into one bucket are cut anew, where they differ. Only
+lines that meet another one are fetched and verified.
 """
 
 import math
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from visitmart.llm.arrays import columns_of, mix, offsets_of
 from visitmart.llm.batches import Columns, map_slabs, unused_name
-from visitmart.llm.corpus import one_per_id, staged, workspace
+from visitmart.llm.corpus import Stage, join_summary, one_per_id, staged, workspace
 from visitmart.llm.edit_distance import within_edits
-from visitmart.llm.tiles import meetings, tiled
+from visitmart.llm.line_templates import recut
+from visitmart.llm.tiles import CROWDED_TILES, meetings, tiled
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 # Lengths that round down to the same multiple of this share an index, so most lines probe only one.
@@ -46,8 +48,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24, til
             distinct = stage_briefly(keyed.groupBy("hash", "check").agg(first, F.count("*").alias("uses")))
             exact = stage(_later_copies(keyed, distinct))
             entries = distinct.select("first.doc_id", "first.line_no", F.posexplode("first.keys").alias("at", "bucket"))
-            entries = entries.withColumns({"probes": F.lit(True), "indexed": F.col("at") <= max_edits})
-            tiles = stage(tiled(entries.dropna(subset="bucket").drop("at"), ["doc_id", "line_no"], tile_side))
+            entries = entries.dropna(subset="bucket").withColumn("indexed", F.col("at") <= max_edits).drop("at")
+            shared = _shared_buckets(entries, docs, max_edits, CROWDED_TILES * tile_side, stage_briefly)
+            tiles = stage(tiled(shared.withColumn("probes", F.lit(True)), ["doc_id", "line_no"], tile_side))
         near = _near_copies(tiles, docs, max_edits)
         return staged(exact.withColumn("exact", F.lit(True)).union(near.withColumn("exact", F.lit(False))))
 
@@ -111,13 +114,33 @@ def _later_copies(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
     return keyed.join(repeated.hint("shuffle_hash"), ["hash", "check"]).where(later).select("doc_id", "line_no")
 
 
-def _near_copies(tiles: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
-    entries = F.collect_list(F.struct("tile", "probes", "indexed", "line_no")).alias("entries")
-    joined = docs.select("doc_id", "text").join(tiles.groupBy("doc_id").agg(entries).hint("shuffle_hash"), "doc_id")
+def _shared_buckets(entries: DataFrame, docs: DataFrame, max_edits: int, crowd: int, stage: Stage) -> DataFrame:
+    """The entries that are not alone in their bucket, with the buckets of more than ``crowd`` entries split up."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    shared = stage(join_summary(entries, sizes, "bucket"))
+    small, crowded = (shared.where(fits).drop("size") for fits in (F.col("size") <= crowd, F.col("size") > crowd))
+    if crowded.isEmpty():
+        return small
+    wanted = stage(_per_document(crowded))
+    lines = stage(_with_lines(wanted, docs))
+    return small.unionByName(stage(recut(lines, max_edits)))
+
+
+def _per_document(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("doc_id").agg(F.collect_list(F.struct(*entries.drop("doc_id").columns)).alias("entries"))
+
+
+def _with_lines(per_document: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``entries`` of each document with their ``line``. A text is split once for all of them."""
+    joined = docs.select("doc_id", "text").join(per_document, "doc_id")
     split = joined.select("doc_id", "entries", F.split("text", "\n").alias("lines"))
     fetched = split.select("doc_id", "lines", F.inline("entries")).withColumn("line", F.get("lines", "line_no"))
-    columns = "doc_id long, line_no int"
-    return map_slabs(fetched.drop("lines"), lambda slab: _verify(slab, max_edits), columns, key="tile").distinct()
+    return fetched.drop("lines")
+
+
+def _near_copies(tiles: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
+    lines = _with_lines(_per_document(tiles).hint("shuffle_hash"), docs)
+    return map_slabs(lines, lambda slab: _verify(slab, max_edits), "doc_id long, line_no int", key="tile").distinct()
 
 
 def _verify(slab: pa.RecordBatch, max_edits: int) -> Columns:

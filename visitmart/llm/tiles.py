@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from visitmart.llm.arrays import columns_of
 from visitmart.llm.corpus import join_summary
 
+# Tiles grow with the square of a bucket. Beyond this many a side, it pays to thin out or split the bucket first.
+CROWDED_TILES = 4
+
 
 def tiled(entries: DataFrame, identity: list[str], side: int) -> DataFrame:
     """Replace the ``bucket`` of entries by a ``tile`` with about ``side`` probes and ``side`` indexed entries at most.
