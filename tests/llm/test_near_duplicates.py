@@ -8,18 +8,22 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, prose, smallest_reachable, with_clashes, words_of
+from visitmart.llm.corpus import staged
 from visitmart.llm.dart_minhash import WeightedSets, signatures
-from visitmart.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from visitmart.llm.near_duplicates import Resemblance, drop_near_duplicates, group_near_duplicates, unsettled_pairs
 
 
-def brute_force(texts):
+def true_links(texts):
     sets = []
     for words in (words_of((text or "").lower()) for text in texts):
         uses = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words)
         sets.append(Counter({shingle: 1 + math.log(count) for shingle, count in uses.items()}))
     pairs = itertools.combinations([at for at, weights in enumerate(sets) if weights], 2)
-    links = [(a, b) for a, b in pairs if (sets[a] & sets[b]).total() >= (0.8 - 1e-12) * (sets[a] | sets[b]).total()]
-    return smallest_reachable(range(len(texts)), links)
+    return [(a, b) for a, b in pairs if (sets[a] & sets[b]).total() >= (0.8 - 1e-12) * (sets[a] | sets[b]).total()]
+
+
+def brute_force(texts):
+    return smallest_reachable(range(len(texts)), true_links(texts))
 
 
 def as_sets(weights):
@@ -45,6 +49,18 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, tile_side):
     assert by_id(group_near_duplicates(corpus(spark, texts), tile_side=tile_side), "group_id") == brute_force(texts)
 
 
+@pytest.mark.parametrize("own_words", [[*range(24), 10, *[16] * 20], [*range(11)] * 2], ids=["few plain", "all plain"])
+def test_thinning_a_bucket_of_boilerplate_loses_no_link(spark, own_words):
+    """With 80 shingles in common, two texts are at the threshold if they have 20 words of their own between them."""
+    boilerplate = " ".join(f"common{word}" for word in range(84))
+    texts = [boilerplate + "".join(f" own{at}x{word}" for word in range(count)) for at, count in enumerate(own_words)]
+    texts.append(f"{texts[-1]} more")
+    docs = corpus(spark, texts).select("doc_id", "text")
+    bucket, no_roots = docs.selectExpr("doc_id", "0L AS bucket"), spark.createDataFrame([], "node long, root long")
+    pairs = unsettled_pairs(bucket, no_roots, docs, Resemblance(), 4, staged).collect()
+    assert {tuple(sorted(pair)) for pair in pairs} >= set(true_links(texts)) > set()
+
+
 def test_odd_rows_keep_one_of_each_group(spark):
     texts = [*ODD_TEXTS, None, "X", edited(ODD_TEXTS[-1], 50, 0)]
     docs = corpus(spark, texts)

@@ -3,6 +3,7 @@
 Copies are folded into one document first. In every band's bucket, each member is then compared with the member that
 shares most buckets, which settles a flood of near copies with one comparison each. Where that leaves several groups in
 a bucket, the members outside its largest group meet all others in tiles, and an exact bound rules out the distant ones.
+Buckets that boilerplate has crowded first lose the documents with too much text of their own to resemble any other.
 Every link is verified on the texts.
 """
 
@@ -32,10 +33,12 @@ from visitmart.llm.components import connected_components
 from visitmart.llm.corpus import Stage, join_summary, one_per_id, staged, workspace
 from visitmart.llm.dart_minhash import WeightedSets, signatures
 from visitmart.llm.texts import Texts, hash_windows
-from visitmart.llm.tiles import tiled
+from visitmart.llm.tiles import CROWDED_TILES, tiled
 
 _PAIRS = "doc_id long, other_id long"
 _ROUNDING = 1e-12
+# More than a share of weights can be off, in whichever order they are added.
+_SHARE_ROUNDING = 1e-7
 
 
 def sublinear(counts: np.ndarray) -> np.ndarray:
@@ -151,30 +154,64 @@ def _link(sketches: DataFrame, texts: DataFrame, resemblance: Resemblance, tile_
     spokes = followers.select("doc_id", F.col("pivot").alias("other_id")).distinct()
     roots = connected_components(_verified(spokes, candidates, resemblance), stage)
 
-    unsettled = _unsettled_pairs(followers, roots, candidates, resemblance, tile_side, stage)
+    unsettled = unsettled_pairs(followers, roots, candidates, resemblance, tile_side, stage)
     bridges = stage(_verified(unsettled, candidates, resemblance))
     return roots if bridges.isEmpty() else connected_components(roots.union(bridges), stage)
 
 
-def _unsettled_pairs(
+def unsettled_pairs(
     followers: DataFrame, roots: DataFrame, texts: DataFrame, resemblance: Resemblance, tile_side: int, stage: Stage
 ) -> DataFrame:
     """Documents of different groups that share a bucket and whose outlines allow a link."""
     grouped = followers.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     grouped = grouped.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     sizes = grouped.groupBy("bucket", "root").count().groupBy("bucket")
-    largest = sizes.agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("groups"))
-    mixed = join_summary(grouped, largest.where(F.col("groups") > 1).drop("groups"), "bucket")
-    entries = stage(mixed.withColumns({"probes": F.col("root") != F.col("largest"), "indexed": F.lit(True)}))
+    outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
+    largest = sizes.agg(F.max_by("root", F.struct("count", "root")).alias("largest"), outsiders)
+    mixed = join_summary(grouped, largest.where(F.col("outsiders") > 0), "bucket")
+    roles = {"asks": F.col("root") != F.col("largest"), "crowded": F.col("outsiders") > CROWDED_TILES * tile_side}
+    entries = stage(mixed.withColumns(roles).drop("largest", "outsiders"))
+    if not (crowds := entries.where("crowded")).isEmpty():
+        entries = entries.where("NOT crowded").unionByName(_thinned(crowds, texts, resemblance, stage))
+    entries = entries.withColumns({"probes": F.col("asks"), "indexed": F.lit(True)})
 
     outlines = annotate(texts, resemblance.outline, "weight double, lightest double, parities binary").drop("text")
     tiles = tiled(entries, ["doc_id"], tile_side).join(outlines, "doc_id")
     return map_slabs(tiles, lambda slab: _close_pairs(slab, resemblance.threshold), _PAIRS, key="tile").distinct()
 
 
+def _thinned(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance, stage: Stage) -> DataFrame:
+    """The entries of crowded buckets that can still link. Of every pair that does, at least one ``asks``.
+
+    A pair reaches the similarity ``t`` only if both have a share ``t`` of their weight in common with other groups, and
+    one of them even ``2t / (1 + t)``. Those ask instead of a bucket's outsiders if they are fewer.
+    """
+    share, threshold = F.col("share") + _SHARE_ROUNDING, resemblance.threshold
+    members = stage(texts.join(crowds.select("doc_id", "root").distinct(), "doc_id"))
+    able = stage(_common_shares(members, resemblance).where(share >= threshold))
+    entries = stage(crowds.join(able, "doc_id").withColumn("plain", share >= 2 * threshold / (1 + threshold)))
+    choices = entries.groupBy("bucket").agg((F.count_if("plain") < F.count_if("asks")).alias("few_plain"))
+    asks = F.when(F.col("few_plain"), F.col("plain")).otherwise(F.col("asks"))
+    return stage(join_summary(entries, choices, "bucket").withColumn("asks", asks).select(*crowds.columns))
+
+
+def _common_shares(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The ``share`` of each member's weight that lies in shingles which members of another ``root`` have too."""
+
+    def list_shingles(slab: pa.RecordBatch) -> Columns:
+        sets = resemblance.shingles(slab["text"])
+        ids, roots = columns_of(slab, "doc_id", "root")
+        return [ids[sets.owners], roots[sets.owners], sets.elements.view(np.int64), sets.weights]
+
+    shingles = map_slabs(members, list_shingles, "doc_id long, root long, shingle long, weight double", 1 << 18)
+    common = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("common")).where("common")
+    share = F.sum(F.when(F.col("common"), F.col("weight")).otherwise(0)) / F.sum("weight")
+    return join_summary(shingles, common, "shingle", "left").groupBy("doc_id").agg(share.alias("share"))
+
+
 def _close_pairs(slab: pa.RecordBatch, threshold: float) -> Columns:
     tile, probes, indexed = columns_of(slab, "tile", "probes", "indexed")
-    ids, roots, largest, weights, lightest = columns_of(slab, "doc_id", "root", "largest", "weight", "lightest")
+    ids, roots, asks, weights, lightest = columns_of(slab, "doc_id", "root", "asks", "weight", "lightest")
     allowance = weights * ((1 - threshold) / (1 + threshold) + _ROUNDING)
     pairs = []
     for start, count in zip(*runs(tile)):
@@ -183,7 +220,7 @@ def _close_pairs(slab: pa.RecordBatch, threshold: float) -> Columns:
         width = min(map(len, parities))
         folded = np.stack([np.bitwise_xor.reduce(bits.reshape(-1, width)) for bits in parities])
         for one in rows[probes[rows]]:
-            others = rows[indexed[rows] & ((roots[rows] == largest[one]) | (roots[rows] < roots[one]))]
+            others = rows[indexed[rows] & np.where(asks[rows], roots[rows] < roots[one], roots[rows] != roots[one])]
             differing = np.bitwise_count(folded[others - start] ^ folded[one - start]).sum(axis=1)
             close = differing * np.minimum(lightest[others], lightest[one]) <= allowance[others] + allowance[one]
             pairs += [(ids[one], other) for other in ids[others[close]]]
