@@ -4,12 +4,17 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashes, words_of
-from visitmart.llm.language_model import score_documents, train_language_model
+from visitmart.llm.arrays import row_sums
+from visitmart.llm.language_model import _tokens, score_documents, train_language_model
+from visitmart.llm.maxent import TRIGRAM, windows_of
+from visitmart.llm.word_blocks import unpacked
 
 
 def tokens_of(text):
@@ -24,6 +29,21 @@ def chained(seed):
     return " ".join(f"w{number}" for number in numbers)
 
 
+def in_one_piece(model):
+    """All weights of a model, fitted without blocks."""
+    parcels = model.parcels.orderBy("turn").toArrow().to_pylist()
+    rounds = ([unpacked(own)] for _, own in groupby(parcels, lambda parcel: parcel["turn"]))
+    return model.maxent.fitted(rounds, model.prior)
+
+
+def all_factors(maxent):
+    return np.vstack([part.factors[1:][part.rows.argsort()] for part in (maxent, maxent.base)])
+
+
+def log_gains(maxent, tokens, counts):
+    return maxent.log_gains(windows_of(maxent.tree.leaves(tokens), counts, maxent.depth))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_language_model(corpus(spark, list(map(chained, range(600))), parts=8), max_words=250)
@@ -50,7 +70,7 @@ def test_next_token_probabilities_add_up_to_one(model):
     tokens = np.append(model.common.index, 12345)
     unigram = np.append(model.common + 1, 1) / (model.total + model.distinct + 1)
     texts = np.column_stack([np.full(len(tokens), tokens[3]), np.full(len(tokens), tokens[9]), tokens])
-    gains = model.maxent.log_gains(texts.ravel(), np.full(len(tokens), 3))[2::3]
+    gains = log_gains(in_one_piece(model), texts.ravel(), np.full(len(tokens), 3))[2::3]
     assert (unigram * 10**gains).sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -62,7 +82,30 @@ def test_held_out_text_beats_the_unigram_model_and_its_reverse_does_not(spark, m
 
 def test_the_model_does_not_depend_on_the_number_of_tasks(spark, model):
     alone = train_language_model(corpus(spark, list(map(chained, range(600))), parts=1), max_words=250)
-    assert np.allclose(alone.maxent.factors, model.maxent.factors, rtol=1e-3)
+    assert np.allclose(all_factors(in_one_piece(alone)), all_factors(in_one_piece(model)), rtol=1e-3)
+
+
+def test_scores_from_many_blocks_equal_those_of_a_model_in_one_piece(spark, model):
+    training, texts = corpus(spark, list(map(chained, range(600)))), [chained(3), chained(1000), "w1 unseen w8", ""]
+    split = train_language_model(training, max_words=250, block_tokens=3000)
+    tokens, counts = _tokens(pa.array(texts))
+    wanted = row_sums(log_gains(in_one_piece(model), tokens, counts), counts)
+    scores = by_id(score_documents(corpus(spark, texts), split), "score", "base_score")
+    assert split.blocks > 20
+    assert [scores[at][0] - scores[at][1] for at in range(len(texts))] == pytest.approx(wanted, abs=1e-3)
+
+
+def test_the_rarest_words_of_a_large_vocabulary_have_their_own_weights(spark):
+    frequent = [" ".join(f"w{number}" for number in range(at, at + 100)) for at in range(0, 70_000, 100)]
+    training = frequent * 6 + ["w0 first second w1"] * 5
+    model = train_language_model(corpus(spark, training))
+    scores = by_id(score_documents(corpus(spark, ["w0 first second w1", "w0 second first w1"]), model), "score")
+    assert scores[0] > scores[1] + 1
+    assert len(model.maxent.tree.words) == 70_003
+
+    pairs = {pair for text in training for pair in pairwise(["", "", *text.split()])}
+    trigrams = train_language_model(corpus(spark, training), features=(TRIGRAM,))
+    assert len(in_one_piece(trigrams).rows) == len(pairs)
 
 
 def test_every_row_is_scored_whatever_its_id(spark, model):

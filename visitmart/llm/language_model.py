@@ -1,84 +1,117 @@
 """Training a maximum-entropy language model on a whole corpus, and scoring documents with it.
 
 Tokens are the words of a text with A to Z in lower case, and then one end token. They are known by 64-bit hashes. The
-unigram counts stay a table, however many words there are; only the commonest and the hashed weights reach the tasks.
+unigram counts stay a table, however many words there are; the commonest, the tree and the skip weights reach the tasks.
+
+An n-gram weight concerns only the tokens that follow one word. So tokens are dealt into blocks by the word before them,
+and each block fits and applies its own weights. There are more blocks in a larger corpus.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.measures import or_zero
-from visitmart.llm.arrays import as_binaries, as_lists, bytes_of, columns_of, row_sums
-from visitmart.llm.batches import Columns, annotate, arrow_schema, as_batch, map_slabs, slabs, text_column
-from visitmart.llm.corpus import RELEASE_SHUFFLES, staged, workspace
-from visitmart.llm.maxent import BIGRAM, SKIP_BIGRAM, TRIGRAM, ClassTree, Feature, MaxEnt
+from visitmart.llm.arrays import as_binaries, as_lists, bytes_of, columns_of, row_sums, runs
+from visitmart.llm.batches import Columns, annotate, map_slabs, text_column
+from visitmart.llm.corpus import RELEASE_SHUFFLES, Stage, staged, workspace
+from visitmart.llm.maxent import BIGRAM, MEMBERS, SKIP_BIGRAM, TRIGRAM, ClassTree, Feature, MaxEnt, windows_of
 from visitmart.llm.texts import Texts
+from visitmart.llm.word_blocks import PARCELS, Turns, as_parcels, map_blocks, unpacked
 from visitmart.session import default_settings
 
 END_TOKEN = 0
+MIN_USES = 3
 
 _BATCH_BYTES = 1 << 17
-_TALLIES = "shard long, block int, tallies binary"
-_BLOCKS = 128
-_SHARDS_PER_SUM = 128
-# Single precision counts exactly up to here.
-_TOKENS_PER_TALLY = 1 << 24
+_DEAL_BYTES = 1 << 21
+# Blocks are scored in this many jobs, so that only a part of their shuffle is on disk at a time.
+_WAVES = 3
+# Gains are added as whole multiples of this, so that their sum does not depend on the order.
+_GAIN_UNIT = 2.0**-24
+_ROWS_PER_SUM = 1 << 13
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The unigram ``counts`` of all ``distinct`` tokens, those of the ``common`` ones in memory, and the weights."""
+    """The unigram ``counts`` of all ``distinct`` tokens, those of the ``common`` ones in memory, and the weights.
+
+    The base of ``maxent`` holds the skip weights. Its n-gram weights would take many times the room of the corpus, so
+    the ``parcels`` that they are learned from are kept instead, and each of the ``blocks`` is fitted where it is used.
+    """
 
     counts: DataFrame
     total: int
     distinct: int
     common: pd.Series
     maxent: MaxEnt
+    parcels: DataFrame
+    blocks: int
+    rounds: int
+    prior: float
 
 
 def train_language_model(
     docs: DataFrame,
     features: tuple[Feature, ...] = (BIGRAM, TRIGRAM, SKIP_BIGRAM),
     rounds: int = 4,
-    row_bits: int = 16,
+    row_bits: int | None = None,
     prior: float = 2.0,
-    max_words: int = 1 << 16,
+    max_words: int | None = None,
     max_common: int = 1 << 20,
+    block_tokens: int = 1 << 18,
 ) -> LanguageModel:
     """Train on every whole ``text``, in one pass of ``rounds`` gradient updates.
 
-    Each round takes its share of the documents. Tasks compute its gradient, a tree of shuffles adds that up, and the
-    weights take one step; so the model does not depend on the number of tasks, except for rounding. ``prior`` is the
-    count by which an unseen weight resists. The ``max_words`` commonest words seen three times or more are predicted
-    from their history one by one; the others as one class, within which they keep their unigram shares. The counts of
-    at most ``max_common`` tokens are fetched. A null text counts as empty, and repeated rows count again.
+    Each round takes its share of the documents, and the weights take one step along its exact gradient; so the model
+    depends neither on the number of tasks nor on ``block_tokens``, except for rounding. Features with the same nearest
+    word are fitted together, on top of those that look further back. ``prior`` is the count by which an unseen weight
+    resists. Every word seen three times or more is predicted from its history on its own; the others as one class,
+    within which they keep their unigram shares. Every history has its own weights. The counts of ``max_common`` tokens
+    are fetched, and the others joined. A null text counts as empty, and repeated rows count again.
+
+    For a deliberately coarser model, ``max_words`` keeps only so many words apart, and ``row_bits`` makes the histories
+    with the same nearest word share that many bits of rows.
     """
-    texts = docs.select("doc_id", text_column())
+    spark = docs.sparkSession
+    texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)).alias("turn"), text_column())
     partial = map_slabs(texts.select("text"), _count_tokens, "token long, uses long", 8 << 20)
     counts = staged(partial.groupBy("token").agg(F.sum("uses").alias("uses")))
     total, distinct = counts.agg(or_zero(F.sum("uses")), F.count("*")).first()
-    common = _commonest(counts, max_common)
 
-    masses = common[common >= 3].iloc[:max_words] + 1
+    masses = _counts_above(counts, MIN_USES - 1).iloc[:max_words] + 1
     tree = ClassTree.of(masses.index.to_numpy(), masses.to_numpy(), total + distinct + 1 - masses.sum())
-    maxent = MaxEnt.untrained(tree, features, row_bits)
-    evidence = np.full_like(maxent.factors, prior)
-    # A round reads a share of each split, so a task takes several splits for each gradient that it sends.
-    shards = max(1, math.ceil(texts.rdd.getNumPartitions() / rounds))
-    for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("text").coalesce(shards)
-        observed, expected = _tally(share, shards, maxent)
-        maxent = maxent.stepped(observed, expected, evidence)
-        evidence += observed
-    return LanguageModel(counts, total, distinct, common, maxent)
+    blocks = max(1, math.ceil(total / block_tokens))
+    distances = sorted({min(feature.distances) for feature in features}, reverse=True)
+    depth = max(max(feature.distances) for feature in features)
+
+    with _shared(spark, tree) as shared:
+
+        def deal(slab: pa.RecordBatch) -> Columns:
+            tokens, lengths = _tokens(slab["text"])
+            windows = windows_of(shared.value.leaves(tokens), lengths, depth)
+            return as_parcels(windows, windows[distances[-1]] % blocks, np.repeat(slab["turn"].to_numpy(), lengths))
+
+        parcels = staged(map_slabs(texts.sortWithinPartitions("turn"), deal, PARCELS, 2 * _DEAL_BYTES))
+
+    maxent = None
+    for distance in distances:
+        own = tuple(feature for feature in features if min(feature.distances) == distance)
+        base = _fit_and_fetch(maxent, parcels, blocks, prior) if maxent else None
+        maxent = MaxEnt.untrained(tree, own, row_bits, base)
+    common = _commonest(counts, max_common)
+    return LanguageModel(counts, total, distinct, common, maxent, parcels, blocks, rounds, prior)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -86,30 +119,39 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``base_score`` is that of the unigram model with one added to every count, and ``score`` that of the full model.
     A null or empty text is one end token. Every row is scored alone, whatever its id and length, so repeated rows
-    agree and an empty table gives no rows. Other columns are ignored.
+    agree and an empty table gives no rows. Other columns are ignored. Each call fits the model's blocks, so score many
+    documents in one.
     """
-    common, maxent = model.common, model.maxent
-
-    def score(texts: pa.Array) -> Columns:
-        tokens, counts = _tokens(texts)
-        places = common.index.get_indexer(tokens)
-        found = places >= 0
-        n_found = row_sums(found, counts)
-        log_counts = row_sums(np.log10(common.to_numpy()[places[found]] + 1.0), n_found)
-        gains = row_sums(maxent.log_gains(tokens, counts), counts)
-        return [counts, n_found, log_counts, gains, as_lists(tokens[~found], counts - n_found)]
-
-    columns = "n_tokens long, n_common long, log_common double, gain double, others array<long>"
-    with workspace(docs.sparkSession) as stage:
-        scored = annotate(docs.select("doc_id", "text"), score, columns, _BATCH_BYTES).drop("text")
-        scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
+    spark = docs.sparkSession
+    columns = "n_tokens long, n_common long, log_common double, leaves binary, others array<long>"
+    n_common, n_words = len(model.common), len(model.maxent.tree.words)
+    # Both lists are in the order of the counts, so a place in the longer one serves for both.
+    words = max(model.common.index, model.maxent.tree.words, key=len)
+    with workspace(spark) as stage:
+        with _shared(spark, (words, np.log10(model.common.to_numpy() + 1.0))) as shared:
+
+            def look_up(texts: pa.Array) -> Columns:
+                known, log_uses = shared.value
+                tokens, counts = _tokens(texts)
+                places = known.get_indexer(tokens).astype(np.int32)
+                found = (places >= 0) & (places < n_common)
+                n_found = row_sums(found, counts)
+                log_counts = row_sums(log_uses.take(places[found]), n_found)
+                leaves = as_binaries(np.where(places < n_words, places + 1, 0).view(np.uint8), 4 * counts)
+                return [counts, n_found, log_counts, leaves, as_lists(tokens[~found], counts - n_found)]
+
+            scored = annotate(docs.select("doc_id", "text"), look_up, columns, _BATCH_BYTES).drop("text")
+            scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
+        gains = _gains(scored.select("row", "n_tokens", "leaves"), model, stage)
         others = scored.select("row", F.explode("others").alias("token")).join(model.counts, "token")
         log_rare = F.sum(F.log10(F.col("uses") + 1)).alias("log_rare")
         rare = others.groupBy("row").agg(F.count("*").alias("n_rare"), log_rare)
         log_total = math.log10(model.total + model.distinct + 1)
         base_score = F.col("log_common") + or_zero(F.col("log_rare")) - F.col("n_tokens") * log_total
         return staged(
-            scored.join(rare, "row", "left").select(
+            scored.join(rare, "row", "left")
+            .join(gains, "row")
+            .select(
                 "doc_id",
                 "n_tokens",
                 (F.col("n_common") + or_zero(F.col("n_rare"))).alias("n_known"),
@@ -133,43 +175,116 @@ def _commonest(counts: DataFrame, limit: int) -> pd.Series:
     as_common = F.sum("count").over(Window.orderBy(F.desc("uses")))
     histogram = counts.groupBy("uses").count().withColumn("as_common", as_common)
     (floor,) = histogram.where(F.col("as_common") > limit).agg(or_zero(F.max("uses"))).first()
+    return _counts_above(counts, floor)
+
+
+def _counts_above(counts: DataFrame, floor: int) -> pd.Series:
     table = counts.where(F.col("uses") > floor).toArrow().sort_by([("uses", "descending"), ("token", "ascending")])
     return pd.Series(*columns_of(table, "uses", "token"))
 
 
-def _tally(texts: DataFrame, shards: int, maxent: MaxEnt) -> np.ndarray:
-    """The observed and the expected count of every weight, over all ``texts``."""
-    shape, schema = (2, *maxent.factors.shape), arrow_schema(_TALLIES)
-
-    def tally_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies, seen = np.zeros(shape, np.float32), 0
-        for slab in slabs(batches, _BATCH_BYTES):
-            tokens, counts = _tokens(slab["text"])
-            maxent.tally(tokens, counts, *tallies)
-            if (seen := seen + len(tokens)) >= _TOKENS_PER_TALLY:
-                yield as_batch(_in_blocks(tallies), schema)
-                tallies, seen = np.zeros(shape, np.float32), 0
-        if seen:
-            yield as_batch(_in_blocks(tallies), schema)
-
-    blocks = texts.mapInArrow(tally_shard, _TALLIES).withColumn("shard", F.spark_partition_id().cast("long"))
-    while True:
-        shards = math.ceil(shards / _SHARDS_PER_SUM)
-        summands = blocks.withColumn("shard", F.col("shard") % shards).groupBy("shard", "block")
-        blocks = summands.applyInArrow(_add, _TALLIES)
-        if shards == 1:
-            break
-    with default_settings(texts.sparkSession, RELEASE_SHUFFLES):
-        sums = bytes_of(blocks.toArrow().sort_by("block")["tallies"].combine_chunks())[0].view(np.float32)
-    return sums.reshape(shape) if len(sums) else np.zeros(shape, np.float32)
-
-
-def _in_blocks(tallies: np.ndarray) -> Columns:
-    blocks = as_binaries(tallies.ravel().view(np.uint8), np.full(_BLOCKS, tallies.nbytes // _BLOCKS))
-    return [np.zeros(_BLOCKS, np.int64), np.arange(_BLOCKS), blocks]
-
-
-def _add(blocks: pa.Table) -> pa.Table:
-    parts = bytes_of(blocks["tallies"].combine_chunks())[0].view(np.float32).reshape(blocks.num_rows, -1)
-    total = parts.sum(axis=0, dtype=float).astype(np.float32)
-    return blocks.slice(0, 1).select(["shard", "block"]).append_column("tallies", [[total.tobytes()]])
+def _fit_and_fetch(maxent: MaxEnt, parcels: DataFrame, blocks: int, prior: float) -> MaxEnt:
+    """Fit a model in blocks by its own nearest word, and put their weights together."""
+    spark, nearest = parcels.sparkSession, maxent.nearest
+
+    def deal(slab: pa.RecordBatch) -> Columns:
+        windows = unpacked(slab.to_pylist())
+        windows[1:nearest] = 0
+        return as_parcels(windows, windows[nearest] % blocks, np.repeat(*columns_of(slab, "turn", "tokens")))
+
+    with _shared(spark, maxent) as shared, default_settings(spark, RELEASE_SHUFFLES):
+
+        def fit(turns: Turns) -> Iterator[Columns]:
+            own = shared.value.fitted((chunks for _, chunks in turns), prior)
+            widths = np.full(len(own.rows), own.factors[0].nbytes)
+            yield [own.rows.to_numpy().view(np.int64), as_binaries(own.factors[1:].ravel().view(np.uint8), widths)]
+
+        dealt = map_slabs(parcels, deal, PARCELS, 2 * _DEAL_BYTES)
+        weights = map_blocks(dealt, fit, "key long, factors binary").toArrow()
+    keys = np.sort(weights["key"].to_numpy())
+    factors = np.ones((len(keys) + 1, MEMBERS), np.float32)
+    for batch in filter(len, weights.to_batches()):
+        rows = np.searchsorted(keys, batch["key"].to_numpy()) + 1
+        factors[rows] = bytes_of(batch["factors"])[0].view(np.float32).reshape(-1, MEMBERS)
+    return replace(maxent, rows=pd.Index(keys.view(np.uint64)), factors=factors)
+
+
+def _gains(texts: DataFrame, model: LanguageModel, stage: Stage) -> DataFrame:
+    """For each ``row`` with its ``leaves``, log10 of its probability over its unigram probability."""
+    blocks, prior, last_turn = model.blocks, model.prior, model.rounds
+    depth, nearest = model.maxent.depth, model.maxent.nearest
+
+    def gains_in(wave: int, shared: Broadcast) -> DataFrame:
+        def deal(slab: pa.RecordBatch) -> Columns:
+            rows, counts = columns_of(slab, "row", "n_tokens")
+            windows = windows_of(bytes_of(slab["leaves"])[0].view(np.int32), counts, depth)
+            homes = windows[nearest] % blocks
+            at = np.flatnonzero(homes % _WAVES == wave)
+            halves = _halves(np.repeat(rows, counts)[at])
+            return as_parcels(np.vstack([windows.take(at, axis=1), halves]), homes[at], np.full(len(at), last_turn))
+
+        def score(turns: Turns) -> Iterator[Columns]:
+            asked = ()
+
+            def training() -> Iterator[Iterator[np.ndarray]]:
+                nonlocal asked
+                for turn, chunks in turns:
+                    if turn == last_turn:
+                        asked = chunks
+                        return
+                    yield chunks
+
+            maxent = shared.value.fitted(training(), prior)
+            for chunk in asked:
+                rows = _wholes(chunk[-2:])
+                starts, counts = runs(rows)
+                units = row_sums(np.rint(maxent.log_gains(chunk[:-2]) / _GAIN_UNIT).astype(np.int64), counts)
+                sums = np.vstack([_halves(rows[starts]), _halves(units)])
+                yield as_parcels(sums, rows[starts] // _ROWS_PER_SUM, np.zeros_like(starts))
+
+        training_parcels = model.parcels.where(F.col("block") % _WAVES == wave)
+        return stage(map_blocks(training_parcels.union(map_slabs(texts, deal, PARCELS, _DEAL_BYTES)), score, PARCELS))
+
+    with _shared(texts.sparkSession, model.maxent) as shared:
+        waves = [gains_in(wave, shared) for wave in range(min(_WAVES, blocks))]
+    return stage(map_blocks(reduce(DataFrame.union, waves), _add_gains, "row long, gain double"))
+
+
+def _add_gains(turns: Turns) -> Iterator[Columns]:
+    """Add up what the blocks found for one range of rows."""
+    rows, units = np.full(_ROWS_PER_SUM, -1), np.zeros(_ROWS_PER_SUM, np.int64)
+    for _, chunks in turns:
+        for chunk in chunks:
+            own = _wholes(chunk[:2])
+            places = own % _ROWS_PER_SUM
+            rows[places] = own
+            np.add.at(units, places, _wholes(chunk[2:]))
+    yield [rows[rows >= 0], units[rows >= 0] * _GAIN_UNIT]
+
+
+def _halves(values: np.ndarray) -> np.ndarray:
+    return values.view(np.int32).reshape(-1, 2).T
+
+
+def _wholes(halves: np.ndarray) -> np.ndarray:
+    return np.stack(list(halves), axis=1).view(np.int64).ravel()
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as ``value``, also on executors that lack this package."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+@contextmanager
+def _shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Broadcast ``value`` for the length of a block. A worker loads it once, not once for each task."""
+    shared = spark.sparkContext.broadcast(_WithCode(value))
+    try:
+        yield shared
+    finally:
+        shared.destroy()

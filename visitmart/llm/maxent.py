@@ -3,12 +3,11 @@
 A token is predicted by choosing one of sixteen classes, then one of that class's sixteen members, and so on until the
 member is a word. Frequent words sit near the top, so a token costs two or three small softmaxes. Each choice starts
 from the members' unigram shares and multiplies them with one hashed row of factors per feature of the history. With
-all factors at 1 the model is the unigram model.
+all factors at 1 the model is the unigram model. The tables grow by a row for each distinct history that they meet.
 """
 
-import heapq
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +17,9 @@ from visitmart.llm.arrays import GOLDEN, mix, ranges
 
 MEMBERS = 16
 
+_TABLE_SHIFT = 58
+_CACHED_ROWS = 1 << 11
+
 
 class Feature(NamedTuple):
     """The tokens that lie ``distances`` back.
@@ -45,101 +47,178 @@ class ClassTree:
     @classmethod
     def of(cls, words: np.ndarray, masses: np.ndarray, rare_mass: float) -> "ClassTree":
         """The tree over the hashes of ``words``, with their unigram masses."""
-        mass = [rare_mass, *masses.tolist()]
-        mass += [0] * (-len(words) % (MEMBERS - 1) if len(words) else MEMBERS - 1)
-        lightest, classes = sorted(zip(mass, range(len(mass)))), []
-        while len(lightest) > 1:
-            weights, members = zip(*(heapq.heappop(lightest) for _ in range(MEMBERS)))
-            classes.append(members)
-            mass.append(sum(weights))
-            heapq.heappush(lightest, (mass[-1], len(mass) - 1))
-        member_masses = np.array(mass, float)[np.array(classes)]
+        padding = np.zeros(-len(words) % (MEMBERS - 1) if len(words) else MEMBERS - 1)
+        mass = np.concatenate([[rare_mass], masses, padding])
+        nodes, next_node, merged = np.arange(len(mass)), len(mass), []
+        while len(nodes) > 1:
+            order = np.argsort(mass, kind="stable")
+            nodes, mass = nodes[order], mass[order]
+            # No new class is lighter than the first, so all nodes up to its mass can be merged at once.
+            count = np.searchsorted(mass, mass[:MEMBERS].sum(), "right") // MEMBERS
+            taken = count * MEMBERS
+            merged.append((nodes[:taken].reshape(count, MEMBERS), mass[:taken].reshape(count, MEMBERS)))
+            nodes = np.append(nodes[taken:], next_node + np.arange(count))
+            mass = np.append(mass[taken:], merged[-1][1].sum(axis=1))
+            next_node += count
+        classes, member_masses = map(np.concatenate, zip(*merged))
         shares = member_masses / member_masses.sum(axis=1, keepdims=True)
         return cls(pd.Index(words), np.argsort(classes, axis=None), shares.astype(np.float32))
 
     def leaves(self, tokens: np.ndarray) -> np.ndarray:
-        return self.words.get_indexer(tokens) + 1
+        return (self.words.get_indexer(tokens) + 1).astype(np.int32)
 
     def choices(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
         """Token, class and member of the choices that lead to ``leaves``, from the bottom; and whether at the top."""
         top, first_class = len(self.shares) - 1, len(self.places) + 1 - len(self.shares)
-        everyone = below = np.arange(len(leaves))
-        places = self.places[leaves]
-        while len(below := below[places[below] < top * MEMBERS]):
-            classes = places[below] // MEMBERS
-            yield below, classes, places[below] - classes * MEMBERS, False
-            places[below] = self.places[first_class + classes]
+        everyone, places = np.arange(len(leaves)), self.places.take(leaves)
+        below = np.flatnonzero(places < top * MEMBERS)
+        own = places.take(below)
+        while len(below):
+            classes = own // MEMBERS
+            yield below, classes, own - classes * MEMBERS, False
+            places[below] = own = self.places[first_class:].take(classes)
+            deeper = np.flatnonzero(own < top * MEMBERS)
+            below, own = below.take(deeper), own.take(deeper)
         yield everyone, np.full(len(leaves), top), places - top * MEMBERS, True
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``factors`` are the exponentials of the weights: a table of hashed rows for each use of a feature."""
+    """The model ``base``, or else the unigram model, with the weights of more ``features``.
+
+    ``factors`` are the exponentials of the weights: a row of ones for unseen histories, then one per hash in ``rows``.
+    """
 
     tree: ClassTree
     features: tuple[Feature, ...]
-    row_bits: int
+    row_bits: int | None
+    base: "MaxEnt | None"
+    rows: pd.Index
     factors: np.ndarray
 
     @classmethod
-    def untrained(cls, tree: ClassTree, features: tuple[Feature, ...], row_bits: int) -> "MaxEnt":
-        return cls(tree, features, row_bits, np.ones((len(_tables(features)) << row_bits, MEMBERS), np.float32))
-
-    def log_gains(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each token of texts with ``counts`` tokens, log10 of its probability over its unigram probability."""
-        gains = np.zeros(len(tokens))
-        for at, classes, members, _, odds in self._softmaxes(tokens, counts):
+    def untrained(
+        cls, tree: ClassTree, features: tuple[Feature, ...], row_bits: int | None, base: "MaxEnt | None"
+    ) -> "MaxEnt":
+        return cls(tree, features, row_bits, base, pd.Index([], np.uint64), np.ones((1, MEMBERS), np.float32))
+
+    @property
+    def depth(self) -> int:
+        """How many tokens the model looks back."""
+        return max(self.base.depth if self.base else 0, *(max(feature.distances) for feature in self.features))
+
+    @property
+    def nearest(self) -> int:
+        """The shortest distance that its own features look back."""
+        return min(min(feature.distances) for feature in self.features)
+
+    def log_gains(self, windows: np.ndarray) -> np.ndarray:
+        """For the token of each window, log10 of its probability over its unigram probability."""
+        gains = np.zeros(windows.shape[1])
+        for at, classes, members, at_top in self.tree.choices(windows[0]):
+            odds = self._odds(windows, at, classes, at_top)
             chosen = odds.ravel()[MEMBERS * np.arange(len(at)) + members]
             gains[at] += np.log10(chosen / (_row_totals(odds) * self.tree.shares.ravel()[MEMBERS * classes + members]))
         return gains
 
-    def tally(self, tokens: np.ndarray, counts: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add how often each weight's choice is made, and how often the model expects it. The gradient is their gap."""
-        # Scattering pairs of floats as complex numbers halves the number of indices.
-        expected_pairs = expected.view(np.complex64).ravel()
-        for _, _, members, feature_rows, odds in self._softmaxes(tokens, counts):
+    def fitted(self, rounds: Iterable[Iterable[np.ndarray]], prior: float) -> "MaxEnt":
+        """The model with its own weights learned anew, by one gradient step for all the windows of each round.
+
+        A step is scaled per weight, as in iterative scaling. The counts of how often a weight's choice is made, and of
+        how often the model expects it, both start from ``prior`` and what the weight has already learned from.
+        """
+        keys, factors = np.zeros(1, np.uint64), np.ones((1, MEMBERS), np.float32)
+        observed, expected = np.full_like(factors, prior), np.full_like(factors, prior)
+        steps = np.array([0, *(feature.step for feature in self.features)], np.float32)
+        for chunks in rounds:
+            for windows in chunks:
+                levels = list(self._levels(windows))
+                wanted = [keys, *(own for *_, level_keys in levels for own in level_keys)]
+                codes, keys = pd.factorize(np.concatenate(wanted))
+                rows = iter(np.split(codes, np.cumsum([len(own) for own in wanted]))[1:])
+                factors = np.pad(factors, ((0, len(keys) - len(factors)), (0, 0)), constant_values=1)
+                choices = [(members, odds, [next(rows) for _ in level_keys]) for members, odds, level_keys in levels]
+                # A chunk is summed apart, since a large count in single precision would round single tokens away.
+                observed = _added(_observed(choices, len(keys)), observed, prior)
+                expected = _added(_expected(choices, factors), expected, prior)
+            for part in _pieces(len(keys)):
+                change, damping = observed[part] / expected[part], steps[keys[part] >> _TABLE_SHIFT, None]
+                if (damping != 1).any():
+                    change = np.exp(damping * np.log(change))
+                (factors[part] * change).clip(1e-6, 1e6, out=factors[part])
+                expected[part] = observed[part]
+        return replace(self, rows=pd.Index(keys[1:]), factors=factors)
+
+    def _levels(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """Chosen members, all members' odds under the base, and the hashes of rows, for each level with features."""
+        for at, classes, members, at_top in self.tree.choices(windows[0]):
+            if keys := list(self._keys(windows, at, classes, at_top)):
+                yield members, self._base_odds(windows, at, classes, at_top), keys
+
+    def _odds(self, windows: np.ndarray, at: np.ndarray, classes: np.ndarray, at_top: bool) -> np.ndarray:
+        odds = self._base_odds(windows, at, classes, at_top)
+        for keys in self._keys(windows, at, classes, at_top):
+            odds *= self.factors.take(self.rows.get_indexer(keys) + 1, axis=0)
+        return odds
+
+    def _base_odds(self, windows: np.ndarray, at: np.ndarray, classes: np.ndarray, at_top: bool) -> np.ndarray:
+        return self.base._odds(windows, at, classes, at_top) if self.base else self.tree.shares.take(classes, axis=0)
+
+    def _keys(self, windows: np.ndarray, at: np.ndarray, classes: np.ndarray, at_top: bool) -> Iterator[np.ndarray]:
+        """For each feature that acts on these choices, the hashes of history and class under the feature's number."""
+        for number, feature in enumerate(self.features, 1):
+            if at_top or feature.within_classes:
+                hashes = classes.view(np.uint64) * GOLDEN
+                for distance in feature.distances:
+                    hashes = mix(hashes + windows[distance].view(np.uint32)[at])
+                if self.row_bits is not None:
+                    hashes = mix(mix(windows[self.nearest][at]) + (hashes >> 64 - self.row_bits))
+                yield hashes >> 64 - _TABLE_SHIFT | np.uint64(number << _TABLE_SHIFT)
+
+
+def windows_of(leaves: np.ndarray, counts: np.ndarray, depth: int) -> np.ndarray:
+    """A column for each token of texts with ``counts`` tokens. Row ``d`` is the leaf ``d`` back, -1 before the text."""
+    positions = ranges(0, counts)
+    return np.stack([np.where(positions >= back, np.roll(leaves, back), -1) for back in range(depth + 1)])
+
+
+def _observed(choices: list[tuple], height: int) -> np.ndarray:
+    """How often each weight's choice is made."""
+    counts = np.zeros((height, MEMBERS), np.float32)
+    for members, _, feature_rows in choices:
+        for rows in feature_rows:
+            np.add.at(counts.ravel(), MEMBERS * rows + members, np.float32(1))
+    return counts
+
+
+def _expected(choices: list[tuple], factors: np.ndarray) -> np.ndarray:
+    """How often the model expects each weight's choice. The gradient is the gap to how often it is made."""
+    counts = np.zeros(factors.shape, np.float32)
+    # Scattering pairs of floats as complex numbers halves the number of indices.
+    pairs, columns = counts.view(np.complex64).ravel(), np.tile(np.arange(MEMBERS // 2), _CACHED_ROWS)
+    for _, base_odds, feature_rows in choices:
+        for part in _pieces(len(base_odds)):
+            odds = base_odds[part]
+            for rows in feature_rows:
+                odds *= factors.take(rows[part], axis=0)
             odds /= _row_totals(odds)[:, None]
             for rows in feature_rows:
-                np.add.at(observed.ravel(), MEMBERS * rows + members, np.float32(1))
-                cells = (MEMBERS // 2 * rows)[:, None] + np.arange(MEMBERS // 2)
-                np.add.at(expected_pairs, cells.ravel(), odds.view(np.complex64).ravel())
+                cells = np.repeat(MEMBERS // 2 * rows[part], MEMBERS // 2)
+                cells += columns[: len(cells)]
+                np.add.at(pairs, cells, odds.view(np.complex64).ravel())
+    return counts
 
-    def stepped(self, observed: np.ndarray, expected: np.ndarray, evidence: np.ndarray) -> "MaxEnt":
-        """The model after a gradient step that is scaled per weight, as in iterative scaling.
 
-        ``evidence`` counts what a weight has already learned from, and holds it back accordingly.
-        """
-        steps = np.repeat([feature.step for feature, _ in _tables(self.features)], 1 << self.row_bits)[:, None]
-        change = steps * np.log1p((observed - expected) / (expected + evidence).astype(float))
-        factors = (self.factors * np.exp(change)).clip(1e-6, 1e6).astype(np.float32)
-        return MaxEnt(self.tree, self.features, self.row_bits, factors)
-
-    def _softmaxes(self, tokens: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-        """Token, class, chosen member, the rows of the features, and all members' odds, for each level of choices."""
-        leaves, positions = self.tree.leaves(tokens), ranges(0, counts)
-        histories = {feature: _history(leaves, positions, feature.distances) for feature in self.features}
-        for at, classes, members, at_top in self.tree.choices(leaves):
-            odds, feature_rows = self.tree.shares.take(classes, axis=0), []
-            for table, (feature, for_top) in enumerate(_tables(self.features)):
-                if for_top == at_top:
-                    hashed = (histories[feature][at] + classes.view(np.uint64)) * GOLDEN >> 64 - self.row_bits
-                    feature_rows.append(hashed.view(np.int64) + (table << self.row_bits))
-                    odds *= self.factors.take(feature_rows[-1], axis=0)
-            yield at, classes, members, feature_rows, odds
-
-
-def _tables(features: tuple[Feature, ...]) -> list[tuple[Feature, bool]]:
-    """The feature of each table, and whether the table serves the choice of the top class."""
-    within = [feature for feature in features if feature.within_classes]
-    return [(feature, True) for feature in features] + [(feature, False) for feature in within]
-
-
-def _history(leaves: np.ndarray, positions: np.ndarray, distances: tuple[int, ...]) -> np.ndarray:
-    """A hash of the leaves that lie ``distances`` before each token, with -1 before the start of its text."""
-    hashes = np.zeros(len(leaves), np.uint64)
-    for distance in distances:
-        hashes = mix(hashes + np.where(positions >= distance, np.roll(leaves, distance), -1).view(np.uint64))
-    return hashes
+def _pieces(height: int) -> Iterator[slice]:
+    """Ranges of rows that stay in the processor's cache from one operation to the next."""
+    return (slice(start, start + _CACHED_ROWS) for start in range(0, height, _CACHED_ROWS))
+
+
+def _added(counts: np.ndarray, earlier: np.ndarray, prior: float) -> np.ndarray:
+    """Add the ``earlier`` counts to the rows that have some, and ``prior`` to the new ones."""
+    counts[: len(earlier)] += earlier
+    counts[len(earlier) :] += prior
+    return counts
 
 
 def _row_totals(matrix: np.ndarray) -> np.ndarray:
