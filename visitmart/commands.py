@@ -17,7 +17,7 @@ from visitmart.plans.change_feed import export_changes
 from visitmart.plans.named_tables import register_star
 from visitmart.sources import json_lines
 from visitmart.sources.inputs import LandingArea, open_sources
-from visitmart.sources.landing import land_records
+from visitmart.sources.landing import land_records, read_deliveries
 from visitmart.sources.sas import SAS_FILES, full_schema, read_sas
 from visitmart.sources.versions import Versions
 from visitmart.sources.warehouse import BY_PERIOD, BY_STATE, open_warehouse
@@ -25,19 +25,26 @@ from visitmart.streaming.landed_json import DeliveryGate, FactLoad
 from visitmart.streaming.stays import DepartureMatch, OpenStays
 from visitmart.streaming.traffic import DailyClose, MonthlyTotals, WeeklyTraffic
 
+FileFormat = Literal["sas", "parquet", "orc", "json"]
 StepName = Literal["us_states", "temperature_us_states", "immigration_data", "dimension_gate", "fact_gate"]
 StreamName = Literal[
     "fact", "delivery_gate", "monthly_totals", "weekly_traffic", "daily_close", "open_stays", "departure_match"
 ]
 
 
-def land(spark: SparkSession, sas_folder: str, landing: str, pattern: str = SAS_FILES) -> None:
-    """Convert each SAS file in a folder tree into its own folder of JSON lines in a landing area.
+def land(
+    spark: SparkSession, folder: str, landing: str, pattern: str | None = None, file_format: FileFormat = "sas"
+) -> None:
+    """Convert each file in a folder tree into its own folder of JSON lines in a landing area.
 
     Every column is kept. If one of the folders exists already, nothing lands; the pattern picks out
-    the new files.
+    the new files. Parquet, ORC and JSON records that name their ``source_file`` land under that name.
     """
-    records = read_sas(spark, sas_folder, full_schema(spark, sas_folder, pattern=pattern), pattern)
+    if file_format == "sas":
+        pattern = pattern or SAS_FILES
+        records = read_sas(spark, folder, full_schema(spark, folder, pattern=pattern), pattern)
+    else:
+        records = read_deliveries(spark, folder, file_format, pattern or "*")
     land_records(records, LandingArea(spark, landing).arrivals_path)
 
 

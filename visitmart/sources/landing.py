@@ -14,6 +14,19 @@ from visitmart.sources.tables import UNSORTED_WRITE
 LANDED_RECORDS = without(ARRIVAL_RECORDS, "source_file")
 
 
+def read_deliveries(spark: SparkSession, root: str, file_format: str, pattern: str = "*") -> DataFrame:
+    """Read the Parquet, ORC or JSON-lines files whose names match ``pattern`` anywhere under ``root``.
+
+    Every column that any file has is kept. ``source_file`` is the file's name, unless a record has its own.
+    A damaged file or line is an error.
+    """
+    records = spark.read.load(
+        root, file_format, recursiveFileLookup=True, pathGlobFilter=pattern, mergeSchema=True, mode="FAILFAST"
+    )
+    own = [name for name in records.columns if name.lower() == "source_file"]
+    return records.withColumn("source_file", F.coalesce(*own, files.unescaped(F.col("_metadata.file_name"))))
+
+
 def land_records(records: DataFrame, landing: str) -> list[str]:
     """Write each source file's records as JSON lines, into a folder named by the file's stem.
 
