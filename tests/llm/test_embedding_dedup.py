@@ -8,7 +8,7 @@ from tests.llm.support import by_id, smallest_reachable, with_clashes
 from visitmart.llm.corpus import staged
 from visitmart.llm.crowds import fold_crowds
 from visitmart.llm.embedding_dedup import link_embeddings
-from visitmart.llm.nn_descent import Descent
+from visitmart.llm.nn_descent import Descent, _audit
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -74,6 +74,28 @@ def test_the_audit_makes_a_weak_search_go_on(spark):
     assert recall >= 0.9 and math.isclose(found[0].audited_recall, recall, abs_tol=0.01)
 
 
+def test_an_audit_without_a_pair_reports_no_recall(spark):
+    result = link_embeddings(frame(spark, np.eye(8), np.zeros(8, int)))
+    assert dict(result.dtypes)["audited_recall"] == "double"
+    assert {row.audited_recall for row in result.collect()} == {None}
+
+
+def test_a_large_cloud_does_not_hide_missed_pairs_from_the_audit(spark):
+    vectors = clusters([(100, 0.1), *[(2, 0.2)] * 200])
+    labels = np.zeros(len(vectors), int)
+    weak = Descent(neighbours=2, trees=1, leaf_size=32, max_rounds=2)
+    found = link_embeddings(frame(spark, vectors, labels), descent=weak, crowd=1000).collect()
+    partners = true_links(vectors, labels).sum(axis=1)
+    recall = np.mean([row.n_links / partners[row.vec_id] for row in found if partners[row.vec_id]])
+    assert recall < 0.9 and math.isclose(found[0].audited_recall, recall, abs_tol=0.03)
+
+
+def test_the_audit_grows_with_the_table(spark):
+    columns = ["id AS node", "id DIV 2 AS scope", "array(127Y, 0Y) AS vector", "0D AS radius"]
+    audited = by_id(_audit(spark.range(200_000).selectExpr(*columns), 0.3, Descent()), "partners", key="node")
+    assert 3700 < len(audited) < 4300 and set(audited.values()) == {1}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(at, vector, 1) for at, vector in enumerate(alone * 2)]

@@ -28,8 +28,8 @@ def link_embeddings(
     """Link the ``embedding`` vectors of equal ``label`` whose cosine, in double precision, is ``min_cosine`` or more.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable), whether it is ``kept`` as that id,
-    and the ``audited_recall`` of the search. No link is below the threshold, and a tie with it links. From ``crowd``
-    vectors in one place on, their pairs are counted instead of listed.
+    and the ``audited_recall`` of the search, which is null if the audit met no pair. No link is below the threshold,
+    and a tie with it links. From ``crowd`` vectors in one place on, their pairs are counted instead of listed.
 
     A vector links with nothing if it or its label is null, or if it is empty or zero or has a null or non-finite
     component; nor with one of another length. Rows without an id are left out, and of rows that share one the greatest
@@ -64,7 +64,7 @@ def link_embeddings(
                 (or_zero(F.col("size") - 1) + or_zero(F.col("whole")) + or_zero(F.col("single"))).alias("n_links"),
                 component.alias("component_id"),
                 (component == F.col("vec_id")).alias("kept"),
-                F.lit(recall).alias("audited_recall"),
+                F.lit(recall).cast("double").alias("audited_recall"),
             )
         )
 

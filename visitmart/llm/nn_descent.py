@@ -9,15 +9,16 @@ if the distance of its vectors at length 1, less both radii, is within reach.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitmart.functions.measures import or_zero
 from visitmart.llm.arrays import as_lists, columns_of, offsets_of, row_sums, runs
 from visitmart.llm.batches import Columns, annotate, map_slabs
 from visitmart.llm.corpus import Stage
@@ -27,6 +28,7 @@ from visitmart.llm.tiles import tiled
 ROUNDING = 2e-3
 
 _EDGES = "node long, other long, distance float, near boolean"
+_AUDIT_TILE_SIDE = 4096
 _log = logging.getLogger(__name__)
 
 
@@ -36,8 +38,9 @@ class Descent:
 
     A list holds ``neighbours`` nodes; it is saturated once that many are near, and is enlarged by every near one.
     Each comparison proposes a node's near partners and its ``proposals`` best. Rounds end when they add at most
-    ``tolerance`` of the near pairs, provided that the lists of ``audit_nodes`` nodes hold ``min_recall`` of their
-    true pairs.
+    ``tolerance`` of the near pairs, provided that the lists of the audited nodes hold ``min_recall`` of their true
+    pairs, both in all and on average per node. About ``audit_share`` of the nodes are audited, or ``audit_nodes`` if
+    that is more.
     """
 
     neighbours: int = 8
@@ -49,30 +52,37 @@ class Descent:
     min_recall: float = 0.98
     max_rounds: int = 20
     tile_side: int = 512
+    audit_share: float = 0.02
 
 
-def near_pairs(nodes: DataFrame, reach: float, descent: Descent, stage: Stage) -> tuple[DataFrame, float]:
-    """``node``, ``other`` and ``distance`` of the near pairs that were found, both ways; and their audited recall."""
-    audited, true_pairs = _audit(nodes, reach, descent.audit_nodes, stage)
+def near_pairs(nodes: DataFrame, reach: float, descent: Descent, stage: Stage) -> tuple[DataFrame, float | None]:
+    """``node``, ``other`` and ``distance`` of the near pairs that were found, both ways; and their audited recall.
+
+    The recall is the mean over the audited nodes that have a partner. If none has, it is None, and the search goes on
+    until new trees find no more either.
+    """
+    audited = stage(_audit(nodes, reach, descent))
 
     def compare(tiles: DataFrame) -> DataFrame:
         with_vectors = tiles.join(nodes.select("node", "vector", "radius"), "node")
         return map_slabs(with_vectors, lambda slab: _propose(slab, reach, descent.proposals), _EDGES, key="tile")
 
     graph = stage(_merged(compare(stage(_leaves(nodes, descent, 0))), None, descent.neighbours))
-    stalled, recall = False, 1.0
+    stalled, recall = False, None
     for number in range(1, descent.max_rounds + 1):
         tiles = tiled(stage(_neighbourhoods(graph, descent.neighbours, number)), ["node"], descent.tile_side)
         if stalled:
             tiles = tiles.unionByName(stage(_leaves(nodes, descent, number)))
         graph = stage(_merged(compare(tiles), graph, descent.neighbours))
-        near = graph.where("near").join(audited, "node", "left")
-        pairs, gained, found = near.agg(F.count("*"), F.count_if("fresh"), F.count("audited")).first()
-        stalled, recall = gained <= descent.tolerance * pairs, min(found / true_pairs, 1.0) if true_pairs else 1.0
-        if stalled and recall >= descent.min_recall:
-            break
+        near = graph.where("near")
+        pairs, gained = near.agg(F.count("*"), F.count_if("fresh")).first()
+        planted, stalled = stalled, gained <= descent.tolerance * pairs
+        if stalled or number == descent.max_rounds:
+            recall, pair_recall = _recalls(near, audited)
+            if stalled and (planted if recall is None else min(recall, pair_recall) >= descent.min_recall):
+                break
     else:
-        _log.warning("The neighbour graph did not settle in %d rounds; its recall is %.3f", descent.max_rounds, recall)
+        _log.warning("The neighbour graph did not settle in %d rounds; its recall is %s", descent.max_rounds, recall)
     return graph.where("near").select("node", "other", "distance"), recall
 
 
@@ -207,20 +217,33 @@ def _propose(slab: pa.RecordBatch, reach: float, proposals: int) -> Columns:
     return [np.concatenate(parts) for parts in zip(*edges)]
 
 
-def _audit(nodes: DataFrame, reach: float, size: int, stage: Stage) -> tuple[DataFrame, int]:
-    """At most ``size`` nodes chosen by hash, and their true number of near pairs, from a scan of all nodes."""
-    sample = stage(nodes.orderBy(F.xxhash64("node")).limit(size))
-    queries = sample.toArrow()
+def _audit(nodes: DataFrame, reach: float, descent: Descent) -> DataFrame:
+    """The true number of ``partners`` of those that have any, among nodes chosen by hash and compared with all."""
+    count = max(nodes.count(), 1)
+    wanted = max(descent.audit_nodes, math.ceil(descent.audit_share * count))
+    chosen = F.pmod(F.xxhash64("node", "scope"), F.lit(count)) < wanted
+    entries = nodes.select(
+        F.col("scope").alias("bucket"), chosen.alias("probes"), F.lit(True).alias("indexed"), "node", "vector", "radius"
+    )
 
     def count_near(slab: pa.RecordBatch) -> Columns:
-        pairs = 0
-        for scope in np.intersect1d(slab["scope"], queries["scope"]):
-            rows = slab.filter(pc.equal(slab["scope"], scope))
-            matrix, radii = _directions(rows["vector"]), rows["radius"].to_numpy()
-            for block in filter(len, queries.filter(pc.equal(queries["scope"], scope)).to_batches(256)):
-                limits = reach + ROUNDING + block["radius"].to_numpy()[:, None] + radii
-                pairs += np.count_nonzero(_distances(_directions(block["vector"]), matrix) <= limits)
-        return [np.array([pairs])]
-
-    (pairs,) = map_slabs(nodes, count_near, "pairs long").agg(F.sum("pairs")).first()
-    return F.broadcast(sample.select("node", F.lit(True).alias("audited"))), (pairs or 0) - queries.num_rows
+        tile, ids, radii, probes, indexed = columns_of(slab, "tile", "node", "radius", "probes", "indexed")
+        partners = np.zeros(len(tile), np.int64)
+        for start, size in zip(*runs(tile)):
+            matrix = _directions(slab["vector"].slice(start, size))
+            asking, columns = (start + np.flatnonzero(side[start : start + size]) for side in (probes, indexed))
+            for rows in np.array_split(asking, len(asking) // 256 + 1):
+                distances = _distances(matrix[rows - start], matrix[columns - start])
+                near = distances <= reach + ROUNDING + radii[rows, None] + radii[columns]
+                partners[rows] = np.count_nonzero(near & (rows[:, None] != columns), axis=1)
+        return [ids[partners > 0], partners[partners > 0]]
+
+    counted = map_slabs(tiled(entries, ["node"], _AUDIT_TILE_SIDE), count_near, "node long, partners long", key="tile")
+    return counted.groupBy("node").agg(F.sum("partners").alias("partners"))
+
+
+def _recalls(near: DataFrame, audited: DataFrame) -> tuple[float | None, float | None]:
+    """The share of their partners that the audited nodes have found: on average per node, and in all."""
+    lists = audited.join(near.groupBy("node").count(), "node", "left")
+    found = F.least(or_zero(F.col("count")), "partners")
+    return tuple(lists.agg(F.avg(found / F.col("partners")), F.sum(found) / F.sum("partners")).first())
