@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitmart.audits import deliveries, dimensions, fact
 from visitmart.plans.star import open_star
 from visitmart.session import scratch_folder
+from visitmart.sizing import in_sized_tasks
 from visitmart.sources.inputs import open_sources
 from visitmart.sources.tables import store
 
@@ -64,8 +65,9 @@ def unknown_state_codes(spark: SparkSession, location: str) -> DataFrame:
 
 def dedup_undercount(spark: SparkSession, location: str) -> DataFrame:
     """How far counts of visits are from counts of admissions, per state and month."""
-    records = open_sources(spark, location).records
-    return fact.visits_against_admissions(records, open_star(spark, location).states)
+    sources = open_sources(spark, location)
+    counts = fact.visits_against_admissions(sources.records, open_star(spark, location).states)
+    return in_sized_tasks(counts, sources.record_estimate)
 
 
 def temperature_coverage_gaps(spark: SparkSession, location: str) -> DataFrame:
