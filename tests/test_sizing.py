@@ -63,3 +63,23 @@ def test_landed_records_are_estimated_from_the_size_of_their_files(spark, many_v
     tables, area = SourceTables(spark, many_visits), LandingArea(spark, root)
     landing.land_records(tables.records, area.arrivals_path)
     assert tables.record_estimate == RECORDS <= area.record_estimate < 3 * RECORDS
+
+
+def stated_visits(location):
+    return stated("published_visits", location).drop_columns("first_file")
+
+
+def test_the_gated_fact_is_deduplicated_in_tasks_by_the_records(narrow, many_visits, wide_stages):
+    assert_as_stated("gate_fact_not_empty", narrow, many_visits)
+    assert wide_stages() == 1
+
+
+def test_a_report_from_the_sources_deduplicates_in_tasks_by_the_records(narrow, many_visits, wide_stages):
+    assert_as_stated("stay_by_state", narrow, many_visits)
+    assert wide_stages() == 1
+
+
+def test_a_reloaded_month_is_deduplicated_in_tasks_by_the_records(narrow, many_visits, wide_stages):
+    reloaded = QUERIES["fact_month_reload"](narrow, many_visits, month=7)
+    assert_same(reloaded.drop("person_id"), stated_visits(many_visits))
+    assert wide_stages() == 1

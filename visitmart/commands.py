@@ -15,6 +15,7 @@ from visitmart.plans import compaction, fact, gates, incremental, merges, monthl
 from visitmart.plans.admissions import AdmissionsTable
 from visitmart.plans.change_feed import export_changes
 from visitmart.plans.named_tables import register_star
+from visitmart.sizing import sized_for
 from visitmart.sources import json_lines
 from visitmart.sources.inputs import LandingArea, open_sources
 from visitmart.sources.landing import land_records, read_deliveries
@@ -101,9 +102,10 @@ def append(spark: SparkSession, sources: str, warehouse: str) -> None:
 
 def reload(spark: SparkSession, sources: str, warehouse: str, year: int, month: int) -> None:
     """Replace one reporting month of the fact by what the sources hold for it now."""
-    target = open_warehouse(spark, warehouse, BY_PERIOD)
-    records = incremental.without_withdrawn(open_sources(spark, sources).fact_records, target.fact)
-    fact.reload_month(target.fact, build_visits(records, target.states.read()), year, month)
+    found, target = open_sources(spark, sources), open_warehouse(spark, warehouse, BY_PERIOD)
+    records = incremental.without_withdrawn(found.fact_records, target.fact)
+    with sized_for(spark, found.record_estimate):
+        fact.reload_month(target.fact, build_visits(records, target.states.read()), year, month)
 
 
 def retract(spark: SparkSession, sources: str, warehouse: str, delivery: str) -> None:

@@ -19,6 +19,7 @@ from visitmart.plans.fact import replace_fact
 from visitmart.plans.gates import require_rows
 from visitmart.plans.incremental import loaded_files
 from visitmart.plans.star import StoredStar
+from visitmart.sizing import sized_for
 from visitmart.sources import files
 from visitmart.sources.inputs import Sources
 from visitmart.sources.schemas import INT, LONG, TEXT, schema_of
@@ -40,16 +41,20 @@ def load_temperature(readings: DataFrame, warehouse: Warehouse, scope: Scope = D
     warehouse.temperature.replace(dimensions.build_temperature(readings, warehouse.states.read(), scope))
 
 
-def load_fact(records: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the stored fact by the visits to the stored states."""
-    replace_fact(warehouse.fact, build_visits(records, warehouse.states.read()))
+def load_fact(records: DataFrame, warehouse: Warehouse, record_estimate: int | None = None) -> None:
+    """Replace the stored fact by the visits to the stored states.
+
+    The number of tasks follows the number of records. Give an estimate of it if counting would parse them.
+    """
+    with sized_for(records.sparkSession, records.count() if record_estimate is None else record_estimate):
+        replace_fact(warehouse.fact, build_visits(records, warehouse.states.read()))
 
 
 def load_deliveries(sources: Sources, warehouse: Warehouse) -> None:
     """Replace the stored fact from all deliveries, and list them as loaded so that no append opens them again."""
     # Listed first, so that a delivery which lands meanwhile is at worst read twice.
     deliveries = sources.deliveries
-    load_fact(sources.fact_records, warehouse)
+    load_fact(sources.fact_records, warehouse, sources.record_estimate)
     loaded_files(warehouse.fact).save(deliveries, "errorifexists")
 
 

@@ -22,6 +22,7 @@ from visitmart.plans.named_tables import partition_report, register_star
 from visitmart.plans.star import open_star
 from visitmart.reports import traffic
 from visitmart.session import scratch_folder
+from visitmart.sizing import sized_for
 from visitmart.sources import ingest, landing
 from visitmart.sources.delimited import CITY_CSV, TEMPERATURE_CSV, CsvFormat
 from visitmart.sources.inputs import LandingArea, SourceTables, read_source
@@ -57,7 +58,7 @@ def load_arrivals_fact(spark: SparkSession, location: str, output: str | None =
     warehouse = _warehouse_with_states(spark, location, output)
     area = LandingArea(spark, scratch_folder(spark, "landing"))
     landing.land_lines(read_source(spark, location, "arrival_json_lines"), area.arrivals_path)
-    monthly.load_fact(area.fact_records, warehouse)
+    monthly.load_fact(area.fact_records, warehouse, area.record_estimate)
     return warehouse.fact.read_published()
 
 
@@ -127,7 +128,8 @@ def fact_month_reload(
     warehouse = _warehouse_with_states(spark, location, fact_layout=BY_PERIOD)
     records = read_source(spark, location, "arrival_records")
     monthly.load_fact(records.where(F.col("source_file") < first_late_file), warehouse)
-    fact.reload_month(warehouse.fact, build_visits(records, warehouse.states.read()), year, month)
+    with sized_for(spark, records.count()):
+        fact.reload_month(warehouse.fact, build_visits(records, warehouse.states.read()), year, month)
     return warehouse.fact.read_published()
 
 

@@ -1,17 +1,23 @@
 """One view of the star for all reports, whether it is stored or derived from the sources on the fly."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitmart.functions.keys import among
 from visitmart.operators.dimensions import DEFAULT_SCOPE, Scope, build_states, build_temperature
 from visitmart.operators.visits import build_visits, with_whole_numbers
+from visitmart.sizing import in_sized_tasks
 from visitmart.sources.inputs import Sources, open_sources
 from visitmart.sources.warehouse import Warehouse, open_warehouse
 
 
 class DerivedStar:
-    """The star as a plan over the sources. Nothing is stored, and only the parts in use are read."""
+    """The star as a plan over the sources. Only the parts in use are read.
+
+    Nothing is stored, except that the visits of large sources are computed once into a scratch table.
+    """
 
     def __init__(self, sources: Sources, scope: Scope = DEFAULT_SCOPE):
         self.sources = sources
@@ -27,7 +33,13 @@ class DerivedStar:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return with_whole_numbers(build_visits(self.sources.fact_records, self.states))
+        return self._visits_among(self.sources.fact_records)
+
+    def visits_to(self, states: Collection[str]) -> DataFrame:
+        return self._visits_among(self.sources.fact_records.where(among("i94addr", states)))
+
+    def _visits_among(self, records: DataFrame) -> DataFrame:
+        return in_sized_tasks(with_whole_numbers(build_visits(records, self.states)), self.sources.record_estimate)
 
 
 class StoredStar:
@@ -48,6 +60,9 @@ class StoredStar:
     def visits(self) -> DataFrame:
         return with_whole_numbers(self.warehouse.fact.read())
 
+    def visits_to(self, states: Collection[str]) -> DataFrame:
+        return self.visits.where(among("state", states))
+
 
 Star = DerivedStar | StoredStar
 

@@ -8,7 +8,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitmart.functions.keys import among
 from visitmart.operators.dimensions import DEFAULT_SCOPE
 from visitmart.plans.star import open_star
 from visitmart.reports import climate, daily, sketches, stays, traffic, visitors
@@ -222,5 +221,5 @@ def approx_frequent_routes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _visits_to(spark: SparkSession, location: str, states: Collection[str] | None) -> DataFrame:
-    visits = open_star(spark, location).visits
-    return visits if states is None else visits.where(among("state", states))
+    star = open_star(spark, location)
+    return star.visits if states is None else star.visits_to(states)
