@@ -83,3 +83,8 @@ def test_a_reloaded_month_is_deduplicated_in_tasks_by_the_records(narrow, many_v
     reloaded = QUERIES["fact_month_reload"](narrow, many_visits, month=7)
     assert_same(reloaded.drop("person_id"), stated_visits(many_visits))
     assert wide_stages() == 1
+
+
+def test_the_fact_behind_the_totals_of_given_states_gets_tasks_by_the_records(narrow, many_visits, wide_stages):
+    assert_as_stated("given_states_monthly_totals", narrow, many_visits)
+    assert wide_stages() == 1
