@@ -88,3 +88,8 @@ def test_a_reloaded_month_is_deduplicated_in_tasks_by_the_records(narrow, many_v
 def test_the_fact_behind_the_totals_of_given_states_gets_tasks_by_the_records(narrow, many_visits, wide_stages):
     assert_as_stated("given_states_monthly_totals", narrow, many_visits)
     assert wide_stages() == 1
+
+
+def test_every_release_is_built_in_tasks_by_the_records(narrow, many_visits, wide_stages):
+    assert_as_stated("publish_after_gates", narrow, many_visits)
+    assert wide_stages() == 2
