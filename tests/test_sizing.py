@@ -6,8 +6,10 @@ import pytest
 
 from tests.support import assert_same, city, reading, record, stated, write_tables
 from visitmart.catalog import QUERIES
+from visitmart.plans import monthly
 from visitmart.sources import landing
 from visitmart.sources.inputs import LandingArea, SourceTables
+from visitmart.sources.warehouse import Warehouse
 
 RECORDS, TASKS = 12_000, 20
 
@@ -93,3 +95,13 @@ def test_the_fact_behind_the_totals_of_given_states_gets_tasks_by_the_records(na
 def test_every_release_is_built_in_tasks_by_the_records(narrow, many_visits, wide_stages):
     assert_as_stated("publish_after_gates", narrow, many_visits)
     assert wide_stages() == 2
+
+
+def test_a_resumed_load_builds_the_fact_in_tasks_by_the_records(narrow, many_visits, wide_stages, root):
+    warehouse = Warehouse(narrow, root)
+    steps = monthly.load_steps(SourceTables(narrow, many_visits), warehouse)
+    journal = monthly.journal_of(warehouse, "july")
+    monthly.resume_load(steps[:2], journal)
+    monthly.resume_load(steps, journal)
+    assert_same(warehouse.fact.read_published().drop("person_id"), stated_visits(many_visits))
+    assert wide_stages() == 1
