@@ -105,3 +105,9 @@ def test_a_resumed_load_builds_the_fact_in_tasks_by_the_records(narrow, many_vis
     monthly.resume_load(steps, journal)
     assert_same(warehouse.fact.read_published().drop("person_id"), stated_visits(many_visits))
     assert wide_stages() == 1
+
+
+def test_the_fact_behind_a_lookup_gets_more_tasks_but_no_more_files(narrow, many_visits, wide_stages):
+    found = QUERIES["stored_fact_state_lookup"](narrow, many_visits)
+    assert_same(found, stated("stored_fact_state_lookup", many_visits))
+    assert wide_stages() == 1 and len(found.inputFiles()) == 1
