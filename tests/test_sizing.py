@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same, city, reading, record, stated, write_tables
 from visitmart.catalog import QUERIES
-from visitmart.plans import monthly
+from visitmart.plans import gates, monthly
 from visitmart.sources import landing
 from visitmart.sources.inputs import LandingArea, SourceTables
 from visitmart.sources.warehouse import Warehouse
@@ -111,3 +111,11 @@ def test_the_fact_behind_a_lookup_gets_more_tasks_but_no_more_files(narrow, many
     found = QUERIES["stored_fact_state_lookup"](narrow, many_visits)
     assert_same(found, stated("stored_fact_state_lookup", many_visits))
     assert wide_stages() == 1 and len(found.inputFiles()) == 1
+
+
+def test_the_keys_of_the_fact_are_checked_in_tasks_by_its_rows(narrow, many_visits, wide_stages, root):
+    warehouse = Warehouse(narrow, root)
+    monthly.run_steps(monthly.build_steps(SourceTables(narrow, many_visits), warehouse))
+    of_the_load = wide_stages()
+    assert_same(gates.integrity_report(warehouse), stated("star_integrity", many_visits))
+    assert wide_stages() > of_the_load

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from visitmart.functions.measures import or_zero
 from visitmart.operators.dimensions import state_codes
 from visitmart.operators.visits import VISIT_KEY
+from visitmart.sizing import in_sized_tasks
 from visitmart.sources.tables import Table
 from visitmart.sources.warehouse import Warehouse
 
@@ -84,7 +85,8 @@ def integrity_report(warehouse: Warehouse) -> DataFrame:
         )
         for fault, counts in (in_fact | in_dimensions).items()
     )
-    return reduce(DataFrame.union, totals)
+    # Every visit is shuffled twice, by its id and by its values, and the two shuffles share the tasks.
+    return in_sized_tasks(reduce(DataFrame.union, totals), 2 * fact.count())
 
 
 def require_integrity(warehouse: Warehouse) -> None:
