@@ -3,17 +3,19 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import groupby, pairwise
+from unittest.mock import patch
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashes, words_of
 from visitmart.llm.arrays import row_sums
 from visitmart.llm.language_model import _tokens, score_documents, train_language_model
-from visitmart.llm.maxent import TRIGRAM, windows_of
+from visitmart.llm.maxent import BIGRAM, MEMBERS, SKIP_BIGRAM, TRIGRAM, ClassTree, MaxEnt, _row_totals, windows_of
 from visitmart.llm.word_blocks import unpacked
 
 
@@ -44,6 +46,44 @@ def log_gains(maxent, tokens, counts):
     return maxent.log_gains(windows_of(maxent.tree.leaves(tokens), counts, maxent.depth))
 
 
+def untrained(words, features=(BIGRAM, TRIGRAM), base=None):
+    numbers = np.arange(1, words + 1)
+    return MaxEnt.untrained(ClassTree.of(numbers, words / numbers, 1), features, None, base)
+
+
+def random_windows(words, tokens, seed=0):
+    return windows_of(np.random.default_rng(seed).integers(words + 1, size=tokens, dtype=np.int32), [tokens], 2)
+
+
+def plain_gains(tree, layers, rounds, asked, prior):
+    """The gains of the ``asked`` windows under weights that are fitted token by token."""
+    factors, features = defaultdict(lambda: np.ones(MEMBERS)), []
+
+    def choices(windows):
+        for *level, at_top in tree.choices(windows[0]):
+            for at, node, member in zip(*level):
+                acting = (feature for feature in features if at_top or feature.within_classes)
+                keys = [(feature, node, *windows[feature.distances, at]) for feature in acting]
+                odds = math.prod((factors[key] for key in keys), start=tree.shares[node])
+                yield at, keys, member, odds / odds.sum(), tree.shares[node, member]
+
+    for layer in layers:
+        features += layer
+        observed, expected = (defaultdict(lambda: np.full(MEMBERS, prior)) for _ in range(2))
+        for chunks in filter(None, rounds):
+            for _, keys, member, chances, _ in choices(np.hstack(chunks)):
+                for key in (key for key in keys if key[0] in layer):
+                    observed[key][member] += 1
+                    expected[key] += chances
+            for key, counts in observed.items():
+                factors[key] *= (counts / expected[key]) ** key[0].step
+                expected[key] = counts.copy()
+    gains = np.zeros(asked.shape[1])
+    for at, _, member, chances, share in choices(asked):
+        gains[at] += math.log10(chances[member] / share)
+    return gains
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_language_model(corpus(spark, list(map(chained, range(600))), parts=8), max_words=250)
@@ -116,3 +156,32 @@ def test_every_row_is_scored_whatever_its_id(spark, model):
 def test_a_model_of_nothing_knows_no_token(spark):
     scores = score_documents(corpus(spark, ["a b"]), train_language_model(corpus(spark, []), rounds=1))
     assert by_id(scores, "n_tokens", "n_known", "base_score", "score") == {0: (3, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("words", [5, 300])
+def test_weights_equal_those_fitted_token_by_token(words):
+    rounds = [np.hsplit(random_windows(words, 600, seed % 2), 6) for seed in range(3)] + [[]]
+    asked = np.hstack([*rounds[0], random_windows(words, 200, seed=9)])
+    skips = untrained(words, (SKIP_BIGRAM,)).fitted(rounds, 2.0)
+    maxent = untrained(words, base=skips).fitted(rounds, 2.0)
+    wanted = plain_gains(maxent.tree, [[SKIP_BIGRAM], [BIGRAM, TRIGRAM]], rounds, asked, 2.0)
+    assert maxent.log_gains(asked) == pytest.approx(wanted, abs=1e-5)
+
+
+def test_a_repeated_history_costs_no_further_softmax():
+    def softmaxes(windows):
+        with patch("visitmart.llm.maxent._row_totals", wraps=_row_totals) as totals:
+            untrained(300).fitted([[windows]], 2.0).log_gains(windows)
+        return sum(len(call.args[0]) for call in totals.call_args_list)
+
+    windows = random_windows(300, 500)
+    assert softmaxes(np.tile(windows, 20)) == softmaxes(windows) > 0
+
+
+def test_the_work_of_fitting_grows_in_proportion_to_a_block():
+    def hashed_keys(chunks):
+        with patch("pandas.factorize", wraps=pd.factorize) as factorize:
+            untrained(20_000).fitted([np.hsplit(random_windows(20_000, 100 * chunks), chunks)], 2.0)
+        return sum(len(call.args[0]) for call in factorize.call_args_list)
+
+    assert hashed_keys(200) < 15 * hashed_keys(20)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from visitmart.llm.arrays import GOLDEN, mix, ranges
+from visitmart.llm.arrays import GOLDEN, dense_ids, mix, ranges
 
 MEMBERS = 16
 
@@ -82,6 +82,34 @@ class ClassTree:
         yield everyone, np.full(len(leaves), top), places - top * MEMBERS, True
 
 
+class _Choices(NamedTuple):
+    """The choices that lead to some tokens: for which token, in which situation, and of which member."""
+
+    tokens: np.ndarray
+    situations: np.ndarray
+    members: np.ndarray
+
+
+class _Situations(NamedTuple):
+    """Distinct pairs of a class and as much history as the model sees there; from ``first_top`` on, of the top class.
+
+    All choices in one situation have the same odds, so one of their ``windows`` stands for them.
+    """
+
+    windows: np.ndarray
+    classes: np.ndarray
+    first_top: int
+
+
+class _Tally(NamedTuple):
+    """How often the choices under distinct ``keys`` are made and expected. The gradient is the gap between the two."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+    observed: np.ndarray
+    expected: np.ndarray
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """The model ``base``, or else the unigram model, with the weights of more ``features``.
@@ -114,12 +142,12 @@ class MaxEnt:
 
     def log_gains(self, windows: np.ndarray) -> np.ndarray:
         """For the token of each window, log10 of its probability over its unigram probability."""
-        gains = np.zeros(windows.shape[1])
-        for at, classes, members, at_top in self.tree.choices(windows[0]):
-            odds = self._odds(windows, at, classes, at_top)
-            chosen = odds.ravel()[MEMBERS * np.arange(len(at)) + members]
-            gains[at] += np.log10(chosen / (_row_totals(odds) * self.tree.shares.ravel()[MEMBERS * classes + members]))
-        return gains
+        choices, situations = self._grouped(windows)
+        odds = self._odds(situations)
+        chosen = odds.take(MEMBERS * choices.situations + choices.members)
+        shares = self.tree.shares.take(MEMBERS * situations.classes.take(choices.situations) + choices.members)
+        gains = np.log10(chosen / (_row_totals(odds).take(choices.situations) * shares))
+        return np.bincount(choices.tokens, gains, windows.shape[1])
 
     def fitted(self, rounds: Iterable[Iterable[np.ndarray]], prior: float) -> "MaxEnt":
         """The model with its own weights learned anew, by one gradient step for all the windows of each round.
@@ -127,53 +155,104 @@ class MaxEnt:
         A step is scaled per weight, as in iterative scaling. The counts of how often a weight's choice is made, and of
         how often the model expects it, both start from ``prior`` and what the weight has already learned from.
         """
-        keys, factors = np.zeros(1, np.uint64), np.ones((1, MEMBERS), np.float32)
-        observed, expected = np.full_like(factors, prior), np.full_like(factors, prior)
-        steps = np.array([0, *(feature.step for feature in self.features)], np.float32)
+        model = self.untrained(self.tree, self.features, self.row_bits, self.base)
+        learned = np.full_like(model.factors, prior)
         for chunks in rounds:
+            tallies = [[] for _ in self.features]
             for windows in chunks:
-                levels = list(self._levels(windows))
-                wanted = [keys, *(own for *_, level_keys in levels for own in level_keys)]
-                codes, keys = pd.factorize(np.concatenate(wanted))
-                rows = iter(np.split(codes, np.cumsum([len(own) for own in wanted]))[1:])
-                factors = np.pad(factors, ((0, len(keys) - len(factors)), (0, 0)), constant_values=1)
-                choices = [(members, odds, [next(rows) for _ in level_keys]) for members, odds, level_keys in levels]
-                # A chunk is summed apart, since a large count in single precision would round single tokens away.
-                observed = _added(_observed(choices, len(keys)), observed, prior)
-                expected = _added(_expected(choices, factors), expected, prior)
-            for part in _pieces(len(keys)):
-                change, damping = observed[part] / expected[part], steps[keys[part] >> _TABLE_SHIFT, None]
-                if (damping != 1).any():
-                    change = np.exp(damping * np.log(change))
-                (factors[part] * change).clip(1e-6, 1e6, out=factors[part])
-                expected[part] = observed[part]
-        return replace(self, rows=pd.Index(keys[1:]), factors=factors)
-
-    def _levels(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """Chosen members, all members' odds under the base, and the hashes of rows, for each level with features."""
-        for at, classes, members, at_top in self.tree.choices(windows[0]):
-            if keys := list(self._keys(windows, at, classes, at_top)):
-                yield members, self._base_odds(windows, at, classes, at_top), keys
-
-    def _odds(self, windows: np.ndarray, at: np.ndarray, classes: np.ndarray, at_top: bool) -> np.ndarray:
-        odds = self._base_odds(windows, at, classes, at_top)
-        for keys in self._keys(windows, at, classes, at_top):
-            odds *= self.factors.take(self.rows.get_indexer(keys) + 1, axis=0)
+                for held, tally in zip(tallies, model._tallies(windows)):
+                    held.append(tally)
+                    # Merging after every chunk would make the time grow with the square of a block's size.
+                    if sum(len(part.keys) for part in held) > 3 * len(held[0].keys):
+                        held[:] = [_merged(held)]
+            if all(tallies):
+                model, learned = model._stepped(list(map(_merged, tallies)), learned)
+        return replace(model, factors=model.factors[: len(model.rows) + 1])
+
+    def _tallies(self, windows: np.ndarray) -> Iterator[_Tally]:
+        """For each feature, the counts of the rows that ``windows`` touch."""
+        choices, situations = self._grouped(windows)
+        odds, touched = self._base_odds(situations), []
+        for start, hashes in self._keys(situations):
+            codes, keys = pd.factorize(hashes)
+            rows = self.rows.get_indexer(keys) + 1
+            _multiply(odds[start:], self.factors, rows.take(codes))
+            touched.append((start, codes, keys, rows))
+        odds *= (np.bincount(choices.situations).astype(np.float32) / _row_totals(odds))[:, None]
+        for start, codes, keys, rows in touched:
+            own = slice(-windows.shape[1] if start else 0, None)
+            cells = MEMBERS * codes.take(choices.situations[own] - start) + choices.members[own]
+            # A chunk is summed apart, since a large count in single precision would round single tokens away.
+            observed = np.zeros((len(keys), MEMBERS), np.float32)
+            np.add.at(observed.ravel(), cells, np.float32(1))
+            yield _Tally(keys, rows, observed, _sums_by(codes, odds[start:]))
+
+    def _stepped(self, tallies: list[_Tally], learned: np.ndarray) -> tuple["MaxEnt", np.ndarray]:
+        """The model after one step of the tallied rows, and the counts that its weights have then ``learned`` from.
+
+        Both tables are changed in place while they have room, and may end in unused rows.
+        """
+        keys = np.concatenate([self.rows.to_numpy(), *(tally.keys[tally.rows == 0] for tally in tallies)])
+        height = len(self.rows) + 1
+        factors, learned = (_with_room(table, height, len(keys) + 1) for table in (self.factors, learned))
+        for feature, tally in zip(self.features, tallies):
+            unseen = tally.rows == 0
+            targets = np.where(unseen, height - 1 + np.cumsum(unseen), tally.rows)
+            height += np.count_nonzero(unseen)
+            for part in _pieces(len(targets)):
+                earlier = learned.take(tally.rows[part], axis=0)
+                observed = tally.observed[part] + earlier
+                change = observed / (tally.expected[part] + earlier)
+                if feature.step != 1:
+                    change **= np.float32(feature.step)
+                change *= factors.take(tally.rows[part], axis=0)
+                _put_rows(factors, targets[part], change.clip(1e-6, 1e6, out=change))
+                _put_rows(learned, targets[part], observed)
+        return replace(self, rows=pd.Index(keys), factors=factors), learned
+
+    def _grouped(self, windows: np.ndarray) -> tuple[_Choices, _Situations]:
+        """The choices that any weights act on, with those of the top class last, and their distinct situations."""
+        *within, top = (level[:3] for level in self.tree.choices(windows[0]))
+        tokens, classes, members = map(np.concatenate, zip(*(within if self._distances(False) else []), top))
+        split = len(tokens) - windows.shape[1]
+        lower = self._situation_ids(windows, tokens[:split], classes[:split], False)
+        first_top = lower.max(initial=-1) + 1
+        ids = np.append(lower, first_top + self._situation_ids(windows, tokens[split:], classes[split:], True))
+        samples = np.empty(ids.max(initial=-1) + 1, np.int64)
+        samples[ids] = np.arange(len(ids))
+        situations = _Situations(windows.take(tokens.take(samples), axis=1), classes.take(samples), first_top)
+        return _Choices(tokens, ids, members), situations
+
+    def _situation_ids(self, windows: np.ndarray, tokens: np.ndarray, classes: np.ndarray, at_top: bool) -> np.ndarray:
+        ids = classes
+        for distance in sorted(self._distances(at_top)):
+            ids = dense_ids((ids.view(np.uint64) << 32 | windows[distance].view(np.uint32).take(tokens)) * GOLDEN)
+        return ids
+
+    def _distances(self, at_top: bool) -> set[int]:
+        """The places in the history that the odds depend on, in the top class or in the others."""
+        own = (feature.distances for feature in self.features if at_top or feature.within_classes)
+        return (self.base._distances(at_top) if self.base else set()).union(*own)
+
+    def _odds(self, situations: _Situations) -> np.ndarray:
+        odds = self._base_odds(situations)
+        for start, keys in self._keys(situations):
+            _multiply(odds[start:], self.factors, self.rows.get_indexer(keys) + 1)
         return odds
 
-    def _base_odds(self, windows: np.ndarray, at: np.ndarray, classes: np.ndarray, at_top: bool) -> np.ndarray:
-        return self.base._odds(windows, at, classes, at_top) if self.base else self.tree.shares.take(classes, axis=0)
+    def _base_odds(self, situations: _Situations) -> np.ndarray:
+        return self.base._odds(situations) if self.base else self.tree.shares.take(situations.classes, axis=0)
 
-    def _keys(self, windows: np.ndarray, at: np.ndarray, classes: np.ndarray, at_top: bool) -> Iterator[np.ndarray]:
-        """For each feature that acts on these choices, the hashes of history and class under the feature's number."""
+    def _keys(self, situations: _Situations) -> Iterator[tuple[int, np.ndarray]]:
+        """For each feature, the first situation that it acts on, and the hashes of those under the feature's number."""
         for number, feature in enumerate(self.features, 1):
-            if at_top or feature.within_classes:
-                hashes = classes.view(np.uint64) * GOLDEN
-                for distance in feature.distances:
-                    hashes = mix(hashes + windows[distance].view(np.uint32)[at])
-                if self.row_bits is not None:
-                    hashes = mix(mix(windows[self.nearest][at]) + (hashes >> 64 - self.row_bits))
-                yield hashes >> 64 - _TABLE_SHIFT | np.uint64(number << _TABLE_SHIFT)
+            start = 0 if feature.within_classes else situations.first_top
+            windows, hashes = situations.windows[:, start:], situations.classes[start:].view(np.uint64) * GOLDEN
+            for distance in feature.distances:
+                hashes = mix(hashes + windows[distance].view(np.uint32))
+            if self.row_bits is not None:
+                hashes = mix(mix(windows[self.nearest]) + (hashes >> 64 - self.row_bits))
+            yield start, hashes >> 64 - _TABLE_SHIFT | np.uint64(number << _TABLE_SHIFT)
 
 
 def windows_of(leaves: np.ndarray, counts: np.ndarray, depth: int) -> np.ndarray:
@@ -182,31 +261,30 @@ def windows_of(leaves: np.ndarray, counts: np.ndarray, depth: int) -> np.ndarray
     return np.stack([np.where(positions >= back, np.roll(leaves, back), -1) for back in range(depth + 1)])
 
 
-def _observed(choices: list[tuple], height: int) -> np.ndarray:
-    """How often each weight's choice is made."""
-    counts = np.zeros((height, MEMBERS), np.float32)
-    for members, _, feature_rows in choices:
-        for rows in feature_rows:
-            np.add.at(counts.ravel(), MEMBERS * rows + members, np.float32(1))
-    return counts
+def _merged(tallies: list[_Tally]) -> _Tally:
+    """The sum of one or more tallies of a feature."""
+    if len(tallies) == 1:
+        return tallies[0]
+    codes, keys = pd.factorize(np.concatenate([tally.keys for tally in tallies]))
+    total = _Tally(keys, np.empty(len(keys), np.int64), *np.zeros((2, len(keys), MEMBERS), np.float32))
+    for tally, own in zip(tallies, np.split(codes, np.cumsum([len(tally.keys) for tally in tallies]))):
+        total.rows[own] = tally.rows
+        _put_rows(total.observed, own, total.observed.take(own, axis=0) + tally.observed)
+        _put_rows(total.expected, own, total.expected.take(own, axis=0) + tally.expected)
+    return total
 
 
-def _expected(choices: list[tuple], factors: np.ndarray) -> np.ndarray:
-    """How often the model expects each weight's choice. The gradient is the gap to how often it is made."""
-    counts = np.zeros(factors.shape, np.float32)
+def _sums_by(codes: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The sum of the rows with each code. Codes count from 0, in the order in which they first appear."""
+    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    sums, repeats = matrix.compress(is_first, axis=0), np.flatnonzero(~is_first)
     # Scattering pairs of floats as complex numbers halves the number of indices.
-    pairs, columns = counts.view(np.complex64).ravel(), np.tile(np.arange(MEMBERS // 2), _CACHED_ROWS)
-    for _, base_odds, feature_rows in choices:
-        for part in _pieces(len(base_odds)):
-            odds = base_odds[part]
-            for rows in feature_rows:
-                odds *= factors.take(rows[part], axis=0)
-            odds /= _row_totals(odds)[:, None]
-            for rows in feature_rows:
-                cells = np.repeat(MEMBERS // 2 * rows[part], MEMBERS // 2)
-                cells += columns[: len(cells)]
-                np.add.at(pairs, cells, odds.view(np.complex64).ravel())
-    return counts
+    pairs, columns = sums.view(np.complex64).ravel(), np.tile(np.arange(MEMBERS // 2), _CACHED_ROWS)
+    for part in _pieces(len(repeats)):
+        cells = np.repeat(MEMBERS // 2 * codes.take(repeats[part]), MEMBERS // 2)
+        cells += columns[: len(cells)]
+        np.add.at(pairs, cells, matrix.take(repeats[part], axis=0).view(np.complex64).ravel())
+    return sums
 
 
 def _pieces(height: int) -> Iterator[slice]:
@@ -214,11 +292,24 @@ def _pieces(height: int) -> Iterator[slice]:
     return (slice(start, start + _CACHED_ROWS) for start in range(0, height, _CACHED_ROWS))
 
 
-def _added(counts: np.ndarray, earlier: np.ndarray, prior: float) -> np.ndarray:
-    """Add the ``earlier`` counts to the rows that have some, and ``prior`` to the new ones."""
-    counts[: len(earlier)] += earlier
-    counts[len(earlier) :] += prior
-    return counts
+def _multiply(odds: np.ndarray, factors: np.ndarray, rows: np.ndarray) -> None:
+    for part in _pieces(len(rows)):
+        odds[part] *= factors.take(rows[part], axis=0)
+
+
+def _with_room(table: np.ndarray, used: int, needed: int) -> np.ndarray:
+    """``table``, or a larger one with the same ``used`` rows. Rows that are never written take no memory."""
+    if needed <= len(table):
+        return table
+    larger = np.empty((4 * needed, MEMBERS), table.dtype)
+    larger[:used] = table[:used]
+    return larger
+
+
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] = values``, with each row moved as one item, which is faster."""
+    item = f"V{MEMBERS * matrix.itemsize}"
+    matrix.view(item).put(rows, values.view(item))
 
 
 def _row_totals(matrix: np.ndarray) -> np.ndarray:

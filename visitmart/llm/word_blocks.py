@@ -24,13 +24,14 @@ _CHUNK_TOKENS = 1 << 16
 
 def as_parcels(matrix: np.ndarray, blocks: np.ndarray, turns: np.ndarray) -> Columns:
     """The columns of ``matrix`` in parcels, by the block and the turn of each."""
-    order = np.lexsort([key.astype(np.min_scalar_type(key.max(initial=0))) for key in (turns, blocks)])
-    blocks, turns = blocks[order], turns[order]
+    keys = [key.astype(np.min_scalar_type(key.max(initial=0))) for key in (turns, blocks)]
+    order = np.lexsort(keys)
+    turns, blocks = (key.take(order) for key in keys)
     starts, counts = runs(blocks, turns, np.arange(len(order)) // _CHUNK_TOKENS)
     # Bytes of the same significance compress better side by side.
     planes = matrix.take(order, axis=1).view(np.uint8).reshape(len(matrix), len(order), 4).transpose(2, 0, 1)
     codec = pa.Codec("zstd")
-    packed = [codec.compress(planes[..., at : at + count].tobytes(), asbytes=True) for at, count in zip(starts, counts)]
+    packed = [codec.compress(planes[..., at : at + count].ravel(), asbytes=True) for at, count in zip(starts, counts)]
     return [blocks[starts], turns[starts], counts, np.full(len(starts), len(matrix)), pa.array(packed, pa.binary())]
 
 
